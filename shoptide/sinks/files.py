@@ -1,0 +1,40 @@
+"""The few file system calls that the tables need, on whatever storage Hadoop can reach."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = _resolve(spark, path)
+    return storage.exists(location)
+
+
+def folders_with(spark: SparkSession, parent: str, marker: str) -> set[str]:
+    """The folders directly below ``parent`` that hold a file named ``marker``."""
+    storage, pattern = _resolve(spark, f"{parent}/*/{marker}")
+    return {found.getPath().getParent().toString() for found in storage.globStatus(pattern) or ()}
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    storage, location = _resolve(spark, path)
+    storage.createNewFile(location)
+
+
+@contextmanager
+def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that is removed when the block succeeds, and kept for recovery when it fails."""
+    path = f"{parent}/{uuid4().hex}"
+    storage, own_folder = _resolve(spark, path)
+    storage.mkdirs(own_folder)
+    yield path
+    storage.delete(own_folder, True)
