@@ -9,9 +9,10 @@ AS_OF = date(2025, 2, 28)
 PLAUSIBLE_FROM = date(2025, 1, 1)
 PLAUSIBLE_UNTIL = date(2026, 1, 1)
 
-# The first day of the history, and the first day that models may not learn from.
+# The first day of the history, the first day that models may not learn from, and how far they look ahead.
 HISTORY_START = date(2025, 1, 17)
 TRAINING_CUTOFF = date(2025, 2, 21)
+HORIZON_DAYS = 7
 
 # The dashboard's date ranges in days, its number of bars per chart, and its page size.
 REPORT_SPANS = (1, 7, 30)

@@ -40,3 +40,8 @@ def as_integer(text: Column) -> Column:
 def as_number(text: Column) -> Column:
     """Text as a double; null unless it is a decimal number, so also for ``NaN`` and ``1d``."""
     return F.when(text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), text.try_cast("double"))
+
+
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither ``NaN`` nor infinite."""
+    return F.abs(number) < float("inf")

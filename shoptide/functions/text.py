@@ -13,9 +13,11 @@ MARK_OPEN, MARK_CLOSE = "<em>", "</em>"
 
 BM25_K1 = 1.2
 BM25_B = 0.75
+# Scores are compared at this precision, so that the order of additions never decides a rank.
+SCORE_DECIMALS = 6
 
 
-def terms(text: Column, pattern: str = TERM) -> Column:
+def terms(text: Column, pattern: Column | str = TERM) -> Column:
     """The text's terms in order, repeats included; none for null."""
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
     return F.transform(found, lambda term: F.lower(term))
@@ -31,6 +33,14 @@ def keyword_terms(spark: SparkSession, keyword: str | None) -> list[str]:
     return spark.sql("VALUES (0)").select(term_set(F.lit(keyword).cast("string"))).first()[0]
 
 
+def may_hold(text: Column, term: str) -> Column:
+    """A quick test that is true at least for every text that has the term. For Han terms it reaches the scan."""
+    if term == term.upper():
+        return text.contains(term)
+    # Sigma is the one letter whose lower case depends on its neighbours.
+    return text.isNotNull() if "Σ" in term.upper() else F.lower(text).contains(term)
+
+
 def holds_all(found: Column, wanted: Column) -> Column:
     """Whether ``found`` has every term of ``wanted``. A keyword without terms matches nothing."""
     return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, found)) == 0)

@@ -63,14 +63,14 @@ def utc_day(epoch_ms: Column) -> Column:
     return utc_date(epoch_ms).cast("string")
 
 
-def hour_text(hour: Column) -> Column:
-    """An hour of the day as ``00`` to ``23``."""
-    return F.lpad(hour.cast("string"), 2, "0")
+def hours_of_day() -> Column:
+    """The array of the hours ``00`` to ``23``."""
+    return F.lit([f"{hour:02}" for hour in range(24)])
 
 
 def utc_hour(epoch_ms: Column) -> Column:
     """The instant's hour as ``00`` to ``23``."""
-    return hour_text(F.floor(F.pmod(epoch_ms, F.lit(DAY_MS)) / HOUR_MS))
+    return F.lpad(F.floor(F.pmod(epoch_ms, F.lit(DAY_MS)) / HOUR_MS).cast("string"), 2, "0")
 
 
 def parse_date(text: Column) -> Column:

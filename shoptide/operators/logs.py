@@ -12,7 +12,7 @@ from shoptide.operators.ranking import first_per_key
 from shoptide.sources.schemas import LOG_PAYLOAD
 
 DEVICE_COLUMNS = ("mid", "uid", "ar", "ch", "vc")
-PAYMENT_PAGE = "payment"
+SEARCH_PAGE, PRODUCT_PAGE, CART_PAGE, PAYMENT_PAGE = "search", "good_detail", "cart", "payment"
 
 
 def decode_log(records: DataFrame) -> DataFrame:

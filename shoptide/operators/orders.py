@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import SECOND_MS, age_on, day_of, floor_div, hour_of
+from shoptide.functions.times import SECOND_US, age_on, day_of, hour_of
 from shoptide.operators.joins import lookup, stack
 from shoptide.operators.ranking import latest, still_latest
-from shoptide.operators.scans import following, previous, scan, time_slice
+from shoptide.operators.scans import following, previous, scan, time_slices
 from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
 
 WIDE_COLUMNS = {
@@ -34,6 +34,7 @@ PROVINCE_COLUMNS = {
 }
 
 ORDER_SIDE, LINE_SIDE = "order", "line"
+_TURNS_PER_SLICE = 2 * 600 * SECOND_US
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -109,11 +110,11 @@ def wide_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select(*columns, "line_seq", "order_seq", F.lit(False).alias("deleted"))
 
 
-def arrivals(order_messages: DataFrame, line_messages: DataFrame) -> DataFrame:
-    """The messages of both sides in one narrow shape, of tables or of streams."""
+def arrivals(order_messages: DataFrame, line_messages: DataFrame, *line_columns: str) -> DataFrame:
+    """The messages of both sides in one narrow shape, of tables or of streams; lines keep ``line_columns`` too."""
     common = ["id", "seq", F.unix_micros("arrived_at").alias("arrived_us")]
     orders = order_messages.select(F.lit(ORDER_SIDE).alias("side"), F.col("id").alias("order_id"), *common)
-    return stack([orders, line_messages.select(F.lit(LINE_SIDE).alias("side"), "order_id", *common)])
+    return stack([orders, line_messages.select(F.lit(LINE_SIDE).alias("side"), "order_id", *common, *line_columns)])
 
 
 def with_partner_gap(arrived: DataFrame) -> DataFrame:
@@ -124,11 +125,12 @@ def with_partner_gap(arrived: DataFrame) -> DataFrame:
     at, is_order = F.col("arrived_us"), F.col("side") == ORDER_SIDE
     order_at, line_at = F.when(is_order, at), F.when(~is_order, at)
     # The side breaks ties, so that messages of the same instant see each other in one of the two directions.
+    in_turn = arrived.where(F.col("order_id").isNotNull()).withColumn("turn", at * 2 + is_order.cast("int"))
     scanned = scan(
-        arrived.where(F.col("order_id").isNotNull()).withColumn("turn", at * 2 + is_order.cast("int")),
+        in_turn,
         ["order_id"],
-        ["turn"],
-        time_slice(floor_div(at, SECOND_MS)),
+        ["turn", "seq"],
+        time_slices(in_turn, "order_id", "turn", width=_TURNS_PER_SLICE),
         order_before=previous(order_at),
         line_before=previous(line_at),
         order_after=following(order_at),

@@ -33,9 +33,19 @@ class Period:
         """The first day of the longest window."""
         return self.as_of - timedelta(days=self.spans[-1])
 
-    def holds(self, day: Column) -> Column:
-        """Whether ``day`` lies in the window that the column ``days`` names."""
-        return F.datediff(F.lit(self.as_of), day).between(1, F.col("days"))
+    @property
+    def years(self) -> tuple[date, date]:
+        """The start and the end of the calendar years that the windows touch; clocks outside them are wrong."""
+        last_day = self.as_of - timedelta(days=1)
+        return date(self.first_day.year, 1, 1), date(last_day.year + 1, 1, 1)
+
+    def holds(self, day: str, span: int | None = None) -> Column:
+        """Whether the column ``day``, a date or its text, lies in one window: by default that named in ``days``."""
+        return F.datediff(F.lit(self.as_of), F.col(day).try_cast("date")).between(1, span or F.col("days"))
+
+    def covers(self, day: str) -> Column:
+        """Whether the column ``day`` lies in any of the windows."""
+        return self.holds(day, self.spans[-1])
 
     def per_window(self, rows: DataFrame) -> DataFrame:
         """Each row once per window, named in the column ``days``."""
@@ -43,7 +53,7 @@ class Period:
 
     def spread(self, rows: DataFrame, day: str) -> DataFrame:
         """Each row once per window that holds its ``day``. Aggregate by day first, so that few rows are copied."""
-        return self.per_window(rows).where(self.holds(F.col(day).try_cast("date")))
+        return self.per_window(rows).where(self.holds(day))
 
     def windows(self, spark: SparkSession) -> DataFrame:
         """One row per window."""

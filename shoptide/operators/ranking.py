@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.workspace import staged
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
@@ -40,3 +42,18 @@ def still_latest(candidates: DataFrame, messages: DataFrame) -> DataFrame:
     """
     last_seqs = messages.groupBy("id").agg(F.max("seq").alias("seq")).select("seq")
     return candidates.join(last_seqs, "seq", "left_semi")
+
+
+def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """All rows of each group with their ``rank`` from 1, however large the group. ``order`` must leave no ties.
+
+    The rows are sorted into parts of even size and numbered within each. Only the parts' sizes meet in one task.
+    """
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    places = {"_part": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    numbered = staged(in_order.withColumns(places), "ranked")
+    parts = numbered.groupBy(*group, "_part").agg(F.count("*").alias("size"), F.max("_number").alias("last_number"))
+    last_rank = F.sum("size").over(Window.partitionBy(*group).orderBy("_part"))
+    shifts = parts.select(*group, "_part", (last_rank - F.col("last_number")).alias("_shift"))
+    rank = F.col("_number") + F.col("_shift")
+    return numbered.join(shifts, [*group, "_part"]).select(*rows.columns, rank.alias("rank"))

@@ -11,15 +11,37 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import MINUTE_MS, floor_div
+from shoptide.functions.times import MINUTE_MS, floor_to
 
 SLICE_MS = 10 * MINUTE_MS
 SLICE_BITS = 24
 
+# An instant is crowded when one key has about this many rows on it.
+CROWD_ROWS = 50_000
+_CROWD_SIGHTINGS = 50
+_CROWDS_CUT = 64
 
-def time_slice(epoch_ms: Column) -> Column:
-    """Slices for rows in order of time."""
-    return floor_div(epoch_ms, SLICE_MS)
+
+def time_slices(
+    rows: DataFrame, key: str, instant: str, width: int = SLICE_MS, crowd_rows: int = CROWD_ROWS
+) -> Column:
+    """Slices for rows in order of the number ``instant`` and then ``seq``: stretches of time of one ``width``.
+
+    A stuck clock or a storm of copies can put much of a table on one key and instant. The largest such crowds
+    are spotted in a sample and cut further by ``seq``. The sample decides how work is spread, never a result.
+    """
+    sample = rows.sample(min(1.0, _CROWD_SIGHTINGS / crowd_rows), seed=0)
+    sightings = sample.groupBy(key, instant).agg(F.count("*").alias("seen"), F.min("seq"), F.max("seq")).drop(key)
+    crowds = sightings.where(F.col("seen") >= _CROWD_SIGHTINGS).orderBy(F.desc("seen")).take(_CROWDS_CUT)
+    at = F.col(instant)
+    if not crowds:
+        return floor_to(at, width)
+    starts, parts = [floor_to(at, width)], []
+    for crowded_at, seen, low_seq, high_seq in crowds:
+        starts.append(F.when(at >= crowded_at, F.least(at, F.lit(crowded_at + 1))))
+        part = F.width_bucket("seq", F.lit(low_seq), F.lit(high_seq), 2 * seen // _CROWD_SIGHTINGS)
+        parts.append(F.when(at == crowded_at, part))
+    return F.struct(F.greatest(*starts).alias("start"), F.coalesce(*parts, F.lit(0)).alias("part"))
 
 
 def number_slice(unique_number: Column) -> Column:
@@ -55,6 +77,10 @@ def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _add(carried: Column, local: Column) -> Column:
+    return F.zeroifnull(carried) + F.zeroifnull(local)
+
+
 def previous(value: Column) -> Running:
     """The nearest value before the row."""
     return Running(value, _last_known, _nearest, lambda carried, local: F.coalesce(local, carried))
@@ -72,9 +98,7 @@ def earliest(value: Column) -> Running:
 
 def total_before(value: Column) -> Running:
     """The sum of the values before the row; 0 if there are none."""
-    return Running(
-        value, lambda column, _: F.sum(column), F.sum, lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local)
-    )
+    return Running(value, lambda column, _: F.sum(column), F.sum, _add)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **wanted: Running) -> DataFrame:
@@ -89,7 +113,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: C
     summaries = sliced.groupBy(*place).agg(
         *[spec.of_slice(F.col(f"_{name}"), position).alias(name) for name, spec in wanted.items()]
     )
-    carried = summaries.select(*place, *[spec.over(name, keys, ["_slice"]).alias(name) for name, spec in wanted.items()])
+    carried = summaries.withColumns({name: spec.over(name, keys, ["_slice"]) for name, spec in wanted.items()})
     return sliced.join(carried, place).select(
         *rows.columns,
         *[spec.combine(F.col(name), spec.over(f"_{name}", place, order)).alias(name) for name, spec in wanted.items()],

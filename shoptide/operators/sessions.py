@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.labels import FUNNEL_STEPS, funnel_step
 from shoptide.operators.logs import PAYMENT_PAGE
-from shoptide.operators.scans import time_slice
+from shoptide.operators.scans import Running, earliest, following, previous, scan, time_slices
 
 VIEW_ORDER = ("ts", "seq")
 _SLICE = ("slice", "mid")
@@ -29,7 +29,7 @@ def _up_to_view(*partition: str) -> WindowSpec:
 
 def cut_into_pieces(views: DataFrame) -> DataFrame:
     """Add ``slice``, and ``piece``, which counts the slice's entries so far: piece 0 goes on from earlier."""
-    sliced = views.withColumn("slice", time_slice(F.col("ts")))
+    sliced = views.withColumn("slice", time_slices(views, "mid", "ts"))
     return sliced.withColumn("piece", F.count_if(F.col("last_page_id").isNull()).over(_up_to_view(*_SLICE)))
 
 
@@ -111,3 +111,22 @@ def funnel_depths(views: DataFrame) -> DataFrame:
         lambda so_far, needs: F.greatest(so_far, *[F.when(needs[step - 1] <= so_far, step) for step in steps]),
     )
     return by_session(summaries).agg(F.min_by("ch", "slice").alias("ch"), depth.alias("depth")).select("ch", "depth")
+
+
+def along_views(views: DataFrame, **wanted: Running) -> DataFrame:
+    """Add the ``wanted`` columns, each running along a device's views."""
+    return scan(views, ["mid"], VIEW_ORDER, time_slices(views, "mid", "ts"), **wanted)
+
+
+def page_moves(views: DataFrame) -> DataFrame:
+    """Per view of a named page: its session's ``ch``, and the session's ``next_page``, null if the visitor left."""
+    is_entry, page = F.col("last_page_id").isNull(), F.col("page_id")
+    # Wrapped in structs, a null channel and leaving are values like any other, and aren't passed over.
+    channel = F.struct("ch")
+    destination = F.when(is_entry | page.isNotNull(), F.struct(F.when(~is_entry, page).alias("page")))
+    scanned = along_views(
+        views, entry=previous(F.when(is_entry, channel)), first=earliest(channel), then=following(destination)
+    )
+    opening = F.coalesce(F.when(is_entry, channel), "entry", "first", channel)
+    moves = scanned.select(opening["ch"].alias("ch"), page, F.col("then.page").alias("next_page"))
+    return moves.where(page.isNotNull())

@@ -45,23 +45,31 @@ class Dimensions:
         """Set the cells that ``changes`` of ``tables`` name, whatever their type; null is stored as ``''``."""
         self.cells.append(_cells(changes, tables).fillna({"value": ""}))
 
+    def stored_cells(self, table: str) -> DataFrame:
+        """Every stored version of every cell of ``table``."""
+        return self.cells.scan([dimension_name(table)])
+
+    def current_cells(self, *tables: str) -> DataFrame:
+        """The latest version of every cell of ``tables``."""
+        return self.cells.read(map(dimension_name, tables))
+
     def scan(self, *tables: str) -> DataFrame:
         """Every row of ``tables``: its ``fields`` by name, and the position of its latest change."""
-        return _rows(self.cells.read(map(dimension_name, tables)))
+        return _rows(self.current_cells(*tables))
 
     def get(self, table: str, key: str) -> DataFrame:
         """The row with the row key ``key``, if any, found by reading one shard."""
-        stored = self.cells.scan([dimension_name(table)])
-        return _rows(self.cells.best_versions(stored.where((F.col("shard") == key[:1]) & (F.col("row_key") == key))))
+        of_row = self.stored_cells(table).where((F.col("shard") == key[:1]) & (F.col("row_key") == key))
+        return _rows(self.cells.best_versions(of_row))
 
     def as_table(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The current rows in the shape of a snapshot: ``id``, and ``columns`` as text."""
-        return self._stored(table, columns).groupBy("id").agg(*map(_latest_value, columns))
+        return self._stored(table, columns).groupBy("id").agg(*map(latest_cell, columns))
 
     def as_of(self, table: str, columns: Sequence[str], moments: DataFrame) -> DataFrame:
         """Add ``columns`` to ``moments`` as they stood for the row ``id`` just before the position ``seq``."""
         wanted = self._stored(table, columns).join(moments.select("id").distinct(), "id", "left_semi")
-        versions = wanted.groupBy("id", "seq").agg(F.struct(*map(_latest_value, columns)).alias("written"))
+        versions = wanted.groupBy("id", "seq").agg(F.struct(*map(latest_cell, columns)).alias("written"))
         timeline = stack([moments.where(F.col("id").isNotNull()), versions])
         known = scan(
             timeline.withColumn("is_version", F.col("written").isNotNull()),
@@ -73,7 +81,7 @@ class Dimensions:
         return known.where(~F.col("is_version")).select(*moments.columns, *columns)
 
     def _stored(self, table: str, columns: Sequence[str]) -> DataFrame:
-        return self.cells.scan([dimension_name(table)]).where(F.col("column_name").isin(*columns))
+        return self.stored_cells(table).where(F.col("column_name").isin(*columns))
 
 
 def _as_changes(snapshot: DataFrame, table: str) -> DataFrame:
@@ -90,12 +98,13 @@ def _as_changes(snapshot: DataFrame, table: str) -> DataFrame:
 def _cells(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
     dim_table = by_table({table: dimension_name(table) for table in tables})
     addressed = changes.withColumns({"dim_table": dim_table, "row_key": row_key(F.col("id"))})
-    cell = F.explode("row").alias("column_name", "value")
-    return addressed.select("dim_table", "id", "row_key", *CHANGE_ORDER, F.left("row_key", F.lit(1)).alias("shard"), cell)
+    shard, cell = F.substring("row_key", 1, 1).alias("shard"), F.explode("row").alias("column_name", "value")
+    return addressed.select("dim_table", "id", "row_key", *CHANGE_ORDER, shard, cell)
 
 
-def _latest_value(column: str) -> Column:
-    return F.max_by("value", F.when(F.col("column_name") == column, F.struct(*CHANGE_ORDER))).alias(column)
+def latest_cell(column: str, value: Column | str = "value") -> Column:
+    """Aggregate over a row's stored cells: the ``value`` of the latest one in ``column``."""
+    return F.max_by(value, F.when(F.col("column_name") == column, F.struct(*CHANGE_ORDER))).alias(column)
 
 
 def _rows(cells: DataFrame) -> DataFrame:

@@ -48,3 +48,9 @@ def upsert_wide_rows(rows: DataFrame, output: str) -> None:
 
     order_wide_table(spark, output).append(stack([rows, left_behind.select("detail_id", "older.*", "deleted")]))
     line_dates.append(offered)
+
+
+def record_line_dates(spark: SparkSession, output: str) -> None:
+    """Note the date of every line in the wide table, so that upserts can go on after days were replaced."""
+    rows = order_wide_table(spark, output).scan().where(~F.col("deleted"))
+    line_dates_table(spark, output).replace(rows.withColumn("block", id_block(F.col("detail_id"))))

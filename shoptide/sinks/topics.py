@@ -9,6 +9,8 @@ from shoptide.sources.streams import KAFKA_SCHEME
 
 FACT_MESSAGE = "seq BIGINT, row_pos INT, arrived_at TIMESTAMP, id BIGINT, msg_key STRING, message STRING"
 
+_FIRST_SNAPSHOT_SEQ = -(2**62)
+
 
 def topic_folders(spark: SparkSession, location: str) -> Table:
     """Messages by topic and micro-batch. ``seq`` and ``row_pos`` give their order, which every file keeps."""
@@ -31,6 +33,20 @@ def publish(messages: DataFrame, location: str, batch_id: int) -> None:
         topic_folders(messages.sparkSession, location).write_batch(messages, batch_id)
 
 
+def publish_envelopes(envelopes: DataFrame, topic: str) -> None:
+    """Send rows with a ``payload`` to the change feed, a folder or ``kafka://servers/topic``, and wait for all.
+
+    Kafka gives messages their positions. In a folder they get negative ones, and so overrule no real change.
+    """
+    if topic.startswith(KAFKA_SCHEME):
+        servers, _, name = topic.removeprefix(KAFKA_SCHEME).partition("/")
+        send_to_kafka(envelopes.select(F.lit(name).alias("topic"), F.col("payload").alias("value")), servers)
+        return
+    position = (F.monotonically_increasing_id() + _FIRST_SNAPSHOT_SEQ).alias("seq")
+    records = envelopes.select(position, F.now().alias("arrived_at"), F.lit(0).alias("partition_no"), "payload")
+    records.write.mode("append").parquet(topic)
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. One task sends all of a key, in order; those without a key are spread."""
     sender = F.coalesce("msg_key", F.col("seq").cast("string"))

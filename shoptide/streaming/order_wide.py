@@ -95,10 +95,12 @@ def _inserts(spark: SparkSession, output: str, table: str, columns: Mapping[str,
     return parsed.select("seq", "arrived_at", "id", F.col("row_pos").alias(position), *typed_fields(F.col("row"), columns))
 
 
-def _as_ordered(lines: DataFrame, dimensions: Dimensions, table: str, key: str, names: Mapping[str, str]) -> DataFrame:
-    moments = lines.select(F.col(key).alias("id"), F.col("order_seq").alias("seq")).distinct()
-    values = dimensions.as_of(table, list(names), moments).drop("id")
-    return values.withColumnsRenamed({"seq": "order_seq", **names})
+def _when_ordered(
+    matches: DataFrame, dimensions: Dimensions, table: str, key: str, names: Mapping[str, str]
+) -> DataFrame:
+    """Per ``key`` and ``order_seq`` of ``matches``, columns of a dimension as they stood, under new ``names``."""
+    moments = matches.select(F.col(key).alias("id"), F.col("order_seq").alias("seq")).distinct()
+    return dimensions.as_of(table, list(names), moments).withColumnsRenamed({"id": key, "seq": "order_seq", **names})
 
 
 def start_chain(
@@ -117,10 +119,11 @@ def start_chain(
         router.awaitTermination()
 
     def enrich(matches: DataFrame) -> DataFrame:
-        buyers = _as_ordered(matches, dimensions, "user_info", "user_id", {"gender": "user_gender", "birthday": "born"})
-        provinces = _as_ordered(matches, dimensions, "base_province", "province_id", PROVINCE_COLUMNS)
+        buyer_columns = {"gender": "user_gender", "birthday": "born"}
+        buyers = _when_ordered(matches, dimensions, "user_info", "user_id", buyer_columns)
+        provinces = _when_ordered(matches, dimensions, "base_province", "province_id", PROVINCE_COLUMNS)
         newest = last_per_key(matches, ["detail_id"], ["line_seq", "line_pos", "order_seq", "order_pos"])
-        enriched = lookup(lookup(newest, buyers, "order_seq"), provinces, "order_seq")
+        enriched = lookup(lookup(newest, buyers, ["order_seq", "user_id"]), provinces, ["order_seq", "province_id"])
         return enriched.withColumn("user_age", age_on(F.col("born"), as_of))
 
     orders = _inserts(spark, run.output, "order_info", ORDER_COLUMNS, "order_pos")

@@ -22,9 +22,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     keeps that with the lowest ``seq``, and thins out a hot key before the shuffle.
     """
     others = [name for name in stream.columns if name not in keys]
-    seen = stream.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), "seq").alias("first"), F.min(batch_time()).alias("first_batch")
-    )
+    by_key = stream.withColumn("batch_time", batch_time()).groupBy(*keys)
+    seen = by_key.agg(F.min_by(F.struct(*others), "seq").alias("first"), F.min("batch_time").alias("first_batch"))
     return seen.where(F.col("first_batch") == batch_time()).select(*keys, "first.*")
 
 

@@ -64,31 +64,34 @@ def closed_sessions_table(spark: SparkSession, output: str) -> Table:
     return batch_log(spark, f"{output}/closed_sessions", schema)
 
 
+def _as_sessions(sums: DataFrame) -> DataFrame:
+    """Sessions from their running sums, which have the same names in a job's output and in its stored state."""
+    names = {"min": "start_ts", "max": "end_ts", "count": "page_count"}
+    return sums.select("mid", *names, (F.col("sum") > 0).alias("paid")).withColumnsRenamed(names)
+
+
 def start_idle_sessions(log: DataFrame, run: Run) -> StreamingQuery:
     """Cut each device's views into sessions at idle gaps, and write a session once it can no longer change."""
-    viewed_at = F.timestamp_millis("ts")
-    views = page_views(log).where(F.col("arrived_at") <= F.timestamp_millis(F.col("ts") + MAX_DELAY_MINUTES * MINUTE_MS))
-    views = views.select(viewed_at.alias("viewed_at"), "mid", "ts", F.col("page_id").eqNullSafe(PAYMENT_PAGE).alias("paid"))
+    table = closed_sessions_table(log.sparkSession, run.output)
+    in_time = F.col("arrived_at") <= F.timestamp_millis(F.col("ts") + MAX_DELAY_MINUTES * MINUTE_MS)
+    payments = F.col("page_id").eqNullSafe(PAYMENT_PAGE).cast("int").alias("payments")
+    views = page_views(log).where(in_time).select(F.timestamp_millis("ts").alias("viewed_at"), "mid", "ts", payments)
     watched = with_safe_watermark(views, "viewed_at", MAX_DELAY_MINUTES, log)
-    sessions = watched.groupBy("mid", F.session_window("viewed_at", f"{IDLE_MINUTES} minutes")).agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("page_count"),
-        F.max("paid").alias("paid"),
+    sums = watched.groupBy("mid", F.session_window("viewed_at", f"{IDLE_MINUTES} minutes")).agg(
+        F.min("ts").alias("min"), F.max("ts").alias("max"), F.count("*").alias("count"), F.sum("payments").alias("sum")
     )
     settings = {
         # Views are merged into sessions before the shuffle, which keeps a busy device off a single task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
-    return start(sessions, closed_sessions_table(log.sparkSession, run.output).write_batch, run, settings=settings)
+    return start(_as_sessions(sums), table.write_batch, run, settings=settings)
 
 
 def all_sessions(spark: SparkSession, run: Run) -> DataFrame:
     """The closed sessions of a stopped job, and those still open in its checkpoint, which is left as it is."""
     closed = closed_sessions_table(spark, run.output).scan().drop("batch")
-    state = spark.read.format("statestore").load(run.progress)
-    return closed.union(state.select("value.*").drop("session_window"))
+    return closed.unionByName(_as_sessions(spark.read.format("statestore").load(run.progress).select("value.*")))
 
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

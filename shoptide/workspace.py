@@ -38,3 +38,9 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def staged_and_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``rows`` as ``staged``, and their number, which the files' footers give without a scan."""
+    stored = staged(rows, label)
+    return stored, stored.count()
