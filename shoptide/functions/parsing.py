@@ -12,19 +12,22 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str, *, coer
     A member of the wrong type is null. With ``coerce`` it is converted where possible, and a stray array
     element becomes null without taking the rest of its array along.
 
-    ``from_json`` ignores whatever follows the first value, so the text is framed, and counts only if the end of
-    the frame is reached. It also reports wrong types and wrong syntax alike; the few flawed records are told
-    apart by the slower variant parser.
+    ``from_json`` ignores whatever follows the first value. So the text is framed as the first of two array elements,
+    and counts only if the second, which holds the text's hash, is reached. ``from_json`` also reports wrong types
+    and wrong syntax alike; the few flawed records are told apart by the slower variant parser.
     """
-    framed = F.concat(F.lit('{"body":'), F.col(text), F.lit(',"closed":true}'))
-    frame = f"body STRUCT<{schema}>, closed BOOLEAN"
-    quick = F.col(name)
-    careful = F.try_variant_get(F.try_parse_json(framed), "$", f"STRUCT<{frame}>")
-    body = F.when(quick["flawed"].isNull() & quick["closed"], quick["body"]).when(
-        careful["closed"], (careful if coerce else quick)["body"]
-    )
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit('{"pair":['), F.col(text), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    frame = f"pair ARRAY<STRUCT<{schema}, seal BIGINT>>"
+
+    def is_sealed(pair: Column) -> Column:
+        return F.get(pair, 1)["seal"] == seal
+
+    quick, is_flawless = F.col(name)["pair"], F.col(name)["flawed"].isNull()
+    careful = F.try_variant_get(F.try_parse_json(framed), "$", f"STRUCT<{frame}>")["pair"]
+    pair = F.when(is_flawless & is_sealed(quick), quick).when(is_sealed(careful), careful if coerce else quick)
     parsed = rows.withColumn(name, computed_once(F.from_json(framed, f"{frame}, flawed STRING", _STRICT)))
-    return parsed.withColumn(name, computed_once(body))
+    return parsed.withColumn(name, computed_once(F.get(pair, 0)))
 
 
 def computed_once(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Dates and times on the shop's clock, which is UTC whatever the session's time zone."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
+def today() -> date:
+    """The current date."""
+    return datetime.now(UTC).date()
+
+
 def as_date(value: date | str) -> date:
     """A date parameter, given as a date or as ``yyyy-MM-dd``; anything else is refused."""
     if isinstance(value, date):

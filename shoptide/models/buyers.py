@@ -1,6 +1,7 @@
 """What can be learned about buyers: their segments, a missing gender, and whether they will order again."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +15,13 @@ from shoptide.operators.joins import lookup
 from shoptide.operators.logs import CART_PAGE, page_views
 from shoptide.operators.orders import dated_orders, lines_of, with_product
 from shoptide.operators.ranking import latest
+from shoptide.session import together
 from shoptide.sources.tables import read_table, read_tables
 from shoptide.workspace import staged
 
 SEGMENTS = 5
 _GRID_DECIMALS = 2
-_CLUSTERING_SEEDS = (1, 2)
+_SEEDS = (1, 2, 3)
 
 TASTE_ATTRIBUTES = ("category_name", "tm_name")
 HELD_OUT_ONE_IN = 5
@@ -38,11 +40,13 @@ def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:
 def _cluster_centres(rows: DataFrame, point: list[Column], count: int) -> list[list[float]]:
     """The best k-means centres of a few starts. They are fitted to a fine grid, which stops growing with the rows."""
     cells = rows.groupBy(F.array(*[F.round(axis, _GRID_DECIMALS) for axis in point]).alias("cell")).count()
-    cells = staged(cells.orderBy("cell"), "grid").select(array_to_vector("cell").alias("features"), "count")
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    cells = staged(cells.orderBy("cell"), "grid")
+    if len(first_cells := cells.take(count + 1)) <= count:
+        return [cell for cell, _ in first_cells] or [[0.0] * len(point)]
+    cells = cells.withColumn("features", array_to_vector("cell"))
     clustering = KMeans(k=count, weightCol="count", initMode="random", maxIter=100, tol=0.01)
-    best = min((clustering.setSeed(seed).fit(cells) for seed in _CLUSTERING_SEEDS), key=lambda m: m.summary.trainingCost)
+    fits = together(rows.sparkSession, *[partial(clustering.fit, cells, {clustering.seed: s}) for s in _SEEDS])
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -11,7 +11,7 @@ from shoptide.operators.joins import lookup, stack
 from shoptide.operators.orders import dated_lines
 from shoptide.operators.ranking import ranked, top_per_group
 from shoptide.sources.tables import read_tables
-from shoptide.workspace import staged, staged_and_counted
+from shoptide.workspace import staged
 
 OFFERS = 10
 NEIGHBOURS = 20
@@ -27,11 +27,12 @@ def recommend(purchases: DataFrame, offers: int = OFFERS, neighbours: int = NEIG
     SKU's score is its votes plus its share of all purchases. Among SKUs without votes the best sellers thus lead,
     so looking at as many of those as the user has SKUs, and ``offers`` more, gives the true top of the catalogue.
     """
-    holdings, size = staged_and_counted(purchases.select("user_id", "sku_id").dropna().distinct(), "holdings")
+    holdings = staged(purchases.select("user_id", "sku_id").dropna().distinct(), "holdings")
     popularity = ranked(holdings.groupBy("sku_id").agg(F.count("*").alias("buyers")), [], [F.desc("buyers"), "sku_id"])
 
     nearest = shared_baskets(holdings.toDF("basket", "sku_id"), MIN_SHARED_BUYERS, best=neighbours).drop("rank")
-    vote = F.struct(F.col("other_sku_id").alias("sku_id"), (F.col("together") / (F.col("buyers") + _SHRINKAGE)).alias("vote"))
+    weight = F.col("together") / (F.col("buyers") + _SHRINKAGE)
+    vote = F.struct(F.col("other_sku_id").alias("sku_id"), weight.alias("vote"))
     ballots = nearest.join(popularity, "sku_id").groupBy("sku_id").agg(F.collect_list(vote).alias("votes"))
     votes = lookup(holdings, ballots, "sku_id", "inner").select("user_id", F.inline("votes"))
 
@@ -40,9 +41,9 @@ def recommend(purchases: DataFrame, offers: int = OFFERS, neighbours: int = NEIG
 
     considered = stack([votes, best_sellers.select("user_id", "sku_id"), holdings.withColumn("owned", F.lit(True))])
     tallies = considered.groupBy("user_id", "sku_id").agg(F.sum("vote").alias("votes"), F.max("owned").alias("owned"))
-    score = F.round(F.zeroifnull("votes") + F.col("buyers") / max(size, 1), 12)
-    scored = lookup(tallies.where(F.col("owned").isNull()), popularity.drop("rank"), "sku_id").withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], offers)
+    score = F.round(F.zeroifnull("votes") + F.col("buyers") / max(holdings.count(), 1), 12)
+    unbought = lookup(tallies.where(F.col("owned").isNull()), popularity.drop("rank"), "sku_id")
+    best = top_per_group(unbought.withColumn("score", score), ["user_id"], [F.desc("score"), "sku_id"], offers)
     return best.select("user_id", "rank", "sku_id", "score")
 
 

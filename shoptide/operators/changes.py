@@ -101,6 +101,12 @@ def typed_fields(row: Column, columns: Mapping[str, str]) -> list[Column]:
     return [convert[kind](row[name]).alias(name) for name, kind in columns.items()]
 
 
+def inserted_rows(unpacked: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """The valid inserts into ``table`` as messages with typed ``columns``."""
+    inserts = valid(unpacked, [table]).where(F.col("operation") == INSERT)
+    return inserts.select(*CHANGE_ORDER, "arrived_at", "id", *typed_fields(F.col("row"), columns))
+
+
 def value_set_by(row: Column, column: str) -> Column:
     """What a change writes to a dimension column: its text, ``''`` for null, and null if it isn't named."""
     return F.when(F.map_contains_key(row, column), F.coalesce(row[column], F.lit("")))

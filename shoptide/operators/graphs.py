@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup, stack
-from shoptide.workspace import staged, staged_and_counted
+from shoptide.workspace import staged
 
 # A contracted graph with at most this many edges is finished in one task.
 SMALL_GRAPH_EDGES = 200_000
@@ -28,12 +28,12 @@ def component_roots(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
     """
     merges = []
     for step in count():
-        edges, size = staged_and_counted(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
-        if size <= small_graph_edges:
+        edges = staged(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+        if edges.count() <= small_graph_edges:
             break
         ends = F.explode(F.array("a", "b")).alias("node")
-        lower_end = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"])
-        merge = edges.select(ends, lower_end.alias("choice")).groupBy("node").agg(F.min("choice")["node"].alias("root"))
+        lower_end = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("end")) for end in "ab"])
+        merge = edges.select(ends, "a", "b").groupBy("node").agg(F.min(lower_end)["end"].alias("root"))
         merges.append(staged(merge, "merges"))
         moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
         edges = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -46,7 +46,7 @@ def component_roots(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its root, if it has one."""
     joined = lookup(rows, roots.select(F.col("node").alias(column), F.col("root").alias("_root")), column)
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
 def _small_graph_roots(edges: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     flows = staged(flows, "flows")
 
     scores = flows.groupBy(F.col("target").alias("source")).agg(F.sum("even").alias("score"))
-    inflow = F.sum(damping * F.col("share") * F.col("score") + (1 - damping) * F.col("even"))
+    inflow = F.sum(damping * F.col("share") * F.zeroifnull("score") + (1 - damping) * F.col("even"))
     for iteration in range(iterations):
         if iteration and iteration % _STEPS_PER_STAGE == 0:
             scores = staged(scores, "scores")
@@ -98,8 +98,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def reach_chances(moves: DataFrame, goal: str, small_chain_states: int = SMALL_CHAIN_STATES) -> DataFrame:
     """For each ``state`` of each Markov ``chain``, the ``chance`` to get to ``goal`` before leaving.
 
-    ``moves`` holds the ``share`` of a state's steps that lead to each ``target``; a null target is leaving. It is
-    read many times. Chains with few states are solved directly, and larger ones by iteration.
+    ``moves`` holds the ``share`` of a state's steps that lead to each ``target``; all other steps leave, and a state
+    that is always left has a null target. Chains with few states are solved directly, and larger ones by iteration.
     """
     sizes = moves.groupBy("chain").agg(F.count_distinct("state").alias("states"))
     large = sizes.where(F.col("states") > small_chain_states).select("chain")

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most key hashes that are broadcast: 16 MB of them.
+BROADCAST_KEYS = 2_000_000
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which one key may be very frequent, to a ``dimension`` with few rows per key.
@@ -18,6 +21,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """``stored`` with all rows whose ``keys`` occur in ``batch``, and, where that is cheap, with hardly any others.
+
+    A large table is thus only scanned, not shuffled, for a small batch. ``size`` is the batch's row count, if known.
+    """
+    if (batch.count() if size is None else size) > BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts`` by column name; a column that a part lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import SECOND_US, age_on, day_of, hour_of
-from shoptide.operators.joins import lookup, stack
+from shoptide.functions.times import age_on, day_of, hour_of
+from shoptide.operators.joins import lookup
 from shoptide.operators.ranking import latest, still_latest
-from shoptide.operators.scans import following, previous, scan, time_slices
 from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
 
 WIDE_COLUMNS = {
@@ -33,8 +32,8 @@ PROVINCE_COLUMNS = {
     "iso_code": "province_iso_code",
 }
 
-ORDER_SIDE, LINE_SIDE = "order", "line"
-_TURNS_PER_SLICE = 2 * 600 * SECOND_US
+# The columns that the wide row needs of each dimension.
+DIMENSION_COLUMNS = {"user_info": ("gender", "birthday"), "base_province": tuple(PROVINCE_COLUMNS)}
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -108,35 +107,3 @@ def wide_rows(enriched: DataFrame) -> DataFrame:
     numbers = {"sku_num", *(name for name, kind in WIDE_COLUMNS.items() if kind == "DOUBLE")}
     columns = [F.zeroifnull(name).alias(name) if name in numbers else name for name in WIDE_COLUMNS]
     return enriched.select(*columns, "line_seq", "order_seq", F.lit(False).alias("deleted"))
-
-
-def arrivals(order_messages: DataFrame, line_messages: DataFrame, *line_columns: str) -> DataFrame:
-    """The messages of both sides in one narrow shape, of tables or of streams; lines keep ``line_columns`` too."""
-    common = ["id", "seq", F.unix_micros("arrived_at").alias("arrived_us")]
-    orders = order_messages.select(F.lit(ORDER_SIDE).alias("side"), F.col("id").alias("order_id"), *common)
-    return stack([orders, line_messages.select(F.lit(LINE_SIDE).alias("side"), "order_id", *common, *line_columns)])
-
-
-def with_partner_gap(arrived: DataFrame) -> DataFrame:
-    """Add to ``arrivals`` the ``gap_us`` to the nearest message of the same order on the other side, if any.
-
-    Only neighbours in time are compared, so an order with many copies and many lines forms no pairs.
-    """
-    at, is_order = F.col("arrived_us"), F.col("side") == ORDER_SIDE
-    order_at, line_at = F.when(is_order, at), F.when(~is_order, at)
-    # The side breaks ties, so that messages of the same instant see each other in one of the two directions.
-    in_turn = arrived.where(F.col("order_id").isNotNull()).withColumn("turn", at * 2 + is_order.cast("int"))
-    scanned = scan(
-        in_turn,
-        ["order_id"],
-        ["turn", "seq"],
-        time_slices(in_turn, "order_id", "turn", width=_TURNS_PER_SLICE),
-        order_before=previous(order_at),
-        line_before=previous(line_at),
-        order_after=following(order_at),
-        line_after=following(line_at),
-    )
-    to_line = F.least(at - F.col("line_before"), F.col("line_after") - at)
-    to_order = F.least(at - F.col("order_before"), F.col("order_after") - at)
-    measured = scanned.select(*arrived.columns, F.when(is_order, to_line).otherwise(to_order).alias("gap_us"))
-    return stack([measured, arrived.where(F.col("order_id").isNull())])

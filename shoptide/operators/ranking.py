@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shoptide.workspace import staged
 
+# Down to this rank, a page is picked from the best rows of every task.
+SHALLOW_RANKS = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
@@ -57,3 +60,13 @@ def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str])
     shifts = parts.select(*group, "_part", (last_rank - F.col("last_number")).alias("_shift"))
     rank = F.col("_number") + F.col("_shift")
     return numbered.join(shifts, [*group, "_part"]).select(*rows.columns, rank.alias("rank"))
+
+
+def page_of(rows: DataFrame, order: Sequence[str], skipped: int, size: int) -> DataFrame:
+    """The ``size`` rows that follow the first ``skipped`` ones in ``order``, sorted, each behind its ``rank``."""
+    if skipped + size > SHALLOW_RANKS:
+        page = ranked(rows, [], order).where(F.col("rank").between(skipped + 1, skipped + size))
+        return page.select(F.col("rank").cast("int"), *rows.columns).orderBy("rank")
+    entry = F.struct(F.struct(*order), F.struct("*").alias("row"))
+    page = rows.orderBy(*order).offset(skipped).limit(size).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return page.select(F.posexplode("entries.row")).select((F.col("pos") + skipped + 1).alias("rank"), "col.*")

@@ -1,8 +1,8 @@
-"""Running values along each key's rows, for keys too large for one task.
+"""Running values along each key's rows, also for keys too large for one task.
 
-A window over a key puts all of that key's rows in one task. Here they are cut into consecutive slices that are
-scanned apart. Each slice is also summed up in one row, and only those rows meet in a task, to work out what
-each slice takes over from the slices before it.
+A window over a key puts all of that key's rows in one task. That suits most keys. The rows of a hot one are cut
+into consecutive slices that are scanned apart. Each slice is also summed up in one row, and only those rows meet
+in a task, to work out what each slice takes over from the slices before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,42 +11,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import MINUTE_MS, floor_to
+from shoptide.workspace import staged
 
-SLICE_MS = 10 * MINUTE_MS
-SLICE_BITS = 24
+# A key is hot if it has more rows than an average shuffle partition, and about as many as this setting or more.
+HOT_ROWS_SETTING = "spark.shoptide.hotKeyRows"
+HOT_ROWS = 100_000
+_SIGHTINGS = 50
 
-# An instant is crowded when one key has about this many rows on it.
-CROWD_ROWS = 50_000
-_CROWD_SIGHTINGS = 50
-_CROWDS_CUT = 64
 
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys, judged by a sample: no more of them than there are shuffle partitions."""
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    sightings = min(_SIGHTINGS, hot_rows)
+    seen = rows.select(key_hash.alias("key")).sample(sightings / hot_rows, seed=0).rollup("key").count()
+    counts = dict(seen.where(F.col("count") >= sightings).orderBy(F.desc("count"), "key").take(partitions + 1))
+    return [key for key, count in counts.items() if key is not None and count * partitions > counts[None]]
 
-def time_slices(
-    rows: DataFrame, key: str, instant: str, width: int = SLICE_MS, crowd_rows: int = CROWD_ROWS
-) -> Column:
-    """Slices for rows in order of the number ``instant`` and then ``seq``: stretches of time of one ``width``.
-
-    A stuck clock or a storm of copies can put much of a table on one key and instant. The largest such crowds
-    are spotted in a sample and cut further by ``seq``. The sample decides how work is spread, never a result.
-    """
-    sample = rows.sample(min(1.0, _CROWD_SIGHTINGS / crowd_rows), seed=0)
-    sightings = sample.groupBy(key, instant).agg(F.count("*").alias("seen"), F.min("seq"), F.max("seq")).drop(key)
-    crowds = sightings.where(F.col("seen") >= _CROWD_SIGHTINGS).orderBy(F.desc("seen")).take(_CROWDS_CUT)
-    at = F.col(instant)
-    if not crowds:
-        return floor_to(at, width)
-    starts, parts = [floor_to(at, width)], []
-    for crowded_at, seen, low_seq, high_seq in crowds:
-        starts.append(F.when(at >= crowded_at, F.least(at, F.lit(crowded_at + 1))))
-        part = F.width_bucket("seq", F.lit(low_seq), F.lit(high_seq), 2 * seen // _CROWD_SIGHTINGS)
-        parts.append(F.when(at == crowded_at, part))
-    return F.struct(F.greatest(*starts).alias("start"), F.coalesce(*parts, F.lit(0)).alias("part"))
 
+def split_hot(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys, if any, with a ``slice`` that never falls as ``order`` rises.
 
-def number_slice(unique_number: Column) -> Column:
-    """Slices for rows in order of a unique number such as ``seq``; none holds more than 2^24 rows."""
-    return F.shiftright(unique_number, SLICE_BITS)
+    Which keys count as hot decides how work is spread, never a result. ``rows`` is read several times, so stage
+    it first if it is costly.
+    """
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = _hot_hashes(rows, key_hash)
+    if not hot_hashes:
+        return rows, None
+    is_hot = key_hash.isin(hot_hashes)
+    sliced = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    return rows.where(~is_hot), staged(sliced, "hot-keys")
 
 
 @dataclass(frozen=True)
@@ -59,10 +55,10 @@ class Running:
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
 
-    def over(self, name: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-        """The value drawn from the column ``name`` within one window partition."""
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """What is drawn from ``value`` within one window partition."""
         window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.backwards else F.asc, order))
-        return self.of_frame(F.col(name)).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return self.of_frame(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _last_known(value: Column, position: Column) -> Column:
@@ -77,18 +73,22 @@ def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _add(carried: Column, local: Column) -> Column:
+def _nearer(carried: Column, local: Column) -> Column:
+    return F.coalesce(local, carried)
+
+
+def _added(carried: Column, local: Column) -> Column:
     return F.zeroifnull(carried) + F.zeroifnull(local)
 
 
 def previous(value: Column) -> Running:
     """The nearest value before the row."""
-    return Running(value, _last_known, _nearest, lambda carried, local: F.coalesce(local, carried))
+    return Running(value, _last_known, _nearest, _nearer)
 
 
 def following(value: Column) -> Running:
     """The nearest value after the row."""
-    return Running(value, _first_known, _nearest, lambda carried, local: F.coalesce(local, carried), backwards=True)
+    return Running(value, _first_known, _nearest, _nearer, backwards=True)
 
 
 def earliest(value: Column) -> Running:
@@ -96,25 +96,30 @@ def earliest(value: Column) -> Running:
     return Running(value, _first_known, lambda column: F.first(column, ignorenulls=True), F.coalesce)
 
 
-def total_before(value: Column) -> Running:
-    """The sum of the values before the row; 0 if there are none."""
-    return Running(value, lambda column, _: F.sum(column), F.sum, _add)
-
+def highest(value: Column, backwards: bool = False) -> Running:
+    """The highest value before the row, or after it."""
+    return Running(value, lambda column, _: F.max(column), F.max, F.greatest, backwards)
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **wanted: Running) -> DataFrame:
-    """Add the ``wanted`` columns, each running along a key's rows in ``order``.
 
-    Keys must not be null, and ``slice_by`` must never fall as ``order`` rises. ``rows`` is read twice, so stage
-    it first if it is costly.
-    """
-    place = [*keys, "_slice"]
-    sliced = rows.withColumns({"_slice": slice_by, **{f"_{name}": spec.value for name, spec in wanted.items()}})
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = sliced.groupBy(*place).agg(
-        *[spec.of_slice(F.col(f"_{name}"), position).alias(name) for name, spec in wanted.items()]
-    )
-    carried = summaries.withColumns({name: spec.over(name, keys, ["_slice"]) for name, spec in wanted.items()})
-    return sliced.join(carried, place).select(
-        *rows.columns,
-        *[spec.combine(F.col(name), spec.over(f"_{name}", place, order)).alias(name) for name, spec in wanted.items()],
-    )
+def total_before(value: Column) -> Running:
+    """The sum of the values before the row; 0 if there are none."""
+    return Running(value, lambda column, _: F.sum(column), F.sum, _added)
+
+
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Running) -> DataFrame:
+    """Add the ``wanted`` columns, each running along a key's rows in ``order``. Null is a key like any other."""
+    ordinary, hot = split_hot(rows, keys, order)
+    specs = wanted.items()
+    in_one_go = {name: spec.combine(F.lit(None), spec.over(spec.value, keys, order)) for name, spec in specs}
+    whole_keys = ordinary.withColumns(in_one_go)
+    if hot is None:
+        return whole_keys
+    place = F.struct(*keys, "slice").alias("_place")
+    summary = F.struct(*[spec.of_slice(spec.value, F.struct(*order)).alias(name) for name, spec in specs])
+    summaries = hot.groupBy(*keys, "slice").agg(summary.alias("_summary"))
+    carried = F.struct(*[spec.over(F.col("_summary")[name], keys, ["slice"]).alias(name) for name, spec in specs])
+    informed = hot.select("*", place).join(summaries.select(place, carried.alias("_carried")), "_place")
+    in_slices = {
+        name: spec.combine(F.col("_carried")[name], spec.over(spec.value, ["_place"], order)) for name, spec in specs
+    }
+    return whole_keys.union(informed.withColumns(in_slices).select(whole_keys.columns))

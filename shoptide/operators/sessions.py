@@ -1,25 +1,21 @@
 """Visits: a device's views in order of ``ts`` and ``seq``, cut at every entry page.
 
-One device id can stand for a crowd, so its views never meet in one task. They are cut into *pieces*, the parts
-of a session within one slice of time, and each piece is summed up where it lies. Only a slice's first and last
-piece can belong to a longer session, so only those meet the device's other slices. A report names what it needs
-of a piece and how pieces add up::
-
-    summaries = by_piece(cut_into_pieces(views)).agg(...)
-    sessions = by_session(summaries).agg(...)
-
-A session has at most one piece per slice, so ``slice`` orders its pieces.
+One device id can stand for a crowd, and then its views are spread over slices. A *piece* is the part of a session
+within one slice, so for ordinary devices it is the whole session. A report says how to sum up a piece, and how
+the summaries of a session's pieces, which ``slice`` puts in order, merge into one of the same shape.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptide.functions.labels import FUNNEL_STEPS, funnel_step
 from shoptide.operators.logs import PAYMENT_PAGE
-from shoptide.operators.scans import Running, earliest, following, previous, scan, time_slices
+from shoptide.operators.scans import earliest, previous, scan, split_hot
 
 VIEW_ORDER = ("ts", "seq")
-_SLICE = ("slice", "mid")
+_SLICE = ("mid", "slice")
 _PIECE = (*_SLICE, "piece")
 
 
@@ -27,65 +23,79 @@ def _up_to_view(*partition: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*VIEW_ORDER).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def cut_into_pieces(views: DataFrame) -> DataFrame:
-    """Add ``slice``, and ``piece``, which counts the slice's entries so far: piece 0 goes on from earlier."""
-    sliced = views.withColumn("slice", time_slices(views, "mid", "ts"))
-    return sliced.withColumn("piece", F.count_if(F.col("last_page_id").isNull()).over(_up_to_view(*_SLICE)))
+def _marked(views: DataFrame, *columns: Column | str) -> DataFrame:
+    return views.select("mid", *VIEW_ORDER, F.col("last_page_id").isNull().alias("is_entry"), *columns)
 
 
-def by_piece(cut_views: DataFrame) -> GroupedData:
-    """The views grouped by piece, which takes no further shuffle."""
-    return cut_views.groupBy(*_PIECE)
+def _per_session(marked: DataFrame, sum_up: Callable[[DataFrame], DataFrame], merge: Sequence[Column]) -> DataFrame:
+    """One row per session, with ``mid`` and the columns that ``sum_up`` gives each piece."""
 
+    def summaries(sliced: DataFrame) -> DataFrame:
+        return sum_up(sliced.withColumn("piece", F.count_if("is_entry").over(_up_to_view(*_SLICE))))
 
-def by_session(summaries: DataFrame) -> GroupedData:
-    """One-row summaries of pieces, grouped by session; ``mid`` is among the keys."""
+    ordinary, hot = split_hot(marked, ["mid"], VIEW_ORDER)
+    whole = summaries(ordinary.withColumn("slice", F.lit(0))).drop("slice", "piece")
+    if hot is None:
+        return whole
+    # Only a slice's last piece, and piece 0 before its first entry, can belong to a longer session. Those share a
+    # lane per device, and all others stay in a lane of their own slice.
     piece = F.col("piece")
-    is_whole = (piece > 0) & (piece < F.max("piece").over(Window.partitionBy(*_SLICE)))
-    laned = summaries.withColumn("lane", F.when(is_whole, F.col("slice")))
-    along_lane = Window.partitionBy("mid", "lane").orderBy("slice", "piece").rowsBetween(Window.unboundedPreceding, 0)
-    return laned.withColumn("session", F.count_if(piece > 0).over(along_lane)).groupBy("mid", "lane", "session")
+    is_inner = (piece > 0) & (piece < F.max(piece).over(Window.partitionBy(*_SLICE)))
+    laned = summaries(hot).withColumn("lane", F.when(is_inner, F.col("slice")))
+    along_lane = Window.partitionBy("mid", "lane").orderBy("slice", piece).rowsBetween(Window.unboundedPreceding, 0)
+    merged = laned.withColumn("session", F.count_if(piece > 0).over(along_lane)).groupBy("mid", "lane", "session")
+    return whole.unionByName(merged.agg(*merge).drop("lane", "session"))
 
 
-def sessions(views: DataFrame) -> DataFrame:
-    """One row per session, with its length, its first and last page, its channel and its first known user."""
-    position = F.struct(*VIEW_ORDER)
-    summaries = by_piece(cut_into_pieces(views)).agg(
-        F.min_by("seq", position).alias("first_seq"),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("page_count"),
-        F.sum("during_time").alias("duration_ms"),
-        F.min_by("page_id", position).alias("entry_page"),
-        F.max_by("page_id", position).alias("exit_page"),
-        F.min_by("ch", position).alias("ch"),
-        F.min_by("uid", F.when(F.col("uid").isNotNull(), position)).alias("uid"),
-    )
-    joined = by_session(summaries).agg(
-        F.min_by("first_seq", "slice").alias("first_seq"),
+def _session_figures(position: Column) -> list[Column]:
+    """Aggregates that merge stretches of a session, be they views or pieces, in the order of ``position``."""
+    return [
+        F.min_by("first_seq", position).alias("first_seq"),
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
         F.sum("page_count").alias("page_count"),
         F.zeroifnull(F.sum("duration_ms")).alias("duration_ms"),
-        F.min_by("entry_page", "slice").alias("entry_page"),
-        F.max_by("exit_page", "slice").alias("exit_page"),
-        F.min_by("ch", "slice").alias("ch"),
-        F.min_by("uid", F.when(F.col("uid").isNotNull(), F.col("slice"))).alias("uid"),
-    )
-    return joined.drop("lane", "session")
+        F.min_by("entry_page", position).alias("entry_page"),
+        F.max_by("exit_page", position).alias("exit_page"),
+        F.min_by("ch", position).alias("ch"),
+        F.min_by("uid", F.when(F.col("uid").isNotNull(), position)).alias("uid"),
+    ]
+
+
+def sessions(views: DataFrame) -> DataFrame:
+    """One row per session, with its length, its first and last page, its channel and its first known user."""
+    of_one_view = {
+        "first_seq": F.col("seq"),
+        "start_ts": F.col("ts"),
+        "end_ts": F.col("ts"),
+        "page_count": F.lit(1),
+        "duration_ms": F.col("during_time"),
+        "entry_page": F.col("page_id"),
+        "exit_page": F.col("page_id"),
+    }
+
+    def sum_up(cut: DataFrame) -> DataFrame:
+        return cut.withColumns(of_one_view).groupBy(*_PIECE).agg(*_session_figures(F.struct(*VIEW_ORDER)))
+
+    return _per_session(_marked(views, "page_id", "during_time", "ch", "uid"), sum_up, _session_figures(F.col("slice")))
+
+
+def _in_turn(column: str) -> Column:
+    """Aggregate: the arrays in ``column`` of a session's pieces, end to end."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("slice", column)))[column])
 
 
 def opening_pages(views: DataFrame, depth: int) -> DataFrame:
     """Per session: ``mid``, its first ``depth`` ``pages`` (``?`` if unnamed), and whether it ever ``paid``."""
-    numbered = cut_into_pieces(views).withColumn("number", F.row_number().over(_up_to_view(*_PIECE)))
-    early_page = F.when(F.col("number") <= depth, F.struct("number", F.coalesce("page_id", F.lit("?")).alias("page")))
-    summaries = by_piece(numbered).agg(
-        F.sort_array(F.collect_list(early_page))["page"].alias("pages"),
-        F.bool_or(F.col("page_id").eqNullSafe(PAYMENT_PAGE)).alias("paid"),
-    )
-    pages = F.flatten(F.sort_array(F.collect_list(F.struct("slice", "pages")))["pages"])
-    joined = by_session(summaries).agg(F.slice(pages, 1, depth).alias("pages"), F.bool_or("paid").alias("paid"))
-    return joined.select("mid", "pages", "paid")
+
+    def sum_up(cut: DataFrame) -> DataFrame:
+        numbered = cut.withColumn("number", F.row_number().over(_up_to_view(*_PIECE)))
+        pages = [F.max(F.when(F.col("number") == number + 1, F.col("page"))) for number in range(depth)]
+        paid = F.bool_or(F.col("page") == PAYMENT_PAGE)
+        return numbered.groupBy(*_PIECE).agg(F.array_compact(F.array(*pages)).alias("pages"), paid.alias("paid"))
+
+    merge = [F.slice(_in_turn("pages"), 1, depth).alias("pages"), F.bool_or("paid").alias("paid")]
+    return _per_session(_marked(views, F.coalesce("page_id", F.lit("?")).alias("page")), sum_up, merge)
 
 
 def funnel_depths(views: DataFrame) -> DataFrame:
@@ -95,38 +105,37 @@ def funnel_depths(views: DataFrame) -> DataFrame:
     its own views lead there, and the session's pieces are then applied one after another.
     """
     steps = range(1, len(FUNNEL_STEPS) + 1)
-    walked = cut_into_pieces(views.withColumn("step", funnel_step(F.col("page_id"))))
-    needed = F.lit(0)
-    for step in steps:
-        least_needed = F.min(F.when(F.col("step") == step, needed)).over(_up_to_view(*_PIECE))
-        walked = walked.withColumn(f"needs_{step}", least_needed)
-        needed = F.coalesce(f"needs_{step}", F.lit(step))
-    summaries = by_piece(walked).agg(
-        F.min_by("ch", F.struct(*VIEW_ORDER)).alias("ch"),
-        F.array(*[F.min(f"needs_{step}") for step in steps]).alias("needs"),
-    )
-    depth = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("slice", "needs")))["needs"],
-        F.lit(0),
-        lambda so_far, needs: F.greatest(so_far, *[F.when(needs[step - 1] <= so_far, step) for step in steps]),
-    )
-    return by_session(summaries).agg(F.min_by("ch", "slice").alias("ch"), depth.alias("depth")).select("ch", "depth")
-
-
-def along_views(views: DataFrame, **wanted: Running) -> DataFrame:
-    """Add the ``wanted`` columns, each running along a device's views."""
-    return scan(views, ["mid"], VIEW_ORDER, time_slices(views, "mid", "ts"), **wanted)
-
 
-def page_moves(views: DataFrame) -> DataFrame:
-    """Per view of a named page: its session's ``ch``, and the session's ``next_page``, null if the visitor left."""
-    is_entry, page = F.col("last_page_id").isNull(), F.col("page_id")
-    # Wrapped in structs, a null channel and leaving are values like any other, and aren't passed over.
-    channel = F.struct("ch")
-    destination = F.when(is_entry | page.isNotNull(), F.struct(F.when(~is_entry, page).alias("page")))
-    scanned = along_views(
-        views, entry=previous(F.when(is_entry, channel)), first=earliest(channel), then=following(destination)
+    def sum_up(cut: DataFrame) -> DataFrame:
+        needed = F.lit(0)
+        for step in steps:
+            least_needed = F.min(F.when(F.col("step") == step, needed)).over(_up_to_view(*_PIECE))
+            cut = cut.withColumn(f"needs_{step}", least_needed)
+            needed = F.coalesce(f"needs_{step}", F.lit(step))
+        needs = F.array(F.array(*[F.min(f"needs_{step}") for step in steps]))
+        return cut.groupBy(*_PIECE).agg(F.min_by("ch", F.struct(*VIEW_ORDER)).alias("ch"), needs.alias("needs"))
+
+    def advance(depth: Column, needs: Column) -> Column:
+        return F.greatest(depth, *[F.when(needs[step - 1] <= depth, step) for step in steps])
+
+    merge = [F.min_by("ch", "slice").alias("ch"), _in_turn("needs").alias("needs")]
+    walks = _per_session(_marked(views, "ch", funnel_step(F.col("page_id")).alias("step")), sum_up, merge)
+    return walks.select("ch", F.aggregate("needs", F.lit(0), advance).alias("depth"))
+
+
+def page_steps(views: DataFrame) -> DataFrame:
+    """Per view of a named page: its session's ``ch``, and the session's named page before it, ``from_page``, if any."""
+    is_entry, page = F.col("is_entry"), F.col("page_id")
+    # Wrapped in structs, a null channel and an unnamed entry page are values like any other, and aren't passed over.
+    channel, stop = F.struct("ch"), F.when(is_entry | page.isNotNull(), F.struct(page))
+    scanned = scan(
+        _marked(views, "ch", "page_id"),
+        ["mid"],
+        VIEW_ORDER,
+        last_entry=previous(F.when(is_entry, channel)),
+        first_view=earliest(channel),
+        last_stop=previous(stop),
     )
-    opening = F.coalesce(F.when(is_entry, channel), "entry", "first", channel)
-    moves = scanned.select(opening["ch"].alias("ch"), page, F.col("then.page").alias("next_page"))
-    return moves.where(page.isNotNull())
+    opening = F.coalesce(F.when(is_entry, channel), "last_entry", "first_view", channel)
+    from_page = F.when(~is_entry, F.col("last_stop.page_id"))
+    return scanned.where(page.isNotNull()).select(opening["ch"].alias("ch"), from_page.alias("from_page"), page)

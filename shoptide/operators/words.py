@@ -9,20 +9,19 @@ from shoptide.workspace import staged
 
 LONGEST_WORD = 4
 MIN_VARIETY = 2
-MIN_COHESION = 0.25
 
 
 def _han_runs(text: str) -> Column:
     return F.explode(F.regexp_extract_all(text, F.lit(f"{HAN}+"), 0))
 
 
-def _with_pieces(runs: DataFrame, shortest: int) -> DataFrame:
-    """One row per ``piece`` of the column ``run`` that is short enough for a word, with its two neighbours."""
+def _with_pieces(runs: DataFrame) -> DataFrame:
+    """One row per ``piece`` of the column ``run`` that has the length of a word, with its two neighbours."""
     signs, start, size = F.col("signs"), F.col("start"), F.col("size")
     placed = (
         runs.withColumn("signs", F.regexp_extract_all("run", F.lit(HAN), 0))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(signs) - 1)))
-        .withColumn("size", F.explode(F.lit(list(range(shortest, LONGEST_WORD + 1)))))
+        .withColumn("size", F.explode(F.lit(list(range(2, LONGEST_WORD + 1)))))
     )
     return placed.where(start + size <= F.size(signs)).withColumns(
         {
@@ -36,28 +35,28 @@ def _with_pieces(runs: DataFrame, shortest: int) -> DataFrame:
 def learn_words(texts: DataFrame, text: str) -> DataFrame:
     """The strings of Han characters in the column ``text`` that behave like a ``word``.
 
-    A word has varied neighbours on both sides, where every start and end of a run counts as another neighbour
-    (accessor variety: Feng, Chen, Deng and Zheng, 2004). It also holds together: wherever it is cut in two, it
-    accounts for a fair share of the uses of one of the halves.
+    A word has varied neighbours on both sides, where every start and end of a run counts as another neighbour.
+    Its strength is that variety times its length, and it is stronger than any two parts that it could be cut into
+    (accessor variety: Feng, Chen, Deng and Zheng, 2004).
     """
 
     def variety(side: str) -> Column:
         return F.count_distinct(side) + F.count_if(F.col(side).isNull())
 
-    pieces = _with_pieces(texts.select(_han_runs(text).alias("run")).distinct(), shortest=1).groupBy("piece")
-    pieces = pieces.agg(F.count("*").alias("uses"), F.least(variety("before"), variety("after")).alias("variety"))
-    pieces = staged(pieces, "word-pieces")
+    pieces = _with_pieces(texts.select(_han_runs(text).alias("run")).distinct()).groupBy("piece")
+    varied = pieces.agg(F.least(variety("before"), variety("after")).alias("variety"))
+    strength = (F.col("variety") * F.length("piece")).alias("strength")
+    candidates = staged(varied.where(F.col("variety") >= MIN_VARIETY).select("piece", strength), "candidate-words")
 
     word, cut = F.col("word"), F.col("cut")
-    free = pieces.where((F.length("piece") > 1) & (F.col("variety") >= MIN_VARIETY))
-    halves = (
-        free.select(F.col("piece").alias("word"), F.col("uses").alias("word_uses"))
+    parts = (
+        candidates.toDF("word", "as_whole")
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(word) - 1)))
         .withColumn("piece", F.explode(F.array(F.left(word, cut), F.substr(word, cut + 1))))
     )
-    share = F.max(F.col("word_uses") / F.col("uses")).alias("share")
-    cuts = lookup(halves, pieces, "piece", "inner").groupBy(word, cut).agg(share)
-    return cuts.groupBy(word).agg(F.min("share").alias("share")).where(F.col("share") >= MIN_COHESION).select(word)
+    cuts = lookup(parts, candidates, "piece").groupBy(word, "as_whole", cut).agg(F.sum("strength").alias("in_parts"))
+    holds = F.bool_and(F.col("as_whole") > F.zeroifnull("in_parts"))
+    return cuts.groupBy(word).agg(holds.alias("holds")).where("holds").select(word)
 
 
 def with_words(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def with_words(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
     From left to right the longest word of the ``dictionary`` is taken, and the characters between two known
     words form one unknown word. The dictionary is joined in, so it may be of any size.
     """
-    pieces = _with_pieces(texts.select(text, _han_runs(text).alias("run")), shortest=2)
+    pieces = _with_pieces(texts.select(text, _han_runs(text).alias("run")))
     known = pieces.select(text, F.col("piece").alias("word")).join(dictionary, "word", "left_semi")
     # In descending order a word stands before the words that it starts with, and so is tried first.
     choices = known.groupBy(text).agg(F.array_join(F.sort_array(F.collect_set("word"), asc=False), "|").alias("choice"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.defaults import AS_OF, HISTORY_START, LIVE_DATE, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
-from shoptide.functions.times import as_date, hours_of_day, is_datable, utc_date
+from shoptide.functions.times import as_date, hours_of_day, is_datable, utc_date, utc_hour
 from shoptide.operators.joins import zero_filled
 from shoptide.operators.logs import daily_visits, decode_log, entries, live_entries, page_logs, page_views
 from shoptide.operators.periods import Period, calendar
@@ -64,6 +64,26 @@ def dau_backfill(spark: SparkSession, data_dir: str, output: str | None = None)
     return (table.read() if output else table.scan()).drop("seq")
 
 
+def dau_live_drift(
+    spark: SparkSession, data_dir: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
+) -> DataFrame:
+    """Per day, how far the live curve is from that of a backfill, which tells when a backfill is worth its cost.
+
+    Live, a device counts with the entry that arrives first. ``late_devices`` were still missing when the day ended,
+    and ``shifted_devices`` stand in another hour than that of their earliest entry.
+    """
+    entered = entries(page_views(read_table(spark, data_dir, "app_log"), since, until))
+    devices = entered.groupBy("date", "mid").agg(
+        (utc_date(F.unix_millis(F.min("arrived_at"))) > F.col("date")).alias("is_late"),
+        (utc_hour(F.min_by("ts", "seq")) != utc_hour(F.min("ts"))).alias("is_shifted"),
+    )
+    return devices.groupBy(F.col("date").cast("string").alias("dt")).agg(
+        F.count("*").alias("devices"),
+        F.count_if("is_late").alias("late_devices"),
+        F.count_if("is_shifted").alias("shifted_devices"),
+    )
+
+
 def dau_breakdown(
     spark: SparkSession, data_dir: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
 ) -> DataFrame:

@@ -17,6 +17,17 @@ FROM app_log
 WHERE mid IS NOT NULL AND page IS NOT NULL AND page.last_page_id IS NULL AND ts BETWEEN 0 AND 253402300799999
 QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY ts, seq) = 1"""
 
+DAU_LIVE_DRIFT = f"""
+WITH {PAGE_VIEWS},
+entries AS (
+    SELECT *, seq = min(seq) OVER visit AS counts_live, min(ts) OVER visit AS earliest_ts
+    FROM views WHERE last_page_id IS NULL WINDOW visit AS (PARTITION BY day, mid)
+)
+SELECT day::VARCHAR AS dt, count(DISTINCT mid) AS devices,
+       devices - count(DISTINCT mid) FILTER (arrived_at < day + 1) AS late_devices,
+       count(*) FILTER (counts_live AND ts // 3600000 <> earliest_ts // 3600000) AS shifted_devices
+FROM entries GROUP BY day"""
+
 DAU_BREAKDOWN = f"""
 WITH {PAGE_VIEWS},
 visits AS (

@@ -49,7 +49,7 @@ def frequent_sets(holdings: DataFrame, at_least: int, largest: int) -> DataFrame
     common = holdings.groupBy("sku_id").count().where(F.col("count") >= at_least)
     holdings = staged(lookup(holdings, common, "sku_id", "left_semi"), "common-holdings")
     pairs = shared_baskets(holdings, at_least).where(F.col("sku_id") < F.col("other_sku_id"))
-    level = staged(pairs.select(F.array("sku_id"), "other_sku_id", "together").toDF("prefix", "last", "baskets"), "sets")
+    level = staged(pairs.withColumn("sku_id", F.array("sku_id")).toDF("prefix", "last", "baskets"), "sets")
 
     paired = level.select(F.explode(F.array_append("prefix", F.col("last"))).alias("sku_id")).distinct()
     contents = lookup(holdings, paired, "sku_id", "left_semi").groupBy("basket")

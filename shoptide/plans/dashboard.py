@@ -1,18 +1,19 @@
 """The nightly refresh: all fifteen panels from shared summaries, published as one edition."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide import files
 from shoptide.defaults import AS_OF, CHART_BARS, REPORT_SPANS
 from shoptide.functions.labels import FUNNEL_STEPS
 from shoptide.operators.joins import stack
 from shoptide.operators.orders import dated_orders
-from shoptide.operators.periods import Days, Period
+from shoptide.operators.periods import Period
 from shoptide.plans import trade_panels as trade
 from shoptide.plans import traffic_panels as traffic
-from shoptide.sinks import files
 from shoptide.sources.tables import read_tables
 from shoptide.workspace import new_folder, staged
 
@@ -84,11 +85,11 @@ def dashboard_refresh_job(
     data_dir: str,
     output: str | None = None,
     as_of: date = AS_OF,
-    days: Days = REPORT_SPANS,
+    spans: Sequence[int] = REPORT_SPANS,
     num: int = CHART_BARS,
 ) -> DataFrame:
     """Compute every panel for every date range, publish them together as a new edition, and return that."""
-    output, period = output or new_folder(spark, "dashboard"), Period.of(as_of, days)
+    output, period = output or new_folder(spark, "dashboard"), Period.of(as_of, spans)
     figures = stack(as_figures(panel, rows) for panel, rows in panels(spark, data_dir, period, num))
     edition = f"{output}/dashboard/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     figures.select(F.lit(period.as_of.isoformat()).alias("as_of"), "*").hint("rebalance").write.parquet(edition)

@@ -16,10 +16,11 @@ from shoptide.operators.changes import (
     last_value_set,
 )
 from shoptide.operators.joins import stack
-from shoptide.operators.scans import following, number_slice, previous, scan, total_before
-from shoptide.sinks.dimensions import SNAPSHOT_SEQ, Dimensions, latest_cell
+from shoptide.operators.scans import following, previous, scan, total_before
+from shoptide.sinks.dimensions import Dimensions, latest_cell
 from shoptide.sinks.tables import Table
 from shoptide.sinks.topics import publish_envelopes
+from shoptide.sources.schemas import BEFORE_ANY_SEQ
 from shoptide.sources.snapshots import Snapshots
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import read_table, read_tables
@@ -63,9 +64,14 @@ def dimension_cell_upsert(spark: SparkSession, data_dir: str, output: str | None
     return cells.select("dim_table", "id", "column_name", "row_key", "value")
 
 
+def dimension_row(spark: SparkSession, output: str, table: str, row_key: str) -> DataFrame:
+    """One row of a stored dimension table by its row key, which is the id padded to ten digits and reversed."""
+    return Dimensions(spark, output).get(table, row_key)
+
+
 def sku_dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the product snapshot, apply its changes, and return the columns that the reports need."""
-    value, is_change = F.col("value"), F.col("seq") != SNAPSHOT_SEQ
+    value, is_change = F.col("value"), F.col("seq") != BEFORE_ANY_SEQ
     price = F.when(is_change, as_number(value)).otherwise(value.try_cast("double"))
     return (
         _up_to_date(spark, data_dir, output, ["sku_info"])
@@ -89,21 +95,18 @@ def user_history_table(spark: SparkSession, output: str) -> Table:
 def versions(snapshot: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The successive states of ``columns`` per id: the snapshot's, then one after each envelope that alters it."""
     written = changes.groupBy("id", "seq").agg(*[last_value_set(column).alias(column) for column in columns])
-    writes = stack([snapshot.select("id", F.lit(SNAPSHOT_SEQ).alias("seq"), *columns), staged(written, "writes")])
-
-    def along_feed(rows: DataFrame, **wanted) -> DataFrame:
-        return scan(rows, ["id"], ["seq"], number_slice(F.col("seq")), **wanted)
-
+    writes = stack([snapshot.select("id", F.lit(BEFORE_ANY_SEQ).alias("seq"), *columns), staged(written, "writes")])
     before = {f"old_{column}": previous(F.col(column)) for column in columns}
     after = {column: F.coalesce(column, f"old_{column}") for column in columns}
-    states = along_feed(writes, old_seq=previous(F.col("seq")), **before).withColumns(after)
+    states = scan(writes, ["id"], ["seq"], old_seq=previous(F.col("seq")), **before).withColumns(after)
     is_new = F.col("old_seq").isNull() | (F.array(*after) != F.array(*before))
     distinct_states = staged(states.where(is_new).select("id", "seq", *columns), "states")
-    return along_feed(distinct_states, earlier=total_before(F.lit(1)), to_seq=following(F.col("seq"))).select(
+    numbered = scan(distinct_states, ["id"], ["seq"], earlier=total_before(F.lit(1)), to_seq=following(F.col("seq")))
+    return numbered.select(
         "id",
         (F.col("earlier") + 1).cast("int").alias("version"),
         *columns,
-        F.nullif("seq", F.lit(SNAPSHOT_SEQ)).alias("from_seq"),
+        F.nullif("seq", F.lit(BEFORE_ANY_SEQ)).alias("from_seq"),
         "to_seq",
     )
 

@@ -14,6 +14,7 @@ from shoptide.functions.labels import AGE_BANDS, age_band, gender_label
 from shoptide.functions.text import SCORE_DECIMALS, highlight, keyword_terms
 from shoptide.functions.times import as_date
 from shoptide.operators.orders import lines_of_day, with_buyer
+from shoptide.operators.ranking import page_of
 from shoptide.operators.search import distinct_names, holding_all, term_counts, with_score
 from shoptide.plans.order_tables import wide_table_of_day
 from shoptide.sinks.results import order_wide_table
@@ -73,13 +74,11 @@ def detail_by_item(
         raise ValueError(f"page number and size must be at least 1, not {page_no} and {page_size}")
     lines, wanted = _stored_day(spark, output, day), keyword_terms(spark, keyword)
     hits = with_score(holding_all(lines, wanted), distinct_names(lines), term_counts(wanted))
-    skipped = (page_no - 1) * page_size
-    in_order = hits.withColumn("distance", -F.round("score", SCORE_DECIMALS)).orderBy("distance", "detail_id")
-    line = F.struct("distance", "detail_id", "total", *DETAIL_COLUMNS)
-    page = in_order.offset(skipped).limit(page_size).agg(F.sort_array(F.collect_list(line)).alias("page"))
-    numbered = page.select(F.posexplode("page")).select((F.col("pos") + skipped + 1).alias("rank"), "col.*")
+    distance = F.round(-F.col("score"), SCORE_DECIMALS).alias("distance")
+    hits = hits.select(distance, "detail_id", "total", *DETAIL_COLUMNS)
+    page = page_of(hits, ["distance", "detail_id"], (page_no - 1) * page_size, page_size).drop("distance")
     shown = {"sku_name": highlight(F.col("sku_name"), wanted), "user_gender": gender_label(F.col("user_gender"))}
-    return numbered.withColumns(shown).drop("distance")
+    return page.withColumns(shown)
 
 
 def item_stats_by_gender(

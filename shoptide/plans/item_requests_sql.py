@@ -5,7 +5,9 @@ from shoptide.operators.search_sql import POSTINGS, terms_in
 
 REQUEST_HITS = f"""{ORDERS},
 requests AS (SELECT *, list_distinct({terms_in("item_name")}) AS wanted FROM item_requests),
-documents AS (SELECT day::VARCHAR AS corpus, id AS detail_id, user_id, {terms_in("sku_name")} AS terms FROM dated_lines),
+documents AS (
+    SELECT day::VARCHAR AS corpus, id AS detail_id, user_id, {terms_in("sku_name")} AS terms FROM dated_lines
+),
 hits AS (
     SELECT * FROM requests JOIN documents ON corpus = item_date WHERE len(wanted) > 0 AND list_has_all(terms, wanted)
 )"""

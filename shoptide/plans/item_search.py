@@ -65,9 +65,9 @@ def index_lines(lines: DataFrame, output: str) -> None:
     blocks = lines.withColumn("block", F.shiftright("detail_id", _POSTING_BITS))
     ids = F.sort_array(F.collect_list("detail_id")).alias("detail_ids")
     names = distinct_names(blocks, ["create_date", "block"], ids)
-    postings = names.select("*", F.posexplode(F.array_distinct("terms")).alias("place", "term")).withColumns(
-        {"count": occurrences(F.col("terms"), F.col("term")), "length": F.size("terms"), "is_first": F.col("place") == 0}
-    )
+    count = occurrences(F.col("terms"), F.col("term"))
+    postings = names.select("*", F.posexplode(F.array_distinct("terms")).alias("place", "term"))
+    postings = postings.withColumns({"count": count, "length": F.size("terms"), "is_first": F.col("place") == 0})
     term_index_table(lines.sparkSession, output).replace(postings)
 
 
@@ -79,7 +79,8 @@ def term_statistics(spark: SparkSession, output: str) -> DataFrame:
     )
     mean_length = F.sum(lines * F.col("length")) / F.sum(lines)
     days = index.where("is_first").groupBy("create_date")
-    return lookup(per_term, days.agg(F.sum(lines).alias("day_lines"), mean_length.alias("day_avg_length")), "create_date")
+    per_day = days.agg(F.sum(lines).alias("day_lines"), mean_length.alias("day_avg_length"))
+    return lookup(per_term, per_day, "create_date")
 
 
 def indexed_hits(spark: SparkSession, output: str, keyword: str, day: date | str) -> DataFrame:

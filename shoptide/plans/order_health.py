@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import SECOND_US
 from shoptide.operators.changes import CHANGE_ORDER, INSERT, UPDATE, changes_of
 from shoptide.operators.joins import stack
-from shoptide.operators.orders import LINE_SIDE, arrivals, with_partner_gap
+from shoptide.operators.matching import LINE_SIDE, arrivals, with_partner_gap
 from shoptide.operators.ranking import first_per_key, latest
 from shoptide.sources.tables import read_table, read_tables
 
@@ -66,6 +66,21 @@ def order_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
+def order_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order ids whose payments don't add up: ``underpaid``, ``overpaid``, or made to an order that is unknown."""
+    orders, payments = read_tables(spark, data_dir, "order_info", "payment_info")
+    paid = latest(payments).groupBy("order_id")
+    paid = paid.agg(F.count("*").alias("payments"), F.zeroifnull(F.sum("total_amount")).alias("paid_amount"))
+    due = latest(orders).select(F.col("id").alias("order_id"), F.zeroifnull("total_amount").alias("total_amount"))
+    excess = F.col("paid_amount") - F.col("total_amount")
+    problem = (
+        F.when(excess.isNull(), "no_order")
+        .when(excess > AMOUNT_TOLERANCE, "overpaid")
+        .when(excess < -AMOUNT_TOLERANCE, "underpaid")
+    )
+    return paid.join(due, "order_id", "left").withColumn("problem", problem).dropna(subset="problem")
+
+
 def dimension_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, null included, that orders and lines refer to but the dimension tables lack."""
     gaps = []

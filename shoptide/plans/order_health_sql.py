@@ -28,6 +28,18 @@ compared AS (
 SELECT *, CASE WHEN line_count = 0 THEN 'no_lines' ELSE 'mismatch' END AS problem
 FROM compared WHERE line_count = 0 OR abs(total_amount - expected_amount) > 0.005"""
 
+ORDER_PAYMENT_CHECK = f"""
+WITH {ORDERS},
+last_payments AS (SELECT * FROM payment_info QUALIFY seq = max(seq) OVER (PARTITION BY id)),
+paid AS (
+    SELECT order_id, count(*) AS payments, coalesce(sum(total_amount), 0) AS paid_amount FROM last_payments GROUP BY ALL
+),
+due AS (SELECT id AS order_id, coalesce(total_amount, 0) AS total_amount FROM last_orders)
+SELECT *, CASE WHEN total_amount IS NULL THEN 'no_order' WHEN paid_amount > total_amount THEN 'overpaid'
+               ELSE 'underpaid' END AS problem
+FROM paid LEFT JOIN due USING (order_id)
+WHERE total_amount IS NULL OR abs(paid_amount - total_amount) > 0.005"""
+
 DIMENSION_LOOKUP_GAPS = f"""
 WITH {ORDERS},
 dangling AS (

@@ -12,7 +12,7 @@ from shoptide.operators.logs import entries, page_views
 from shoptide.operators.orders import dated_orders, lines_of, order_side, with_product
 from shoptide.operators.periods import Period
 from shoptide.operators.ranking import latest, top_per_group
-from shoptide.operators.scans import SLICE_MS, previous, scan, time_slices
+from shoptide.operators.scans import previous, scan
 from shoptide.sources.tables import read_table, read_tables
 from shoptide.workspace import staged
 
@@ -27,7 +27,8 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders, lines, skus = read_tables(spark, data_dir, "order_info", "order_detail", "sku_info")
     categorised = with_product(latest(lines), skus, "category_name")
-    per_order = categorised.groupingSets([["order_id", "category_name"], ["order_id"]], "order_id", "category_name").agg(
+    parts = categorised.groupingSets([["order_id", "category_name"], ["order_id"]], "order_id", "category_name")
+    per_order = parts.agg(
         (F.grouping("category_name") == 0).alias("by_category"),
         F.count("*").alias("line_count"),
         F.sum("sku_num").alias("units"),
@@ -94,12 +95,9 @@ def order_channel_attribution(
     )
     orders = staged(orders, "orders")
     entered = entries(page_views(log, since, until)).select("uid", "ts", "seq", "ch")
-    is_order = F.col("order_id").isNotNull()
-    # An order takes its turn after the entries of its own instant.
-    timeline = stack([orders, entered]).dropna(subset="uid").withColumn("turn", 2 * F.col("ts") + is_order.cast("int"))
-    slices = time_slices(timeline, "uid", "turn", width=2 * SLICE_MS)
-    last_entry = previous(F.when(~is_order, F.struct("seq", "ch", "ts")))
-    traced = scan(timeline, ["uid"], ["turn", "seq"], slices, entry=last_entry).where(is_order)
+    timeline = stack([orders, entered]).dropna(subset="uid").withColumn("is_order", F.col("order_id").isNotNull())
+    last_entry = previous(F.when(~F.col("is_order"), F.struct("seq", "ch", "ts")))
+    traced = scan(timeline, ["uid"], ["ts", "is_order", "seq"], entry=last_entry).where("is_order")
     entry = F.when(F.col("ts") - F.col("entry.ts") <= lookback_days * DAY_MS, F.col("entry"))
     return stack([traced, orders.where(F.col("uid").isNull())]).select(
         "order_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptide.defaults import AS_OF, CHART_BARS, REPORT_SPANS
 from shoptide.functions.labels import NOT_PAYING, OTHERS, PAYING
 from shoptide.functions.times import day_of
-from shoptide.operators.joins import lookup, stack, zero_filled
+from shoptide.operators.joins import stack, zero_filled
 from shoptide.operators.orders import dated_orders, lines_of, with_product, with_province
 from shoptide.operators.periods import Days, Period
 from shoptide.operators.ranking import top_per_group
@@ -24,7 +24,7 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _buyers(orders: DataFrame, period: Period) -> DataFrame:
-    """Per window and ``user_id`` with orders so far: its first date, and its ``orders`` and ``amount`` in the window."""
+    """Per window and buyer so far: the first order's date, and the ``orders`` and ``amount`` in the window."""
     so_far, in_window = orders.where(F.col("create_date") < period.as_of.isoformat()), period.holds("create_date")
     return (
         period.per_window(so_far)

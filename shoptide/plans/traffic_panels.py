@@ -159,10 +159,8 @@ def page_path_links(spark: SparkSession, data_dir: str, as_of: date = AS_OF, day
 def page_nodes(links: DataFrame) -> DataFrame:
     """Every page that is an end of one of the ``page_links``, with the moves into it and out of it."""
     ends = links.withColumn("name", F.explode(F.array("source", "target")))
-    flows = {"moves_in": "target", "moves_out": "source"}
-    return ends.groupBy("days", "name").agg(
-        *[F.sum(F.when(F.col("name") == F.col(end), F.col("value")).otherwise(0)).alias(flow) for flow, end in flows.items()]
-    )
+    moves_in = F.sum(F.when(F.col("name") == F.col("target"), F.col("value")).otherwise(0))
+    return ends.groupBy("days", "name").agg(moves_in.alias("moves_in"), (F.sum("value") - moves_in).alias("moves_out"))
 
 
 def page_path_nodes(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: Days = REPORT_SPANS) -> DataFrame:

@@ -11,8 +11,8 @@ from shoptide.functions.times import MINUTE_MS, utc_day
 from shoptide.operators.graphs import component_roots, page_rank, reach_chances
 from shoptide.operators.joins import lookup
 from shoptide.operators.logs import PAYMENT_PAGE, PRODUCT_PAGE, page_views
-from shoptide.operators.scans import previous
-from shoptide.operators.sessions import along_views, funnel_depths, opening_pages, page_moves, sessions
+from shoptide.operators.scans import previous, scan
+from shoptide.operators.sessions import VIEW_ORDER, funnel_depths, opening_pages, page_steps, sessions
 from shoptide.sinks.tables import Table
 from shoptide.sources.tables import read_table
 from shoptide.workspace import new_folder, staged
@@ -81,13 +81,13 @@ def page_payment_chance(
     spark: SparkSession, data_dir: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
 ) -> DataFrame:
     """Per channel and page, the chance to pay before leaving, if visitors move on as the channel's sessions do."""
-    counts = page_moves(_views(spark, data_dir, since, until)).groupBy("ch", "page_id", "next_page").count()
+    counts = page_steps(_views(spark, data_dir, since, until)).groupBy("ch", "from_page", "page_id").count()
     # As JSON, the null channel is a key like any other.
-    names = {"chain": F.to_json(F.array("ch")), "state": F.col("page_id"), "target": F.col("next_page")}
-    counts = staged(counts.withColumns(names), "page-moves")
-    pages = counts.groupBy("state", "chain", "ch").agg(F.sum("count").alias("view_count"))
-    share = (F.col("count") / F.col("view_count")).alias("share")
-    moves = lookup(counts.drop("ch"), pages, ["state", "chain"]).select("chain", "state", "target", share)
+    counts = staged(counts.withColumn("chain", F.to_json(F.array("ch"))), "page-steps")
+    pages = counts.groupBy(F.col("page_id").alias("state"), "chain", "ch").agg(F.sum("count").alias("view_count"))
+    steps = counts.select(F.col("from_page").alias("state"), "chain", F.col("page_id").alias("target"), "count")
+    share = F.zeroifnull(F.col("count") / F.col("view_count")).alias("share")
+    moves = pages.join(steps, ["state", "chain"], "left").select("chain", "state", "target", share)
     chances = pages.join(reach_chances(moves, PAYMENT_PAGE), ["state", "chain"])
     return chances.select("ch", F.col("state").alias("page_id"), "view_count", "chance")
 
@@ -98,7 +98,8 @@ def sku_browse_rank(
     """The PageRank of every viewed product, over the steps that devices take from one product to the next."""
     views = _views(spark, data_dir, since, until).where(F.col("page_id") == PRODUCT_PAGE).dropna(subset="item")
     item, ts = F.col("item"), F.col("ts")
-    stepped = along_views(views, last_item=previous(item), last_ts=previous(ts))
+    narrow = views.select("mid", *VIEW_ORDER, item)
+    stepped = scan(narrow, ["mid"], VIEW_ORDER, last_item=previous(item), last_ts=previous(ts))
     is_link = (F.col("last_item") != item) & (ts - F.col("last_ts") <= BROWSING_GAP_MINUTES * MINUTE_MS)
     steps = stepped.groupBy(F.when(is_link, F.col("last_item")).alias("source"), item.alias("target"))
     steps = staged(steps.agg(F.count("*").alias("weight")), "product-steps")

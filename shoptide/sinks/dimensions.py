@@ -5,19 +5,18 @@ cell carries the position of its change: batches may repeat or come in any order
 compacted it can also tell what a cell held at an earlier position.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.keys import row_key
 from shoptide.operators.changes import CHANGE_ORDER, by_table, dimension_name
-from shoptide.operators.joins import stack
-from shoptide.operators.scans import number_slice, previous, scan
+from shoptide.operators.joins import narrowed, stack
+from shoptide.operators.scans import previous, scan
 from shoptide.sinks.tables import KeyedTable
-
-# Snapshots stand before every change.
-SNAPSHOT_SEQ = -(2**63)
+from shoptide.sources.schemas import BEFORE_ANY_SEQ
 
 _CELL = "dim_table STRING, id BIGINT, column_name STRING, row_key STRING, value STRING, seq BIGINT, row_pos INT"
 
@@ -35,6 +34,8 @@ class Dimensions:
             keys=["id", "dim_table", "column_name"],
             version=CHANGE_ORDER,
         )
+        # The same table with every version as a key of its own, so that compaction merges files and drops none.
+        self.history = replace(self.cells, keys=[*self.cells.keys, *CHANGE_ORDER])
 
     def load(self, snapshots: Mapping[str, DataFrame]) -> None:
         """Store the non-null columns of each table's snapshot. Cells that are stored already stay."""
@@ -64,23 +65,18 @@ class Dimensions:
 
     def as_table(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The current rows in the shape of a snapshot: ``id``, and ``columns`` as text."""
-        return self._stored(table, columns).groupBy("id").agg(*map(latest_cell, columns))
-
-    def as_of(self, table: str, columns: Sequence[str], moments: DataFrame) -> DataFrame:
-        """Add ``columns`` to ``moments`` as they stood for the row ``id`` just before the position ``seq``."""
-        wanted = self._stored(table, columns).join(moments.select("id").distinct(), "id", "left_semi")
-        versions = wanted.groupBy("id", "seq").agg(F.struct(*map(latest_cell, columns)).alias("written"))
-        timeline = stack([moments.where(F.col("id").isNotNull()), versions])
-        known = scan(
-            timeline.withColumn("is_version", F.col("written").isNotNull()),
-            ["id"],
-            ["seq", "is_version"],
-            number_slice(F.col("seq")),
-            **{column: previous(F.col("written")[column]) for column in columns},
-        )
-        return known.where(~F.col("is_version")).select(*moments.columns, *columns)
-
-    def _stored(self, table: str, columns: Sequence[str]) -> DataFrame:
+        return self._stored(table, ["id", *columns]).groupBy("id").agg(*map(latest_cell, columns))
+
+    def as_of(self, messages: DataFrame, table: str, key: str, names: Mapping[str, str]) -> DataFrame:
+        """Add columns of the row ``key`` of ``table``, under new ``names``, as they stood before each message."""
+        writes = self._stored(table, names).select(F.col("id").alias(key), *CHANGE_ORDER, "column_name", "value")
+        written = F.col("column_name")
+        timeline = stack([messages, narrowed(writes, messages, [key])]).withColumn("is_write", written.isNotNull())
+        values = {new: previous(F.when(written == old, F.col("value"))) for old, new in names.items()}
+        known = scan(timeline, [key], ["seq", "is_write", "row_pos"], **values)
+        return known.where(~F.col("is_write")).select(*messages.columns, *values)
+
+    def _stored(self, table: str, columns: Iterable[str]) -> DataFrame:
         return self.stored_cells(table).where(F.col("column_name").isin(*columns))
 
 
@@ -89,7 +85,7 @@ def _as_changes(snapshot: DataFrame, table: str) -> DataFrame:
     return snapshot.select(
         F.lit(table).alias("table_name"),
         "id",
-        F.lit(SNAPSHOT_SEQ).alias("seq"),
+        F.lit(BEFORE_ANY_SEQ).alias("seq"),
         F.lit(0).alias("row_pos"),
         F.map_from_arrays(F.lit(snapshot.columns), values).alias("row"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.keys import id_block
 from shoptide.operators.joins import stack
 from shoptide.operators.orders import WIDE_COLUMNS
+from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable
 from shoptide.sources.schemas import DEVICE, ddl
 
@@ -42,12 +43,12 @@ def upsert_wide_rows(rows: DataFrame, output: str) -> None:
     offered = rows.withColumn("block", id_block(F.col("detail_id")))
 
     place = F.struct(*WIDE_VERSION, "create_date")
-    known = line_dates.read(line_dates.partitions_of(offered)).select("detail_id", place.alias("known"))
+    known = line_dates.near(offered).select("detail_id", place.alias("known"))
     moved = offered.join(known, "detail_id").where(F.col("known.create_date") != F.col("create_date"))
     left_behind = moved.select("detail_id", F.least("known", place).alias("older"), F.lit(True).alias("deleted"))
 
-    order_wide_table(spark, output).append(stack([rows, left_behind.select("detail_id", "older.*", "deleted")]))
-    line_dates.append(offered)
+    upserts = stack([rows, left_behind.select("detail_id", "older.*", "deleted")])
+    together(spark, lambda: order_wide_table(spark, output).append(upserts), lambda: line_dates.append(offered))
 
 
 def record_line_dates(spark: SparkSession, output: str) -> None:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptide import files
+from shoptide.operators.joins import narrowed
 from shoptide.operators.ranking import first_per_key, last_per_key
-from shoptide.sinks import files
 
 SMALL_FILE_BYTES = 4 * 2**20
 CROWDED_FILE_COUNT = 16
@@ -37,11 +38,15 @@ class Table:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{self.schema}>>"))).limit(0)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(self.columns)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into; none, and no work, while the table doesn't exist."""
+    def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Every stored row that shares its partition and ``keys`` with one of ``rows``, and perhaps other keys' rows.
+
+        Only the partitions that ``rows`` fall into are read, and nothing is done while the table doesn't exist.
+        """
         if not files.exists(self.spark, self.path):
-            return []
-        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+            return self.scan(())
+        sizes = dict(rows.groupBy(self.partition_by[0]).count().collect())
+        return narrowed(self.scan(sizes), rows, keys, sum(sizes.values()))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -81,9 +86,13 @@ class KeyedTable(Table):
         """The current rows, of the whole table or of some partitions."""
         return self._visible(self.scan(partitions))
 
-    def read_before(self, batch_id: int, partitions: Iterable) -> DataFrame:
-        """Partitions of a table versioned by ``batch``, as they stood before that micro-batch was first tried."""
-        return self._visible(self.scan(partitions).where(F.col("batch") < batch_id))
+    def near(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """As for any table, by default with the table's own keys. Superseded rows are included."""
+        return super().near(rows, keys or self.keys)
+
+    def before(self, batch_id: int, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """What was current ``near`` ``rows``, in a table versioned by ``batch``, before that batch was first tried."""
+        return self._visible(self.near(rows, keys).where(F.col("batch") < batch_id))
 
     def upsert(self, rows: DataFrame) -> None:
         """Make each of ``rows`` current unless its key has a better version."""
@@ -91,7 +100,7 @@ class KeyedTable(Table):
 
     def insert_new(self, rows: DataFrame) -> None:
         """An upsert that looks at the touched partitions first, and stores no row that has already lost."""
-        stored = self.scan(self.partitions_of(rows)).alias("stored")
+        stored = self.near(rows).alias("stored")
         offered = self.best_versions(rows).alias("offered")
         old, new = (F.struct(*[f"{side}.{name}" for name in self.version]) for side in ("stored", "offered"))
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"offered.{key}")) for key in self.keys]
@@ -99,7 +108,7 @@ class KeyedTable(Table):
 
     def accumulate(self, increments: DataFrame, measures: Sequence[str], batch_id: int) -> None:
         """Add a micro-batch's ``increments``, one row per key, to the stored ``measures``, exactly once."""
-        before = self.read_before(batch_id, self.partitions_of(increments)).select(F.struct("*").alias("before"))
+        before = self.before(batch_id, increments).select(F.struct("*").alias("before"))
         totals = increments.join(before, [F.col(key).eqNullSafe(F.col(f"before.{key}")) for key in self.keys], "left")
         totals = totals.withColumns({name: F.col(name) + F.zeroifnull(f"before.{name}") for name in measures})
         self.append(in_batch(totals, batch_id))
@@ -116,7 +125,7 @@ class KeyedTable(Table):
             return
         small_files = small_files.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
         counts = small_files.groupBy(self.partition_by[0]).agg(F.count_distinct("_metadata.file_path").alias("files"))
-        crowded = self.partitions_of(counts.where(F.col("files") >= crowded_at))
+        crowded = [partition for partition, _ in counts.where(F.col("files") >= crowded_at).collect()]
         if crowded:
             with files.folder_until_success(self.spark, self._spare_copies) as copy:
                 self.best_versions(self.scan(crowded), within=self.partition_by).write.mode("append").parquet(copy)
@@ -146,14 +155,3 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 def batch_log(spark: SparkSession, path: str, schema: str) -> Table:
     """A table to which a streaming job only ever adds rows, one partition per micro-batch."""
     return Table(spark, path, f"{schema}, batch BIGINT", partition_by=["batch"])
-
-
-def written_once(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` as stored at ``path``, where they are written unless an earlier write was completed.
-
-    An interrupted write may leave some rows twice, so this suits sets that are only tested for membership.
-    """
-    spark = rows.sparkSession
-    if not files.exists(spark, f"{path}/_SUCCESS"):
-        rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,12 @@
 """Where fact messages go: one folder per topic, or Kafka."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.changes import CHANGE_ORDER
+from shoptide.functions.parsing import computed_once
+from shoptide.operators.changes import CHANGE_ORDER, INSERT, fact_topic, message_row, typed_fields
 from shoptide.sinks.tables import Table
 from shoptide.sources.streams import KAFKA_SCHEME
 
@@ -17,9 +20,15 @@ def topic_folders(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, f"{FACT_MESSAGE}, topic STRING, batch BIGINT", ["topic", "batch"], CHANGE_ORDER)
 
 
-def stream_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
-    """One topic's folder as a stream; it need not exist yet."""
-    return spark.readStream.schema(FACT_MESSAGE).parquet(f"{location}/topic={topic}/batch=*")
+def stream_inserts(spark: SparkSession, location: str, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """The folder of a table's insert topic, which need not exist yet, as a stream of typed messages.
+
+    A repeated batch replaces its files, so the stream may miss the old ones and then reads the new.
+    """
+    reader = spark.readStream.schema(FACT_MESSAGE).option("ignoreMissingFiles", "true")
+    messages = reader.parquet(f"{location}/topic={fact_topic(table, INSERT)}/batch=*")
+    parsed = messages.withColumn("row", computed_once(message_row(F.col("message"))))
+    return parsed.select(*CHANGE_ORDER, "arrived_at", "id", *typed_fields(F.col("row"), columns))
 
 
 def publish(messages: DataFrame, location: str, batch_id: int) -> None:

@@ -4,6 +4,9 @@
 MESSAGE = "seq BIGINT, arrived_at TIMESTAMP"
 RAW_TOPIC = f"{MESSAGE}, partition_no INT, payload STRING"
 
+# The position of what was there before any message, such as a snapshot.
+BEFORE_ANY_SEQ = -(2**63)
+
 DEVICE = "mid STRING, uid STRING, ar STRING, ch STRING, vc STRING"
 PAGE = "page_id STRING, last_page_id STRING, item STRING, during_time BIGINT"
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.files import exists
 from shoptide.functions.parsing import with_json_object
 from shoptide.sources.schemas import MESSAGE, RAW_TOPIC, TABLES
 
@@ -36,18 +37,20 @@ class Source:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
-        return self._load(spark.readStream)
+        return self._load(spark, spark.readStream)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
-        return self._load(spark.read, startingOffsets="earliest")
+        return self._load(spark, spark.read, startingOffsets="earliest")
 
-    def _load(self, reader, **kafka_options: str) -> DataFrame:
+    def _load(self, spark: SparkSession, reader, **kafka_options: str) -> DataFrame:
         reader = reader.options(**self.options)
         parent, _, leaf = self.location.rstrip("/").rpartition("/")
         if self.location.startswith(KAFKA_SCHEME):
-            reader = reader.format("kafka").option("kafka.bootstrap.servers", parent.removeprefix(KAFKA_SCHEME))
-            return from_kafka_records(reader.options(subscribe=leaf, **kafka_options).load(), self.table)
+            address = {"kafka.bootstrap.servers": parent.removeprefix(KAFKA_SCHEME), "subscribe": leaf}
+            return from_kafka_records(reader.format("kafka").options(**address, **kafka_options).load(), self.table)
+        if not exists(spark, self.location):
+            raise FileNotFoundError(f"no source at {self.location}")
         # A file stream insists on a folder unless its path is a pattern.
         return reader.schema(TABLES[self.table]).parquet(f"{parent or '.'}/{{{leaf}}}")
 
@@ -60,7 +63,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def from_kafka_records(records: DataFrame, table: str) -> DataFrame:
     """Kafka records in the shape of ``table``.
 
-    ``seq`` is unique and keeps the order within a partition, the only order that Kafka promises.
+    ``seq`` is unique and keeps the order within a partition, the only order that Kafka promises. On a topic of
+    typed rows, a record that is no JSON object holds no row and is passed over.
     """
     messages = records.select(
         (F.col("offset") * KAFKA_MAX_PARTITIONS + F.col("partition")).alias("seq"),
@@ -71,4 +75,5 @@ def from_kafka_records(records: DataFrame, table: str) -> DataFrame:
     if TABLES[table] == RAW_TOPIC:
         return messages
     columns = TABLES[table].removeprefix(f"{MESSAGE}, ")
-    return with_json_object(messages, "payload", columns, "row", coerce=True).select("seq", "arrived_at", "row.*")
+    rows = with_json_object(messages, "payload", columns, "row", coerce=True).where(F.col("row").isNotNull())
+    return rows.select("seq", "arrived_at", "row.*").drop("seal")

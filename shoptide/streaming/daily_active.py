@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide import files
 from shoptide.functions.times import DAY_MS, HOUR_MS, floor_to
 from shoptide.operators.joins import stack
 from shoptide.operators.logs import decode_log, live_entries, rejected
+from shoptide.session import together
 from shoptide.sinks.results import daily_active_table
-from shoptide.sinks.tables import KeyedTable, Table, batch_log, written_once
+from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.offsets import position_of, saved_positions
-from shoptide.sources.schemas import TABLES
+from shoptide.sources.schemas import BEFORE_ANY_SEQ, TABLES
 from shoptide.sources.streams import Source, stream_table
 from shoptide.sources.tables import read_table
 from shoptide.streaming.logs import rejected_records_table
@@ -28,11 +30,14 @@ def _save_visits(records: DataFrame, batch_id: int, output: str, seen: KeyedTabl
     spark = records.sparkSession
     of_use = F.col("is_entry") | F.col("reason").isNotNull()
     with cached(decode_log(records).where(of_use)) as decoded:
-        rejected_records_table(spark, output).write_batch(rejected(decoded), batch_id)
         entered = live_entries(decoded)
         if seen:
-            entered = entered.join(seen.scan(seen.partitions_of(entered)), ["dt", "mid"], "left_anti")
-        daily_active_table(spark, output).insert_new(entered)
+            entered = seen.best_versions(entered).join(seen.near(entered), seen.keys, "left_anti")
+        together(
+            spark,
+            lambda: daily_active_table(spark, output).insert_new(entered),
+            lambda: rejected_records_table(spark, output).write_batch(rejected(decoded), batch_id),
+        )
 
 
 def start_daily_active(records: DataFrame, run: Run) -> StreamingQuery:
@@ -137,16 +142,21 @@ def new_devices_table(spark: SparkSession, output: str) -> Table:
 def start_new_devices(records: DataFrame, history: DataFrame, run: Run) -> StreamingQuery:
     """Report each device once, at its first entry, unless the ``history`` has it.
 
-    The history is boiled down to its device ids once, when the job is first started.
+    The state has one row per device. When the job is first started, the history is boiled down to its device ids,
+    and these enter the state with the first batch, ahead of every real entry. No later batch reads the history.
     """
-    spark = records.sparkSession
-    known = written_once(history.select("mid").distinct(), f"{run.output}/known_devices")
+    spark, known_path = records.sparkSession, f"{run.output}/known_devices"
+    if not files.exists(spark, f"{known_path}/_SUCCESS"):
+        history.select("mid").dropna().distinct().write.mode("append").parquet(known_path)
+    known = spark.readStream.schema("mid STRING").parquet(known_path).withColumn("seq", F.lit(BEFORE_ANY_SEQ))
     entered = live_entries(decode_log(records)).select("mid", "seq", "ts", "dt", "ch")
+    unknown = first_arrivals(stack([entered, known]), ["mid"]).where(F.col("ts").isNotNull())
+    return start(unknown, new_devices_table(spark, run.output).write_batch, run, mode="update")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new_devices_table(spark, run.output).write_batch(batch.join(known, "mid", "left_anti"), batch_id)
 
-    return start(first_arrivals(entered, ["mid"]), write_batch, run, mode="update")
+def new_devices(spark: SparkSession, output: str) -> DataFrame:
+    """The devices reported so far."""
+    return new_devices_table(spark, output).scan().drop("batch")
 
 
 def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,4 +164,4 @@ def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.once(spark, "new-devices")
     records, history = stream_table(spark, data_dir, "ods_base_log"), read_table(spark, data_dir, "app_log")
     start_new_devices(records, history, run).awaitTermination()
-    return new_devices_table(spark, run.output).scan().drop("batch")
+    return new_devices(spark, run.output)

@@ -8,15 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.keys import id_block
 from shoptide.functions.times import utc_day
-from shoptide.operators.joins import lookup
+from shoptide.operators.joins import lookup, stack
 from shoptide.operators.orders import dated, with_province
 from shoptide.operators.ranking import top_per_group
-from shoptide.operators.scans import number_slice, scan, total_before
+from shoptide.operators.scans import scan, total_before
+from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable, Table, batch_log, in_batch
 from shoptide.sources.streams import stream_table
 from shoptide.sources.tables import read_table
-from shoptide.streaming.runner import Run, cached, start
-from shoptide.streaming.state import first_arrivals
+from shoptide.streaming.memory import first_copies, seen_table
+from shoptide.streaming.runner import Run, start
 
 TRENDING_SKUS = 3
 
@@ -34,16 +35,21 @@ def province_sales_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_province_sales(orders: DataFrame, current: Callable[[str], DataFrame], run: Run) -> StreamingQuery:
     """Add each new order to the hour in which it was placed. ``current`` returns a dimension table by name."""
     table = province_sales_table(orders.sparkSession, run.output)
+    seen = seen_table(orders.sparkSession, f"{run.output}/counted_orders")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*table.keys).agg(
-            F.count("*").alias("order_count"), F.zeroifnull(F.sum("total_amount")).alias("order_amount")
-        )
-        with cached(with_province(sums, current("base_province"))) as increments:
-            table.accumulate(increments, ["order_count", "order_amount"], batch_id)
+        with first_copies(batch, seen, batch_id) as new:
+            amount = F.zeroifnull(F.sum("total_amount")).alias("order_amount")
+            sums = dated(new).groupBy(*table.keys).agg(F.count("*").alias("order_count"), amount)
+            table.accumulate(with_province(sums, current("base_province")), ["order_count", "order_amount"], batch_id)
 
-    new_orders = first_arrivals(orders.select("id", "seq", "create_time", "province_id", "total_amount"), ["id"])
-    return start(dated(new_orders), write_batch, run, mode="update", tables=[table])
+    narrow = orders.select("id", "seq", "create_time", "province_id", "total_amount")
+    return start(narrow, write_batch, run, tables=[table, seen])
+
+
+def province_sales(spark: SparkSession, output: str) -> DataFrame:
+    """The current figures of every hour and province."""
+    return province_sales_table(spark, output).read().drop("batch")
 
 
 def stream_province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def stream_province_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.once(spark, "province-sales")
     orders = stream_table(spark, data_dir, "order_info")
     start_province_sales(orders, lambda table: read_table(spark, data_dir, table), run).awaitTermination()
-    return province_sales_table(spark, run.output).read().drop("batch")
+    return province_sales(spark, run.output)
 
 
 def _window_table(spark: SparkSession, path: str, key: str, schema: str) -> KeyedTable:
@@ -68,29 +74,38 @@ def start_trending_skus(lines: DataFrame, run: Run, places: int = TRENDING_SKUS)
     """Keep units per SKU for the hours that start at each quarter, and rank anew the hours that a batch touches."""
     spark = lines.sparkSession
     totals = _window_table(spark, f"{run.output}/sku_units", "sku_id", "sku_id BIGINT")
-    ranking = trending_skus_table(spark, run.output)
+    ranking, seen = trending_skus_table(spark, run.output), seen_table(spark, f"{run.output}/counted_lines")
+    start_ms = F.unix_millis("window.start")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(F.window("arrived_at", "1 hour", "15 minutes"), "sku_id").agg(
-            F.zeroifnull(F.sum("sku_num")).alias("units"), F.count("*").alias("line_count")
-        )
-        start_ms = F.unix_millis("window.start")
-        with cached(sums.withColumns({"window_start_ms": start_ms, "dt": utc_day(start_ms)}).drop("window")) as increments:
-            totals.accumulate(increments, ["units", "line_count"], batch_id)
-            touched = increments.select("window_start_ms").distinct()
-            stored = totals.scan(totals.partitions_of(increments)).join(touched, "window_start_ms", "left_semi")
-            best = top_per_group(totals.best_versions(stored), ["window_start_ms"], [F.desc("units"), "sku_id"], places)
-            ranking.append(in_batch(best, batch_id))
+        with first_copies(batch, seen, batch_id) as new:
+            sums = new.dropna(subset="sku_id").groupBy(F.window("arrived_at", "1 hour", "15 minutes"), "sku_id")
+            sums = sums.agg(F.zeroifnull(F.sum("sku_num")).alias("units"), F.count("*").alias("line_count"))
+            increments = sums.withColumns({"window_start_ms": start_ms, "dt": utc_day(start_ms)}).drop("window")
+            earlier = totals.before(batch_id, increments, ["window_start_ms"])
+            sold = stack([increments, earlier]).groupBy("window_start_ms", "sku_id", "dt")
+            sold = sold.agg(F.sum("units").alias("units"), F.sum("line_count").alias("line_count"))
+            best = top_per_group(sold, ["window_start_ms"], [F.desc("units"), "sku_id"], places)
+            together(
+                spark,
+                lambda: ranking.append(in_batch(best, batch_id)),
+                lambda: totals.accumulate(increments, ["units", "line_count"], batch_id),
+            )
+
+    narrow = lines.select("id", "seq", "arrived_at", "sku_id", "sku_num")
+    return start(narrow, write_batch, run, tables=[totals, ranking, seen])
 
-    new_lines = first_arrivals(lines.select("id", "seq", "arrived_at", "sku_id", "sku_num"), ["id"])
-    return start(new_lines.where(F.col("sku_id").isNotNull()), write_batch, run, mode="update", tables=[totals, ranking])
+
+def trending_skus(spark: SparkSession, output: str) -> DataFrame:
+    """The current ranking of every window."""
+    return trending_skus_table(spark, output).read().drop("dt", "batch")
 
 
 def stream_trending_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling SKUs of every hour that starts at a quarter."""
     run = Run.once(spark, "trending-skus")
     start_trending_skus(stream_table(spark, data_dir, "order_detail"), run).awaitTermination()
-    return trending_skus_table(spark, run.output).read().drop("dt", "batch")
+    return trending_skus(spark, run.output)
 
 
 def numbered_orders_table(spark: SparkSession, output: str) -> Table:
@@ -104,33 +119,37 @@ def start_first_orders(orders: DataFrame, run: Run) -> StreamingQuery:
     spark = orders.sparkSession
     schema = "user_id BIGINT, orders BIGINT, spend DOUBLE, block INT, batch BIGINT"
     buyers = KeyedTable(spark, f"{run.output}/buyer_totals", schema, ["block"], keys=["user_id"], version=["batch"])
+    numbered, seen = numbered_orders_table(spark, run.output), seen_table(spark, f"{run.output}/numbered_ids")
+
+    def number(new: DataFrame, batch_id: int) -> DataFrame:
+        so_far = {"orders_before": total_before(F.lit(1)), "spend_before": total_before(F.col("amount"))}
+        stored = buyers.before(batch_id, new).select("user_id", "orders", "spend")
+        order_no = F.zeroifnull("orders") + F.col("orders_before") + 1
+        spend = F.zeroifnull("spend") + F.col("spend_before") + F.col("amount")
+        marks = {"order_id": F.col("id"), "order_no": order_no, "is_first": order_no == 1, "spend_so_far": spend}
+        return lookup(scan(new, ["user_id"], ["seq"], **so_far), stored, "user_id").withColumns(marks)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            in_order = scan(
-                batch,
-                ["user_id"],
-                ["seq"],
-                number_slice(F.col("seq")),
-                orders_before=total_before(F.lit(1)),
-                spend_before=total_before(F.col("amount")),
+        with first_copies(batch, seen, batch_id) as firsts:
+            new = firsts.dropna(subset="user_id").withColumn("block", id_block(F.col("user_id")))
+            sums = new.groupBy("user_id", "block").agg(F.count("*").alias("orders"), F.sum("amount").alias("spend"))
+            together(
+                spark,
+                lambda: numbered.write_batch(number(new, batch_id), batch_id),
+                lambda: buyers.accumulate(sums, ["orders", "spend"], batch_id),
             )
-            stored = buyers.read_before(batch_id, buyers.partitions_of(batch)).select("user_id", "orders", "spend")
-            order_no = F.zeroifnull("orders") + F.col("orders_before") + 1
-            spend = F.zeroifnull("spend") + F.col("spend_before") + F.col("amount")
-            marks = {"order_no": order_no, "is_first": order_no == 1, "spend_so_far": spend}
-            numbered = lookup(in_order, stored, "user_id").withColumns(marks)
-            numbered_orders_table(spark, run.output).write_batch(numbered, batch_id)
-            sums = batch.groupBy("user_id", "block").agg(F.count("*").alias("orders"), F.sum("amount").alias("spend"))
-            buyers.accumulate(sums, ["orders", "spend"], batch_id)
 
-    narrow = orders.select(F.col("id").alias("order_id"), "seq", "user_id", F.zeroifnull("total_amount").alias("amount"))
-    new_orders = first_arrivals(narrow, ["order_id"]).where(F.col("user_id").isNotNull())
-    return start(new_orders.withColumn("block", id_block(F.col("user_id"))), write_batch, run, mode="update", tables=[buyers])
+    narrow = orders.select("id", "seq", "user_id", F.zeroifnull("total_amount").alias("amount"))
+    return start(narrow, write_batch, run, tables=[buyers, seen])
+
+
+def numbered_orders(spark: SparkSession, output: str) -> DataFrame:
+    """The orders numbered so far."""
+    return numbered_orders_table(spark, output).scan().drop("batch")
 
 
 def stream_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its number among its buyer's orders and the buyer's spend so far."""
     run = Run.once(spark, "first-orders")
     start_first_orders(stream_table(spark, data_dir, "order_info"), run).awaitTermination()
-    return numbered_orders_table(spark, run.output).scan().drop("batch")
+    return numbered_orders(spark, run.output)

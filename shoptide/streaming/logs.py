@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.times import is_datable, utc_day
-from shoptide.operators.logs import DEVICE_COLUMNS, decode_log, rejected, usable
-from shoptide.sinks.tables import KeyedTable, Table, batch_log
+from shoptide.operators.logs import decode_log, rejected, usable
+from shoptide.operators.ranking import first_per_key
+from shoptide.session import together
+from shoptide.sinks.tables import Table, batch_log
 from shoptide.sources.schemas import DEVICE, PAGE, TABLES
 from shoptide.sources.streams import stream_table
 from shoptide.streaming.runner import Run, cached, start
@@ -31,40 +33,57 @@ def start_decoding(records: DataFrame, run: Run) -> StreamingQuery:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_log(batch)) as decoded:
-            decoded_log_table(spark, run.output).write_batch(usable(decoded), batch_id)
-            rejected_records_table(spark, run.output).write_batch(rejected(decoded), batch_id)
+            together(
+                spark,
+                lambda: decoded_log_table(spark, run.output).write_batch(usable(decoded), batch_id),
+                lambda: rejected_records_table(spark, run.output).write_batch(rejected(decoded), batch_id),
+            )
 
     return start(records, write_batch, run)
 
 
+def decoded_log(spark: SparkSession, output: str) -> DataFrame:
+    """The records decoded so far."""
+    return decoded_log_table(spark, output).scan().drop("batch")
+
+
 def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log as typed rows with day, hour and entry mark, re-sent records included."""
     run = Run.once(spark, "log-decode")
     start_decoding(stream_table(spark, data_dir, "ods_base_log"), run).awaitTermination()
-    return decoded_log_table(spark, run.output).scan().drop("batch")
+    return decoded_log(spark, run.output)
 
 
-def distinct_log_table(spark: SparkSession, output: str) -> KeyedTable:
-    """Whole log rows without their copies, stored by the day of ``ts``."""
-    content = ["ts", *DEVICE_COLUMNS, "page", "start_entry", "err_msg"]
-    schema = f"{TABLES['app_log']}, dt STRING"
-    return KeyedTable(spark, f"{output}/distinct_log", schema, ["dt"], keys=content, version=["seq"], first_wins=True)
+def distinct_log_table(spark: SparkSession, output: str) -> Table:
+    """Whole log rows without their copies, stored by the day of ``ts``, each with a 128-bit digest of its content."""
+    schema = f"{TABLES['app_log']}, digest BINARY, dt STRING, batch BIGINT"
+    return Table(spark, f"{output}/distinct_log", schema, ["dt", "batch"])
 
 
 def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     """Drop re-sent log rows, however long after the original they come.
 
-    Copies share their ``ts``, so a batch is compared with the stored days that it touches, and the job needs no
-    state that would grow with the log.
+    Copies share their ``ts``, so a batch is compared with the digests of the stored days that it touches, and the
+    job needs no state that would grow with the log.
     """
     table = distinct_log_table(log.sparkSession, run.output)
-    ts = F.col("ts")
-    by_day = log.withColumn("dt", F.when(is_datable(ts), utc_day(ts)).otherwise(UNDATED))
-    return start(by_day, lambda batch, _: table.insert_new(batch), run, tables=[table])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = table.near(batch, ["digest"]).where(F.col("batch") < batch_id)
+        table.write_batch(first_per_key(batch, ["digest"], ["seq"]).join(earlier, "digest", "left_anti"), batch_id)
+
+    ts, content = F.col("ts"), F.to_json(F.struct(*log.drop("seq", "arrived_at").columns))
+    places = {"digest": F.unhex(F.sha2(content, 256)).substr(1, 16), "dt": F.when(is_datable(ts), utc_day(ts))}
+    return start(log.withColumns(places).fillna({"dt": UNDATED}), write_batch, run)
+
+
+def distinct_log(spark: SparkSession, output: str) -> DataFrame:
+    """The position, device, page and time of every kept row."""
+    return distinct_log_table(spark, output).scan().select("seq", "mid", "page.page_id", "ts")
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of every set of log rows that differ only in ``seq`` and ``arrived_at``."""
     run = Run.once(spark, "log-dedup")
     start_deduplication(stream_table(spark, data_dir, "app_log"), run).awaitTermination()
-    return distinct_log_table(spark, run.output).read().select("seq", "mid", "page.page_id", "ts")
+    return distinct_log(spark, run.output)

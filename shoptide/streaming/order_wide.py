@@ -1,4 +1,8 @@
-"""Streaming jobs that match orders with their lines."""
+"""Streaming jobs that match orders with their lines.
+
+A stream-stream join would compare every copy of an order with every one of its lines, all in one task. Here each
+micro-batch is matched together with the messages that are still waiting, as batch work that can split a hot order.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -9,34 +13,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.defaults import AS_OF, MATCH_WINDOW_SECONDS
 from shoptide.functions.keys import id_block
-from shoptide.functions.parsing import computed_once
-from shoptide.functions.times import SECOND_US, age_on
-from shoptide.operators.changes import DIMENSION_TABLES, INSERT, fact_topic, message_row, typed_fields
-from shoptide.operators.joins import lookup, stack
+from shoptide.functions.times import SECOND_US, age_on, today
+from shoptide.operators.changes import DIMENSION_TABLES, inserted_rows
+from shoptide.operators.joins import narrowed, stack
+from shoptide.operators.matching import arrivals, match_within_window, side_by_side, with_partner_gap
 from shoptide.operators.orders import (
     PROVINCE_COLUMNS,
     WIDE_COLUMNS,
-    arrivals,
     dated,
-    line_side,
-    order_side,
     undated,
     wide_rows,
     with_buyer,
-    with_partner_gap,
     with_province,
 )
 from shoptide.operators.ranking import last_per_key
+from shoptide.session import together
 from shoptide.sinks.dimensions import Dimensions
-from shoptide.sinks.results import WIDE_VERSION, line_dates_table, order_wide_table, upsert_wide_rows
+from shoptide.sinks.results import line_dates_table, order_wide_table, upsert_wide_rows
 from shoptide.sinks.tables import KeyedTable, Table, batch_log, in_batch
-from shoptide.sinks.topics import stream_topic
-from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS, TABLES
+from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS, TABLES, ddl
 from shoptide.sources.streams import stream_table
 from shoptide.sources.tables import read_table
-from shoptide.streaming.router import start_router, topics_in
-from shoptide.streaming.runner import Run, await_all, cached, start
-from shoptide.streaming.state import LINE_SHARDS, match_within_window
+from shoptide.streaming.memory import WaitingList
+from shoptide.streaming.router import route, unpack_feed
+from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start
+from shoptide.workspace import staged
+
+# At five-second batches, the waiting list is rid of expired messages every two and a half minutes.
+WAITING_REWRITE_EVERY = 30
+
+_MATCH_ORDER = ("line_seq", "line_pos", "order_seq", "order_pos")
 
 
 def rejected_orders_table(spark: SparkSession, output: str) -> Table:
@@ -44,110 +50,126 @@ def rejected_orders_table(spark: SparkSession, output: str) -> Table:
     return batch_log(spark, f"{output}/rejected_orders", TABLES["order_info"])
 
 
-def _start_matching(
-    orders: DataFrame, lines: DataFrame, enrich: Callable[[DataFrame], DataFrame], run: Run, shards: int
-) -> list[StreamingQuery]:
-    spark = orders.sparkSession
+def _keep_waiting(waiting: WaitingList, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+    """Let go of the messages whose window both streams have passed, and keep the others."""
+    sides = stack([old, new]).groupBy(F.col("line").isNull()).agg(F.max("arrived_us"))
+    clocks = [clock for _, clock in sides.collect()]
+    if len(clocks) == 2:
+        may_match = F.col("arrived_us") >= min(clocks) - (MATCH_WINDOW_SECONDS + 60 * DISORDER_MINUTES) * SECOND_US
+        old, new = old.where(may_match), new.where(may_match)
+    waiting.save(stack([old, new]) if waiting.starts_over(batch_id) else new, batch_id)
 
-    def write_batch(matches: DataFrame, _: int) -> None:
-        with cached(matches), cached(wide_rows(enrich(matches))) as rows:
-            upsert_wide_rows(rows, run.output)
 
-    matched = match_within_window(order_side(dated(orders)), line_side(lines), shards=shards)
-    tables = [order_wide_table(spark, run.output), line_dates_table(spark, run.output)]
-    return [
-        start(matched, write_batch, run.stage("match"), tables=tables),
-        start(undated(orders), rejected_orders_table(spark, run.output).write_batch, run.stage("reject")),
-    ]
+def _match_batch(
+    orders: DataFrame, lines: DataFrame, enrich: Callable[[DataFrame], DataFrame], output: str, batch_id: int
+) -> None:
+    """Match one micro-batch, upsert its wide rows, and set its undated orders aside."""
+    spark = orders.sparkSession
+    this_batch = F.lit(batch_id).cast("bigint")
+    new = side_by_side(dated(orders).withColumn("order_batch", this_batch), lines.withColumn("line_batch", this_batch))
+    waiting = WaitingList(spark, f"{output}/waiting_messages", ddl(dict(new.dtypes)), WAITING_REWRITE_EVERY)
+    old = waiting.before(batch_id)
+
+    def upsert_matches() -> None:
+        concerned = stack([new, narrowed(old, new, ["order_id"])]) if batch_id else new
+        matches = match_within_window(concerned).select("order_id", "line.*", "order.*")
+        fresh = matches.where(F.greatest("order_batch", "line_batch") == batch_id)
+        with cached(wide_rows(enrich(last_per_key(fresh, ["detail_id"], _MATCH_ORDER)))) as rows:
+            upsert_wide_rows(rows, output)
+
+    together(
+        spark,
+        upsert_matches,
+        lambda: _keep_waiting(waiting, old, new, batch_id),
+        lambda: rejected_orders_table(spark, output).write_batch(undated(orders), batch_id),
+    )
 
 
 def start_order_wide(
-    orders: DataFrame,
-    lines: DataFrame,
-    current: Callable[[str], DataFrame],
-    run: Run,
-    as_of: date = AS_OF,
-    shards: int = LINE_SHARDS,
-) -> list[StreamingQuery]:
-    """Keep the wide order table from the order and line streams, and set orders without a date aside.
+    orders: DataFrame, lines: DataFrame, current: Callable[[str], DataFrame], run: Run, as_of: date | None = None
+) -> StreamingQuery:
+    """Keep the wide order table from the order and line streams, each of which has its own progress.
 
     ``current`` returns the table ``user_info`` or ``base_province`` as it stands; it is asked anew for each batch.
+    Ages are taken on ``as_of``, or on the day of each batch.
     """
 
     def enrich(matches: DataFrame) -> DataFrame:
-        newest = last_per_key(matches, ["detail_id"], WIDE_VERSION)
-        return with_province(with_buyer(newest, current("user_info"), as_of), current("base_province"))
+        return with_province(with_buyer(matches, current("user_info"), as_of or today()), current("base_province"))
 
-    return _start_matching(orders, lines, enrich, run, shards)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def side(is_order: bool, columns: list[str]) -> DataFrame:
+            position = [] if "row_pos" in columns else [F.lit(0).alias("row_pos")]
+            return batch.where(F.col("is_order") == is_order).select(*columns, *position)
 
+        with cached(batch):
+            _match_batch(side(True, orders.columns), side(False, lines.columns), enrich, run.output, batch_id)
+
+    both = stack([orders.withColumn("is_order", F.lit(True)), lines.withColumn("is_order", F.lit(False))])
+    return start(both, write_batch, run, tables=_wide_tables(orders.sparkSession, run.output))
 
-def order_wide_stream_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The wide row of every line that arrived within ten minutes of its order."""
-    run = Run.once(spark, "order-wide")
-    orders, lines = stream_table(spark, data_dir, "order_info"), stream_table(spark, data_dir, "order_detail")
-    await_all(start_order_wide(orders, lines, lambda table: read_table(spark, data_dir, table), run, as_of))
-    return order_wide_table(spark, run.output).read().select(*WIDE_COLUMNS)
 
+def _wide_tables(spark: SparkSession, output: str) -> list[KeyedTable]:
+    return [order_wide_table(spark, output), line_dates_table(spark, output)]
 
-def _inserts(spark: SparkSession, output: str, table: str, columns: Mapping[str, str], position: str) -> DataFrame:
-    messages = stream_topic(spark, topics_in(output), fact_topic(table, INSERT))
-    parsed = messages.withColumn("row", computed_once(message_row(F.col("message"))))
-    return parsed.select("seq", "arrived_at", "id", F.col("row_pos").alias(position), *typed_fields(F.col("row"), columns))
 
+def wide_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of the stored wide table."""
+    return order_wide_table(spark, output).read().select(*WIDE_COLUMNS)
 
-def _when_ordered(
-    matches: DataFrame, dimensions: Dimensions, table: str, key: str, names: Mapping[str, str]
-) -> DataFrame:
-    """Per ``key`` and ``order_seq`` of ``matches``, columns of a dimension as they stood, under new ``names``."""
-    moments = matches.select(F.col(key).alias("id"), F.col("order_seq").alias("seq")).distinct()
-    return dimensions.as_of(table, list(names), moments).withColumnsRenamed({"id": key, "seq": "order_seq", **names})
+
+def order_wide_stream_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The wide row of every line that arrived within ten minutes of its order."""
+    run = Run.once(spark, "order-wide")
+    orders, lines = stream_table(spark, data_dir, "order_info"), stream_table(spark, data_dir, "order_detail")
+    start_order_wide(orders, lines, lambda table: read_table(spark, data_dir, table), run, as_of).awaitTermination()
+    return wide_lines(spark, run.output)
 
 
 def start_chain(
-    records: DataFrame, snapshots: Mapping[str, DataFrame], run: Run, as_of: date = AS_OF, shards: int = LINE_SHARDS
-) -> list[StreamingQuery]:
+    records: DataFrame, snapshots: Mapping[str, DataFrame], run: Run, as_of: date | None = None
+) -> StreamingQuery:
     """From snapshots and raw changes to wide rows, with buyer and province as they stood when the order came.
 
-    The router and the matcher are queries of their own, linked by the insert topics. When draining, the router
-    finishes first.
+    Each micro-batch is routed, and its inserts are then matched, all under one checkpoint.
     """
-    spark = records.sparkSession
-    dimensions = Dimensions(spark, run.output)
+    dimensions = Dimensions(records.sparkSession, run.output)
     dimensions.load(snapshots)
-    router = start_router(records, run.stage("route"), keep_history=True)
-    if run.drain:
-        router.awaitTermination()
 
-    def enrich(matches: DataFrame) -> DataFrame:
-        buyer_columns = {"gender": "user_gender", "birthday": "born"}
-        buyers = _when_ordered(matches, dimensions, "user_info", "user_id", buyer_columns)
-        provinces = _when_ordered(matches, dimensions, "base_province", "province_id", PROVINCE_COLUMNS)
-        newest = last_per_key(matches, ["detail_id"], ["line_seq", "line_pos", "order_seq", "order_pos"])
-        enriched = lookup(lookup(newest, buyers, ["order_seq", "user_id"]), provinces, ["order_seq", "province_id"])
-        return enriched.withColumn("user_age", age_on(F.col("born"), as_of))
+    def with_age(matches: DataFrame) -> DataFrame:
+        return matches.withColumn("user_age", age_on(F.col("birthday"), as_of or today()))
 
-    orders = _inserts(spark, run.output, "order_info", ORDER_COLUMNS, "order_pos")
-    lines = _inserts(spark, run.output, "order_detail", LINE_COLUMNS, "line_pos")
-    return [router, *_start_matching(orders, lines, enrich, run, shards)]
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(unpack_feed(batch)) as changes:
+            route(changes, batch_id, run.output)
+            orders = inserted_rows(changes, "order_info", ORDER_COLUMNS)
+            lines = inserted_rows(changes, "order_detail", LINE_COLUMNS)
+            buyer_columns = {"gender": "user_gender", "birthday": "birthday"}
+            orders = staged(dimensions.as_of(orders, "user_info", "user_id", buyer_columns), "orders")
+            orders = staged(dimensions.as_of(orders, "base_province", "province_id", PROVINCE_COLUMNS), "orders")
+            _match_batch(orders, lines, with_age, run.output, batch_id)
+
+    tables = [dimensions.history, *_wide_tables(records.sparkSession, run.output)]
+    return start(records, write_batch, run, tables=tables)
 
 
 def ordered_as_of(spark: SparkSession, output: str) -> DataFrame:
     """The columns of the stored wide table that show what was ordered, by whom and where."""
     columns = ["detail_id", "order_id", "user_id", "create_date", "sku_name", "split_total_amount"]
-    return order_wide_table(spark, output).read().select(*columns, "user_gender", "province_name")
+    return wide_lines(spark, output).select(*columns, "user_gender", "province_name")
 
 
 def changes_to_order_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of the change feed, each with the buyer's gender and the province's name of its time."""
     run = Run.once(spark, "changes-to-order-wide")
     snapshots = {table: read_table(spark, data_dir, table) for table in DIMENSION_TABLES}
-    await_all(start_chain(stream_table(spark, data_dir, "ods_base_db"), snapshots, run))
+    start_chain(stream_table(spark, data_dir, "ods_base_db"), snapshots, run, AS_OF).awaitTermination()
     return ordered_as_of(spark, run.output)
 
 
 def match_gaps_table(spark: SparkSession, output: str) -> KeyedTable:
     """For every order and line, its first ``seq`` and the shortest gap to a partner so far."""
-    schema = "side STRING, id BIGINT, first_seq BIGINT, gap_us BIGINT, batch BIGINT, block INT"
+    schema = "side STRING, id BIGINT, seq BIGINT, gap_us BIGINT, batch BIGINT, block INT"
     return KeyedTable(spark, f"{output}/match_gaps", schema, ["block"], keys=["id", "side"], version=["batch"])
 
 
@@ -163,16 +185,17 @@ def start_match_audit(orders: DataFrame, lines: DataFrame, run: Run) -> Streamin
     earlier = KeyedTable(spark, f"{run.output}/arrivals", schema, ["block"], keys=["seq", "side"], version=["batch"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = earlier.scan(earlier.partitions_of(batch)).where(F.col("batch") < batch_id).drop("batch")
-        concerned = stack([batch, stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")])
-        measured = with_partner_gap(concerned).withColumns({"first_seq": F.col("seq"), "block": id_block(F.col("id"))})
-        with cached(measured.select("side", "id", "first_seq", "gap_us", "block")) as found:
-            known = gaps.scan(gaps.partitions_of(found)).join(found.select("id", "side").distinct(), ["id", "side"], "left_semi")
-            best = [F.min(name).alias(name) for name in ("first_seq", "gap_us")]
-            gaps.append(in_batch(stack([found, known]).groupBy("id", "side", "block").agg(*best), batch_id))
-        earlier.append(in_batch(batch, batch_id))
-
-    arrived = arrivals(orders, lines).withColumn("block", id_block(F.coalesce("order_id", "id")))
+        linked = batch.dropna(subset="order_id")
+        stored = earlier.near(linked, ["order_id"]).where(F.col("batch") < batch_id).drop("batch")
+
+        def shorten_gaps() -> None:
+            found = with_partner_gap(stack([batch, stored])).withColumn("block", id_block(F.col("id")))
+            least = [F.min(name).alias(name) for name in ("seq", "gap_us")]
+            gaps.append(in_batch(stack([found, gaps.near(found)]).groupBy("id", "side", "block").agg(*least), batch_id))
+
+        together(spark, shorten_gaps, lambda: earlier.append(in_batch(linked, batch_id)))
+
+    arrived = arrivals(orders, lines).withColumn("block", id_block(F.col("order_id")))
     return start(arrived, write_batch, run, tables=[gaps, earlier])
 
 
@@ -180,7 +203,8 @@ def leftovers(spark: SparkSession, output: str, window_seconds: int = MATCH_WIND
     """The orders and lines in need of repair: their partner came ``late``, or is ``missing`` so far."""
     gap = F.col("gap_us")
     unmatched = match_gaps_table(spark, output).read().where(gap.isNull() | (gap > window_seconds * SECOND_US))
-    return unmatched.select("side", "id", "first_seq", F.when(gap.isNull(), "missing").otherwise("late").alias("reason"))
+    reason = F.when(gap.isNull(), "missing").otherwise("late")
+    return unmatched.select("side", "id", F.col("seq").alias("first_seq"), reason.alias("reason"))
 
 
 def order_match_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:

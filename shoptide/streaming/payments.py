@@ -1,96 +1,87 @@
-"""Streaming jobs that follow orders to their payments."""
-
-from datetime import date, timedelta
+"""Streaming jobs that follow orders to their payments. The two streams may run at any pace."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.times import SECOND_US, epoch_ms_of, utc_day
-from shoptide.operators.joins import stack
-from shoptide.sinks.tables import KeyedTable, Table, batch_log, in_batch
+from shoptide.functions.keys import id_block
+from shoptide.functions.times import SECOND_US, epoch_ms_of
+from shoptide.operators.joins import lookup, stack
+from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.streams import stream_table
-from shoptide.streaming.runner import Run, cached, start
-from shoptide.streaming.state import DISORDER_MINUTES, batch_time, first_arrivals
+from shoptide.streaming.memory import WaitingList, first_copies, seen_table
+from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start
 
 # A payment belongs to its order if it arrives within these bounds, counted from the order's arrival.
 EARLIEST_PAYMENT_SECONDS = -600
 LATEST_PAYMENT_SECONDS = 3600
 
+_PAYMENT_COLUMNS = ("payment_id", "order_id", "payment_type", "paid_amount", "paid_us", "block")
 _OPEN_ORDER = "order_id BIGINT, user_id BIGINT, total_amount DOUBLE, expire_time STRING"
 
 
+def _either(**sides: DataFrame) -> DataFrame:
+    """Several streams as one, each of whose rows has a struct under the name of the stream that it came from."""
+    return stack(stream.select(F.struct("*").alias(name)) for name, stream in sides.items())
+
+
+def _side(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 def matched_payments_table(spark: SparkSession, output: str) -> KeyedTable:
-    """One row per payment, stored by the day of its arrival; a match takes the place of the unmatched row."""
+    """One row per payment, stored by order id; a match takes the place of the unmatched row."""
     schema = (
         "payment_id BIGINT, order_id BIGINT, payment_type STRING, paid_amount DOUBLE, matched BOOLEAN, "
-        "user_id BIGINT, province_id BIGINT, order_amount DOUBLE, wait_ms BIGINT, dt STRING"
+        "user_id BIGINT, province_id BIGINT, order_amount DOUBLE, wait_ms BIGINT, paid_us BIGINT, block INT"
     )
-    return KeyedTable(spark, f"{output}/matched_payments", schema, ["dt"], keys=["payment_id"], version=["matched"])
+    return KeyedTable(spark, f"{output}/matched_payments", schema, ["block"], keys=["payment_id"], version=["matched"])
 
 
-def _match_payments(messages: DataFrame, batch_id: int) -> DataFrame:
-    """The payments among ``messages`` that are new in this batch, or whose order is."""
-    order = F.struct("arrived_us", "user_id", "province_id", "total_amount", "batch").alias("order")
-    orders = messages.where(~F.col("is_payment")).select(F.col("id").alias("ordered_id"), order)
-    wait_us = F.col("arrived_us") - F.col("order.arrived_us")
+def _with_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    details = F.struct("user_id", "province_id", "order_amount", "ordered_us").alias("order")
+    wait_us = F.col("paid_us") - F.col("order.ordered_us")
     in_time = wait_us.between(EARLIEST_PAYMENT_SECONDS * SECOND_US, LATEST_PAYMENT_SECONDS * SECOND_US)
-    paired = messages.where("is_payment").join(orders, [F.col("order_id") == F.col("ordered_id"), in_time], "left")
-    return paired.where(F.greatest("batch", "order.batch") == batch_id).select(
-        F.col("id").alias("payment_id"),
-        "order_id",
-        "payment_type",
-        F.col("total_amount").alias("paid_amount"),
+    paired = lookup(payments, orders.select(F.col("id").alias("order_id"), details), "order_id")
+    return paired.withColumn("order", F.when(in_time, F.col("order"))).select(
+        *_PAYMENT_COLUMNS,
         F.col("order").isNotNull().alias("matched"),
-        "order.user_id",
-        "order.province_id",
-        F.col("order.total_amount").alias("order_amount"),
+        "order.*",
         (wait_us / 1000).cast("bigint").alias("wait_ms"),
-        "dt",
     )
 
 
 def start_payment_match(payments: DataFrame, orders: DataFrame, run: Run) -> StreamingQuery:
     """Write each payment as it arrives, and again with its order's details should the order come after it.
 
-    An outer join of the streams would hold every unmatched payment back for the whole window. Here the first
-    arrivals are stored by day instead, and a batch is joined with those of its own stretch of time, so the two
-    streams may also run at any pace.
+    An outer join of the streams would hold every unmatched payment back for the whole window.
     """
     spark = payments.sparkSession
     matched = matched_payments_table(spark, run.output)
-    schema = (
-        "is_payment BOOLEAN, id BIGINT, order_id BIGINT, arrived_us BIGINT, user_id BIGINT, province_id BIGINT, "
-        "payment_type STRING, total_amount DOUBLE, dt STRING, batch BIGINT"
-    )
-    earlier = KeyedTable(spark, f"{run.output}/first_arrivals", schema, ["dt"], keys=["id", "is_payment"], version=["batch"])
+    seen_payments = seen_table(spark, f"{run.output}/seen_payments")
+    order_schema = "id BIGINT, user_id BIGINT, province_id BIGINT, order_amount DOUBLE, ordered_us BIGINT"
+    seen_orders = seen_table(spark, f"{run.output}/payable_orders", order_schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(in_batch(batch, batch_id).select(earlier.columns)) as new:
-            nearby = _within_reach(earlier, new).where(F.col("batch") < batch_id)
-            matched.append(_match_payments(stack([new, nearby]), batch_id))
-            earlier.append(new)
-
-    both = stack(
-        [
-            payments.withColumn("is_payment", F.lit(True)).drop("user_id", "create_time"),
-            orders.select(F.lit(False).alias("is_payment"), "id", "seq", "arrived_at", "user_id", "province_id", "total_amount"),
-        ]
-    )
-    times = {"arrived_us": F.unix_micros("arrived_at"), "dt": utc_day(F.unix_millis("arrived_at"))}
-    firsts = first_arrivals(both, ["id", "is_payment"]).withColumns(times)
-    return start(firsts, write_batch, run, mode="update", tables=[matched, earlier])
+        with (
+            first_copies(_side(batch, "order"), seen_orders, batch_id) as new_orders,
+            first_copies(_side(batch, "payment"), seen_payments, batch_id) as new,
+        ):
+            new = new.withColumns({"payment_id": F.col("id"), "block": id_block(F.coalesce("order_id", "id"))})
+            early = matched.near(new_orders.withColumnRenamed("id", "order_id"), ["order_id"]).where(~F.col("matched"))
+            old_orders = seen_orders.before(batch_id, new.select(F.col("order_id").alias("id"), "block"))
+            matched.append(_with_order(stack([new, early]).select(*_PAYMENT_COLUMNS), stack([new_orders, old_orders])))
 
+    arrival, amount = F.unix_micros("arrived_at"), F.col("total_amount")
+    paid = ["order_id", "payment_type", amount.alias("paid_amount"), arrival.alias("paid_us")]
+    ordered = ["user_id", "province_id", amount.alias("order_amount"), arrival.alias("ordered_us")]
+    both = _either(payment=payments.select("id", "seq", *paid), order=orders.select("id", "seq", *ordered))
+    return start(both, write_batch, run, tables=[matched, seen_payments, seen_orders])
 
-def _within_reach(earlier: KeyedTable, new: DataFrame) -> DataFrame:
-    """The stored arrivals close enough in time to match one of the ``new`` ones."""
-    days = [date.fromisoformat(day) for day in earlier.partitions_of(new)]
-    stored = earlier.scan(day + timedelta(days=shift) for day in days for shift in (-1, 0, 1))
-    if not days:
-        return stored
-    first, last = new.agg(F.min("arrived_us"), F.max("arrived_us")).first()
-    reach_us = max(-EARLIEST_PAYMENT_SECONDS, LATEST_PAYMENT_SECONDS) * SECOND_US
-    return stored.where(F.col("arrived_us").between(first - reach_us, last + reach_us))
+
+def matched_payments(spark: SparkSession, output: str) -> DataFrame:
+    """The current row of every stored payment."""
+    return matched_payments_table(spark, output).read().drop("paid_us", "block")
 
 
 def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +89,7 @@ def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.once(spark, "payment-match")
     payments, orders = stream_table(spark, data_dir, "payment_info"), stream_table(spark, data_dir, "order_info")
     start_payment_match(payments, orders, run).awaitTermination()
-    return matched_payments_table(spark, run.output).read().drop("dt")
+    return matched_payments(spark, run.output)
 
 
 def expired_orders_table(spark: SparkSession, output: str) -> Table:
@@ -106,56 +97,46 @@ def expired_orders_table(spark: SparkSession, output: str) -> Table:
     return batch_log(spark, f"{output}/expired_orders", _OPEN_ORDER)
 
 
-def _waiting_lists(spark: SparkSession, output: str) -> Table:
-    """The orders not yet due after the last two batches, so that a repeated batch still finds its predecessor's."""
-    return Table(spark, f"{output}/waiting_orders", f"{_OPEN_ORDER}, batch BIGINT, parity INT", ["parity"])
+def _orders_not_yet_due(spark: SparkSession, output: str) -> WaitingList:
+    return WaitingList(spark, f"{output}/waiting_orders", _OPEN_ORDER)
 
 
 def start_unpaid_orders(orders: DataFrame, payments: DataFrame, run: Run) -> StreamingQuery:
     """Report an order, once, when the payment stream passes its deadline without a payment for it.
 
-    The state joins the streams by order id, since a payment can come any time before its order. Only the
-    payment stream's clock lets orders expire, so a payment stream that lags raises no false alarms.
+    A payment can come any time before its order, so each order id's first one is stored. Only the payment stream's
+    clock lets orders expire, so a payment stream that lags raises no false alarms.
     """
     spark = orders.sparkSession
-    waiting = _waiting_lists(spark, run.output)
-    deadline = F.timestamp_millis(epoch_ms_of(F.col("expire_time")))
+    waiting, expired = _orders_not_yet_due(spark, run.output), expired_orders_table(spark, run.output)
+    seen = seen_table(spark, f"{run.output}/watched_orders")
+    path, schema = f"{run.output}/first_payments", "order_id BIGINT, paid_us BIGINT, block INT"
+    first_paid = KeyedTable(spark, path, schema, ["block"], keys=["order_id"], version=["paid_us"], first_wins=True)
+    deadline_us, block = epoch_ms_of(F.col("expire_time")) * 1000, id_block(F.col("order_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            clock_us = batch.agg(F.unix_micros(F.max("last_paid_at"))).first()[0]
-            placed = batch.where("is_new").select("order_id", "order.*")
-            watched = stack([placed, waiting.scan([(batch_id - 1) % 2])]).where(deadline.isNotNull())
-            paid = batch.select(F.col("order_id").alias("paid_id"), "first_paid_at")
-            in_time = [F.col("order_id") == F.col("paid_id"), F.col("first_paid_at") <= deadline]
-            unpaid = watched.join(paid, in_time, "left_anti")
-            is_due = F.unix_micros(deadline) < clock_us - DISORDER_MINUTES * 60 * SECOND_US if clock_us else F.lit(False)
-            expired_orders_table(spark, run.output).write_batch(unpaid.where(is_due), batch_id)
-            # A row without an order makes sure that an empty list replaces the older one too.
-            still_waiting = stack([unpaid.where(~is_due), spark.range(1).select()])
-            waiting.write_batch(still_waiting.withColumn("parity", F.lit(batch_id % 2)), batch_id)
-
-    order = F.struct("user_id", "total_amount", "expire_time").alias("order")
-    both = stack(
-        [
-            orders.select(F.col("id").alias("order_id"), "seq", order, batch_time().alias("ordered_in")),
-            payments.where(F.col("order_id").isNotNull()).select("order_id", F.col("arrived_at").alias("paid_at")),
-        ]
-    )
-    status = both.groupBy("order_id").agg(
-        F.min_by("order", "seq").alias("order"),
-        (F.min("ordered_in") == batch_time()).alias("is_new"),
-        F.min("paid_at").alias("first_paid_at"),
-        F.max("paid_at").alias("last_paid_at"),
+        paid = _side(batch, "payment")
+        first_paid.upsert(paid.dropna(subset="order_id").withColumn("block", block))
+        clock_us = F.lit(paid.agg(F.max("paid_us")).first()[0]) - DISORDER_MINUTES * 60 * SECOND_US
+        is_due = F.coalesce(deadline_us < clock_us, F.lit(False))
+        with first_copies(_side(batch, "order"), seen, batch_id) as new:
+            watched = stack([new.withColumnRenamed("id", "order_id"), waiting.before(batch_id)])
+            payments_so_far = first_paid.best_versions(first_paid.near(watched.withColumn("block", block)))
+            settled = watched.join(payments_so_far, "order_id", "left")
+            with cached(settled.where(F.coalesce(F.col("paid_us") > deadline_us, deadline_us.isNotNull()))) as unpaid:
+                expired.write_batch(unpaid.where(is_due), batch_id)
+                waiting.save(unpaid.where(~is_due).drop("block"), batch_id)
+
+    both = _either(
+        order=orders.select("id", "seq", "user_id", "total_amount", "expire_time"),
+        payment=payments.select("order_id", F.unix_micros("arrived_at").alias("paid_us")),
     )
-    return start(status, write_batch, run, mode="update")
+    return start(both, write_batch, run, tables=[seen, first_paid])
 
 
 def unpaid_orders(spark: SparkSession, output: str) -> DataFrame:
     """The expired orders, and those still waiting after the last batch."""
-    lists = _waiting_lists(spark, output).scan()
-    newest = lists.where(F.col("batch") == lists.agg(F.max("batch")).scalar()).where(F.col("order_id").isNotNull())
-    return stack([expired_orders_table(spark, output).scan(), newest]).drop("batch", "parity")
+    return expired_orders_table(spark, output).scan().drop("batch").union(_orders_not_yet_due(spark, output).current())
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from shoptide.operators.changes import (
     valid,
 )
 from shoptide.operators.joins import stack
+from shoptide.session import together
 from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.tables import Table, batch_log
 from shoptide.sinks.topics import publish, topic_folders
@@ -38,29 +39,39 @@ def rejection_counts(spark: SparkSession, output: str) -> DataFrame:
     return rejected_changes_table(spark, output).scan().groupBy("reason").count()
 
 
-def start_router(
-    records: DataFrame,
-    run: Run,
+def unpack_feed(records: DataFrame, dimension_tables: Sequence[str] = DIMENSION_TABLES) -> DataFrame:
+    """The changes and the faults among raw ``records`` that the router cares about."""
+    return unpack(decode_envelopes(records), [*FACT_TABLES, *dimension_tables])
+
+
+def route(
+    changes: DataFrame,
+    batch_id: int,
+    output: str,
     topics: str | None = None,
     dimension_tables: Sequence[str] = DIMENSION_TABLES,
-    keep_history: bool = False,
-) -> StreamingQuery:
-    """Send fact changes to one topic per table and operation, and upsert dimension changes cell by cell.
+) -> None:
+    """Write the facts, the dimension changes and the rejects of one micro-batch of ``unpack_feed``."""
+    spark = changes.sparkSession
+    writes = [
+        lambda: publish(fact_messages(valid(changes, FACT_TABLES)), topics or topics_in(output), batch_id),
+        lambda: rejected_changes_table(spark, output).write_batch(changes.dropna(subset="reason"), batch_id),
+    ]
+    if dimension_tables:
+        writes.append(lambda: Dimensions(spark, output).apply(valid(changes, dimension_tables), dimension_tables))
+    together(spark, *writes)
 
-    Dimensions are written before facts, so whoever reads a fact finds every dimension change that preceded it.
-    With ``keep_history`` the dimensions are never compacted, and can be read as of any position.
-    """
-    spark = records.sparkSession
-    dimensions = Dimensions(spark, run.output)
+
+def start_router(
+    records: DataFrame, run: Run, topics: str | None = None, dimension_tables: Sequence[str] = DIMENSION_TABLES
+) -> StreamingQuery:
+    """Send fact changes to one topic per table and operation, and upsert dimension changes cell by cell."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(unpack(decode_envelopes(batch), [*FACT_TABLES, *dimension_tables])) as rows:
-            rejected_changes_table(spark, run.output).write_batch(rows.where(F.col("reason").isNotNull()), batch_id)
-            if dimension_tables:
-                dimensions.apply(valid(rows, dimension_tables), dimension_tables)
-            publish(fact_messages(valid(rows, FACT_TABLES)), topics or topics_in(run.output), batch_id)
+        with cached(unpack_feed(batch, dimension_tables)) as changes:
+            route(changes, batch_id, run.output, topics, dimension_tables)
 
-    return start(records, write_batch, run, tables=[] if keep_history else [dimensions.cells])
+    return start(records, write_batch, run, tables=[Dimensions(records.sparkSession, run.output).cells])
 
 
 def routed_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.session import overridden
-from shoptide.sinks.tables import KeyedTable
-from shoptide.workspace import new_folder
+from shoptide.sinks.tables import CROWDED_FILE_COUNT, KeyedTable
+from shoptide.workspace import new_folder, scratch_space
+
+# How far a message may fall behind later arrivals on its way to a job, as between the partitions of a topic.
+DISORDER_MINUTES = 10
 
 # Unless the session says otherwise: state on disk with incremental checkpoints, and old state is let go with the
 # next batch that has data instead of in a batch of its own.
@@ -22,6 +25,13 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark turns adaptive execution off for stateful queries, but the writes behind them are plain batch work.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -43,10 +53,6 @@ class Run:
         folder = new_folder(spark, label)
         return cls(f"{folder}/output", f"{folder}/progress", drain=True)
 
-    def stage(self, name: str) -> "Run":
-        """The run of one of several queries that make up a job, each with its own progress."""
-        return replace(self, progress=f"{self.progress}/{name}")
-
 
 def start(
     stream: DataFrame,
@@ -65,11 +71,10 @@ def start(
     batches_done = count()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for stateful queries; the writes behind them are plain batch work.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            if next(batches_done) and batch_id % run.compact_every == 0:
-                for table in tables:
-                    table.compact()
+        if next(batches_done) and batch_id % run.compact_every == 0:
+            for table in tables:
+                table.compact(min(CROWDED_FILE_COUNT, run.compact_every))
+        with overridden(batch.sparkSession, _BATCH_SETTINGS), scratch_space(batch.sparkSession):
             write_batch(batch, batch_id)
 
     for table in tables:
@@ -90,13 +95,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries of one job. If one fails, the others are stopped and its error is raised."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()

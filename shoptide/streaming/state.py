@@ -2,17 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.defaults import MATCH_WINDOW_SECONDS
-from shoptide.functions.times import SECOND_US, floor_div
-
-# How far a message may fall behind later arrivals on its way to a job, as between the partitions of a topic.
-DISORDER_MINUTES = 10
-
-LINE_SHARDS = 4
-_WINDOWS_PER_SLOT = 12
+from shoptide.streaming.runner import DISORDER_MINUTES
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,14 +15,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     keeps that with the lowest ``seq``, and thins out a hot key before the shuffle.
     """
     others = [name for name in stream.columns if name not in keys]
-    by_key = stream.withColumn("batch_time", batch_time()).groupBy(*keys)
+    # In a stream, the current time is the micro-batch's own, and stays the same when the batch is repeated.
+    by_key = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
     seen = by_key.agg(F.min_by(F.struct(*others), "seq").alias("first"), F.min("batch_time").alias("first_batch"))
-    return seen.where(F.col("first_batch") == batch_time()).select(*keys, "first.*")
-
-
-def batch_time() -> Column:
-    """The micro-batch's own time, which stays the same when the batch is repeated."""
-    return F.current_timestamp()
+    return seen.where(F.col("first_batch") == F.current_timestamp()).select(*keys, "first.*")
 
 
 def with_safe_watermark(rows: DataFrame, event_time: str, delay_minutes: int, messages: DataFrame) -> DataFrame:
@@ -43,37 +32,3 @@ def with_safe_watermark(rows: DataFrame, event_time: str, delay_minutes: int, me
     clock = messages.select(F.col("arrived_at").alias(event_time)).withWatermark(event_time, delay)
     no_rows = clock.where(F.col(event_time).isNull())
     return rows.withWatermark(event_time, delay).unionByName(no_rows, allowMissingColumns=True)
-
-
-def match_within_window(
-    orders: DataFrame, lines: DataFrame, window_seconds: int = MATCH_WINDOW_SECONDS, shards: int = LINE_SHARDS
-) -> DataFrame:
-    """Join an ``order_side`` and a ``line_side`` stream on messages that arrive within the window, either first.
-
-    A row leaves the state once both streams are past its window. Besides the order id, the join key holds a slot
-    of time and a shard. Each line has one of each, and its order is copied to all that it can meet, so a huge
-    order is spread over tasks and its lines are compared with nearby copies only.
-    """
-    disorder = f"{DISORDER_MINUTES} minutes"
-    window_us = window_seconds * SECOND_US
-
-    def slot(arrival: str, shift_us: int = 0) -> Column:
-        return floor_div(F.unix_micros(arrival) + shift_us, _WINDOWS_PER_SLOT * window_us)
-
-    reach = F.sequence(slot("order_arrived_at", -window_us), slot("order_arrived_at", window_us))
-    copies = (
-        orders.withWatermark("order_arrived_at", disorder)
-        .withColumn("slot", F.explode(reach))
-        .withColumn("shard", F.explode(F.lit(list(range(shards)))))
-        .alias("orders")
-    )
-    placed = (
-        lines.withWatermark("line_arrived_at", disorder)
-        .withColumns({"slot": slot("line_arrived_at"), "shard": F.pmod(F.hash("detail_id", "line_seq"), F.lit(shards))})
-        .alias("lines")
-    )
-    keys = ["order_id", "slot", "shard"]
-    ordered_at, margin = F.col("order_arrived_at"), F.expr(f"INTERVAL {window_seconds} SECONDS")
-    in_time = F.col("line_arrived_at").between(ordered_at - margin, ordered_at + margin)
-    matched = copies.join(placed, [*[F.col(f"orders.{key}") == F.col(f"lines.{key}") for key in keys], in_time])
-    return matched.drop(F.col("orders.order_id")).drop("slot", "shard", "order_arrived_at", "line_arrived_at")

@@ -1,9 +1,12 @@
 """Streaming jobs that follow traffic in event time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.functions.times import MINUTE_MS, floor_to, utc_day
 from shoptide.operators.joins import stack
 from shoptide.operators.logs import PAYMENT_PAGE, page_views
@@ -25,7 +28,9 @@ def channel_traffic_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{schema}, batch BIGINT", ["dt"], keys=keys, version=["batch"])
 
 
-def start_channel_traffic(log: DataFrame, run: Run) -> StreamingQuery:
+def start_channel_traffic(
+    log: DataFrame, run: Run, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
+) -> StreamingQuery:
     """Count views and distinct visitors per channel in windows of event time, and late views apart.
 
     Only the visitors of open windows are state. Views are plain sums that go past the watermark, so a late one
@@ -35,12 +40,13 @@ def start_channel_traffic(log: DataFrame, run: Run) -> StreamingQuery:
     measures = ["pv_count", "uv_count", "late_count"]
     window_start = floor_to(F.col("ts"), WINDOW_MINUTES * MINUTE_MS)
     closes_at = F.timestamp_millis(window_start + (WINDOW_MINUTES + GRACE_MINUTES) * MINUTE_MS)
-    views = page_views(log).withColumns({"window_start_ms": window_start, "closes_at": closes_at})
+    views = page_views(log, since, until).withColumns({"window_start_ms": window_start, "closes_at": closes_at})
     late = F.col("arrived_at") > F.col("closes_at")
 
     on_time = views.where(~late).select("closes_at", *table.keys, "mid", "seq")
     watched = with_safe_watermark(on_time, "closes_at", 0, log)
-    visitors = first_arrivals(watched, ["closes_at", *table.keys, "mid"]).select(*table.keys, F.lit(1).alias("uv_count"))
+    first_views = first_arrivals(watched, ["closes_at", *table.keys, "mid"])
+    visitors = first_views.select(*table.keys, F.lit(1).alias("uv_count"))
     counted = views.select(*table.keys, (~late).cast("int").alias("pv_count"), late.cast("int").alias("late_count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -51,11 +57,16 @@ def start_channel_traffic(log: DataFrame, run: Run) -> StreamingQuery:
     return start(stack([visitors, counted]), write_batch, run, mode="update", tables=[table])
 
 
+def channel_traffic(spark: SparkSession, output: str) -> DataFrame:
+    """The current counts of every window and channel."""
+    return channel_traffic_table(spark, output).read().drop("dt", "batch")
+
+
 def stream_channel_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time views, their distinct devices, and late views per ten-minute window and channel."""
     run = Run.once(spark, "channel-traffic")
     start_channel_traffic(stream_table(spark, data_dir, "app_log"), run).awaitTermination()
-    return channel_traffic_table(spark, run.output).read().drop("dt", "batch")
+    return channel_traffic(spark, run.output)
 
 
 def closed_sessions_table(spark: SparkSession, output: str) -> Table:
@@ -70,12 +81,15 @@ def _as_sessions(sums: DataFrame) -> DataFrame:
     return sums.select("mid", *names, (F.col("sum") > 0).alias("paid")).withColumnsRenamed(names)
 
 
-def start_idle_sessions(log: DataFrame, run: Run) -> StreamingQuery:
+def start_idle_sessions(
+    log: DataFrame, run: Run, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
+) -> StreamingQuery:
     """Cut each device's views into sessions at idle gaps, and write a session once it can no longer change."""
     table = closed_sessions_table(log.sparkSession, run.output)
     in_time = F.col("arrived_at") <= F.timestamp_millis(F.col("ts") + MAX_DELAY_MINUTES * MINUTE_MS)
     payments = F.col("page_id").eqNullSafe(PAYMENT_PAGE).cast("int").alias("payments")
-    views = page_views(log).where(in_time).select(F.timestamp_millis("ts").alias("viewed_at"), "mid", "ts", payments)
+    viewed_at = F.timestamp_millis("ts").alias("viewed_at")
+    views = page_views(log, since, until).where(in_time).select(viewed_at, "mid", "ts", payments)
     watched = with_safe_watermark(views, "viewed_at", MAX_DELAY_MINUTES, log)
     sums = watched.groupBy("mid", F.session_window("viewed_at", f"{IDLE_MINUTES} minutes")).agg(
         F.min("ts").alias("min"), F.max("ts").alias("max"), F.count("*").alias("count"), F.sum("payments").alias("sum")

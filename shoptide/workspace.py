@@ -3,11 +3,17 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.files import folder_until_success
+from shoptide.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.shoptide.scratchFolder"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,9 +30,16 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's intermediate results in one new folder, which is removed when the block succeeds."""
+    with folder_until_success(spark, shared_root(spark)) as folder, overridden(spark, {_SCRATCH_SETTING: folder}):
+        yield
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid4().hex}"
+    return f"{spark.conf.get(_SCRATCH_SETTING, None) or shared_root(spark)}/{label}-{uuid4().hex}"
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
@@ -38,9 +51,3 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def staged_and_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """``rows`` as ``staged``, and their number, which the files' footers give without a scan."""
-    stored = staged(rows, label)
-    return stored, stored.count()

@@ -13,6 +13,7 @@ DEVICES = ["a", "A", "a ", "", "b", "c", "d", "e", "设备", "😀", "￮", None
 USER_IDS = [1, 2, 3, 4, 5, 10, 15, 12345678901, 999, None]
 CHANNELS = ["web", "Web", "app", "", None]
 PAGES = ["home", "good_detail", "cart", "trade", "payment"]
+CHANGED_TABLES = ["order_info", "order_detail", "user_info"] * 2 + ["payment_info", "base_province", "sku_info"]
 NAMES = [
     "Pro 手机",
     "PRO+ 手机壳 Prolite",
@@ -122,7 +123,7 @@ class Shop:
 
     def _change_record(self) -> dict:
         moment = self._near(datetime(2025, 3, 1))
-        table = self.pick(["order_info", "order_detail", "user_info"] * 2 + ["payment_info", "base_province", "sku_info"])
+        table = self.pick(CHANGED_TABLES)
         members = {
             "table": self._mostly(table, None, table.upper(), "comments"),
             "type": self._mostly(self.pick(["INSERT", "INSERT", "UPDATE"]), None, "", "DELETE", "ALTER", "insert"),

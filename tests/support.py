@@ -2,17 +2,18 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptide.operators.scans import HOT_ROWS_SETTING
 from shoptide.sources.schemas import TABLES
 
 NOON = datetime(2025, 2, 22, 12)
@@ -23,9 +24,14 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+def utc(moment: datetime) -> datetime:
+    """A time on the shop's clock, with its zone."""
+    return moment.replace(tzinfo=UTC)
+
+
 def ms(moment: datetime) -> int:
     """A time on the shop's clock in epoch milliseconds."""
-    return round(moment.replace(tzinfo=UTC).timestamp() * 1000)
+    return round(utc(moment).timestamp() * 1000)
 
 
 def messages(*rows: Mapping, first_seq: int = 1) -> list[dict]:
@@ -77,6 +83,31 @@ def add_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def stored_files(folder: Path | str) -> set[Path]:
+    """The data files anywhere below ``folder``."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def splitting(spark: SparkSession) -> SparkSession:
+    """A session in which the larger keys of even a tiny table count as hot."""
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "STRING") -> list:
+    """What a column ``function`` makes of each of ``values``."""
+    rows = spark.createDataFrame(pa.table({"value": list(values)}), f"value {kind}")
+    return [result for (result,) in rows.select(function(rows["value"])).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which ``rows`` are computed; after an action, as it was in the end."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_result(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """What DuckDB makes of ``sql`` over a folder of input tables."""
     database = duckdb.connect()
@@ -87,6 +118,11 @@ def sql_result(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return database.sql(sql)
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of ``sql_result``."""
+    return sql_result(data_dir, sql).fetchall()
+
+
 def _plain(value):
     if isinstance(value, Mapping):
         value = list(value.values())
