@@ -31,6 +31,7 @@ from shoptide.plans import (
 from shoptide.session import build_session
 from shoptide.sources.snapshots import Snapshots
 from shoptide.streaming.jobs import Jobs
+from shoptide.streaming.router import rejection_counts
 from shoptide.streaming.runner import Run
 from shoptide.workspace import scratch_space
 
@@ -66,6 +67,7 @@ ANSWERS = (
     dimensions.dimension_row,
     estimates.estimated_visitors,
     dashboard.published_dashboard,
+    rejection_counts,
 )
 
 

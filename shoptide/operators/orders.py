@@ -75,10 +75,14 @@ def dated_lines(order_messages: DataFrame, line_messages: DataFrame) -> DataFram
 
 
 def lines_of_day(order_messages: DataFrame, line_messages: DataFrame, day: date) -> DataFrame:
-    """The ``dated_lines`` of one day, chosen before anything wide is shuffled."""
+    """The ``dated_lines`` of one day, chosen before anything wide is shuffled.
+
+    Only lines within the day's range of order ids are read, which are few where ids rise with time.
+    """
     of_day = dated(order_messages.where(F.col("create_time").startswith(day.isoformat())))
+    candidates = line_messages.where(F.col("order_id").between(*of_day.agg(F.min("id"), F.max("id")).first()))
     orders = order_side(still_latest(of_day, order_messages))
-    return line_side(still_latest(lookup(line_messages, orders, "order_id", "inner"), line_messages))
+    return line_side(still_latest(lookup(candidates, orders, "order_id", "inner"), line_messages))
 
 
 def with_buyer(rows: DataFrame, users: DataFrame, as_of: date) -> DataFrame:

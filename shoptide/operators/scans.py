@@ -19,11 +19,9 @@ HOT_ROWS = 100_000
 _SIGHTINGS = 50
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the hot keys, judged by a sample: no more of them than there are shuffle partitions."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    hot_rows = int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+def _hot_hashes(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
+    """The hashes of the hot keys, judged by a sample: fewer of them than there are shuffle ``partitions``."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
     seen = rows.select(key_hash.alias("key")).sample(sightings / hot_rows, seed=0).rollup("key").count()
     counts = dict(seen.where(F.col("count") >= sightings).orderBy(F.desc("count"), "key").take(partitions + 1))
@@ -36,13 +34,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tup
     Which keys count as hot decides how work is spread, never a result. ``rows`` is read several times, so stage
     it first if it is costly.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = _hot_hashes(rows, key_hash)
+    key_hash, partitions = F.xxhash64(*keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_hashes(rows, key_hash, partitions)
     if not hot_hashes:
         return rows, None
     is_hot = key_hash.isin(hot_hashes)
     sliced = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
-    return rows.where(~is_hot), staged(sliced, "hot-keys")
+    return rows.where(~is_hot).repartition(partitions, *keys), staged(sliced, "hot-keys")
 
 
 @dataclass(frozen=True)

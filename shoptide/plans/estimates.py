@@ -19,8 +19,8 @@ from shoptide.workspace import new_folder
 
 # 2^14 registers: a standard error of 0.8% in a sketch of at most 16 KB.
 SKETCH_BITS = 14
-# A quantile is off by at most one part in this many of its group.
-QUANTILE_ACCURACY = 10_000
+# The size of a KLL quantile sketch: ranks have a standard error of 0.015%, in a sketch of at most 200 KB.
+QUANTILE_SKETCH_SIZE = 8000
 
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -37,8 +37,12 @@ def _device_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("mid"), SKETCH_BITS)
 
 
-def _quantiles(column: str, levels: Mapping[str, float]) -> list[Column]:
-    found = F.percentile_approx(column, list(levels.values()), QUANTILE_ACCURACY)
+def _with_merger(rows: DataFrame) -> DataFrame:
+    """Add a ``merger`` to group by first, so that no task receives the sketches of all others."""
+    return rows.withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
+
+
+def _quantiles(found: Column, levels: Mapping[str, float]) -> list[Column]:
     return [found[index].alias(name) for index, name in enumerate(levels)]
 
 
@@ -86,8 +90,14 @@ def visitor_summary_rollup(
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high order values per province, approximately."""
     orders = latest(read_table(spark, data_dir, "order_info")).where(is_finite(F.col("total_amount")))
-    quantiles = _quantiles("total_amount", AMOUNT_QUANTILES)
-    return orders.groupBy("province_id").agg(F.count("*").alias("order_count"), *quantiles)
+    parts = _with_merger(orders).groupBy("province_id", "merger")
+    sketch = F.kll_sketch_agg_double("total_amount", QUANTILE_SKETCH_SIZE)
+    found = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(AMOUNT_QUANTILES.values())))
+    return (
+        parts.agg(F.count("*").alias("orders"), sketch.alias("sketch"))
+        .groupBy("province_id")
+        .agg(F.sum("orders").alias("order_count"), *_quantiles(found, AMOUNT_QUANTILES))
+    )
 
 
 def log_delay_quantiles(
@@ -96,23 +106,28 @@ def log_delay_quantiles(
     """How long after their event the log's records arrive, per app version."""
     log = read_table(spark, data_dir, "app_log").where(falls_in(F.col("ts"), since, until))
     delays = log.select("vc", (F.unix_millis("arrived_at") - F.col("ts")).alias("delay"))
-    return delays.groupBy("vc").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("delay") > LATE_MS).alias("over_10_min"),
-        F.max("delay").alias("max_delay_ms"),
-        *_quantiles("delay", DELAY_QUANTILES),
+    parts = _with_merger(delays).groupBy("vc", "merger")
+    parts = parts.agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("delay") > LATE_MS).alias("late"),
+        F.max("delay").alias("longest"),
+        F.kll_sketch_agg_bigint("delay", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    found = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(list(DELAY_QUANTILES.values())))
+    return parts.groupBy("vc").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("late").alias("over_10_min"),
+        F.max("longest").alias("max_delay_ms"),
+        *_quantiles(found, DELAY_QUANTILES),
     )
 
 
 def heavy_devices_approx(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """The device ids that hold more than about ``share`` of the log, from a frequent-items sketch in one pass.
-
-    The tasks' sketches are merged in two steps, so that no task receives them all.
-    """
+    """The device ids that hold more than about ``share`` of the log, from a frequent-items sketch in one pass."""
     most_heavy = ceil(1 / share)
     tracked = _TRACKED_PER_HEAVY_DEVICE * most_heavy
     devices = read_table(spark, data_dir, "app_log").where(F.col("mid").isNotNull())
-    sketches = devices.select("mid", (F.spark_partition_id() % _MERGE_TASKS).alias("merger")).groupBy("merger")
+    sketches = _with_merger(devices.select("mid")).groupBy("merger")
     sketches = sketches.agg(F.expr(f"approx_top_k_accumulate(mid, {tracked}) AS sketch"), F.count("*").alias("rows"))
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * most_heavy})")
     # A grouping key makes an empty log give no row, where a merge of no sketches would fail.

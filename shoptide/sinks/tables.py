@@ -11,8 +11,9 @@ from shoptide import files
 from shoptide.operators.joins import narrowed
 from shoptide.operators.ranking import first_per_key, last_per_key
 
-SMALL_FILE_BYTES = 4 * 2**20
+# A partition is crowded when it has this many files, and they are smaller than this on average.
 CROWDED_FILE_COUNT = 16
+SMALL_FILE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -119,13 +120,13 @@ class KeyedTable(Table):
         return (first_per_key if self.first_wins else last_per_key)(rows, keys, self.version)
 
     def compact(self, crowded_at: int = CROWDED_FILE_COUNT) -> None:
-        """Rewrite the partitions that have gathered many small files. Only the table's one writer may do this."""
-        small_files = self.scan()
-        if not small_files.inputFiles():
+        """Rewrite the crowded partitions, by way of a spare copy. Only the table's one writer may do this."""
+        if not files.exists(self.spark, self.path):
             return
-        small_files = small_files.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-        counts = small_files.groupBy(self.partition_by[0]).agg(F.count_distinct("_metadata.file_path").alias("files"))
-        crowded = [partition for partition, _ in counts.where(F.col("files") >= crowded_at).collect()]
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path)
+        partition = F.regexp_extract("path", f".*/{self.partition_by[0]}=([^/]*)/", 1)
+        is_crowded = (F.count("*") >= crowded_at) & (F.avg("length") < SMALL_FILE_BYTES)
+        crowded = [name for name, verdict in listing.groupBy(partition).agg(is_crowded).collect() if verdict]
         if crowded:
             with files.folder_until_success(self.spark, self._spare_copies) as copy:
                 self.best_versions(self.scan(crowded), within=self.partition_by).write.mode("append").parquet(copy)

@@ -69,7 +69,7 @@ def start_takeover(
     """Carry on the daily active job of another consumer from its saved ``offsets``.
 
     The records before a saved position tell which devices that consumer had counted. A partition without a
-    position is read from the time ``restart``.
+    position is read from the time ``restart``. New positions are saved behind each batch's rows.
     """
     spark = offsets.sparkSession
     seen = daily_active_table(spark, run.output, "seen_before_takeover")
@@ -86,7 +86,7 @@ def start_takeover(
         ends = batch.groupBy("partition_no").agg((F.max("seq") + 1).alias("next_seq"))
         positions.append(ends.withColumns({"topic": F.lit(source.table), "group_id": F.lit(group)}))
 
-    is_new = F.coalesce(seq >= position_of(partition_no, inherited), F.col("arrived_at") >= F.lit(restart))
+    is_new = F.coalesce(seq >= position_of(partition_no, inherited | reached), F.col("arrived_at") >= F.lit(restart))
     tables = [daily_active_table(spark, run.output), positions]
     return start(source.stream(spark).where(is_new), write_batch, run, tables=tables)
 

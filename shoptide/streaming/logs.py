@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.times import is_datable, utc_day
 from shoptide.operators.logs import decode_log, rejected, usable
-from shoptide.operators.ranking import first_per_key
 from shoptide.session import together
-from shoptide.sinks.tables import Table, batch_log
+from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.schemas import DEVICE, PAGE, TABLES
 from shoptide.sources.streams import stream_table
 from shoptide.streaming.runner import Run, cached, start
@@ -54,10 +53,10 @@ def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_log(spark, run.output)
 
 
-def distinct_log_table(spark: SparkSession, output: str) -> Table:
-    """Whole log rows without their copies, stored by the day of ``ts``, each with a 128-bit digest of its content."""
-    schema = f"{TABLES['app_log']}, digest BINARY, dt STRING, batch BIGINT"
-    return Table(spark, f"{output}/distinct_log", schema, ["dt", "batch"])
+def distinct_log_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Whole log rows without their copies, stored by the day of ``ts``, keyed by a 128-bit digest of their content."""
+    path, schema = f"{output}/distinct_log", f"{TABLES['app_log']}, digest BINARY, dt STRING"
+    return KeyedTable(spark, path, schema, ["dt"], keys=["digest"], version=["seq"], first_wins=True)
 
 
 def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
@@ -67,19 +66,15 @@ def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     job needs no state that would grow with the log.
     """
     table = distinct_log_table(log.sparkSession, run.output)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.near(batch, ["digest"]).where(F.col("batch") < batch_id)
-        table.write_batch(first_per_key(batch, ["digest"], ["seq"]).join(earlier, "digest", "left_anti"), batch_id)
-
     ts, content = F.col("ts"), F.to_json(F.struct(*log.drop("seq", "arrived_at").columns))
     places = {"digest": F.unhex(F.sha2(content, 256)).substr(1, 16), "dt": F.when(is_datable(ts), utc_day(ts))}
-    return start(log.withColumns(places).fillna({"dt": UNDATED}), write_batch, run)
+    placed = log.withColumns(places).fillna({"dt": UNDATED})
+    return start(placed, lambda batch, _: table.insert_new(batch), run, tables=[table])
 
 
 def distinct_log(spark: SparkSession, output: str) -> DataFrame:
     """The position, device, page and time of every kept row."""
-    return distinct_log_table(spark, output).scan().select("seq", "mid", "page.page_id", "ts")
+    return distinct_log_table(spark, output).read().select("seq", "mid", "page.page_id", "ts")
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

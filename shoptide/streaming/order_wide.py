@@ -167,44 +167,55 @@ def changes_to_order_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_as_of(spark, run.output)
 
 
-def match_gaps_table(spark: SparkSession, output: str) -> KeyedTable:
-    """For every order and line, its first ``seq`` and the shortest gap to a partner so far."""
-    schema = "side STRING, id BIGINT, seq BIGINT, gap_us BIGINT, batch BIGINT, block INT"
-    return KeyedTable(spark, f"{output}/match_gaps", schema, ["block"], keys=["id", "side"], version=["batch"])
+def leftovers_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The orders and lines in need of repair, with the shortest gap to a partner so far. A match deletes the row."""
+    verdict = "gap_us BIGINT, reason STRING, deleted BOOLEAN"
+    schema = f"side STRING, id BIGINT, seq BIGINT, {verdict}, batch BIGINT, block INT"
+    return KeyedTable(spark, f"{output}/leftovers", schema, ["block"], keys=["id", "side"], version=["batch"])
+
+
+def _judged(measured: DataFrame, table: KeyedTable) -> DataFrame:
+    """The rows of the leftovers ``table`` for the ids of newly ``measured`` messages."""
+    found, gap = measured.withColumn("block", id_block(F.col("id"))), F.min("gap_us")
+    return (
+        stack([found, table.near(found)])
+        .groupBy("id", "side", "block")
+        .agg(
+            F.min("seq").alias("seq"),
+            gap.alias("gap_us"),
+            F.when(gap.isNull(), "missing").otherwise("late").alias("reason"),
+            (gap <= MATCH_WINDOW_SECONDS * SECOND_US).eqNullSafe(True).alias("deleted"),
+        )
+    )
 
 
 def start_match_audit(orders: DataFrame, lines: DataFrame, run: Run) -> StreamingQuery:
-    """Track how close each order and line has come to a partner, to tell what the live match drops and why.
+    """Keep a table of the orders and lines that the live match drops, and why.
 
     A partner or a copy can come any time later, so the arrivals are stored by order id instead of being held as
     state, and each batch looks again at the orders that it touches.
     """
     spark = orders.sparkSession
-    gaps = match_gaps_table(spark, run.output)
+    table = leftovers_table(spark, run.output)
     schema = "side STRING, order_id BIGINT, id BIGINT, seq BIGINT, arrived_us BIGINT, batch BIGINT, block INT"
     earlier = KeyedTable(spark, f"{run.output}/arrivals", schema, ["block"], keys=["seq", "side"], version=["batch"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         linked = batch.dropna(subset="order_id")
-        stored = earlier.near(linked, ["order_id"]).where(F.col("batch") < batch_id).drop("batch")
-
-        def shorten_gaps() -> None:
-            found = with_partner_gap(stack([batch, stored])).withColumn("block", id_block(F.col("id")))
-            least = [F.min(name).alias(name) for name in ("seq", "gap_us")]
-            gaps.append(in_batch(stack([found, gaps.near(found)]).groupBy("id", "side", "block").agg(*least), batch_id))
-
-        together(spark, shorten_gaps, lambda: earlier.append(in_batch(linked, batch_id)))
+        concerned = stack([batch, earlier.near(linked, ["order_id"]).where(F.col("batch") < batch_id).drop("batch")])
+        together(
+            spark,
+            lambda: table.append(in_batch(_judged(with_partner_gap(concerned), table), batch_id)),
+            lambda: earlier.append(in_batch(linked, batch_id)),
+        )
 
     arrived = arrivals(orders, lines).withColumn("block", id_block(F.col("order_id")))
-    return start(arrived, write_batch, run, tables=[gaps, earlier])
+    return start(arrived, write_batch, run, tables=[table, earlier])
 
 
-def leftovers(spark: SparkSession, output: str, window_seconds: int = MATCH_WINDOW_SECONDS) -> DataFrame:
-    """The orders and lines in need of repair: their partner came ``late``, or is ``missing`` so far."""
-    gap = F.col("gap_us")
-    unmatched = match_gaps_table(spark, output).read().where(gap.isNull() | (gap > window_seconds * SECOND_US))
-    reason = F.when(gap.isNull(), "missing").otherwise("late")
-    return unmatched.select("side", "id", F.col("seq").alias("first_seq"), reason.alias("reason"))
+def leftovers(spark: SparkSession, output: str) -> DataFrame:
+    """The orders and lines without a match: their partner came ``late``, or is ``missing`` so far."""
+    return leftovers_table(spark, output).read().select("side", "id", F.col("seq").alias("first_seq"), "reason")
 
 
 def order_match_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
