@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from shoptide import files
 from shoptide.functions.times import as_date
 from shoptide.models import buyers, forecast, recommendations
 from shoptide.operators.periods import FALLBACK_SPAN, Days
@@ -150,6 +151,8 @@ def _batch(spark: SparkSession, options: Namespace, arguments: dict) -> None:
 
 
 def _answer(spark: SparkSession, options: Namespace, arguments: dict) -> None:
+    if not files.exists(spark, options.output):
+        raise FileNotFoundError(f"no job has written to {options.output}")
     for row in options.function(spark, **arguments).toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), ensure_ascii=False))
 
@@ -189,6 +192,10 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    options.handler(spark, options, {name: getattr(options, name) for name in options.parameters})
+    try:
+        options.handler(spark, options, {name: getattr(options, name) for name in options.parameters})
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.exit(2, f"{parser.prog}: error: {refusal}\n")

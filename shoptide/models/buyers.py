@@ -54,8 +54,7 @@ def buyer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF, segm
     """Each buyer's recency, order count and spend, and a segment learned from them; higher segments spend more."""
     orders = dated_orders(read_table(spark, data_dir, "order_info")).where(F.col("create_date") < as_of.isoformat())
     total = F.col("total_amount")
-    buyers = orders.dropna(subset="user_id").groupBy("user_id")
-    buyers = buyers.agg(
+    buyers = orders.dropna(subset="user_id").groupBy("user_id").agg(
         F.min(F.datediff(F.lit(as_of), F.col("create_date").try_cast("date"))).alias("recency_days"),
         F.count("*").alias("order_count"),
         F.zeroifnull(F.sum(F.when(is_finite(total), total))).alias("amount"),
@@ -113,16 +112,14 @@ def _habits(orders: DataFrame, log: DataFrame, cutoffs: list[date], horizon_days
         return rows.withColumn("cutoff", F.explode(F.lit(cutoffs)))
 
     placed = orders.dropna(subset="user_id").withColumn("date", F.col("create_date").try_cast("date"))
-    buying = seen_from_cutoffs(placed).groupBy(F.col("user_id").cast("string").alias("uid"), "cutoff")
-    buying = buying.agg(
+    buying = seen_from_cutoffs(placed).groupBy(F.col("user_id").cast("string").alias("uid"), "cutoff").agg(
         F.count_if(is_past).alias("past_orders"),
         F.count_if(is_recent).alias("recent_orders"),
         F.min(F.when(is_past, age)).alias("days_since_order"),
         F.bool_or(age.between(1 - horizon_days, 0)).alias("ordered"),
     )
     views = page_views(log, min(cutoffs) - timedelta(days=BROWSING_DAYS), max(cutoffs))
-    browsing = seen_from_cutoffs(views).where(age.between(1, BROWSING_DAYS)).groupBy("uid", "cutoff")
-    browsing = browsing.agg(
+    browsing = seen_from_cutoffs(views).where(age.between(1, BROWSING_DAYS)).groupBy("uid", "cutoff").agg(
         F.count("*").alias("views"),
         F.count_if(is_recent).alias("recent_views"),
         F.count_if(F.col("page_id") == CART_PAGE).alias("cart_views"),

@@ -14,7 +14,7 @@ from shoptide.sources.tables import read_tables
 from shoptide.workspace import staged
 
 OFFERS = 10
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 MIN_SHARED_BUYERS = 2
 # Added to a SKU's number of buyers, so that the neighbours of a rare SKU weigh less.
 _SHRINKAGE = 10

@@ -80,13 +80,13 @@ def match_keywords(
     shards. ``holders`` lists the keyword's terms, each with its number of lines. ``names`` is read three times.
     """
     term_key = ["term", *within]
+    asked = keywords.select(*within, "keyword").distinct().withColumn("term", F.explode("keyword"))
     postings = names.withColumn("term", F.explode(F.array_distinct("terms")))
+    postings = lookup(postings, asked.select(*term_key).distinct(), term_key, "left_semi")
     vocabulary = postings.groupBy(*term_key).agg(F.count("*").alias("names"), F.sum("lines").alias("lines"))
     vocabulary = vocabulary.withColumn("shards", F.ceil(F.col("names") / names_per_shard))
 
-    asked = keywords.select(*within, "keyword").distinct().withColumn("term", F.explode("keyword"))
-    described = lookup(asked, vocabulary, term_key, "inner").groupBy(*within, "keyword")
-    described = described.agg(
+    described = lookup(asked, vocabulary, term_key, "inner").groupBy(*within, "keyword").agg(
         F.min(F.struct("names", "term", "shards")).alias("rarest"),
         F.sort_array(F.collect_list(F.struct("term", "lines"))).alias("holders"),
     )

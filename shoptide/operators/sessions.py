@@ -15,7 +15,8 @@ from shoptide.operators.logs import PAYMENT_PAGE
 from shoptide.operators.scans import earliest, previous, scan, split_hot
 
 VIEW_ORDER = ("ts", "seq")
-_SLICE = ("mid", "slice")
+# Device ids start alike, so views sort faster with a hash in front.
+_SLICE = ("mid_hash", "mid", "slice")
 _PIECE = (*_SLICE, "piece")
 
 
@@ -28,13 +29,15 @@ def _marked(views: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _per_session(marked: DataFrame, sum_up: Callable[[DataFrame], DataFrame], merge: Sequence[Column]) -> DataFrame:
-    """One row per session, with ``mid`` and the columns that ``sum_up`` gives each piece."""
+    """One row per session, with ``mid`` and what ``sum_up`` makes of each piece's views, ordered by ``place``."""
 
     def summaries(sliced: DataFrame) -> DataFrame:
-        return sum_up(sliced.withColumn("piece", F.count_if("is_entry").over(_up_to_view(*_SLICE))))
+        so_far = _up_to_view(*_SLICE)
+        places = {"piece": F.count_if("is_entry").over(so_far), "place": F.row_number().over(so_far)}
+        return sum_up(sliced.withColumn("mid_hash", F.xxhash64("mid")).withColumns(places))
 
     ordinary, hot = split_hot(marked, ["mid"], VIEW_ORDER)
-    whole = summaries(ordinary.withColumn("slice", F.lit(0))).drop("slice", "piece")
+    whole = summaries(ordinary.withColumn("slice", F.lit(0))).drop("mid_hash", "slice", "piece")
     if hot is None:
         return whole
     # Only a slice's last piece, and piece 0 before its first entry, can belong to a longer session. Those share a
@@ -75,7 +78,7 @@ def sessions(views: DataFrame) -> DataFrame:
     }
 
     def sum_up(cut: DataFrame) -> DataFrame:
-        return cut.withColumns(of_one_view).groupBy(*_PIECE).agg(*_session_figures(F.struct(*VIEW_ORDER)))
+        return cut.withColumns(of_one_view).groupBy(*_PIECE).agg(*_session_figures(F.col("place")))
 
     return _per_session(_marked(views, "page_id", "during_time", "ch", "uid"), sum_up, _session_figures(F.col("slice")))
 
@@ -113,7 +116,7 @@ def funnel_depths(views: DataFrame) -> DataFrame:
             cut = cut.withColumn(f"needs_{step}", least_needed)
             needed = F.coalesce(f"needs_{step}", F.lit(step))
         needs = F.array(F.array(*[F.min(f"needs_{step}") for step in steps]))
-        return cut.groupBy(*_PIECE).agg(F.min_by("ch", F.struct(*VIEW_ORDER)).alias("ch"), needs.alias("needs"))
+        return cut.groupBy(*_PIECE).agg(F.min_by("ch", "place").alias("ch"), needs.alias("needs"))
 
     def advance(depth: Column, needs: Column) -> Column:
         return F.greatest(depth, *[F.when(needs[step - 1] <= depth, step) for step in steps])

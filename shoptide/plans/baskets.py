@@ -52,8 +52,8 @@ def frequent_sets(holdings: DataFrame, at_least: int, largest: int) -> DataFrame
     level = staged(pairs.withColumn("sku_id", F.array("sku_id")).toDF("prefix", "last", "baskets"), "sets")
 
     paired = level.select(F.explode(F.array_append("prefix", F.col("last"))).alias("sku_id")).distinct()
-    contents = lookup(holdings, paired, "sku_id", "left_semi").groupBy("basket")
-    contents = contents.agg(F.sort_array(F.collect_list("sku_id")).alias("rest"))
+    ascending = F.sort_array(F.collect_list("sku_id"))
+    contents = lookup(holdings, paired, "sku_id", "left_semi").groupBy("basket").agg(ascending.alias("rest"))
     remainders = contents.select(F.lit([]).cast("array<bigint>").alias("prefix"), "rest", F.lit(1).alias("baskets"))
 
     levels = [level]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shoptide.operators.orders import dated_orders
 from shoptide.operators.periods import Period
 from shoptide.plans import trade_panels as trade
 from shoptide.plans import traffic_panels as traffic
+from shoptide.session import together
 from shoptide.sources.tables import read_tables
 from shoptide.workspace import new_folder, staged
 
@@ -30,13 +32,16 @@ def panels(spark: SparkSession, data_dir: str, period: Period, num: int = CHART_
     views, weight = traffic.weighted_views(spark, data_dir, period.years[0], period.as_of), F.count("*").alias("views")
     funnel_page = F.when(F.col("page_id").isin(*FUNNEL_STEPS), F.col("page_id")).alias("page_id")
 
-    by_page = staged(views.groupBy("date", "ch", "last_page_id", "page_id").agg(weight), "views-by-page")
-    by_device = staged(views.groupBy("date", "mid", funnel_page).agg(weight), "views-by-device")
-    visits = traffic.dated_sessions(spark, data_dir, period)
-    visits = staged(visits.select("date", "mid", "ch", "page_count", "duration_ms"), "sessions")
     orders = dated_orders(order_messages)
-    orders = staged(orders.select("id", "create_date", "user_id", "province_id", "total_amount"), "orders")
-    sales = staged(trade.sku_sales(orders, line_messages, period), "sku-sales")
+    summaries = {
+        "views-by-page": views.groupBy("date", "ch", "last_page_id", "page_id").agg(weight),
+        "views-by-device": views.groupBy("date", "mid", funnel_page).agg(weight),
+        "sessions": traffic.dated_sessions(spark, data_dir, period),
+        "orders": orders.select("create_date", "user_id", "province_id", "total_amount"),
+        "sku-sales": trade.sku_sales(orders, line_messages, period),
+    }
+    stored = together(spark, *[partial(staged, rows, label) for label, rows in summaries.items()])
+    by_page, by_device, visits, orders, sales = stored
 
     links = traffic.page_links(by_page, period)
     return [

@@ -90,14 +90,11 @@ def visitor_summary_rollup(
 def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high order values per province, approximately."""
     orders = latest(read_table(spark, data_dir, "order_info")).where(is_finite(F.col("total_amount")))
-    parts = _with_merger(orders).groupBy("province_id", "merger")
-    sketch = F.kll_sketch_agg_double("total_amount", QUANTILE_SKETCH_SIZE)
-    found = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(AMOUNT_QUANTILES.values())))
-    return (
-        parts.agg(F.count("*").alias("orders"), sketch.alias("sketch"))
-        .groupBy("province_id")
-        .agg(F.sum("orders").alias("order_count"), *_quantiles(found, AMOUNT_QUANTILES))
+    parts = _with_merger(orders).groupBy("province_id", "merger").agg(
+        F.count("*").alias("orders"), F.kll_sketch_agg_double("total_amount", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
+    found = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(AMOUNT_QUANTILES.values())))
+    return parts.groupBy("province_id").agg(F.sum("orders").alias("order_count"), *_quantiles(found, AMOUNT_QUANTILES))
 
 
 def log_delay_quantiles(
@@ -106,8 +103,7 @@ def log_delay_quantiles(
     """How long after their event the log's records arrive, per app version."""
     log = read_table(spark, data_dir, "app_log").where(falls_in(F.col("ts"), since, until))
     delays = log.select("vc", (F.unix_millis("arrived_at") - F.col("ts")).alias("delay"))
-    parts = _with_merger(delays).groupBy("vc", "merger")
-    parts = parts.agg(
+    parts = _with_merger(delays).groupBy("vc", "merger").agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("delay") > LATE_MS).alias("late"),
         F.max("delay").alias("longest"),
@@ -127,8 +123,9 @@ def heavy_devices_approx(spark: SparkSession, data_dir: str, share: float = HEAV
     most_heavy = ceil(1 / share)
     tracked = _TRACKED_PER_HEAVY_DEVICE * most_heavy
     devices = read_table(spark, data_dir, "app_log").where(F.col("mid").isNotNull())
-    sketches = _with_merger(devices.select("mid")).groupBy("merger")
-    sketches = sketches.agg(F.expr(f"approx_top_k_accumulate(mid, {tracked}) AS sketch"), F.count("*").alias("rows"))
+    sketches = _with_merger(devices.select("mid")).groupBy("merger").agg(
+        F.expr(f"approx_top_k_accumulate(mid, {tracked})").alias("sketch"), F.count("*").alias("rows")
+    )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * most_heavy})")
     # A grouping key makes an empty log give no row, where a merge of no sketches would fail.
     whole = sketches.groupBy(F.lit("log")).agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))

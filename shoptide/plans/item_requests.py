@@ -48,8 +48,8 @@ def item_stats_requests(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     matches = match_keywords(sound, staged(distinct_names(sales, _DAY), "names"), _DAY).select(*_NAME, "keyword")
     hits = lookup(sales, matches, _NAME, "inner").withColumn("t", F.explode(F.lit(list(GROUP_COLUMNS))))
     group = {column: F.when(F.col("t") == kind, F.col(column)) for kind, column in GROUP_COLUMNS.items()}
-    counts = hits.withColumns(group).dropna("all", subset=list(group)).groupBy(*_SEARCH, "t", *group)
-    counts = counts.agg(F.sum("count").alias("value"))
+    grouped = hits.withColumns(group).dropna("all", subset=list(group))
+    counts = grouped.groupBy(*_SEARCH, "t", *group).agg(F.sum("count").alias("value"))
     largest = top_per_group(counts, [*_SEARCH, "t"], [F.desc("value"), *group], TOP_GROUPS)
 
     return lookup(requests, largest, [*_SEARCH, "t"]).select(

@@ -108,8 +108,9 @@ def search_keyword_demand(
     demand = searches.groupBy("keyword").agg(F.count("*").alias("searches"), F.count_distinct("mid").alias("devices"))
     demand = staged(demand, "demand")
     names = staged(distinct_names(latest(line_messages), (), F.sum("sku_num").alias("units")), "names")
-    sold = match_keywords(demand, names).groupBy("keyword")
-    sold = sold.agg(F.sum("lines").alias("matched_lines"), F.sum("units").alias("matched_units"))
+    sold = match_keywords(demand, names).groupBy("keyword").agg(
+        F.sum("lines").alias("matched_lines"), F.sum("units").alias("matched_units")
+    )
     return demand.join(sold, "keyword", "left").fillna(0).withColumn("keyword", F.array_join("keyword", " "))
 
 

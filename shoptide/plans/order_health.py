@@ -69,8 +69,9 @@ def order_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids whose payments don't add up: ``underpaid``, ``overpaid``, or made to an order that is unknown."""
     orders, payments = read_tables(spark, data_dir, "order_info", "payment_info")
-    paid = latest(payments).groupBy("order_id")
-    paid = paid.agg(F.count("*").alias("payments"), F.zeroifnull(F.sum("total_amount")).alias("paid_amount"))
+    paid = latest(payments).groupBy("order_id").agg(
+        F.count("*").alias("payments"), F.zeroifnull(F.sum("total_amount")).alias("paid_amount")
+    )
     due = latest(orders).select(F.col("id").alias("order_id"), F.zeroifnull("total_amount").alias("total_amount"))
     excess = F.col("paid_amount") - F.col("total_amount")
     problem = (

@@ -6,7 +6,7 @@ prepared ``orders`` are dated and as last sent; ``sales`` are the ``sku_sales``
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.defaults import AS_OF, CHART_BARS, REPORT_SPANS
@@ -126,12 +126,21 @@ def _leaders(counts: DataFrame, attribute: str, num: int) -> DataFrame:
 
 def category_slices(sales: DataFrame, skus: DataFrame, num: int) -> DataFrame:
     """Per window, the lines of the ``num`` largest categories, and one more slice for all other lines."""
-    counts = _lines_by(sales, skus, "category_name")
-    ranks = _leaders(counts, "category_name", num).drop("line_count")
-    rank = F.coalesce("rank", F.lit(num + 1)).alias("rank")
-    name = F.when(F.col("rank").isNull(), OTHERS).otherwise(F.col("category_name")).alias("name")
-    placed = counts.join(ranks, ["days", "category_name"], "left")
-    return placed.groupBy("days", rank, name).agg(F.sum("line_count").alias("value"))
+    categorised = with_product(sales, skus, "category_name").withColumnRenamed("category_name", "name")
+    is_total, value = F.col("is_total"), F.col("value")
+    counts = categorised.groupingSets([["days", "name"], ["days"]], "days", "name").agg(
+        (F.grouping("name") == 1).alias("is_total"), F.sum("line_count").alias("value")
+    )
+    # The window's total takes the first place, and what the categories behind it leave of it is the last slice.
+    named = counts.where(is_total | F.col("name").isNotNull())
+    shown = top_per_group(named, ["days"], [is_total.desc(), value.desc(), "name"], num + 1, rank="place")
+    rest = value - F.zeroifnull(F.sum(F.when(~is_total, value)).over(Window.partitionBy("days")))
+    return shown.select(
+        "days",
+        F.when(is_total, num + 1).otherwise(F.col("place") - 1).alias("rank"),
+        F.when(is_total, OTHERS).otherwise(F.col("name")).alias("name"),
+        F.when(is_total, rest).otherwise(value).alias("value"),
+    ).where(value > 0)
 
 
 def orders_by_category(

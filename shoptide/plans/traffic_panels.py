@@ -28,7 +28,8 @@ def weighted_views(spark: SparkSession, data_dir: str, since: date, until: date)
 
 def dated_sessions(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """Every session of the period's years, whole, with the ``date`` on which it began."""
-    return sessions(weighted_views(spark, data_dir, *period.years)).withColumn("date", utc_date(F.col("start_ts")))
+    visits = sessions(weighted_views(spark, data_dir, *period.years))
+    return visits.select(utc_date(F.col("start_ts")).alias("date"), "mid", "ch", "page_count", "duration_ms")
 
 
 def _views_in(spark: SparkSession, data_dir: str, as_of: date | str, days: Days) -> tuple[DataFrame, Period]:

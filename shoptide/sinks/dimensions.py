@@ -40,7 +40,7 @@ class Dimensions:
     def load(self, snapshots: Mapping[str, DataFrame]) -> None:
         """Store the non-null columns of each table's snapshot. Cells that are stored already stay."""
         rows = stack(_as_changes(snapshot, table) for table, snapshot in snapshots.items())
-        self.cells.insert_new(_cells(rows, list(snapshots)).where(F.col("value").isNotNull()))
+        self.cells.insert_new(_cells(rows, list(snapshots)).dropna(subset="value"), one_per_key=True)
 
     def apply(self, changes: DataFrame, tables: Sequence[str]) -> None:
         """Set the cells that ``changes`` of ``tables`` name, whatever their type; null is stored as ``''``."""

@@ -42,12 +42,15 @@ class Table:
     def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every stored row that shares its partition and ``keys`` with one of ``rows``, and perhaps other keys' rows.
 
-        Only the partitions that ``rows`` fall into are read, and nothing is done while the table doesn't exist.
+        Only the partitions that ``rows`` fall into are read, and in them only the range of the first key that
+        ``rows`` span. Nothing is done while the table doesn't exist.
         """
         if not files.exists(self.spark, self.path):
             return self.scan(())
-        sizes = dict(rows.groupBy(self.partition_by[0]).count().collect())
-        return narrowed(self.scan(sizes), rows, keys, sum(sizes.values()))
+        key = F.col(keys[0])
+        extent = rows.agg(F.collect_set(self.partition_by[0]), F.count("*"), F.min(key), F.max(key))
+        partitions, size, lowest, highest = extent.first()
+        return narrowed(self.scan(partitions).where(key.isNull() | key.between(lowest, highest)), rows, keys, size)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -99,10 +102,10 @@ class KeyedTable(Table):
         """Make each of ``rows`` current unless its key has a better version."""
         self.append(self.best_versions(rows))
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame, one_per_key: bool = False) -> None:
         """An upsert that looks at the touched partitions first, and stores no row that has already lost."""
         stored = self.near(rows).alias("stored")
-        offered = self.best_versions(rows).alias("offered")
+        offered = (rows if one_per_key else self.best_versions(rows)).alias("offered")
         old, new = (F.struct(*[f"{side}.{name}" for name in self.version]) for side in ("stored", "offered"))
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"offered.{key}")) for key in self.keys]
         self.append(offered.join(stored, [*same_key, old <= new if self.first_wins else old >= new], "left_anti"))

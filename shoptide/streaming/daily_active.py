@@ -27,16 +27,16 @@ DAY_OPEN_HOURS = 48
 
 
 def _save_visits(records: DataFrame, batch_id: int, output: str, seen: KeyedTable | None = None) -> None:
-    spark = records.sparkSession
+    table = daily_active_table(records.sparkSession, output)
     of_use = F.col("is_entry") | F.col("reason").isNotNull()
     with cached(decode_log(records).where(of_use)) as decoded:
         entered = live_entries(decoded)
         if seen:
             entered = seen.best_versions(entered).join(seen.near(entered), seen.keys, "left_anti")
         together(
-            spark,
-            lambda: daily_active_table(spark, output).insert_new(entered),
-            lambda: rejected_records_table(spark, output).write_batch(rejected(decoded), batch_id),
+            records.sparkSession,
+            lambda: table.insert_new(entered),
+            lambda: rejected_records_table(table).write_batch(rejected(decoded), batch_id),
         )
 
 

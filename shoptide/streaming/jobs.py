@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.operators.changes import DIMENSION_TABLES
 from shoptide.operators.orders import DIMENSION_COLUMNS
 from shoptide.sinks.dimensions import Dimensions
@@ -64,14 +63,12 @@ class Jobs:
         """Drop re-sent rows from the typed log."""
         return logs.start_deduplication(self._stream("app_log", source), self.run)
 
-    def channel_traffic(
-        self, source: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
-    ) -> StreamingQuery:
-        """Count the typed log's views and visitors per channel in ten-minute windows."""
+    def channel_traffic(self, source: str, since: date, until: date) -> StreamingQuery:
+        """Count the typed log's views and visitors per channel in ten-minute windows, between plausible dates."""
         return traffic.start_channel_traffic(self._stream("app_log", source), self.run, since, until)
 
-    def idle_sessions(self, source: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL) -> StreamingQuery:
-        """Close the typed log's sessions after 30 idle minutes."""
+    def idle_sessions(self, source: str, since: date, until: date) -> StreamingQuery:
+        """Close the typed log's sessions after 30 idle minutes, between plausible dates."""
         return traffic.start_idle_sessions(self._stream("app_log", source), self.run, since, until)
 
     def route_changes(

@@ -70,27 +70,31 @@ def trending_skus_table(spark: SparkSession, output: str) -> KeyedTable:
     return _window_table(spark, f"{output}/trending_skus", "rank", "rank INT, sku_id BIGINT")
 
 
+def _sold_per_window(lines: DataFrame) -> DataFrame:
+    sold = lines.dropna(subset="sku_id").groupBy(F.window("arrived_at", "1 hour", "15 minutes"), "sku_id").agg(
+        F.zeroifnull(F.sum("sku_num")).alias("units"), F.count("*").alias("line_count")
+    )
+    start_ms = F.unix_millis("window.start")
+    return sold.withColumns({"window_start_ms": start_ms, "dt": utc_day(start_ms)}).drop("window")
+
+
 def start_trending_skus(lines: DataFrame, run: Run, places: int = TRENDING_SKUS) -> StreamingQuery:
     """Keep units per SKU for the hours that start at each quarter, and rank anew the hours that a batch touches."""
     spark = lines.sparkSession
     totals = _window_table(spark, f"{run.output}/sku_units", "sku_id", "sku_id BIGINT")
     ranking, seen = trending_skus_table(spark, run.output), seen_table(spark, f"{run.output}/counted_lines")
-    start_ms = F.unix_millis("window.start")
+    measures = ["units", "line_count"]
+
+    def rank(increments: DataFrame, batch_id: int) -> None:
+        both = stack([increments, totals.before(batch_id, increments, ["window_start_ms"])])
+        sold = both.groupBy(*totals.keys, "dt").agg(*[F.sum(name).alias(name) for name in measures])
+        best = top_per_group(sold, ["window_start_ms"], [F.desc("units"), "sku_id"], places)
+        ranking.append(in_batch(best, batch_id))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with first_copies(batch, seen, batch_id) as new:
-            sums = new.dropna(subset="sku_id").groupBy(F.window("arrived_at", "1 hour", "15 minutes"), "sku_id")
-            sums = sums.agg(F.zeroifnull(F.sum("sku_num")).alias("units"), F.count("*").alias("line_count"))
-            increments = sums.withColumns({"window_start_ms": start_ms, "dt": utc_day(start_ms)}).drop("window")
-            earlier = totals.before(batch_id, increments, ["window_start_ms"])
-            sold = stack([increments, earlier]).groupBy("window_start_ms", "sku_id", "dt")
-            sold = sold.agg(F.sum("units").alias("units"), F.sum("line_count").alias("line_count"))
-            best = top_per_group(sold, ["window_start_ms"], [F.desc("units"), "sku_id"], places)
-            together(
-                spark,
-                lambda: ranking.append(in_batch(best, batch_id)),
-                lambda: totals.accumulate(increments, ["units", "line_count"], batch_id),
-            )
+            sold = _sold_per_window(new)
+            together(spark, lambda: rank(sold, batch_id), lambda: totals.accumulate(sold, measures, batch_id))
 
     narrow = lines.select("id", "seq", "arrived_at", "sku_id", "sku_num")
     return start(narrow, write_batch, run, tables=[totals, ranking, seen])

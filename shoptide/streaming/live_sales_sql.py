@@ -15,7 +15,7 @@ GROUP BY ALL"""
 STREAM_TRENDING_SKUS = """
 WITH first_lines AS (SELECT * FROM order_detail QUALIFY seq = min(seq) OVER (PARTITION BY id)),
 in_windows AS (
-    SELECT *, (epoch_ms(arrived_at) // 900000 - unnest([0, 1, 2, 3])) * 900000 AS window_start_ms
+    SELECT *, (epoch_us(arrived_at) // 900000000 - unnest([0, 1, 2, 3])) * 900000 AS window_start_ms
     FROM first_lines WHERE sku_id IS NOT NULL
 ),
 sold AS (

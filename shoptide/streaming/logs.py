@@ -15,9 +15,10 @@ from shoptide.streaming.runner import Run, cached, start
 UNDATED = "undated"
 
 
-def rejected_records_table(spark: SparkSession, output: str) -> Table:
-    """Raw log records that no job can use, each with its reason and text."""
-    return batch_log(spark, f"{output}/rejected_records", "seq BIGINT, partition_no INT, reason STRING, payload STRING")
+def rejected_records_table(beside: Table) -> Table:
+    """The raw log records that the job which keeps a table couldn't use, each with its reason and text."""
+    schema = "seq BIGINT, partition_no INT, reason STRING, payload STRING"
+    return batch_log(beside.spark, f"{beside.path}_rejects", schema)
 
 
 def decoded_log_table(spark: SparkSession, output: str) -> Table:
@@ -28,14 +29,14 @@ def decoded_log_table(spark: SparkSession, output: str) -> Table:
 
 def start_decoding(records: DataFrame, run: Run) -> StreamingQuery:
     """Turn raw log records into a typed table by day, and set the unusable ones aside."""
-    spark = records.sparkSession
+    table = decoded_log_table(records.sparkSession, run.output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_log(batch)) as decoded:
             together(
-                spark,
-                lambda: decoded_log_table(spark, run.output).write_batch(usable(decoded), batch_id),
-                lambda: rejected_records_table(spark, run.output).write_batch(rejected(decoded), batch_id),
+                batch.sparkSession,
+                lambda: table.write_batch(usable(decoded), batch_id),
+                lambda: rejected_records_table(table).write_batch(rejected(decoded), batch_id),
             )
 
     return start(records, write_batch, run)

@@ -6,6 +6,7 @@ micro-batch is matched together with the messages that are still waiting, as bat
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.defaults import AS_OF, MATCH_WINDOW_SECONDS
 from shoptide.functions.keys import id_block
 from shoptide.functions.times import SECOND_US, age_on, today
-from shoptide.operators.changes import DIMENSION_TABLES, inserted_rows
+from shoptide.operators.changes import DIMENSION_TABLES, inserted_rows, valid
 from shoptide.operators.joins import narrowed, stack
 from shoptide.operators.matching import arrivals, match_within_window, side_by_side, with_partner_gap
 from shoptide.operators.orders import (
@@ -44,6 +45,9 @@ WAITING_REWRITE_EVERY = 30
 
 _MATCH_ORDER = ("line_seq", "line_pos", "order_seq", "order_pos")
 
+# Adds buyer and province to matches. It is also given the ``id`` of every buyer who may occur in them.
+Enrichment = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def rejected_orders_table(spark: SparkSession, output: str) -> Table:
     """Order messages without a valid ``create_time``, whole."""
@@ -60,9 +64,7 @@ def _keep_waiting(waiting: WaitingList, old: DataFrame, new: DataFrame, batch_id
     waiting.save(stack([old, new]) if waiting.starts_over(batch_id) else new, batch_id)
 
 
-def _match_batch(
-    orders: DataFrame, lines: DataFrame, enrich: Callable[[DataFrame], DataFrame], output: str, batch_id: int
-) -> None:
+def _match_batch(orders: DataFrame, lines: DataFrame, enrich: Enrichment, output: str, batch_id: int) -> None:
     """Match one micro-batch, upsert its wide rows, and set its undated orders aside."""
     spark = orders.sparkSession
     this_batch = F.lit(batch_id).cast("bigint")
@@ -74,7 +76,8 @@ def _match_batch(
         concerned = stack([new, narrowed(old, new, ["order_id"])]) if batch_id else new
         matches = match_within_window(concerned).select("order_id", "line.*", "order.*")
         fresh = matches.where(F.greatest("order_batch", "line_batch") == batch_id)
-        with cached(wide_rows(enrich(last_per_key(fresh, ["detail_id"], _MATCH_ORDER)))) as rows:
+        buyer_ids = concerned.select(F.col("order.user_id").alias("id")).dropna()
+        with cached(wide_rows(enrich(last_per_key(fresh, ["detail_id"], _MATCH_ORDER), buyer_ids))) as rows:
             upsert_wide_rows(rows, output)
 
     together(
@@ -94,8 +97,9 @@ def start_order_wide(
     Ages are taken on ``as_of``, or on the day of each batch.
     """
 
-    def enrich(matches: DataFrame) -> DataFrame:
-        return with_province(with_buyer(matches, current("user_info"), as_of or today()), current("base_province"))
+    def enrich(matches: DataFrame, buyer_ids: DataFrame) -> DataFrame:
+        buyers = narrowed(current("user_info"), buyer_ids, ["id"])
+        return with_province(with_buyer(matches, buyers, as_of or today()), current("base_province"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         def side(is_order: bool, columns: list[str]) -> DataFrame:
@@ -131,23 +135,28 @@ def start_chain(
 ) -> StreamingQuery:
     """From snapshots and raw changes to wide rows, with buyer and province as they stood when the order came.
 
-    Each micro-batch is routed, and its inserts are then matched, all under one checkpoint.
+    Each micro-batch is routed, and its inserts are matched once its dimension changes are stored, all under one
+    checkpoint.
     """
     dimensions = Dimensions(records.sparkSession, run.output)
     dimensions.load(snapshots)
 
-    def with_age(matches: DataFrame) -> DataFrame:
+    def with_age(matches: DataFrame, _: DataFrame) -> DataFrame:
         return matches.withColumn("user_age", age_on(F.col("birthday"), as_of or today()))
 
+    def update_and_match(changes: DataFrame, batch_id: int) -> None:
+        dimensions.apply(valid(changes, DIMENSION_TABLES), DIMENSION_TABLES)
+        orders = inserted_rows(changes, "order_info", ORDER_COLUMNS)
+        buyer_columns = {"gender": "user_gender", "birthday": "birthday"}
+        orders = staged(dimensions.as_of(orders, "user_info", "user_id", buyer_columns), "orders")
+        orders = staged(dimensions.as_of(orders, "base_province", "province_id", PROVINCE_COLUMNS), "orders")
+        with cached(inserted_rows(changes, "order_detail", LINE_COLUMNS)) as lines:
+            _match_batch(orders, lines, with_age, run.output, batch_id)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(unpack_feed(batch)) as changes:
-            route(changes, batch_id, run.output)
-            orders = inserted_rows(changes, "order_info", ORDER_COLUMNS)
-            lines = inserted_rows(changes, "order_detail", LINE_COLUMNS)
-            buyer_columns = {"gender": "user_gender", "birthday": "birthday"}
-            orders = staged(dimensions.as_of(orders, "user_info", "user_id", buyer_columns), "orders")
-            orders = staged(dimensions.as_of(orders, "base_province", "province_id", PROVINCE_COLUMNS), "orders")
-            _match_batch(orders, lines, with_age, run.output, batch_id)
+            facts = partial(route, changes, batch_id, run.output, dimension_tables=())
+            together(batch.sparkSession, facts, partial(update_and_match, changes, batch_id))
 
     tables = [dimensions.history, *_wide_tables(records.sparkSession, run.output)]
     return start(records, write_batch, run, tables=tables)

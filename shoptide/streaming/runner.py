@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide import files
 from shoptide.session import overridden
 from shoptide.sinks.tables import CROWDED_FILE_COUNT, KeyedTable
 from shoptide.workspace import new_folder, scratch_space
@@ -77,9 +78,12 @@ def start(
         with overridden(batch.sparkSession, _BATCH_SETTINGS), scratch_space(batch.sparkSession):
             write_batch(batch, batch_id)
 
+    spark = stream.sparkSession
+    is_first_start = not files.exists(spark, f"{run.progress}/offsets")
     for table in tables:
+        if is_first_start and "batch" in table.version and files.exists(spark, table.path):
+            raise ValueError(f"{table.path} counts the batches of another checkpoint than {run.progress}")
         table.recover()
-    spark = stream.sparkSession
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval}
     writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
     defaults = {name: spark.conf.get(name, value) for name, value in _QUERY_DEFAULTS.items()}

@@ -15,10 +15,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     keeps that with the lowest ``seq``, and thins out a hot key before the shuffle.
     """
     others = [name for name in stream.columns if name not in keys]
-    # In a stream, the current time is the micro-batch's own, and stays the same when the batch is repeated.
+    # In a stream the current time is the micro-batch's own, so a key that has only had one such time is new.
     by_key = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    seen = by_key.agg(F.min_by(F.struct(*others), "seq").alias("first"), F.min("batch_time").alias("first_batch"))
-    return seen.where(F.col("first_batch") == F.current_timestamp()).select(*keys, "first.*")
+    is_new = F.min("batch_time") == F.max("batch_time")
+    touched = by_key.agg(F.min_by(F.struct(*others), "seq").alias("first"), is_new.alias("is_new"))
+    return touched.where("is_new").select(*keys, "first.*")
 
 
 def with_safe_watermark(rows: DataFrame, event_time: str, delay_minutes: int, messages: DataFrame) -> DataFrame:

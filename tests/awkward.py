@@ -39,6 +39,14 @@ BROKEN_JSON = [None, "", " ", "null", "[]", "[{}]", "7", "not json", '{"ts":1',
 MOMENTS = [0, 0, 0, 3600, 43199, -86400, -129600, -2116800, -3110400, 475199, 475200, 432000]
 GAPS = [0, 0, 1, 5, 60, 599, 600, 600.001, 1800, 1800.001, 3600, 7200, 7200.001, 86400, 200000]
 
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
+ID_NAMES = {("order_info", "id"): "order_id", ("user_info", "id"): "user_id", ("sku_info", "id"): "sku_id"}
+EXTREME_IDS = {
+    "order_id": {101: HIGHEST, 102: LOWEST, 103: 0},
+    "user_id": {3: -5, 4: HIGHEST},
+    "sku_id": {3: LOWEST, 4: HIGHEST, 5: HIGHEST - 1},
+}
+
 
 class Shop:
     """Draws the tables from one seed."""
@@ -65,6 +73,26 @@ class Shop:
             "item_requests": [self._request(request_id) for request_id in range(150)],
         }
 
+    def extreme_tables(self) -> dict[str, list[dict]]:
+        """The same, but with numbers at the ends of their range, and with ``seq`` unrelated to the time of arrival."""
+        tables = self.tables()
+        for table, rows in tables.items():
+            for row, seq in zip(rows, self.random.sample(range(-(10**6), 10**6), len(rows))):
+                row.update({name: self._extreme(ID_NAMES.get((table, name), name), v) for name, v in row.items()})
+                row.update({"seq": seq} if "seq" in row else {})
+        return tables
+
+    def _extreme(self, column: str, value):
+        if column in EXTREME_IDS:
+            return EXTREME_IDS[column].get(value, value)
+        if self.random.random() > 0.05:
+            return value
+        if column == "arrived_at":
+            return self.pick([datetime(1971, 1, 1), datetime(9999, 12, 31), value - timedelta(microseconds=1)])
+        if column == "ts":
+            return self.pick([LOWEST, HIGHEST, 0, 253402300799999])
+        return float(self.pick(["nan", "inf", "-inf", "-0"])) if isinstance(value, float) else value
+
     def _mostly(self, usual, *odd):
         return usual if self.random.random() < 0.85 else self.pick(odd)
 

@@ -55,3 +55,18 @@ def test_a_report_without_days_covers_seven(spark, shoptide, tmp_path):
 def test_wrong_commands_are_refused(command):
     with pytest.raises(SystemExit):
         build_parser().parse_args(command.split())
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("answer live_answer --output @/mistyped --day 2025-02-22", "no job has written"),
+        ("answer stats_by_item --output @ --keyword x --day 2025-02-22 --group-type height", "group type"),
+        ("stream daily_active --source @/mistyped --output @/out --progress @/progress", "no source"),
+    ],
+)
+def test_a_refusal_is_one_line(shoptide, capsys, command, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        shoptide(command)
+    (printed,) = capsys.readouterr().err.splitlines()
+    assert complaint in printed

@@ -1,6 +1,8 @@
 """Every job whose result is stated in SQL gives that result."""
 
+import inspect
 import pkgutil
+from collections.abc import Callable, Iterator
 from importlib import import_module
 
 import pytest
@@ -8,23 +10,22 @@ import pytest
 from shoptide import plans, streaming
 from shoptide.cli import batch_jobs
 from shoptide.sources.schemas import TABLES
+from tests.awkward import Shop
 from tests.support import add_tables, assert_matches_sql, physical_plan, splitting
 
 
-def stated_results() -> dict[str, tuple]:
-    """Each function ``f`` of a module ``x`` for which ``x_sql`` has a statement ``F``, with that statement."""
-    found = {}
+def stated_results() -> Iterator[tuple[Callable, str]]:
+    """Each job ``f`` of a module ``x`` for which ``x_sql`` has a statement ``F``, with that statement."""
     for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if module.name.endswith("_sql"):
-                statements = vars(import_module(module.name))
-                for name, job in vars(import_module(module.name.removesuffix("_sql"))).items():
-                    if getattr(job, "__module__", "") + "_sql" == module.name and name.upper() in statements:
-                        found[name] = job, statements[name.upper()]
-    return found
+        names = [module.name for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+        for name in (name for name in names if f"{name}_sql" in names):
+            for job_name, job in inspect.getmembers(import_module(name), inspect.isfunction):
+                sql = getattr(import_module(f"{name}_sql"), job_name.upper(), None)
+                if sql and "data_dir" in inspect.signature(job).parameters:
+                    yield job, sql
 
 
-STATED = stated_results()
+STATED = {job.__name__: (job, sql) for job, sql in stated_results()}
 ORDERED_BY_KEY = [
     "changes_to_order_wide_job",
     "order_channel_attribution",
@@ -49,6 +50,16 @@ def test_on_awkward_rows(spark, awkward_dir, with_siblings, name):
     with_siblings(lambda name: check(spark.newSession(), awkward_dir, name))
 
 
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory) -> str:
+    return add_tables(tmp_path_factory.mktemp("extreme"), **Shop(seed=2).extreme_tables())
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_extreme_rows(spark, extreme_dir, with_siblings, name):
+    with_siblings(lambda name: check(spark.newSession(), extreme_dir, name))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, sample_dir, with_siblings, name):
     with_siblings(lambda name: check(spark.newSession(), sample_dir, name))

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.operators.changes_sql import CHANGES
 from shoptide.sinks import tables
 from shoptide.sinks.results import daily_active_table, order_wide_table
@@ -63,8 +64,9 @@ def test_a_live_job_runs_every_five_seconds_and_keeps_rejects(spark, run, send):
         assert query.isActive and run.interval == "5 seconds"
     finally:
         query.stop()
-    assert_rows(daily_active_table(spark, run.output).read().select("mid"), [("m",)])
-    assert_rows(logs.rejected_records_table(spark, run.output).scan().select("reason", "payload"), [("not_json", "{")])
+    table = daily_active_table(spark, run.output)
+    assert_rows(table.read().select("mid"), [("m",)])
+    assert_rows(logs.rejected_records_table(table).scan().select("reason", "payload"), [("not_json", "{")])
 
 
 def test_progress_is_not_recorded_when_the_write_fails(spark, jobs, send, monkeypatch):
@@ -79,6 +81,13 @@ def test_progress_is_not_recorded_when_the_write_fails(spark, jobs, send, monkey
     assert_rows(daily_active_table(spark, jobs.run.output).scan().select("mid"), [("m",)])
 
 
+def test_stored_counts_refuse_a_new_checkpoint(spark, jobs, send):
+    source = send(order_info=[order(1, user_id=1)])
+    finish(jobs.first_orders(*source))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        Jobs(spark, replace(jobs.run, progress=f"{jobs.run.progress}-new")).first_orders(*source)
+
+
 def test_a_running_job_compacts_its_tables(spark, run, send):
     for mid in "abc":
         source = send(ods_base_log=[log_record(mid, 0), log_record("a", 1)])
@@ -119,11 +128,11 @@ def test_the_devices_of_closed_days_are_let_go_but_a_future_clock_closes_none(sp
 
 
 def test_sessions_are_written_as_they_close(spark, jobs, send):
-    closed = traffic.closed_sessions_table(spark, jobs.run.output)
-    finish(jobs.idle_sessions(*send(app_log=[view("m", 0), view("m", HOUR)])))
+    closed, year = traffic.closed_sessions_table(spark, jobs.run.output), (PLAUSIBLE_FROM, PLAUSIBLE_UNTIL)
+    finish(jobs.idle_sessions(*send(app_log=[view("m", 0), view("m", HOUR)]), *year))
     assert closed.scan().collect() == []
     bridge = view("m", HOUR / 2, "payment") | {"arrived_at": at(2 * HOUR)}
-    finish(jobs.idle_sessions(*send(app_log=[bridge, view("other", DAY)])))
+    finish(jobs.idle_sessions(*send(app_log=[bridge, view("other", DAY)]), *year))
     assert_rows(closed.scan().drop("batch"), [("m", ms(at(0)), ms(at(HOUR)), 3, True)])
 
 

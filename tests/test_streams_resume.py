@@ -1,12 +1,12 @@
 """Batch cuts, restarts and a crash before the commit change no streaming job's result."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
-from typing import Any
 
 import pytest
 
-from shoptide.defaults import AS_OF
+from shoptide.defaults import AS_OF, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.sinks.results import daily_active_table
 from shoptide.streaming import (
     daily_active,
@@ -33,6 +33,8 @@ PACES = ((0, 0.3, 0.6, 1), (0, 0.45, 0.5, 1))
 
 RAW_LOG, TYPED_LOG, CHANGES = {"source": "ods_base_log"}, {"source": "app_log"}, {"source": "ods_base_db"}
 ORDERS, LINES, PAYMENTS = {"orders": "order_info"}, {"lines": "order_detail"}, {"payments": "payment_info"}
+YEAR = {"since": PLAUSIBLE_FROM, "until": PLAUSIBLE_UNTIL}
+# In an argument, ``{}`` stands for the folder of whole tables.
 SNAPSHOTS = {"snapshots": "{}"}
 
 
@@ -41,7 +43,7 @@ class Case:
     """A job's ``streams`` and other ``arguments``, the function that reads its output, and the SQL for that."""
 
     streams: dict[str, str]
-    read: Any
+    read: Callable
     sql: str
     arguments: dict = field(default_factory=dict)
 
@@ -58,11 +60,12 @@ CASES = {
     ),
     "decode_log": Case(RAW_LOG, logs.decoded_log, logs_sql.LOG_DECODE),
     "deduplicate_log": Case(TYPED_LOG, logs.distinct_log, logs_sql.STREAM_LOG_DEDUP),
-    "channel_traffic": Case(TYPED_LOG, traffic.channel_traffic, traffic_sql.STREAM_CHANNEL_TRAFFIC),
+    "channel_traffic": Case(TYPED_LOG, traffic.channel_traffic, traffic_sql.STREAM_CHANNEL_TRAFFIC, YEAR),
     "idle_sessions": Case(
         TYPED_LOG,
         lambda spark, output: traffic.all_sessions(spark, Run(output, f"{output}-progress")),
         traffic_sql.STREAM_IDLE_SESSIONS,
+        YEAR,
     ),
     "route_changes": Case(CHANGES, router.routed_rows, router_sql.CHANGE_ROUTER_JOB),
     "order_wide": Case(
