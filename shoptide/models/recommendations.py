@@ -18,6 +18,8 @@ NEIGHBOURS = 10
 MIN_SHARED_BUYERS = 2
 # Added to a SKU's number of buyers, so that the neighbours of a rare SKU weigh less.
 _SHRINKAGE = 10
+# Scores are kept to this many steps per unit, so that the order of additions never decides a rank.
+_SCORE_STEPS = 1e12
 
 
 def recommend(purchases: DataFrame, offers: int = OFFERS, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -41,7 +43,7 @@ def recommend(purchases: DataFrame, offers: int = OFFERS, neighbours: int = NEIG
 
     considered = stack([votes, best_sellers.select("user_id", "sku_id"), holdings.withColumn("owned", F.lit(True))])
     tallies = considered.groupBy("user_id", "sku_id").agg(F.sum("vote").alias("votes"), F.max("owned").alias("owned"))
-    score = F.round(F.zeroifnull("votes") + F.col("buyers") / max(holdings.count(), 1), 12)
+    score = F.rint((F.zeroifnull("votes") + F.col("buyers") / max(holdings.count(), 1)) * _SCORE_STEPS) / _SCORE_STEPS
     unbought = lookup(tallies.where(F.col("owned").isNull()), popularity.drop("rank"), "sku_id")
     best = top_per_group(unbought.withColumn("score", score), ["user_id"], [F.desc("score"), "sku_id"], offers)
     return best.select("user_id", "rank", "sku_id", "score")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.joins import lookup
 from shoptide.operators.ranking import top_per_group
 
 # The number of additions that one cell is meant to do, which also bounds its input.
@@ -22,9 +23,11 @@ CELL_WORK = 2**22
 def shared_baskets(holdings: DataFrame, at_least: int, best: int | None = None) -> DataFrame:
     """Each ``sku_id`` with every ``other_sku_id`` that it is ``together`` with in ``at_least`` so many baskets.
 
-    ``holdings`` are distinct rows of ``basket`` and ``sku_id``, and are read twice. Given ``best``, only that many
-    partners of each SKU are returned, with their ``rank``: the most frequent first, then the smaller id.
+    ``holdings`` are distinct rows of ``basket`` and ``sku_id``, and are read several times. Given ``best``, only that
+    many partners of each SKU are returned, with their ``rank``: the most frequent first, then the smaller id.
     """
+    common = holdings.groupBy("sku_id").count().where(F.col("count") >= at_least)
+    holdings = lookup(holdings, common, "sku_id", "left_semi")
     block = F.pmod(F.xxhash64("sku_id"), F.lit(_block_count(holdings))).alias("block")
     segments = holdings.groupBy("basket", block).agg(F.sort_array(F.collect_list("sku_id")).alias("skus"))
     facing = segments.join(segments.toDF("basket", "other_block", "other_skus"), "basket")

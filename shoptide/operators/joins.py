@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # The most key hashes that are broadcast: 16 MB of them.
@@ -21,15 +21,24 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str], extent: Row | None = None) -> DataFrame:
     """``stored`` with all rows whose ``keys`` occur in ``batch``, and, where that is cheap, with hardly any others.
 
-    A large table is thus only scanned, not shuffled, for a small batch. ``size`` is the batch's row count, if known.
+    The range of the first key reaches the scan, which skips most of a table whose ids rise with time. The keys of
+    a small batch are also broadcast, so that the table is never shuffled for it. Pass the batch's ``key_extent``
+    if it is known.
     """
-    if (batch.count() if size is None else size) > BROADCAST_KEYS:
-        return stored
+    size, lowest, highest = extent or batch.agg(key_extent(keys)).first()[0]
+    in_range = stored.where(F.col(keys[0]).isNull() | F.col(keys[0]).between(lowest, highest))
+    if size > BROADCAST_KEYS:
+        return in_range
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
-    return stored.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    return in_range.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
+def key_extent(keys: Sequence[str]) -> Column:
+    """Aggregate: the number of rows, and the lowest and the highest value of their first key."""
+    return F.struct(F.count("*"), F.min(keys[0]), F.max(keys[0]))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

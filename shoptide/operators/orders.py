@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import age_on, day_of, hour_of
-from shoptide.operators.joins import lookup
+from shoptide.operators.joins import lookup, narrowed
 from shoptide.operators.ranking import latest, still_latest
 from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
 
@@ -75,12 +75,9 @@ def dated_lines(order_messages: DataFrame, line_messages: DataFrame) -> DataFram
 
 
 def lines_of_day(order_messages: DataFrame, line_messages: DataFrame, day: date) -> DataFrame:
-    """The ``dated_lines`` of one day, chosen before anything wide is shuffled.
-
-    Only lines within the day's range of order ids are read, which are few where ids rise with time.
-    """
+    """The ``dated_lines`` of one day, chosen before anything wide is shuffled."""
     of_day = dated(order_messages.where(F.col("create_time").startswith(day.isoformat())))
-    candidates = line_messages.where(F.col("order_id").between(*of_day.agg(F.min("id"), F.max("id")).first()))
+    candidates = narrowed(line_messages, order_side(of_day), ["order_id"])
     orders = order_side(still_latest(of_day, order_messages))
     return line_side(still_latest(lookup(candidates, orders, "order_id", "inner"), line_messages))
 

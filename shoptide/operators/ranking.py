@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.joins import lookup
 from shoptide.workspace import staged
 
 # Down to this rank, a page is picked from the best rows of every task.
@@ -43,8 +44,9 @@ def still_latest(candidates: DataFrame, messages: DataFrame) -> DataFrame:
 
     Cheaper than filtering ``latest`` when the selection is small: of all other rows only two numbers are read.
     """
-    last_seqs = messages.groupBy("id").agg(F.max("seq").alias("seq")).select("seq")
-    return candidates.join(last_seqs, "seq", "left_semi")
+    sent = messages.groupBy("id").agg(F.count("*").alias("copies"), F.max("seq").alias("last_seq"))
+    informed = lookup(candidates, sent.where(F.col("copies") > 1), "id")
+    return informed.where(F.col("seq") == F.coalesce("last_seq", "seq")).select(candidates.columns)
 
 
 def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -53,13 +55,13 @@ def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str])
     The rows are sorted into parts of even size and numbered within each. Only the parts' sizes meet in one task.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    places = {"_part": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
-    numbered = staged(in_order.withColumns(places), "ranked")
-    parts = numbered.groupBy(*group, "_part").agg(F.count("*").alias("size"), F.max("_number").alias("last_number"))
-    last_rank = F.sum("size").over(Window.partitionBy(*group).orderBy("_part"))
-    shifts = parts.select(*group, "_part", (last_rank - F.col("last_number")).alias("_shift"))
+    places = {"_group": F.struct(F.lit(0), *group), "_part": F.spark_partition_id()}
+    numbered = staged(in_order.withColumns({**places, "_number": F.monotonically_increasing_id()}), "ranked")
+    parts = numbered.groupBy(*places).agg(F.count("*").alias("size"), F.max("_number").alias("last_number"))
+    last_rank = F.sum("size").over(Window.partitionBy("_group").orderBy("_part"))
+    shifts = parts.select(*places, (last_rank - F.col("last_number")).alias("_shift"))
     rank = F.col("_number") + F.col("_shift")
-    return numbered.join(shifts, [*group, "_part"]).select(*rows.columns, rank.alias("rank"))
+    return numbered.join(shifts, list(places)).select(*rows.columns, rank.alias("rank"))
 
 
 def page_of(rows: DataFrame, order: Sequence[str], skipped: int, size: int) -> DataFrame:

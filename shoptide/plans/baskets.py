@@ -46,8 +46,6 @@ def frequent_sets(holdings: DataFrame, at_least: int, largest: int) -> DataFrame
     SKUs that are known to extend that prefix to a frequent set, so even a wholesale basket only ever gives
     candidates whose parts are frequent. Equal remainders are merged at every step.
     """
-    common = holdings.groupBy("sku_id").count().where(F.col("count") >= at_least)
-    holdings = staged(lookup(holdings, common, "sku_id", "left_semi"), "common-holdings")
     pairs = shared_baskets(holdings, at_least).where(F.col("sku_id") < F.col("other_sku_id"))
     level = staged(pairs.withColumn("sku_id", F.array("sku_id")).toDF("prefix", "last", "baskets"), "sets")
 

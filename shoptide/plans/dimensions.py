@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.keys import id_block
 from shoptide.functions.parsing import as_number
 from shoptide.operators.changes import (
     DIMENSION_TABLES,
@@ -88,8 +87,8 @@ def sku_dimension_upsert(spark: SparkSession, data_dir: str, output: str | None
 def user_history_table(spark: SparkSession, output: str) -> Table:
     """Every version of every user, with the positions in the change feed between which it held."""
     state = ", ".join(f"{column} STRING" for column in USER_STATE)
-    schema = f"id BIGINT, version INT, {state}, from_seq BIGINT, to_seq BIGINT, block INT"
-    return Table(spark, f"{output}/user_history", schema, ["block"], sort_by=["id", "version"])
+    schema = f"id BIGINT, version INT, {state}, from_seq BIGINT, to_seq BIGINT"
+    return Table(spark, f"{output}/user_history", schema, block_by="id", sort_by=["id", "version"])
 
 
 def versions(snapshot: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,6 +114,5 @@ def user_dimension_history(spark: SparkSession, data_dir: str, output: str | Non
     """Write and return every version of each user's gender, birthday and level."""
     users, records = read_tables(spark, data_dir, "user_info", "ods_base_db")
     table = user_history_table(spark, output or new_folder(spark, "user-history"))
-    history = versions(users, changes_of(records, "user_info"), USER_STATE)
-    table.replace(history.withColumn("block", id_block(F.col("id"))))
-    return table.scan().drop("block")
+    table.replace(versions(users, changes_of(records, "user_info"), USER_STATE))
+    return table.scan()

@@ -29,7 +29,7 @@ from shoptide.workspace import new_folder, staged
 ANY_TERM_QUERY = "轻薄 Max 耳机"
 
 # One row of the index lists lines whose ids agree in all but these last bits, which bounds its size.
-_POSTING_BITS = 16
+_POSTING_BITS = 18
 
 
 def item_search_any_term(spark: SparkSession, data_dir: str, keyword: str = ANY_TERM_QUERY) -> DataFrame:

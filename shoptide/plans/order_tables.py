@@ -1,12 +1,12 @@
 """Batch jobs that keep the stored tables of orders and lines."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.defaults import AS_OF
-from shoptide.functions.keys import id_block
 from shoptide.functions.times import as_date
 from shoptide.operators.changes import CHANGE_ORDER, DELETE, INSERT, UPDATE, changes_of, typed_fields
 from shoptide.operators.orders import (
@@ -31,7 +31,7 @@ SECOND_LOAD_FROM = datetime(2025, 2, 22, 12, tzinfo=UTC)
 
 def undated_orders_table(spark: SparkSession, output: str) -> Table:
     """The orders that a backfill has set aside for want of a valid ``create_time``."""
-    return Table(spark, f"{output}/undated_orders", f"{TABLES['order_info']}, block INT", ["block"])
+    return Table(spark, f"{output}/undated_orders", TABLES["order_info"], block_by="id")
 
 
 def _widened(spark: SparkSession, data_dir: str, lines: DataFrame, as_of: date) -> DataFrame:
@@ -51,8 +51,7 @@ def order_wide_backfill(
     table = order_wide_table(spark, folder)
     table.replace(_widened(spark, data_dir, dated_lines(orders, lines), as_of))
     record_line_dates(spark, folder)
-    set_aside = still_latest(undated(orders), orders)
-    undated_orders_table(spark, folder).replace(set_aside.withColumn("block", id_block(F.col("id"))))
+    undated_orders_table(spark, folder).replace(still_latest(undated(orders), orders))
     return (table.read() if output else table.scan()).select(*WIDE_COLUMNS)
 
 
@@ -60,21 +59,21 @@ def wide_table_of_day(spark: SparkSession, data_dir: str, day: date | str, as_of
     """Build a wide table that holds only one day in the shared folder, and return its output location."""
     orders, lines = read_tables(spark, data_dir, "order_info", "order_detail")
     output = new_folder(spark, "order-wide-day")
-    order_wide_table(spark, output).append(_widened(spark, data_dir, lines_of_day(orders, lines, as_date(day)), as_of))
+    table = replace(order_wide_table(spark, output), one_at_a_time=True)
+    table.append(_widened(spark, data_dir, lines_of_day(orders, lines, as_date(day)), as_of))
     return output
 
 
 def orders_table(spark: SparkSession, output: str) -> KeyedTable:
     """The current state of every order; ``seq`` and ``row_pos`` are those of its last change, if it had any."""
-    schema = f"id BIGINT, {ddl(ORDER_COLUMNS)}, seq BIGINT, row_pos INT, deleted BOOLEAN, block INT"
-    return KeyedTable(spark, f"{output}/orders", schema, ["block"], keys=["id"], version=CHANGE_ORDER)
+    schema = f"id BIGINT, {ddl(ORDER_COLUMNS)}, seq BIGINT, row_pos INT, deleted BOOLEAN"
+    return KeyedTable(spark, f"{output}/orders", schema, block_by="id", keys=["id"], version=CHANGE_ORDER)
 
 
 def load_orders(order_messages: DataFrame, output: str) -> None:
     """Store each order as last sent. Any change, merged earlier or later, prevails over it."""
     unchanged = {"seq": F.lit(None).cast("bigint"), "row_pos": F.lit(None).cast("int"), "deleted": F.lit(False)}
-    rows = latest(order_messages).withColumns({**unchanged, "block": id_block(F.col("id"))})
-    orders_table(rows.sparkSession, output).append(rows)
+    orders_table(order_messages.sparkSession, output).append(latest(order_messages).withColumns(unchanged))
 
 
 def merge_order_changes(records: DataFrame, output: str) -> None:
@@ -88,7 +87,6 @@ def merge_order_changes(records: DataFrame, output: str) -> None:
         *typed_fields(F.col("row"), ORDER_COLUMNS),
         *CHANGE_ORDER,
         (F.col("operation") == DELETE).alias("deleted"),
-        id_block(F.col("id")).alias("block"),
     )
     orders_table(rows.sparkSession, output).upsert(rows)
 

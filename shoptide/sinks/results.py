@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.keys import id_block
 from shoptide.operators.joins import stack
 from shoptide.operators.orders import WIDE_COLUMNS
 from shoptide.session import together
@@ -28,8 +27,9 @@ def order_wide_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def line_dates_table(spark: SparkSession, output: str) -> KeyedTable:
     """The date under which each line stands in the wide table, stored by id."""
-    schema = "detail_id BIGINT, line_seq BIGINT, order_seq BIGINT, create_date STRING, block INT"
-    return KeyedTable(spark, f"{output}/line_dates", schema, ["block"], keys=["detail_id"], version=WIDE_VERSION)
+    schema = "detail_id BIGINT, line_seq BIGINT, order_seq BIGINT, create_date STRING"
+    path = f"{output}/line_dates"
+    return KeyedTable(spark, path, schema, block_by="detail_id", keys=["detail_id"], version=WIDE_VERSION)
 
 
 def upsert_wide_rows(rows: DataFrame, output: str) -> None:
@@ -40,18 +40,17 @@ def upsert_wide_rows(rows: DataFrame, output: str) -> None:
     """
     spark = rows.sparkSession
     line_dates = line_dates_table(spark, output)
-    offered = rows.withColumn("block", id_block(F.col("detail_id")))
 
     place = F.struct(*WIDE_VERSION, "create_date")
-    known = line_dates.near(offered).select("detail_id", place.alias("known"))
-    moved = offered.join(known, "detail_id").where(F.col("known.create_date") != F.col("create_date"))
+    known = line_dates.near(rows).select("detail_id", place.alias("known"))
+    moved = rows.join(known, "detail_id").where(F.col("known.create_date") != F.col("create_date"))
     left_behind = moved.select("detail_id", F.least("known", place).alias("older"), F.lit(True).alias("deleted"))
 
     upserts = stack([rows, left_behind.select("detail_id", "older.*", "deleted")])
-    together(spark, lambda: order_wide_table(spark, output).append(upserts), lambda: line_dates.append(offered))
+    together(spark, lambda: order_wide_table(spark, output).append(upserts), lambda: line_dates.append(rows))
 
 
 def record_line_dates(spark: SparkSession, output: str) -> None:
     """Note the date of every line in the wide table, so that upserts can go on after days were replaced."""
     rows = order_wide_table(spark, output).scan().where(~F.col("deleted"))
-    line_dates_table(spark, output).replace(rows.withColumn("block", id_block(F.col("detail_id"))))
+    line_dates_table(spark, output).replace(rows)

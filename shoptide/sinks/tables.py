@@ -3,28 +3,38 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide import files
-from shoptide.operators.joins import narrowed
+from shoptide.functions.keys import id_block
+from shoptide.operators.joins import key_extent, narrowed
 from shoptide.operators.ranking import first_per_key, last_per_key
 
 # A partition is crowded when it has this many files, and they are smaller than this on average.
 CROWDED_FILE_COUNT = 16
 SMALL_FILE_BYTES = 8 * 2**20
 
+# When a write goes to only a few partitions, up to this many tasks share even a moderate one.
+WRITE_LANES = 8
+
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared schema, split by the columns ``partition_by``."""
+    """A folder of Parquet files with a declared schema, split by the columns ``partition_by``.
+
+    A table that is looked up by id names that column in ``block_by`` instead, and is split by ``id_block``.
+    ``one_at_a_time`` says that a write usually goes to a single partition.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str]
+    partition_by: Sequence[str] = ("block",)
     sort_by: Sequence[str] = ()
+    block_by: str | None = None
+    one_at_a_time: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -42,15 +52,12 @@ class Table:
     def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every stored row that shares its partition and ``keys`` with one of ``rows``, and perhaps other keys' rows.
 
-        Only the partitions that ``rows`` fall into are read, and in them only the range of the first key that
-        ``rows`` span. Nothing is done while the table doesn't exist.
+        Only the partitions that ``rows`` fall into are read, and nothing is done while the table doesn't exist.
         """
         if not files.exists(self.spark, self.path):
             return self.scan(())
-        key = F.col(keys[0])
-        extent = rows.agg(F.collect_set(self.partition_by[0]), F.count("*"), F.min(key), F.max(key))
-        partitions, size, lowest, highest = extent.first()
-        return narrowed(self.scan(partitions).where(key.isNull() | key.between(lowest, highest)), rows, keys, size)
+        partitions, extent = self._placed(rows).agg(F.collect_set(self.partition_by[0]), key_extent(keys)).first()
+        return narrowed(self.scan(partitions), rows, keys, extent)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -67,9 +74,14 @@ class Table:
     def _folder(self, partition: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"
 
-    def _writer(self, rows: DataFrame):
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", id_block(F.zeroifnull(self.block_by))) if self.block_by else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        columns, lanes = self.columns, WRITE_LANES if self.block_by or self.one_at_a_time else 1
+        laned = self._placed(rows.select(columns)).withColumn("lane", F.pmod(F.hash(*columns[:2]), F.lit(lanes)))
         # Rebalancing gives small partitions one file each and splits a large one over many tasks.
-        arranged = rows.select(self.columns).hint("rebalance", *self.partition_by)
+        arranged = laned.hint("rebalance", *self.partition_by, "lane").drop("lane")
         return arranged.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
 
 
@@ -132,7 +144,8 @@ class KeyedTable(Table):
         crowded = [name for name, verdict in listing.groupBy(partition).agg(is_crowded).collect() if verdict]
         if crowded:
             with files.folder_until_success(self.spark, self._spare_copies) as copy:
-                self.best_versions(self.scan(crowded), within=self.partition_by).write.mode("append").parquet(copy)
+                current = self.best_versions(self._placed(self.scan(crowded)), within=self.partition_by)
+                current.write.mode("append").parquet(copy)
                 self.replace(self.spark.read.schema(self.schema).parquet(copy))
 
     def recover(self) -> None:
@@ -158,4 +171,4 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def batch_log(spark: SparkSession, path: str, schema: str) -> Table:
     """A table to which a streaming job only ever adds rows, one partition per micro-batch."""
-    return Table(spark, path, f"{schema}, batch BIGINT", partition_by=["batch"])
+    return Table(spark, path, f"{schema}, batch BIGINT", ["batch"], one_at_a_time=True)

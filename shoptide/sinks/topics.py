@@ -2,22 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide import files
 from shoptide.functions.parsing import computed_once
 from shoptide.operators.changes import CHANGE_ORDER, INSERT, fact_topic, message_row, typed_fields
 from shoptide.sinks.tables import Table
-from shoptide.sources.streams import KAFKA_SCHEME
+from shoptide.sources.streams import KAFKA_SCHEME, Source
 
 FACT_MESSAGE = "seq BIGINT, row_pos INT, arrived_at TIMESTAMP, id BIGINT, msg_key STRING, message STRING"
 
-_FIRST_SNAPSHOT_SEQ = -(2**62)
+_BEFORE_SNAPSHOTS = -(2**62)
 
 
 def topic_folders(spark: SparkSession, location: str) -> Table:
     """Messages by topic and micro-batch. ``seq`` and ``row_pos`` give their order, which every file keeps."""
-    return Table(spark, location, f"{FACT_MESSAGE}, topic STRING, batch BIGINT", ["topic", "batch"], CHANGE_ORDER)
+    schema = f"{FACT_MESSAGE}, topic STRING, name STRING, batch BIGINT"
+    return Table(spark, location, schema, ["name", "batch"], CHANGE_ORDER)
+
+
+def _safe_name() -> Column:
+    """The topic as a name that any storage takes, since its last character comes from the feed."""
+    return F.regexp_replace("topic", r"\W", "_")
 
 
 def stream_inserts(spark: SparkSession, location: str, table: str, columns: Mapping[str, str]) -> DataFrame:
@@ -26,7 +33,7 @@ def stream_inserts(spark: SparkSession, location: str, table: str, columns: Mapp
     A repeated batch replaces its files, so the stream may miss the old ones and then reads the new.
     """
     reader = spark.readStream.schema(FACT_MESSAGE).option("ignoreMissingFiles", "true")
-    messages = reader.parquet(f"{location}/topic={fact_topic(table, INSERT)}/batch=*")
+    messages = reader.parquet(f"{location}/name={fact_topic(table, INSERT)}/batch=*")
     parsed = messages.withColumn("row", computed_once(message_row(F.col("message"))))
     return parsed.select(*CHANGE_ORDER, "arrived_at", "id", *typed_fields(F.col("row"), columns))
 
@@ -39,28 +46,36 @@ def publish(messages: DataFrame, location: str, batch_id: int) -> None:
     if location.startswith(KAFKA_SCHEME):
         send_to_kafka(kafka_records(messages), location.removeprefix(KAFKA_SCHEME))
     else:
-        topic_folders(messages.sparkSession, location).write_batch(messages, batch_id)
+        topic_folders(messages.sparkSession, location).write_batch(messages.withColumn("name", _safe_name()), batch_id)
 
 
 def publish_envelopes(envelopes: DataFrame, topic: str) -> None:
     """Send rows with a ``payload`` to the change feed, a folder or ``kafka://servers/topic``, and wait for all.
 
-    Kafka gives messages their positions. In a folder they get negative ones, and so overrule no real change.
+    Kafka gives messages their positions. In a folder they get negative ones, which overrule earlier snapshots but
+    no real change.
     """
     if topic.startswith(KAFKA_SCHEME):
         servers, _, name = topic.removeprefix(KAFKA_SCHEME).partition("/")
         send_to_kafka(envelopes.select(F.lit(name).alias("topic"), F.col("payload").alias("value")), servers)
         return
-    position = (F.monotonically_increasing_id() + _FIRST_SNAPSHOT_SEQ).alias("seq")
+    position = (F.monotonically_increasing_id() + _last_snapshot_seq(envelopes.sparkSession, topic) + 1).alias("seq")
     records = envelopes.select(position, F.now().alias("arrived_at"), F.lit(0).alias("partition_no"), "payload")
     records.write.mode("append").parquet(topic)
 
 
+def _last_snapshot_seq(spark: SparkSession, folder: str) -> int:
+    if not files.exists(spark, folder):
+        return _BEFORE_SNAPSHOTS
+    published = Source("ods_base_db", folder).backlog(spark).where(F.col("seq") < 0)
+    return published.agg(F.max("seq")).first()[0] or _BEFORE_SNAPSHOTS
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. One task sends all of a key, in order; those without a key are spread."""
     sender = F.coalesce("msg_key", F.col("seq").cast("string"))
     ordered = messages.repartition("topic", sender).sortWithinPartitions(*CHANGE_ORDER)
-    return ordered.select("topic", F.col("msg_key").alias("key"), F.col("message").alias("value"))
+    return ordered.select(_safe_name(), "msg_key", "message").toDF("topic", "key", "value")
 
 
 def send_to_kafka(records: DataFrame, servers: str) -> None:

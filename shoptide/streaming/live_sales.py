@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.keys import id_block
 from shoptide.functions.times import utc_day
 from shoptide.operators.joins import lookup, stack
 from shoptide.operators.orders import dated, with_province
@@ -121,8 +120,8 @@ def numbered_orders_table(spark: SparkSession, output: str) -> Table:
 def start_first_orders(orders: DataFrame, run: Run) -> StreamingQuery:
     """Number each buyer's orders as they arrive, going on from the buyer's stored count and spend."""
     spark = orders.sparkSession
-    schema = "user_id BIGINT, orders BIGINT, spend DOUBLE, block INT, batch BIGINT"
-    buyers = KeyedTable(spark, f"{run.output}/buyer_totals", schema, ["block"], keys=["user_id"], version=["batch"])
+    path, schema = f"{run.output}/buyer_totals", "user_id BIGINT, orders BIGINT, spend DOUBLE, batch BIGINT"
+    buyers = KeyedTable(spark, path, schema, block_by="user_id", keys=["user_id"], version=["batch"])
     numbered, seen = numbered_orders_table(spark, run.output), seen_table(spark, f"{run.output}/numbered_ids")
 
     def number(new: DataFrame, batch_id: int) -> DataFrame:
@@ -135,8 +134,8 @@ def start_first_orders(orders: DataFrame, run: Run) -> StreamingQuery:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with first_copies(batch, seen, batch_id) as firsts:
-            new = firsts.dropna(subset="user_id").withColumn("block", id_block(F.col("user_id")))
-            sums = new.groupBy("user_id", "block").agg(F.count("*").alias("orders"), F.sum("amount").alias("spend"))
+            new = firsts.dropna(subset="user_id")
+            sums = new.groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("amount").alias("spend"))
             together(
                 spark,
                 lambda: numbered.write_batch(number(new, batch_id), batch_id),

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.keys import id_block
 from shoptide.operators.joins import stack
 from shoptide.operators.ranking import first_per_key
 from shoptide.sinks.tables import KeyedTable, Table, in_batch
@@ -19,17 +18,16 @@ from shoptide.streaming.runner import cached
 
 def seen_table(spark: SparkSession, path: str, schema: str = "id BIGINT") -> KeyedTable:
     """The messages that a job has counted, or just their ids. A copy can come at any time, so none is forgotten."""
-    return KeyedTable(spark, path, f"{schema}, batch BIGINT, block INT", ["block"], keys=["id"], version=["batch"])
+    return KeyedTable(spark, path, f"{schema}, batch BIGINT", block_by="id", keys=["id"], version=["batch"])
 
 
 @contextmanager
 def first_copies(messages: DataFrame, seen: KeyedTable, batch_id: int) -> Iterator[DataFrame]:
     """The first message of each ``id`` that no earlier batch had. They are ``seen`` once the block has ended."""
-    placed = in_batch(messages, batch_id).withColumn("block", id_block(F.col("id")))
-    earlier = seen.near(placed).where(F.col("batch") < batch_id)
-    with cached(first_per_key(placed, ["id"], ["seq"]).join(earlier, "id", "left_anti")) as new:
+    earlier = seen.near(messages).where(F.col("batch") < batch_id)
+    with cached(first_per_key(messages, ["id"], ["seq"]).join(earlier, "id", "left_anti")) as new:
         yield new
-        seen.append(new)
+        seen.append(in_batch(new, batch_id))
 
 
 class WaitingList:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.defaults import AS_OF, MATCH_WINDOW_SECONDS
-from shoptide.functions.keys import id_block
 from shoptide.functions.times import SECOND_US, age_on, today
 from shoptide.operators.changes import DIMENSION_TABLES, inserted_rows, valid
 from shoptide.operators.joins import narrowed, stack
@@ -178,17 +177,16 @@ def changes_to_order_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leftovers_table(spark: SparkSession, output: str) -> KeyedTable:
     """The orders and lines in need of repair, with the shortest gap to a partner so far. A match deletes the row."""
-    verdict = "gap_us BIGINT, reason STRING, deleted BOOLEAN"
-    schema = f"side STRING, id BIGINT, seq BIGINT, {verdict}, batch BIGINT, block INT"
-    return KeyedTable(spark, f"{output}/leftovers", schema, ["block"], keys=["id", "side"], version=["batch"])
+    schema = "side STRING, id BIGINT, seq BIGINT, gap_us BIGINT, reason STRING, deleted BOOLEAN, batch BIGINT"
+    return KeyedTable(spark, f"{output}/leftovers", schema, block_by="id", keys=["id", "side"], version=["batch"])
 
 
 def _judged(measured: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows of the leftovers ``table`` for the ids of newly ``measured`` messages."""
-    found, gap = measured.withColumn("block", id_block(F.col("id"))), F.min("gap_us")
+    gap = F.min("gap_us")
     return (
-        stack([found, table.near(found)])
-        .groupBy("id", "side", "block")
+        stack([measured, table.near(measured)])
+        .groupBy("id", "side")
         .agg(
             F.min("seq").alias("seq"),
             gap.alias("gap_us"),
@@ -206,8 +204,9 @@ def start_match_audit(orders: DataFrame, lines: DataFrame, run: Run) -> Streamin
     """
     spark = orders.sparkSession
     table = leftovers_table(spark, run.output)
-    schema = "side STRING, order_id BIGINT, id BIGINT, seq BIGINT, arrived_us BIGINT, batch BIGINT, block INT"
-    earlier = KeyedTable(spark, f"{run.output}/arrivals", schema, ["block"], keys=["seq", "side"], version=["batch"])
+    schema = "side STRING, order_id BIGINT, id BIGINT, seq BIGINT, arrived_us BIGINT, batch BIGINT"
+    path = f"{run.output}/arrivals"
+    earlier = KeyedTable(spark, path, schema, block_by="order_id", keys=["seq", "side"], version=["batch"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         linked = batch.dropna(subset="order_id")
@@ -218,8 +217,7 @@ def start_match_audit(orders: DataFrame, lines: DataFrame, run: Run) -> Streamin
             lambda: earlier.append(in_batch(linked, batch_id)),
         )
 
-    arrived = arrivals(orders, lines).withColumn("block", id_block(F.col("order_id")))
-    return start(arrived, write_batch, run, tables=[table, earlier])
+    return start(arrivals(orders, lines), write_batch, run, tables=[table, earlier])
 
 
 def leftovers(spark: SparkSession, output: str) -> DataFrame:

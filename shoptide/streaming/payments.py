@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.keys import id_block
 from shoptide.functions.times import SECOND_US, epoch_ms_of
 from shoptide.operators.joins import lookup, stack
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
@@ -16,7 +15,7 @@ from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start
 EARLIEST_PAYMENT_SECONDS = -600
 LATEST_PAYMENT_SECONDS = 3600
 
-_PAYMENT_COLUMNS = ("payment_id", "order_id", "payment_type", "paid_amount", "paid_us", "block")
+_PAYMENT_COLUMNS = ("payment_id", "order_id", "payment_type", "paid_amount", "paid_us")
 _OPEN_ORDER = "order_id BIGINT, user_id BIGINT, total_amount DOUBLE, expire_time STRING"
 
 
@@ -33,9 +32,10 @@ def matched_payments_table(spark: SparkSession, output: str) -> KeyedTable:
     """One row per payment, stored by order id; a match takes the place of the unmatched row."""
     schema = (
         "payment_id BIGINT, order_id BIGINT, payment_type STRING, paid_amount DOUBLE, matched BOOLEAN, "
-        "user_id BIGINT, province_id BIGINT, order_amount DOUBLE, wait_ms BIGINT, paid_us BIGINT, block INT"
+        "user_id BIGINT, province_id BIGINT, order_amount DOUBLE, wait_ms BIGINT, paid_us BIGINT"
     )
-    return KeyedTable(spark, f"{output}/matched_payments", schema, ["block"], keys=["payment_id"], version=["matched"])
+    path = f"{output}/matched_payments"
+    return KeyedTable(spark, path, schema, block_by="order_id", keys=["payment_id"], version=["matched"])
 
 
 def _with_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def start_payment_match(payments: DataFrame, orders: DataFrame, run: Run) -> Str
             first_copies(_side(batch, "order"), seen_orders, batch_id) as new_orders,
             first_copies(_side(batch, "payment"), seen_payments, batch_id) as new,
         ):
-            new = new.withColumns({"payment_id": F.col("id"), "block": id_block(F.coalesce("order_id", "id"))})
+            new = new.withColumnRenamed("id", "payment_id")
             early = matched.near(new_orders.withColumnRenamed("id", "order_id"), ["order_id"]).where(~F.col("matched"))
-            old_orders = seen_orders.before(batch_id, new.select(F.col("order_id").alias("id"), "block"))
+            old_orders = seen_orders.before(batch_id, new.select(F.col("order_id").alias("id")))
             matched.append(_with_order(stack([new, early]).select(*_PAYMENT_COLUMNS), stack([new_orders, old_orders])))
 
     arrival, amount = F.unix_micros("arrived_at"), F.col("total_amount")
@@ -81,7 +81,7 @@ def start_payment_match(payments: DataFrame, orders: DataFrame, run: Run) -> Str
 
 def matched_payments(spark: SparkSession, output: str) -> DataFrame:
     """The current row of every stored payment."""
-    return matched_payments_table(spark, output).read().drop("paid_us", "block")
+    return matched_payments_table(spark, output).read().drop("paid_us")
 
 
 def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,11 @@ def _orders_not_yet_due(spark: SparkSession, output: str) -> WaitingList:
     return WaitingList(spark, f"{output}/waiting_orders", _OPEN_ORDER)
 
 
+def _first_payments_table(spark: SparkSession, output: str) -> KeyedTable:
+    path, schema = f"{output}/first_payments", "order_id BIGINT, paid_us BIGINT"
+    return KeyedTable(spark, path, schema, block_by="order_id", keys=["order_id"], version=["paid_us"], first_wins=True)
+
+
 def start_unpaid_orders(orders: DataFrame, payments: DataFrame, run: Run) -> StreamingQuery:
     """Report an order, once, when the payment stream passes its deadline without a payment for it.
 
@@ -110,22 +115,21 @@ def start_unpaid_orders(orders: DataFrame, payments: DataFrame, run: Run) -> Str
     spark = orders.sparkSession
     waiting, expired = _orders_not_yet_due(spark, run.output), expired_orders_table(spark, run.output)
     seen = seen_table(spark, f"{run.output}/watched_orders")
-    path, schema = f"{run.output}/first_payments", "order_id BIGINT, paid_us BIGINT, block INT"
-    first_paid = KeyedTable(spark, path, schema, ["block"], keys=["order_id"], version=["paid_us"], first_wins=True)
-    deadline_us, block = epoch_ms_of(F.col("expire_time")) * 1000, id_block(F.col("order_id"))
+    first_paid = _first_payments_table(spark, run.output)
+    deadline_us = epoch_ms_of(F.col("expire_time")) * 1000
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         paid = _side(batch, "payment")
-        first_paid.upsert(paid.dropna(subset="order_id").withColumn("block", block))
+        first_paid.upsert(paid.dropna(subset="order_id"))
         clock_us = F.lit(paid.agg(F.max("paid_us")).first()[0]) - DISORDER_MINUTES * 60 * SECOND_US
         is_due = F.coalesce(deadline_us < clock_us, F.lit(False))
         with first_copies(_side(batch, "order"), seen, batch_id) as new:
             watched = stack([new.withColumnRenamed("id", "order_id"), waiting.before(batch_id)])
-            payments_so_far = first_paid.best_versions(first_paid.near(watched.withColumn("block", block)))
+            payments_so_far = first_paid.best_versions(first_paid.near(watched))
             settled = watched.join(payments_so_far, "order_id", "left")
             with cached(settled.where(F.coalesce(F.col("paid_us") > deadline_us, deadline_us.isNotNull()))) as unpaid:
                 expired.write_batch(unpaid.where(is_due), batch_id)
-                waiting.save(unpaid.where(~is_due).drop("block"), batch_id)
+                waiting.save(unpaid.where(~is_due), batch_id)
 
     both = _either(
         order=orders.select("id", "seq", "user_id", "total_amount", "expire_time"),

@@ -74,10 +74,12 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
 
 
 def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, monkeypatch):
-    stored, batch = spark.range(100), spark.range(5)
-    assert joins.narrowed(stored, batch, ["id"]).count() == 5
+    stored, batch = spark.range(100), spark.range(10, 60, 10)
+    assert_rows(joins.narrowed(stored, batch, ["id"]), batch.collect())
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 4)
-    assert joins.narrowed(stored, batch, ["id"]) is stored
+    in_range = joins.narrowed(stored, batch, ["id"])
+    assert_rows(in_range, spark.range(10, 51).collect())
+    assert "Broadcast" not in physical_plan(in_range)
 
 
 def test_ranks_run_on_across_parts(session):

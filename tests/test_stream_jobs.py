@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.operators.changes_sql import CHANGES
+from shoptide.plans.dimensions import publish_snapshots
 from shoptide.sinks import tables
+from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.results import daily_active_table, order_wide_table
+from shoptide.sources.snapshots import Snapshots
 from shoptide.streaming import daily_active, logs, order_wide, payments, router, traffic
 from shoptide.streaming.jobs import Jobs
 from tests.support import (
@@ -142,6 +145,23 @@ def test_the_router_counts_what_it_sets_aside(spark, jobs, send):
     assert_rows(router.rejection_counts(spark, jobs.run.output), [("unreadable", 1), ("no_rows", 1), ("no_key", 2)])
 
 
+def test_any_first_letter_of_a_type_makes_a_topic(spark, jobs, send):
+    kinds = ["I", "i", " ", "/", "%", "=", "\n", "\0", "插", "😀"]
+    finish(jobs.route_changes(*send(ods_base_db=[change("order_info", {"id": 1}, kind=kind) for kind in kinds])))
+    topics = router.published_messages(spark, jobs.run.output).select("topic")
+    assert_rows(topics, [(f"DWD_ORDER_INFO_{kind}",) for kind in kinds])
+
+
+def test_a_later_snapshot_overrules_an_earlier_one_but_no_change(spark, jobs, send, tmp_path):
+    (feed,) = send(ods_base_db=[change("user_info", {"id": 7, "gender": "changed"})])
+    for name, ids in [("first", [5, 6, 7]), ("second", [7])]:
+        users = [{"id": user_id, "gender": name, "birthday": name} for user_id in ids]
+        publish_snapshots(spark, Snapshots(add_tables(tmp_path / name, user_info=users)), feed, ["user_info"])
+    finish(jobs.route_changes(feed))
+    stored = Dimensions(spark, jobs.run.output).as_table("user_info", ["gender", "birthday"])
+    assert_rows(stored, [(5, "first", "first"), (6, "first", "first"), (7, "changed", "second")])
+
+
 def test_fact_messages_hold_their_rows_and_keep_their_order(spark, awkward_dir):
     sql = f"""
         WITH {CHANGES}
