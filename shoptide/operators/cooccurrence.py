@@ -6,6 +6,7 @@ blocks; it works out its counts one SKU at a time, and only the counts that are
 is thus spread over all cells, and the many equal segments of a best-selling SKU are merged before they travel.
 """
 
+from collections.abc import Callable
 from math import ceil, sqrt
 
 import numpy as np
@@ -44,7 +45,7 @@ def _block_count(holdings: DataFrame) -> int:
     return ceil(sqrt(cells))
 
 
-def _cell_counter(at_least: int, best: int | None):
+def _cell_counter(at_least: int, best: int | None) -> Callable[[pa.Table], pa.Table]:
     def count_cell(cell: pa.Table) -> pa.Table:
         own, facing = cell["skus"].combine_chunks(), cell["other_skus"].combine_chunks()
         others, columns = np.unique(facing.flatten(), return_inverse=True)

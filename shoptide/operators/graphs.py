@@ -4,7 +4,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup, stack
@@ -134,7 +134,7 @@ def _iterate_chains(moves: DataFrame, goal: str) -> DataFrame:
     walks = moves.select("chain", "state").distinct()
     walks = walks.withColumns({"chance": at_goal.cast("double"), "open": (~at_goal).cast("double")})
 
-    def after_a_step(outcome: str, if_at_goal: float):
+    def after_a_step(outcome: str, if_at_goal: float) -> Column:
         return F.when(at_goal, if_at_goal).otherwise(F.sum(F.col("share") * F.zeroifnull(outcome))).alias(outcome)
 
     while not walks.where(F.col("open") > _SETTLED).isEmpty():

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, SEARCH_DATE, SEARCH_KEYWORD
+from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, SEARCH_KEYWORD
 from shoptide.functions.parsing import computed_once
 from shoptide.functions.text import highlight, keyword_terms, occurrences, term_set
 from shoptide.functions.times import as_date
@@ -115,17 +115,17 @@ def search_keyword_demand(
 
 
 def item_search_word_segmented(
-    spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD, day: date | str = SEARCH_DATE
+    spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD, day: date | None = None
 ) -> DataFrame:
-    """One day's lines that have every *word* of the keyword, with the name's words and a BM25 score over words.
+    """The lines, of all days or of one, that have every *word* of the keyword, with a BM25 score over words.
 
     A search by single characters finds 手机 (phone) in 手冲咖啡机 (coffee maker); this one doesn't. Part of a
     longer word, as in 手机壳 (phone case), is found but counts less. The words are learned from all ordered names.
     """
     orders, line_messages = read_tables(spark, data_dir, "order_info", "order_detail")
     dictionary = learn_words(line_messages.select("sku_name").distinct(), "sku_name")
-    lines = lines_of_day(orders, line_messages, as_date(day)).select("detail_id", "order_id", "sku_name")
-    lines = staged(lines, "lines")
+    searched = lines_of_day(orders, line_messages, day) if day else dated_lines(orders, line_messages)
+    lines = staged(searched.select("detail_id", "order_id", "create_date", "sku_name"), "lines")
     # The keyword is cut along with the names, as a name without lines.
     asked = spark.range(1).select(F.lit(keyword or "").alias("sku_name"))
     texts = stack([lines, asked]).groupBy("sku_name").agg(F.count("detail_id").alias("lines"))
@@ -136,4 +136,4 @@ def item_search_word_segmented(
     counts = [word_count(F.col("terms"), word) for word in wanted]
     hits = with_score(names.where(F.array_min(F.array(*counts).cast("array<double>")) > 0), names, counts)
     words = F.array_join("terms", " ").alias("words")
-    return lookup(lines, hits, "sku_name", "inner").select("detail_id", "order_id", "sku_name", words, "score")
+    return lookup(lines, hits, "sku_name", "inner").select(*lines.columns, words, "score")

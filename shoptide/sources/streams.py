@@ -6,8 +6,9 @@ Spark's checkpoint holds the progress of every source, so a start position matte
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptide.files import exists
 from shoptide.functions.parsing import with_json_object
@@ -43,7 +44,7 @@ class Source:
         """The messages that are there now."""
         return self._load(spark, spark.read, startingOffsets="earliest")
 
-    def _load(self, spark: SparkSession, reader, **kafka_options: str) -> DataFrame:
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, **kafka_options: str) -> DataFrame:
         reader = reader.options(**self.options)
         parent, _, leaf = self.location.rstrip("/").rpartition("/")
         if self.location.startswith(KAFKA_SCHEME):

@@ -11,7 +11,7 @@ from shoptide.plans.item_answers import age_bands_by_item, detail_by_item, stats
 from shoptide.plans.item_requests import item_detail_requests
 from shoptide.plans.item_search import indexed_hits, item_search_word_segmented, item_term_index
 from shoptide.plans.order_tables import order_wide_backfill
-from tests.support import add_tables, assert_matches_sql, assert_rows, line, messages, order, splitting, sql_rows
+from tests.support import NOON, add_tables, assert_matches_sql, assert_rows, line, messages, order, splitting, sql_rows
 
 DAY = "2025-02-22"
 ADJECTIVES = ["轻薄", "经典", "新款", "迷你", "静音"]
@@ -112,4 +112,4 @@ def test_a_word_search_keeps_every_hit_whose_characters_stand_together(spark, la
     by_characters = sql_rows(large_dir, sql)
     expected = [(detail_id,) for detail_id, together in by_characters if together]
     assert 0 < len(expected) < len(by_characters)
-    assert_rows(item_search_word_segmented(spark, large_dir).select("detail_id"), expected)
+    assert_rows(item_search_word_segmented(spark, large_dir, day=NOON.date()).select("detail_id"), expected)

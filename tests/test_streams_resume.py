@@ -1,4 +1,4 @@
-"""Batch cuts, restarts and a crash before the commit change no streaming job's result."""
+"""Batch cuts, restarts, a crash before the commit and compaction change no streaming job's result."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -95,7 +95,7 @@ def lose_last_commit(run: Run) -> None:
 def test_stopped_and_resumed(spark, awkward_tables, awkward_dir, tmp_path_factory, with_siblings, name):
     def check(name: str) -> None:
         case, folder = CASES[name], tmp_path_factory.mktemp(name)
-        run = Run(f"{folder}/output", f"{folder}/output-progress", drain=True)
+        run = Run(f"{folder}/output", f"{folder}/output-progress", drain=True, compact_every=2)
         arguments = {key: v.format(awkward_dir) if isinstance(v, str) else v for key, v in case.arguments.items()}
         sources = {key: f"{folder}/{table}.parquet" for key, table in case.streams.items()}
         for turn in range(3):
