@@ -46,12 +46,13 @@ def with_partner_gap(arrived: DataFrame) -> DataFrame:
 def side_by_side(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Whole messages of both sides in one shape: ``order_id``, ``seq``, ``arrived_us``, and ``order`` or ``line``.
 
-    The two structs start with ``seq`` and ``row_pos``, so the later of two messages compares higher.
+    The two structs start with ``seq`` and any ``row_pos`` in an envelope, so the later message compares higher.
     """
 
     def packed(messages: DataFrame, order_id: str, side: str) -> DataFrame:
         content = messages.drop(order_id, "seq", "row_pos", "arrived_at").columns
-        position = [F.col("seq").alias(f"{side}_seq"), F.col("row_pos").alias(f"{side}_pos")]
+        row_pos = F.col("row_pos") if "row_pos" in messages.columns else F.lit(0)
+        position = [F.col("seq").alias(f"{side}_seq"), row_pos.alias(f"{side}_pos")]
         place = [F.col(order_id).alias("order_id"), "seq", F.unix_micros("arrived_at").alias("arrived_us")]
         return messages.select(*place, F.struct(*position, *content).alias(side))
 

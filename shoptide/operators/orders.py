@@ -1,6 +1,8 @@
 """Orders, their lines, and the wide row that joins them with buyer and province."""
 
+from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +26,26 @@ WIDE_COLUMNS = {
     "user_gender": "STRING",
 }
 
-# The province table's columns, each with its name in the wide row.
-PROVINCE_COLUMNS = {
-    "name": "province_name",
-    "area_code": "province_area_code",
-    "iso_3166_2": "province_3166_2_code",
-    "iso_code": "province_iso_code",
-}
 
-# The columns that the wide row needs of each dimension.
-DIMENSION_COLUMNS = {"user_info": ("gender", "birthday"), "base_province": tuple(PROVINCE_COLUMNS)}
+class Link(NamedTuple):
+    """An order's ``key`` into a dimension ``table``, and the columns that it takes from there with their new names."""
+
+    table: str
+    key: str
+    names: Mapping[str, str]
+
+
+BUYER = Link("user_info", "user_id", {"gender": "user_gender", "birthday": "user_birthday"})
+PROVINCE = Link(
+    "base_province",
+    "province_id",
+    {
+        "name": "province_name",
+        "area_code": "province_area_code",
+        "iso_3166_2": "province_3166_2_code",
+        "iso_code": "province_iso_code",
+    },
+)
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -82,20 +94,23 @@ def lines_of_day(order_messages: DataFrame, line_messages: DataFrame, day: date)
     return line_side(still_latest(lookup(candidates, orders, "order_id", "inner"), line_messages))
 
 
+def _linked(dimension: DataFrame, link: Link) -> DataFrame:
+    return dimension.select("id", *link.names).toDF(link.key, *link.names.values())
+
+
+def with_age(rows: DataFrame, as_of: date) -> DataFrame:
+    """Replace ``user_birthday`` by the ``user_age`` on ``as_of``."""
+    return rows.withColumn("user_age", age_on(F.col("user_birthday"), as_of)).drop("user_birthday")
+
+
 def with_buyer(rows: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
     """Add ``user_gender``, and ``user_age`` on ``as_of``; null for an unknown buyer."""
-    buyers = users.select(
-        F.col("id").alias("user_id"),
-        F.col("gender").alias("user_gender"),
-        age_on(F.col("birthday"), as_of).alias("user_age"),
-    )
-    return rows.join(buyers, "user_id", "left")
+    return rows.join(with_age(_linked(users, BUYER), as_of), BUYER.key, "left")
 
 
 def with_province(rows: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add the province's name and codes; null for an unknown province."""
-    named = provinces.select("id", *PROVINCE_COLUMNS).withColumnsRenamed({"id": "province_id", **PROVINCE_COLUMNS})
-    return rows.join(named, "province_id", "left")
+    return rows.join(_linked(provinces, PROVINCE), PROVINCE.key, "left")
 
 
 def with_product(rows: DataFrame, skus: DataFrame, *attributes: str) -> DataFrame:

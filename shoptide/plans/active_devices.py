@@ -61,6 +61,7 @@ def dau_backfill(spark: SparkSession, data_dir: str, output: str | None = None)
     table = daily_active_table(spark, output or new_folder(spark, "dau-backfill"))
     logs = page_logs(read_table(spark, data_dir, "app_log")).where(is_datable(F.col("ts")))
     table.replace(daily_visits(logs.withColumn("date", utc_date(F.col("ts")))))
+    # A new table has no superseded rows to leave out.
     return (table.read() if output else table.scan()).drop("seq")
 
 

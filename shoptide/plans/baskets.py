@@ -1,5 +1,7 @@
 """Which products are ordered together. A basket is the set of SKUs in one order, whatever its size."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def frequent_sets(holdings: DataFrame, at_least: int, largest: int) -> DataFrame
 
     Sets grow by one SKU at a time. A basket is carried along as a frequent ``prefix`` and the ``rest`` of its
     SKUs that are known to extend that prefix to a frequent set, so even a wholesale basket only ever gives
-    candidates whose parts are frequent. Equal remainders are merged at every step.
+    candidates that unite two frequent sets. Equal remainders are merged at every step.
     """
     pairs = shared_baskets(holdings, at_least).where(F.col("sku_id") < F.col("other_sku_id"))
     level = staged(pairs.withColumn("sku_id", F.array("sku_id")).toDF("prefix", "last", "baskets"), "sets")
@@ -86,7 +88,7 @@ def frequent_sku_sets(
 ) -> DataFrame:
     """The sets of two to four SKUs that are often ordered together, as candidates for bundles."""
     holdings, basket_count = _holdings(spark, data_dir)
-    at_least = max(MIN_BASKETS, -(-basket_count // one_basket_in))
+    at_least = max(MIN_BASKETS, ceil(basket_count / one_basket_in))
     return frequent_sets(holdings, at_least, largest).select(
         F.array_join(F.col("skus").cast("array<string>"), ",").alias("sku_ids"),
         F.size("skus").alias("set_size"),

@@ -71,32 +71,33 @@ def item_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     is_sound = (page_no >= 1) & (page_size >= 1)
     page = {"first": (page_no - 1) * page_size + 1, "last": page_no * page_size}
     requests = _requests(spark, data_dir, "detailByItem").withColumns(page)
-    searches = requests.where(is_sound).groupBy(*_SEARCH).agg(F.max("last").alias("deepest"))
-    lines = lines_of(_orders_asked_about(spark, data_dir, searches), read_table(spark, data_dir, "order_detail"))
+    sound = requests.where(is_sound)
+    lines = lines_of(_orders_asked_about(spark, data_dir, sound), read_table(spark, data_dir, "order_detail"))
     lines = staged(lines.select(*_NAME, "detail_id"), "lines")
-
-    leaders = staged(_leading_names(searches, staged(distinct_names(lines, _DAY), "names")), "leaders")
-    hits = lookup(lines, leaders, _NAME, "inner").select(*_SEARCH, "score", "detail_id")
-    hits = ranked(hits, _SEARCH, [F.desc("score"), "detail_id"])
-
-    counted = lookup(requests, leaders.select(*_SEARCH, "total").distinct(), _SEARCH)
-    counted = counted.withColumn("total", F.when(is_sound, F.zeroifnull("total")))
-    status = F.when(F.col("first") <= F.col("total"), "ok").when(is_sound, "empty").otherwise("bad_page")
-    answered, is_ok = counted.withColumn("status", status), F.col("status") == "ok"
-    rows = stack([_on_pages(answered.where(is_ok), hits), answered.where(~is_ok)])
+    scored = score_keywords(sound, staged(distinct_names(lines, _DAY), "names"), _DAY)
+    score = F.round("score", SCORE_DECIMALS).alias("score")
+    scored = staged(scored.select(*_SEARCH, "sku_name", "lines", score), "scored-names")
+
+    totals = scored.groupBy(*_SEARCH).agg(F.sum("lines").alias("total"))
+    total = F.when(is_sound, F.zeroifnull("total"))
+    status = F.when(F.col("first") <= total, "ok").when(is_sound, "empty").otherwise("bad_page")
+    judged = lookup(requests, totals, _SEARCH).withColumns({"total": total, "status": status})
+    judged = staged(judged, "requests")
+    with_lines = judged.where(F.col("status") == "ok")
+
+    hits = lookup(lines, _leading_names(scored, with_lines), _NAME, "inner").select(*_SEARCH, "score", "detail_id")
+    on_pages = _on_pages(with_lines, ranked(hits, _SEARCH, [F.desc("score"), "detail_id"]))
+    rows = stack([on_pages, judged.where(F.col("status") != "ok")])
     return rows.select("request_id", F.zeroifnull("rank").alias("rank"), "status", "detail_id", "total")
 
 
-def _leading_names(searches: DataFrame, names: DataFrame) -> DataFrame:
-    """Per search, with their ``score`` and its ``total``, the names whose lines can rank down to ``deepest``."""
-    scored = score_keywords(searches, names, _DAY).withColumn("score", F.round("score", SCORE_DECIMALS))
-    scored = staged(scored.select(*_SEARCH, "sku_name", "lines", "score"), "scored")
+def _leading_names(scored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Those of the ``scored`` names whose lines can rank as high as the last one that any request wants."""
     levels = scored.groupBy(*_SEARCH, "score").agg(F.sum("lines").alias("lines"))
-    search = Window.partitionBy(*_SEARCH)
-    better = F.sum("lines").over(search.orderBy(F.desc("score"))) - F.col("lines")
-    levels = levels.withColumns({"better": better, "total": F.sum("lines").over(search)})
-    needed = levels.join(searches, _SEARCH).where(F.col("better") < F.col("deepest")).select(*_SEARCH, "score", "total")
-    return lookup(scored, needed, [*_SEARCH, "score"], "inner")
+    better = F.sum("lines").over(Window.partitionBy(*_SEARCH).orderBy(F.desc("score"))) - F.col("lines")
+    depths = requests.groupBy(*_SEARCH).agg(F.max("last").alias("deepest"))
+    needed = levels.withColumn("better", better).join(depths, _SEARCH).where(F.col("better") < F.col("deepest"))
+    return lookup(scored, needed, [*_SEARCH, "score"], "left_semi")
 
 
 def _on_pages(requests: DataFrame, hits: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from shoptide.operators.orders import (
     with_province,
 )
 from shoptide.operators.ranking import latest, still_latest
-from shoptide.sinks.results import order_wide_table, record_line_dates
+from shoptide.session import together
+from shoptide.sinks.results import order_wide_table, replace_wide_days
 from shoptide.sinks.tables import KeyedTable, Table, batch_log, in_batch
 from shoptide.sources.schemas import ORDER_COLUMNS, TABLES, ddl
 from shoptide.sources.tables import read_table, read_tables
@@ -49,9 +50,12 @@ def order_wide_backfill(
     orders, lines = read_tables(spark, data_dir, "order_info", "order_detail")
     folder = output or new_folder(spark, "order-wide-backfill")
     table = order_wide_table(spark, folder)
-    table.replace(_widened(spark, data_dir, dated_lines(orders, lines), as_of))
-    record_line_dates(spark, folder)
-    undated_orders_table(spark, folder).replace(still_latest(undated(orders), orders))
+    together(
+        spark,
+        lambda: replace_wide_days(_widened(spark, data_dir, dated_lines(orders, lines), as_of), folder),
+        lambda: undated_orders_table(spark, folder).replace(still_latest(undated(orders), orders)),
+    )
+    # A new table has no superseded rows to leave out.
     return (table.read() if output else table.scan()).select(*WIDE_COLUMNS)
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from shoptide.functions.keys import row_key
 from shoptide.operators.changes import CHANGE_ORDER, by_table, dimension_name
 from shoptide.operators.joins import narrowed, stack
+from shoptide.operators.orders import Link
 from shoptide.operators.scans import previous, scan
 from shoptide.sinks.tables import KeyedTable
 from shoptide.sources.schemas import BEFORE_ANY_SEQ
 
 _CELL = "dim_table STRING, id BIGINT, column_name STRING, row_key STRING, value STRING, seq BIGINT, row_pos INT"
+_ROW = ["id", "dim_table"]
 
 
 class Dimensions:
@@ -31,7 +33,7 @@ class Dimensions:
             f"{_CELL}, shard STRING",
             partition_by=["dim_table", "shard"],
             sort_by=["row_key"],
-            keys=["id", "dim_table", "column_name"],
+            keys=[*_ROW, "column_name"],
             version=CHANGE_ORDER,
         )
         # The same table with every version as a key of its own, so that compaction merges files and drops none.
@@ -67,14 +69,23 @@ class Dimensions:
         """The current rows in the shape of a snapshot: ``id``, and ``columns`` as text."""
         return self._stored(table, ["id", *columns]).groupBy("id").agg(*map(latest_cell, columns))
 
-    def as_of(self, messages: DataFrame, table: str, key: str, names: Mapping[str, str]) -> DataFrame:
-        """Add columns of the row ``key`` of ``table``, under new ``names``, as they stood before each message."""
-        writes = self._stored(table, names).select(F.col("id").alias(key), *CHANGE_ORDER, "column_name", "value")
+    def as_of(self, changes: DataFrame, links: Sequence[Link]) -> DataFrame:
+        """Add the columns of ``links`` to ``changes`` of the feed, as they stood before each one's envelope."""
+        targets = F.map_from_arrays(
+            F.lit([dimension_name(link.table) for link in links]), F.array(*[link.key for link in links])
+        )
+        reads = changes.select(*CHANGE_ORDER, F.explode(targets).alias("dim_table", "id"))
+        writes = narrowed(stack(self._stored(link.table, link.names) for link in links), reads, _ROW)
         written = F.col("column_name")
-        timeline = stack([messages, narrowed(writes, messages, [key])]).withColumn("is_write", written.isNotNull())
-        values = {new: previous(F.when(written == old, F.col("value"))) for old, new in names.items()}
-        known = scan(timeline, [key], ["seq", "is_write", "row_pos"], **values)
-        return known.where(~F.col("is_write")).select(*messages.columns, *values)
+        timeline = stack([reads, writes.drop("row_key", "shard")]).withColumn("is_write", written.isNotNull())
+        sources = {new: (dimension_name(link.table), old) for link in links for old, new in link.names.items()}
+        values = {
+            new: previous(F.when((F.col("dim_table") == table) & (written == old), F.col("value")))
+            for new, (table, old) in sources.items()
+        }
+        known = scan(timeline, _ROW, ["seq", "is_write", "row_pos"], **values).where(~F.col("is_write"))
+        per_change = known.groupBy(*CHANGE_ORDER).agg(*[F.max(name).alias(name) for name in values])
+        return changes.join(per_change, list(CHANGE_ORDER))
 
     def _stored(self, table: str, columns: Iterable[str]) -> DataFrame:
         return self.stored_cells(table).where(F.col("column_name").isin(*columns))

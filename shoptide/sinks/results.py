@@ -50,7 +50,8 @@ def upsert_wide_rows(rows: DataFrame, output: str) -> None:
     together(spark, lambda: order_wide_table(spark, output).append(upserts), lambda: line_dates.append(rows))
 
 
-def record_line_dates(spark: SparkSession, output: str) -> None:
-    """Note the date of every line in the wide table, so that upserts can go on after days were replaced."""
-    rows = order_wide_table(spark, output).scan().where(~F.col("deleted"))
-    line_dates_table(spark, output).replace(rows)
+def replace_wide_days(rows: DataFrame, output: str) -> None:
+    """Replace the days that wide ``rows`` fall on, and note every line's date anew so that upserts can go on."""
+    table = order_wide_table(rows.sparkSession, output)
+    table.replace(rows)
+    line_dates_table(rows.sparkSession, output).replace(table.scan().where(~F.col("deleted")))

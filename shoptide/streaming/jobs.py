@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.operators.changes import DIMENSION_TABLES
-from shoptide.operators.orders import DIMENSION_COLUMNS
+from shoptide.operators.orders import BUYER, PROVINCE
 from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.topics import stream_inserts
 from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
@@ -85,10 +85,11 @@ class Jobs:
     def order_wide_behind_router(self, router_output: str, as_of: date | None = None) -> StreamingQuery:
         """Keep the wide order table from the insert topics and the dimension tables that a router writes."""
         topics, dimensions = router.topics_in(router_output), Dimensions(self.spark, router_output)
+        columns = {link.table: list(link.names) for link in (BUYER, PROVINCE)}
         return order_wide.start_order_wide(
             stream_inserts(self.spark, topics, "order_info", ORDER_COLUMNS),
             stream_inserts(self.spark, topics, "order_detail", LINE_COLUMNS),
-            lambda table: dimensions.as_table(table, DIMENSION_COLUMNS[table]),
+            lambda table: dimensions.as_table(table, columns[table]),
             self.run,
             as_of,
         )

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.defaults import AS_OF, MATCH_WINDOW_SECONDS
-from shoptide.functions.times import SECOND_US, age_on, today
+from shoptide.functions.times import SECOND_US, today
 from shoptide.operators.changes import DIMENSION_TABLES, inserted_rows, valid
 from shoptide.operators.joins import narrowed, stack
 from shoptide.operators.matching import arrivals, match_within_window, side_by_side, with_partner_gap
 from shoptide.operators.orders import (
-    PROVINCE_COLUMNS,
+    BUYER,
+    PROVINCE,
     WIDE_COLUMNS,
     dated,
     undated,
     wide_rows,
+    with_age,
     with_buyer,
     with_province,
 )
@@ -36,7 +38,7 @@ from shoptide.sources.streams import stream_table
 from shoptide.sources.tables import read_table
 from shoptide.streaming.memory import WaitingList
 from shoptide.streaming.router import route, unpack_feed
-from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start
+from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start, start_on_both
 from shoptide.workspace import staged
 
 # At five-second batches, the waiting list is rid of expired messages every two and a half minutes.
@@ -63,7 +65,7 @@ def _keep_waiting(waiting: WaitingList, old: DataFrame, new: DataFrame, batch_id
     waiting.save(stack([old, new]) if waiting.starts_over(batch_id) else new, batch_id)
 
 
-def _match_batch(orders: DataFrame, lines: DataFrame, enrich: Enrichment, output: str, batch_id: int) -> None:
+def _match_batch(orders: DataFrame, lines: DataFrame, batch_id: int, enrich: Enrichment, output: str) -> None:
     """Match one micro-batch, upsert its wide rows, and set its undated orders aside."""
     spark = orders.sparkSession
     this_batch = F.lit(batch_id).cast("bigint")
@@ -100,16 +102,8 @@ def start_order_wide(
         buyers = narrowed(current("user_info"), buyer_ids, ["id"])
         return with_province(with_buyer(matches, buyers, as_of or today()), current("base_province"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        def side(is_order: bool, columns: list[str]) -> DataFrame:
-            position = [] if "row_pos" in columns else [F.lit(0).alias("row_pos")]
-            return batch.where(F.col("is_order") == is_order).select(*columns, *position)
-
-        with cached(batch):
-            _match_batch(side(True, orders.columns), side(False, lines.columns), enrich, run.output, batch_id)
-
-    both = stack([orders.withColumn("is_order", F.lit(True)), lines.withColumn("is_order", F.lit(False))])
-    return start(both, write_batch, run, tables=_wide_tables(orders.sparkSession, run.output))
+    write_batch = partial(_match_batch, enrich=enrich, output=run.output)
+    return start_on_both(orders, lines, write_batch, run, tables=_wide_tables(orders.sparkSession, run.output))
 
 
 def _wide_tables(spark: SparkSession, output: str) -> list[KeyedTable]:
@@ -140,17 +134,12 @@ def start_chain(
     dimensions = Dimensions(records.sparkSession, run.output)
     dimensions.load(snapshots)
 
-    def with_age(matches: DataFrame, _: DataFrame) -> DataFrame:
-        return matches.withColumn("user_age", age_on(F.col("birthday"), as_of or today()))
-
     def update_and_match(changes: DataFrame, batch_id: int) -> None:
         dimensions.apply(valid(changes, DIMENSION_TABLES), DIMENSION_TABLES)
         orders = inserted_rows(changes, "order_info", ORDER_COLUMNS)
-        buyer_columns = {"gender": "user_gender", "birthday": "birthday"}
-        orders = staged(dimensions.as_of(orders, "user_info", "user_id", buyer_columns), "orders")
-        orders = staged(dimensions.as_of(orders, "base_province", "province_id", PROVINCE_COLUMNS), "orders")
+        orders = staged(dimensions.as_of(orders, [BUYER, PROVINCE]), "orders")
         with cached(inserted_rows(changes, "order_detail", LINE_COLUMNS)) as lines:
-            _match_batch(orders, lines, with_age, run.output, batch_id)
+            _match_batch(orders, lines, batch_id, lambda matches, _: with_age(matches, as_of or today()), run.output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(unpack_feed(batch)) as changes:

@@ -9,7 +9,7 @@ from shoptide.operators.joins import lookup, stack
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.streams import stream_table
 from shoptide.streaming.memory import WaitingList, first_copies, seen_table
-from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start
+from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start_on_both
 
 # A payment belongs to its order if it arrives within these bounds, counted from the order's arrival.
 EARLIEST_PAYMENT_SECONDS = -600
@@ -19,15 +19,6 @@ _PAYMENT_COLUMNS = ("payment_id", "order_id", "payment_type", "paid_amount", "pa
 _OPEN_ORDER = "order_id BIGINT, user_id BIGINT, total_amount DOUBLE, expire_time STRING"
 
 
-def _either(**sides: DataFrame) -> DataFrame:
-    """Several streams as one, each of whose rows has a struct under the name of the stream that it came from."""
-    return stack(stream.select(F.struct("*").alias(name)) for name, stream in sides.items())
-
-
-def _side(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
 def matched_payments_table(spark: SparkSession, output: str) -> KeyedTable:
     """One row per payment, stored by order id; a match takes the place of the unmatched row."""
     schema = (
@@ -62,21 +53,24 @@ def start_payment_match(payments: DataFrame, orders: DataFrame, run: Run) -> Str
     order_schema = "id BIGINT, user_id BIGINT, province_id BIGINT, order_amount DOUBLE, ordered_us BIGINT"
     seen_orders = seen_table(spark, f"{run.output}/payable_orders", order_schema)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(paid: DataFrame, ordered: DataFrame, batch_id: int) -> None:
         with (
-            first_copies(_side(batch, "order"), seen_orders, batch_id) as new_orders,
-            first_copies(_side(batch, "payment"), seen_payments, batch_id) as new,
+            first_copies(paid, seen_payments, batch_id) as new_payments,
+            first_copies(ordered, seen_orders, batch_id) as new_orders,
         ):
-            new = new.withColumnRenamed("id", "payment_id")
             early = matched.near(new_orders.withColumnRenamed("id", "order_id"), ["order_id"]).where(~F.col("matched"))
-            old_orders = seen_orders.before(batch_id, new.select(F.col("order_id").alias("id")))
-            matched.append(_with_order(stack([new, early]).select(*_PAYMENT_COLUMNS), stack([new_orders, old_orders])))
-
-    arrival, amount = F.unix_micros("arrived_at"), F.col("total_amount")
-    paid = ["order_id", "payment_type", amount.alias("paid_amount"), arrival.alias("paid_us")]
-    ordered = ["user_id", "province_id", amount.alias("order_amount"), arrival.alias("ordered_us")]
-    both = _either(payment=payments.select("id", "seq", *paid), order=orders.select("id", "seq", *ordered))
-    return start(both, write_batch, run, tables=[matched, seen_payments, seen_orders])
+            unmatched = stack([new_payments.withColumnRenamed("id", "payment_id"), early]).select(*_PAYMENT_COLUMNS)
+            old_orders = seen_orders.before(batch_id, new_payments.select(F.col("order_id").alias("id")))
+            matched.append(_with_order(unmatched, stack([new_orders, old_orders])))
+
+    amount, arrival = F.col("total_amount"), F.unix_micros("arrived_at")
+    return start_on_both(
+        payments.select("id", "seq", "order_id", "payment_type", amount.alias("paid_amount"), arrival.alias("paid_us")),
+        orders.select("id", "seq", "user_id", "province_id", amount.alias("order_amount"), arrival.alias("ordered_us")),
+        write_batch,
+        run,
+        tables=[matched, seen_payments, seen_orders],
+    )
 
 
 def matched_payments(spark: SparkSession, output: str) -> DataFrame:
@@ -118,12 +112,11 @@ def start_unpaid_orders(orders: DataFrame, payments: DataFrame, run: Run) -> Str
     first_paid = _first_payments_table(spark, run.output)
     deadline_us = epoch_ms_of(F.col("expire_time")) * 1000
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        paid = _side(batch, "payment")
+    def write_batch(ordered: DataFrame, paid: DataFrame, batch_id: int) -> None:
         first_paid.upsert(paid.dropna(subset="order_id"))
         clock_us = F.lit(paid.agg(F.max("paid_us")).first()[0]) - DISORDER_MINUTES * 60 * SECOND_US
         is_due = F.coalesce(deadline_us < clock_us, F.lit(False))
-        with first_copies(_side(batch, "order"), seen, batch_id) as new:
+        with first_copies(ordered, seen, batch_id) as new:
             watched = stack([new.withColumnRenamed("id", "order_id"), waiting.before(batch_id)])
             payments_so_far = first_paid.best_versions(first_paid.near(watched))
             settled = watched.join(payments_so_far, "order_id", "left")
@@ -131,11 +124,13 @@ def start_unpaid_orders(orders: DataFrame, payments: DataFrame, run: Run) -> Str
                 expired.write_batch(unpaid.where(is_due), batch_id)
                 waiting.save(unpaid.where(~is_due), batch_id)
 
-    both = _either(
-        order=orders.select("id", "seq", "user_id", "total_amount", "expire_time"),
-        payment=payments.select("order_id", F.unix_micros("arrived_at").alias("paid_us")),
+    return start_on_both(
+        orders.select("id", "seq", "user_id", "total_amount", "expire_time"),
+        payments.select("order_id", F.unix_micros("arrived_at").alias("paid_us")),
+        write_batch,
+        run,
+        tables=[seen, first_paid],
     )
-    return start(both, write_batch, run, tables=[seen, first_paid])
 
 
 def unpaid_orders(spark: SparkSession, output: str) -> DataFrame:

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import files
+from shoptide.operators.joins import stack
 from shoptide.session import overridden
 from shoptide.sinks.tables import CROWDED_FILE_COUNT, KeyedTable
 from shoptide.workspace import new_folder, scratch_space
@@ -92,6 +94,25 @@ def start(
         return writer.option("checkpointLocation", run.progress).start()
 
 
+def start_on_both(
+    first: DataFrame,
+    second: DataFrame,
+    write_batch: Callable[[DataFrame, DataFrame, int], None],
+    run: Run,
+    *,
+    tables: Sequence[KeyedTable] = (),
+) -> StreamingQuery:
+    """``start`` for two streams, each with its own progress in the one checkpoint."""
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            is_first = F.col("_is_first")
+            write_batch(batch.where(is_first)[first.columns], batch.where(~is_first)[second.columns], batch_id)
+
+    both = stack([first.withColumn("_is_first", F.lit(True)), second.withColumn("_is_first", F.lit(False))])
+    return start(both, write_both, run, tables=tables)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` kept for the length of a block that reads them more than once."""
