@@ -12,8 +12,9 @@ from shoptide.workspace import staged
 
 # A contracted graph with at most this many edges is finished in one task.
 SMALL_GRAPH_EDGES = 200_000
-# A chain with at most this many states is solved as one linear system.
-SMALL_CHAIN_STATES = 1_000
+# A chain with at most this many states, and moves between them, is solved as one linear system.
+SMALL_CHAIN_STATES = 4_000
+SMALL_CHAIN_MOVES = 1_000_000
 
 _STEPS_PER_STAGE = 5
 _SETTLED = 1e-12
@@ -101,8 +102,8 @@ def reach_chances(moves: DataFrame, goal: str, small_chain_states: int = SMALL_C
     ``moves`` holds the ``share`` of a state's steps that lead to each ``target``; all other steps leave, and a state
     that is always left has a null target. Chains with few states are solved directly, and larger ones by iteration.
     """
-    sizes = moves.groupBy("chain").agg(F.count_distinct("state").alias("states"))
-    large = sizes.where(F.col("states") > small_chain_states).select("chain")
+    sizes = moves.groupBy("chain").agg(F.count_distinct("state").alias("states"), F.count("*").alias("moves"))
+    large = sizes.where((F.col("states") > small_chain_states) | (F.col("moves") > SMALL_CHAIN_MOVES)).select("chain")
     if large.isEmpty():
         return _solve_chains(moves, goal)
     solved = _solve_chains(moves.join(large, "chain", "left_anti"), goal)

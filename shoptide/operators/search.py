@@ -28,6 +28,19 @@ def distinct_names(lines: DataFrame, within: Sequence[str] = (), *totals: Column
     return with_terms(names).where(F.size("terms") > 0)
 
 
+def with_each_term(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``term`` among a row's ``terms``, with its ``place`` among those and its ``count``.
+
+    The counts are the lengths of the runs in the sorted terms, which stays cheap for a name of any length.
+    """
+    ordered = rows.withColumn("terms", computed_once(F.sort_array("terms")))
+    indexes = F.sequence(F.lit(0), F.size("terms") - 1)
+    ends = F.filter(indexes, lambda index: ~F.get("terms", index).eqNullSafe(F.get("terms", index + 1)))
+    runs = ordered.withColumn("ends", computed_once(ends)).select("*", F.posexplode("ends").alias("place", "end"))
+    count = F.col("end") - F.coalesce(F.get("ends", F.col("place") - 1), F.lit(-1))
+    return runs.withColumns({"term": F.get("terms", "end"), "count": count}).drop("ends", "end")
+
+
 def holding_all(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The lines whose name has every one of the ``wanted`` terms, with their ``terms``."""
     plausible = reduce(operator.and_, [may_hold(F.col("sku_name"), term) for term in wanted], F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, SEARCH_KEYWORD
 from shoptide.functions.parsing import computed_once
-from shoptide.functions.text import highlight, keyword_terms, occurrences, term_set
+from shoptide.functions.text import highlight, keyword_terms, term_set
 from shoptide.functions.times import as_date
 from shoptide.operators.joins import lookup, stack
 from shoptide.operators.logs import SEARCH_PAGE, page_views
@@ -19,6 +19,7 @@ from shoptide.operators.search import (
     holding_any,
     match_keywords,
     term_counts,
+    with_each_term,
     with_score,
 )
 from shoptide.operators.words import learn_words, with_words, word_count
@@ -65,9 +66,7 @@ def index_lines(lines: DataFrame, output: str) -> None:
     blocks = lines.withColumn("block", F.shiftright("detail_id", _POSTING_BITS))
     ids = F.sort_array(F.collect_list("detail_id")).alias("detail_ids")
     names = distinct_names(blocks, ["create_date", "block"], ids)
-    count = occurrences(F.col("terms"), F.col("term"))
-    postings = names.select("*", F.posexplode(F.array_distinct("terms")).alias("place", "term"))
-    postings = postings.withColumns({"count": count, "length": F.size("terms"), "is_first": F.col("place") == 0})
+    postings = with_each_term(names).withColumns({"length": F.size("terms"), "is_first": F.col("place") == 0})
     term_index_table(lines.sparkSession, output).replace(postings)
 
 
