@@ -20,7 +20,7 @@ _SIGHTINGS = 50
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
-    """The hashes of the hot keys, judged by a sample: fewer of them than there are shuffle ``partitions``."""
+    """The hashes of the hot keys, as a sample shows them: fewer of them than there are shuffle ``partitions``."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
     seen = rows.select(key_hash.alias("key")).sample(sightings / hot_rows, seed=0).rollup("key").count()

@@ -9,7 +9,7 @@ SELECT seq, partition_no, reason, payload FROM decoded WHERE reason IS NOT NULL"
 
 CHANGE_FEED_AUDIT = f"""
 WITH {ENVELOPES},
-judged AS (
+classified AS (
     SELECT *, CASE WHEN unreadable THEN 'unreadable'
                    WHEN coalesce(len(data), 0) = 0 THEN 'no_rows'
                    WHEN table_name IS NULL OR coalesce(change_type, '') = '' OR coalesce(len(key_names), 0) = 0
@@ -22,7 +22,7 @@ judged AS (
 )
 SELECT table_name, change_type, outcome, count(*) AS envelopes, coalesce(sum(len(data)), 0)::BIGINT AS data_rows,
        sum(CASE WHEN outcome IN ('fact', 'dimension') THEN len(data) - keyed ELSE 0 END)::BIGINT AS keyless_rows
-FROM judged
+FROM classified
 GROUP BY table_name, change_type, outcome"""
 
 CONSUMER_PROGRESS = """

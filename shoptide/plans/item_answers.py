@@ -41,14 +41,23 @@ def _stored_day(spark: SparkSession, output: str, day: date | str) -> DataFrame:
     return order_wide_table(spark, output).read([as_date(day)])
 
 
+def _sold_on(spark: SparkSession, data_dir: str, day: date | str, as_of: date) -> DataFrame:
+    orders, lines, users = read_tables(spark, data_dir, "order_info", "order_detail", "user_info")
+    return with_buyer(lines_of_day(orders, lines, as_date(day)), users, as_of)
+
+
 def stats_by_item(
     spark: SparkSession, output: str, keyword: str, day: date | str, group_type: str, groups: int = TOP_GROUPS
 ) -> DataFrame:
     """The largest ``groups`` of the day's matching lines by the buyer's ``gender`` or ``age``, where it is known."""
+    return _largest_groups(_stored_day(spark, output, day), keyword, group_type, groups)
+
+
+def _largest_groups(lines: DataFrame, keyword: str, group_type: str, groups: int) -> DataFrame:
     if group_type not in GROUP_COLUMNS:
         raise ValueError(f"the group type must be one of {', '.join(GROUP_COLUMNS)}, not {group_type!r}")
     group = F.col(GROUP_COLUMNS[group_type])
-    hits = holding_all(_stored_day(spark, output, day).where(group.isNotNull()), keyword_terms(spark, keyword))
+    hits = holding_all(lines.where(group.isNotNull()), keyword_terms(lines.sparkSession, keyword))
     largest = hits.groupBy(group).agg(F.count("*").alias("value")).orderBy(F.desc("value"), group).limit(groups)
     if group_type == "gender":
         return largest.select(group.alias("gender"), gender_label(group).alias("name"), "value")
@@ -84,8 +93,8 @@ def detail_by_item(
 def item_stats_by_gender(
     spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD, day: date | str = SEARCH_DATE
 ) -> DataFrame:
-    """The two most frequent buyer genders among one day's lines that match the keyword."""
-    return stats_by_item(spark, wide_table_of_day(spark, data_dir, day), keyword, day, "gender")
+    """The two most frequent buyer genders among a day's matching lines: ``stats_by_item`` from the history."""
+    return _largest_groups(_sold_on(spark, data_dir, day, AS_OF), keyword, "gender", TOP_GROUPS)
 
 
 def item_stats_by_age(
@@ -96,8 +105,8 @@ def item_stats_by_age(
     groups: int = TOP_GROUPS,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """The most frequent buyer ages among one day's lines that match the keyword."""
-    return stats_by_item(spark, wide_table_of_day(spark, data_dir, day, as_of), keyword, day, "age", groups)
+    """The most frequent buyer ages among a day's matching lines: ``stats_by_item`` from the history."""
+    return _largest_groups(_sold_on(spark, data_dir, day, as_of), keyword, "age", groups)
 
 
 def item_age_bands(
@@ -108,8 +117,7 @@ def item_age_bands(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """One day's lines that match the keyword, in the three age bands that the dashboard draws."""
-    orders, lines, users = read_tables(spark, data_dir, "order_info", "order_detail", "user_info")
-    return _age_bands(with_buyer(lines_of_day(orders, lines, as_date(day)), users, as_of), keyword)
+    return _age_bands(_sold_on(spark, data_dir, day, as_of), keyword)
 
 
 def item_detail_page(

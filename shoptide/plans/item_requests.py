@@ -81,13 +81,13 @@ def item_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = scored.groupBy(*_SEARCH).agg(F.sum("lines").alias("total"))
     total = F.when(is_sound, F.zeroifnull("total"))
     status = F.when(F.col("first") <= total, "ok").when(is_sound, "empty").otherwise("bad_page")
-    judged = lookup(requests, totals, _SEARCH).withColumns({"total": total, "status": status})
-    judged = staged(judged, "requests")
-    with_lines = judged.where(F.col("status") == "ok")
+    classified = lookup(requests, totals, _SEARCH).withColumns({"total": total, "status": status})
+    classified = staged(classified, "requests")
+    with_lines = classified.where(F.col("status") == "ok")
 
     hits = lookup(lines, _leading_names(scored, with_lines), _NAME, "inner").select(*_SEARCH, "score", "detail_id")
     on_pages = _on_pages(with_lines, ranked(hits, _SEARCH, [F.desc("score"), "detail_id"]))
-    rows = stack([on_pages, judged.where(F.col("status") != "ok")])
+    rows = stack([on_pages, classified.where(F.col("status") != "ok")])
     return rows.select("request_id", F.zeroifnull("rank").alias("rank"), "status", "detail_id", "total")
 
 

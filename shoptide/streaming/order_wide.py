@@ -170,7 +170,7 @@ def leftovers_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/leftovers", schema, block_by="id", keys=["id", "side"], version=["batch"])
 
 
-def _judged(measured: DataFrame, table: KeyedTable) -> DataFrame:
+def _verdicts(measured: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows of the leftovers ``table`` for the ids of newly ``measured`` messages."""
     gap = F.min("gap_us")
     return (
@@ -202,7 +202,7 @@ def start_match_audit(orders: DataFrame, lines: DataFrame, run: Run) -> Streamin
         concerned = stack([batch, earlier.near(linked, ["order_id"]).where(F.col("batch") < batch_id).drop("batch")])
         together(
             spark,
-            lambda: table.append(in_batch(_judged(with_partner_gap(concerned), table), batch_id)),
+            lambda: table.append(in_batch(_verdicts(with_partner_gap(concerned), table), batch_id)),
             lambda: earlier.append(in_batch(linked, batch_id)),
         )
 

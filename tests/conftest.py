@@ -13,6 +13,14 @@ from tests.support import add_tables
 
 CASES_AT_ONCE = 6
 
+# The tests are thousands of tiny jobs, whose time goes into planning and compiling.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings | QUICK_START).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -39,7 +47,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """The sample tables at a scale at which models and sketches can be judged."""
+    """The sample tables at a scale at which models and sketches can be measured."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
