@@ -173,7 +173,12 @@ def build_parser() -> ArgumentParser:
     result.add_argument("--save", metavar="NEW_FOLDER", help="write the whole result as Parquet")
     result.add_argument("--show", type=int, default=50, metavar="ROWS", help="otherwise print so many of its rows")
 
-    parser = ArgumentParser(prog="shoptide", description="Real-time and batch analytics for an online shop.")
+    parser = ArgumentParser(
+        prog="shoptide",
+        description="Real-time and batch analytics for an online shop.",
+        epilog="@FILE stands for the arguments in a file, one per line. That keeps passwords off the command line.",
+        fromfile_prefix_chars="@",
+    )
     groups = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def group(name: str, handler: Callable, text: str, *shared: ArgumentParser) -> ArgumentParser:

@@ -1,4 +1,6 @@
-"""Keys derived from ids."""
+"""Keys derived from ids and from content."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,8 @@ def row_key(entity_id: Column) -> Column:
 def id_block(entity_id: Column) -> Column:
     """One of ``ID_BLOCKS`` partitions. Neighbouring ids share one, so a batch of recent ids touches few."""
     return F.pmod(F.shiftright(entity_id, ID_BLOCK_BITS), F.lit(ID_BLOCKS)).cast("int")
+
+
+def digest(columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of the values in ``columns`` in which it also matters which of them are null."""
+    return F.xxhash64(F.lit(seed), *[F.col(name).isNull() for name in columns], *columns)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.sources.schemas import TABLES
 from shoptide.sources.tables import read_table
@@ -22,13 +23,19 @@ class Snapshots:
         if not table.isidentifier():
             raise ValueError(f"not a table name: {table!r}")
         if self.location.startswith("jdbc:"):
-            return self._read_in_id_ranges(spark, table)
+            return _times_as_text(self._read_in_id_ranges(spark, table))
         if table in TABLES:
             return read_table(spark, self.location, table)
         return spark.read.parquet(f"{self.location}/{table}.parquet")
 
     def _read_in_id_ranges(self, spark: SparkSession, table: str) -> DataFrame:
-        properties = dict(self.options)
+        properties = {"preferTimestampNTZ": "true", **self.options}
         id_range = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {table}) id_range"
-        low, high = spark.read.jdbc(self.location, id_range, properties=properties).first()
-        return spark.read.jdbc(self.location, table, "id", low or 0, high or 0, self.connections, properties=properties)
+        low, high = (int(end or 0) for end in spark.read.jdbc(self.location, id_range, properties=properties).first())
+        return spark.read.jdbc(self.location, table, "id", low, high, self.connections, properties=properties)
+
+
+def _times_as_text(rows: DataFrame) -> DataFrame:
+    """Dates and times written as the change feed writes them."""
+    times = [name for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
+    return rows.withColumns({name: F.col(name).cast("string") for name in times})

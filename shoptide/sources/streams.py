@@ -1,4 +1,4 @@
-"""Message streams, from Parquet files or from a Kafka topic.
+"""Message streams, from files or from a Kafka topic.
 
 Spark's checkpoint holds the progress of every source, so a start position matters on the first run only.
 """
@@ -22,9 +22,9 @@ KAFKA_MAX_PARTITIONS = 4096
 class Source:
     """Where the messages of one input table come from.
 
-    ``location`` is a Parquet file, a folder that receives Parquet files, or ``kafka://servers/topic``.
-    ``options`` go to Spark's reader, such as ``maxFilesPerTrigger`` or ``startingOffsets``; without the latter,
-    a Kafka stream starts at the newest message.
+    ``location`` is a file, a folder that receives files, or ``kafka://servers/topic``. ``options`` go to Spark's
+    reader, such as ``format``, which is Parquet by default, ``maxFilesPerTrigger`` or ``startingOffsets``. Without
+    the last, a Kafka stream starts at the newest message.
     """
 
     table: str
@@ -53,7 +53,7 @@ class Source:
         if not exists(spark, self.location):
             raise FileNotFoundError(f"no source at {self.location}")
         # A file stream insists on a folder unless its path is a pattern.
-        return reader.schema(TABLES[self.table]).parquet(f"{parent or '.'}/{{{leaf}}}")
+        return reader.load(f"{parent or '.'}/{{{leaf}}}", self.options.get("format", "parquet"), TABLES[self.table])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs wired to their sources, as the command line offers them.
 
-A source is a Parquet file, a folder that receives Parquet files, or ``kafka://servers/topic``. ``snapshots`` is a
-folder of input tables or a ``jdbc:`` address.
+A source is a file, a folder that receives files, or ``kafka://servers/topic``. ``snapshots`` is a folder of input
+tables or a ``jdbc:`` address.
 """
 
 from collections.abc import Mapping, Sequence

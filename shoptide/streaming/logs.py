@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide.functions.keys import digest
 from shoptide.functions.times import is_datable, utc_day
 from shoptide.operators.logs import decode_log, rejected, usable
 from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
-from shoptide.sources.schemas import DEVICE, PAGE, TABLES
+from shoptide.sources.schemas import DEVICE, PAGE, TABLES, ddl
 from shoptide.sources.streams import stream_table
 from shoptide.streaming.runner import Run, cached, start
 
 UNDATED = "undated"
+_DIGEST = ("digest_high", "digest_low")
 
 
 def rejected_records_table(beside: Table) -> Table:
@@ -56,8 +58,8 @@ def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_log_table(spark: SparkSession, output: str) -> KeyedTable:
     """Whole log rows without their copies, stored by the day of ``ts``, keyed by a 128-bit digest of their content."""
-    path, schema = f"{output}/distinct_log", f"{TABLES['app_log']}, digest BINARY, dt STRING"
-    return KeyedTable(spark, path, schema, ["dt"], keys=["digest"], version=["seq"], first_wins=True)
+    schema = f"{TABLES['app_log']}, {ddl(dict.fromkeys(_DIGEST, 'BIGINT'))}, dt STRING"
+    return KeyedTable(spark, f"{output}/distinct_log", schema, ["dt"], keys=_DIGEST, version=["seq"], first_wins=True)
 
 
 def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
@@ -67,9 +69,10 @@ def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     job needs no state that would grow with the log.
     """
     table = distinct_log_table(log.sparkSession, run.output)
-    ts, content = F.col("ts"), F.to_json(F.struct(*log.drop("seq", "arrived_at").columns))
-    places = {"digest": F.unhex(F.sha2(content, 256)).substr(1, 16), "dt": F.when(is_datable(ts), utc_day(ts))}
-    placed = log.withColumns(places).fillna({"dt": UNDATED})
+    page_fields = [f"page.{name}" for name in log.select("page.*").columns]
+    content = [*log.drop("seq", "arrived_at").columns, *page_fields]
+    day = F.when(is_datable(F.col("ts")), utc_day(F.col("ts"))).otherwise(UNDATED)
+    placed = log.withColumns({"dt": day, **{half: digest(content, seed) for seed, half in enumerate(_DIGEST)}})
     return start(placed, lambda batch, _: table.insert_new(batch), run, tables=[table])
 
 

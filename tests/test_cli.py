@@ -25,6 +25,15 @@ def test_from_the_raw_log_to_the_live_answer(shoptide, tmp_path):
     assert shoptide("answer active_total --output @/out --day 2025-02-22") == ['{"dau_total": 2}']
 
 
+def test_a_source_of_json_lines_with_options_from_a_file(shoptide, tmp_path):
+    (record,) = messages(log_record("a", 0))
+    (tmp_path / "log.json").write_text(json.dumps(record, default=str))
+    options = [f"--source={tmp_path}/log.json", "--stream-option=format=json", f"--progress={tmp_path}/progress"]
+    (tmp_path / "options").write_text("\n".join(options))
+    main(["stream", "daily_active", f"@{tmp_path}/options", f"--output={tmp_path}/out", "--drain"])
+    assert shoptide("answer active_by_hour --output @/out --day 2025-02-22") == ['{"hr": "12", "devices": 1}']
+
+
 def test_from_snapshots_and_changes_through_separate_jobs_to_a_product_answer(shoptide, tmp_path):
     feed = messages(
         change("user_info", {"id": 7, "gender": "M"}, kind="UPDATE"),

@@ -54,11 +54,14 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
         Source("ods_base_log", str(tmp_path / "nowhere")).stream(spark)
 
 
-def test_a_database_table_is_read_in_ranges_of_ids():
+def test_a_database_table_is_read_in_ranges_of_ids_with_its_times_as_text(spark):
     session = MagicMock()
-    session.read.jdbc.return_value.first.return_value = (3, 900)
-    Snapshots("jdbc:shop", {"user": "reader"}, connections=4).read(session, "user_info")
-    session.read.jdbc.assert_called_with("jdbc:shop", "user_info", "id", 3, 900, 4, properties={"user": "reader"})
+    table = spark.sql("SELECT 3 AS id, DATE '2000-02-29' AS birthday, TIMESTAMP_NTZ '2025-01-01 08:00:00' AS joined")
+    session.read.jdbc.side_effect = [spark.sql("SELECT 3, 900"), table]
+    users = Snapshots("jdbc:shop", {"user": "reader"}, connections=4).read(session, "user_info")
+    assert_rows(users, [(3, "2000-02-29", "2025-01-01 08:00:00")])
+    assert session.read.jdbc.call_args.args == ("jdbc:shop", "user_info", "id", 3, 900, 4)
+    assert session.read.jdbc.call_args.kwargs["properties"]["user"] == "reader"
     with pytest.raises(ValueError):
         Snapshots("jdbc:shop").read(session, "user_info; --")
 

@@ -130,6 +130,24 @@ def test_the_devices_of_closed_days_are_let_go_but_a_future_clock_closes_none(sp
     assert_rows(daily_active.hourly_curve(spark, jobs.run.output).select("running_total"), [(3,), (1,), (1,)])
 
 
+def test_deduplication_tells_apart_rows_that_only_look_alike(spark, jobs, send):
+    different = [
+        {},
+        {"page": {}},
+        {"page": {"page_id": "x"}},
+        {"page": {"last_page_id": "x"}},
+        {"mid": "x"},
+        {"uid": "x"},
+        {"mid": "x", "uid": ""},
+        {"mid": "", "uid": "x"},
+        {"err_msg": "x" * 20_000 + "a"},
+        {"err_msg": "x" * 20_000 + "b"},
+    ]
+    finish(jobs.deduplicate_log(*send(app_log=different * 2)))
+    kept = logs.distinct_log_table(spark, jobs.run.output).scan()
+    assert_rows(kept.select("seq"), [(seq + 1,) for seq in range(len(different))])
+
+
 def test_sessions_are_written_as_they_close(spark, jobs, send):
     closed, year = traffic.closed_sessions_table(spark, jobs.run.output), (PLAUSIBLE_FROM, PLAUSIBLE_UNTIL)
     finish(jobs.idle_sessions(*send(app_log=[view("m", 0), view("m", HOUR)]), *year))
