@@ -1,9 +1,12 @@
 """How many baskets two SKUs share, without listing the pairs in any basket.
 
 The counts are the product of the basket-by-SKU matrix with itself, and it is taken block by block. The SKUs are
-dealt into blocks, which cuts each basket into *segments*. One cell of the product needs the segments of two
+dealt into a few blocks, which cuts each basket into *segments*. One cell of the product needs the segments of two
 blocks; it works out its counts one SKU at a time, and only the counts that are asked for leave it. A huge basket
 is thus spread over all cells, and the many equal segments of a best-selling SKU are merged before they travel.
+
+More blocks would mean more copies of every basket. So a long history is also dealt into shards of baskets, and the
+shards' counts are added up.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
@@ -19,6 +22,10 @@ from shoptide.operators.ranking import top_per_group
 
 # The number of additions that one cell is meant to do, which also bounds its input.
 CELL_WORK = 2**22
+# There are only more blocks than this if a single basket is too much work for so many.
+USUAL_BLOCKS = 16
+
+_COUNT = "sku_id BIGINT, other_sku_id BIGINT, together BIGINT"
 
 
 def shared_baskets(holdings: DataFrame, at_least: int, best: int | None = None) -> DataFrame:
@@ -29,27 +36,39 @@ def shared_baskets(holdings: DataFrame, at_least: int, best: int | None = None)
     """
     common = holdings.groupBy("sku_id").count().where(F.col("count") >= at_least)
     holdings = lookup(holdings, common, "sku_id", "left_semi")
-    block = F.pmod(F.xxhash64("sku_id"), F.lit(_block_count(holdings))).alias("block")
-    segments = holdings.groupBy("basket", block).agg(F.sort_array(F.collect_list("sku_id")).alias("skus"))
+    blocks, shards = _grid(holdings)
+
+    def dealt(column: str, hands: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(hands))
+
+    segment = F.sort_array(F.collect_list("sku_id")).alias("skus")
+    segments = holdings.groupBy("basket", dealt("sku_id", blocks).alias("block")).agg(segment)
     facing = segments.join(segments.toDF("basket", "other_block", "other_skus"), "basket")
-    merged = facing.groupBy("block", "other_block", "skus", "other_skus").agg(F.count("*").alias("baskets"))
-    counts = merged.groupBy("block", "other_block").applyInArrow(
-        _cell_counter(at_least, best), "sku_id BIGINT, other_sku_id BIGINT, together BIGINT"
-    )
+    cell = ["block", "other_block", "shard"]
+    merged = facing.withColumn("shard", dealt("basket", shards)).groupBy(*cell, "skus", "other_skus").count()
+    if shards == 1:
+        counts = merged.groupBy(*cell).applyInArrow(_cell_counter(at_least, best), _COUNT)
+    else:
+        parts = merged.groupBy(*cell).applyInArrow(_cell_counter(1, None), _COUNT)
+        sums = parts.groupBy("sku_id", "other_sku_id").agg(F.sum("together").alias("together"))
+        counts = sums.where(F.col("together") >= at_least)
     return top_per_group(counts, ["sku_id"], [F.desc("together"), "other_sku_id"], best) if best else counts
 
 
-def _block_count(holdings: DataFrame) -> int:
-    work = holdings.groupBy("basket").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
-    cells = max(work / CELL_WORK, holdings.sparkSession.sparkContext.defaultParallelism)
-    return ceil(sqrt(cells))
+def _grid(holdings: DataFrame) -> tuple[int, int]:
+    """The numbers of blocks and of shards that keep every core busy and no cell above ``CELL_WORK``."""
+    work = F.pow("count", 2) / CELL_WORK
+    in_all, for_largest = holdings.groupBy("basket").count().agg(F.sum(work), F.max(work)).first()
+    cells = max(in_all or 0, holdings.sparkSession.sparkContext.defaultParallelism)
+    blocks = ceil(sqrt(max(min(cells, USUAL_BLOCKS**2), for_largest or 0)))
+    return blocks, ceil(cells / blocks**2)
 
 
 def _cell_counter(at_least: int, best: int | None) -> Callable[[pa.Table], pa.Table]:
     def count_cell(cell: pa.Table) -> pa.Table:
         own, facing = cell["skus"].combine_chunks(), cell["other_skus"].combine_chunks()
         others, columns = np.unique(facing.flatten(), return_inverse=True)
-        widths, baskets = facing.value_lengths().to_numpy(), cell["baskets"].to_numpy()
+        widths, baskets = facing.value_lengths().to_numpy(), cell["count"].to_numpy()
         matrix = pa.LargeListArray.from_arrays(np.append(0, widths.cumsum()), columns)
 
         by_sku = np.argsort(own.flatten().to_numpy())

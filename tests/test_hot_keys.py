@@ -121,9 +121,10 @@ def holdings(spark, baskets):
     return spark.createDataFrame(rows, "basket BIGINT, sku_id BIGINT")
 
 
-@pytest.mark.parametrize("cell_work", [cooccurrence.CELL_WORK, 30])
-def test_best_partners_whatever_the_number_of_cells(spark, baskets, monkeypatch, cell_work):
+@pytest.mark.parametrize("cell_work, usual_blocks", [(2**22, 16), (30, 16), (30, 2)], ids=["few", "blocks", "shards"])
+def test_best_partners_whatever_the_cells(spark, baskets, monkeypatch, cell_work, usual_blocks):
     monkeypatch.setattr(cooccurrence, "CELL_WORK", cell_work)
+    monkeypatch.setattr(cooccurrence, "USUAL_BLOCKS", usual_blocks)
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
     for sku in set().union(*baskets):
