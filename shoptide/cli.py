@@ -31,8 +31,8 @@ from shoptide.plans import (
 )
 from shoptide.session import build_session
 from shoptide.sources.snapshots import Snapshots
+from shoptide.streaming import daily_active, live_sales, logs, order_wide, payments, router, traffic
 from shoptide.streaming.jobs import Jobs
-from shoptide.streaming.router import rejection_counts
 from shoptide.streaming.runner import Run
 from shoptide.workspace import scratch_space
 
@@ -68,7 +68,28 @@ ANSWERS = (
     dimensions.dimension_row,
     estimates.estimated_visitors,
     dashboard.published_dashboard,
-    rejection_counts,
+    router.rejection_counts,
+)
+
+# The whole results that can be read from stored tables.
+EXPORTS = (
+    daily_active.daily_active_rows,
+    daily_active.hourly_curve,
+    daily_active.new_devices,
+    item_search.indexed_hits,
+    item_search.term_statistics,
+    live_sales.numbered_orders,
+    live_sales.province_sales,
+    live_sales.trending_skus,
+    logs.decoded_log,
+    logs.distinct_log,
+    order_wide.leftovers,
+    order_wide.wide_lines,
+    payments.matched_payments,
+    payments.unpaid_orders,
+    router.published_messages,
+    router.routed_rows,
+    traffic.channel_traffic,
 )
 
 
@@ -150,9 +171,18 @@ def _batch(spark: SparkSession, options: Namespace, arguments: dict) -> None:
             result.show(options.show, truncate=False)
 
 
-def _answer(spark: SparkSession, options: Namespace, arguments: dict) -> None:
+def _require_output(spark: SparkSession, options: Namespace) -> None:
     if not files.exists(spark, options.output):
         raise FileNotFoundError(f"no job has written to {options.output}")
+
+
+def _export(spark: SparkSession, options: Namespace, arguments: dict) -> None:
+    _require_output(spark, options)
+    _batch(spark, options, arguments)
+
+
+def _answer(spark: SparkSession, options: Namespace, arguments: dict) -> None:
+    _require_output(spark, options)
     for row in options.function(spark, **arguments).toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), ensure_ascii=False))
 
@@ -189,6 +219,7 @@ def build_parser() -> ArgumentParser:
     _add_group(group("stream", _stream, "Run a streaming job."), _public_functions(Jobs), running)
     _add_group(group("batch", _batch, "Run a job, report or model over a folder of tables."), batch_jobs(), result)
     _add_group(group("answer", _answer, "Answer a question from stored tables, as lines of JSON."), ANSWERS)
+    _add_group(group("export", _export, "Read the current rows that a job has stored."), EXPORTS, result)
     bootstrap = group("bootstrap", _bootstrap, "Publish dimension snapshots to the change feed.", database)
     bootstrap.add_argument("--snapshots", required=True, help="a folder of tables or a jdbc: address")
     _add_function(bootstrap, dimensions.publish_snapshots, supplied=2)

@@ -50,11 +50,16 @@ def start_daily_active(records: DataFrame, run: Run) -> StreamingQuery:
     return start(records, lambda batch, batch_id: _save_visits(batch, batch_id, run.output), run, tables=[table])
 
 
+def daily_active_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of the stored daily active table."""
+    return daily_active_table(spark, output).read().drop("seq")
+
+
 def dau_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily active table of the whole raw log: one row per day and device."""
     run = Run.once(spark, "daily-active")
     start_daily_active(stream_table(spark, data_dir, "ods_base_log"), run).awaitTermination()
-    return daily_active_table(spark, run.output).read().drop("seq")
+    return daily_active_rows(spark, run.output)
 
 
 def positions_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -96,7 +101,7 @@ def dau_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.once(spark, "daily-active-takeover")
     offsets = read_table(spark, data_dir, "saved_offsets")
     start_takeover(Source.in_folder(data_dir, "ods_base_log"), offsets, run).awaitTermination()
-    return daily_active_table(spark, run.output).read().drop("seq")
+    return daily_active_rows(spark, run.output)
 
 
 def hourly_visits_table(spark: SparkSession, output: str) -> KeyedTable:

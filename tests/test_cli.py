@@ -19,10 +19,12 @@ def shoptide(spark, capsys, tmp_path):
     return run_command
 
 
-def test_from_the_raw_log_to_the_live_answer(shoptide, tmp_path):
+def test_from_the_raw_log_to_the_live_answer_and_an_export(spark, shoptide, tmp_path):
     add_tables(tmp_path, ods_base_log=messages(log_record("a", 0), log_record("a", 1), log_record("b", 2)))
     shoptide("stream daily_active --source @/ods_base_log.parquet --output @/out --progress @/progress --drain")
     assert shoptide("answer active_total --output @/out --day 2025-02-22") == ['{"dau_total": 2}']
+    shoptide("export daily_active_rows --output @/out --save @/exported")
+    assert_rows(spark.read.parquet(str(tmp_path / "exported")).select("mid"), [("a",), ("b",)])
 
 
 def test_a_source_of_json_lines_with_options_from_a_file(shoptide, tmp_path):

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from shoptide.defaults import AS_OF, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
-from shoptide.sinks.results import daily_active_table
 from shoptide.streaming import (
     daily_active,
     daily_active_sql,
@@ -48,12 +47,8 @@ class Case:
     arguments: dict = field(default_factory=dict)
 
 
-def daily_active_rows(spark, output):
-    return daily_active_table(spark, output).read().drop("seq")
-
-
 CASES = {
-    "daily_active": Case(RAW_LOG, daily_active_rows, daily_active_sql.DAU_STREAM_JOB),
+    "daily_active": Case(RAW_LOG, daily_active.daily_active_rows, daily_active_sql.DAU_STREAM_JOB),
     "hourly_visits": Case(RAW_LOG, daily_active.hourly_curve, daily_active_sql.STREAM_DAU_RUNNING_TOTAL),
     "new_devices": Case(
         RAW_LOG, daily_active.new_devices, daily_active_sql.STREAM_NEW_DEVICES, {"history": "{}/app_log.parquet"}
