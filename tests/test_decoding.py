@@ -1,6 +1,7 @@
 """Raw log records and change envelopes. The broken payloads are made up for the tests."""
 
 import json
+from random import Random
 
 from shoptide.operators.changes import FACT_TABLES, changes_of, decode_envelopes, fact_messages, unpack
 from shoptide.operators.logs import decode_log
@@ -48,6 +49,61 @@ def test_a_record_cut_off_anywhere_is_no_json(spark, tmp_path):
     assert set(decoded(spark, tmp_path, [whole[:cut] for cut in range(len(whole))], "reason").values()) == {"not_json"}
 
 
+def damaged(members: dict) -> list[str]:
+    """Thousands of texts that each differ from the JSON of ``members`` by a slip or two."""
+    draw, slips, texts = Random(1), ["", "", "null", "[]", "{}", "\\u", "\t", *'{}[]",:\\ 0-.e'], set()
+    for _ in range(20_000):
+        text = json.dumps(members, separators=(",", ":"))
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(text) + 1)
+            text = text[:place] + draw.choice(slips) + text[place + draw.choice([0, 1, 1, 3, 9, 20]) :]
+        texts.add(text)
+    return sorted(texts)
+
+
+def json_object(text: str) -> dict | None:
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def test_damaged_log_records_are_read_as_python_reads_them(spark, tmp_path):
+    def verdict(text: str) -> tuple:
+        if (record := json_object(text)) is None:
+            return "not_json", False
+        ts, common, page = (record.get(name) for name in ("ts", "common", "page"))
+        is_entry = isinstance(page, dict) and page.get("last_page_id") is None
+        if not isinstance(ts, int) or ts < 0:
+            return "bad_ts", is_entry
+        return None if isinstance(common, dict) and common.get("mid") is not None else "no_mid", is_entry
+
+    texts = damaged({"common": {"mid": "m"}, "x": [1, {"y": "z"}], "page": {"during_time": 10}, "ts": 17000})
+    found = decode_log(records(spark, tmp_path, *texts)).select("reason", "is_entry").collect()
+    assert [(text, row) for text, row in zip(texts, found) if row != verdict(text)] == []
+
+
+def test_damaged_envelopes_are_read_as_python_reads_them(spark, tmp_path):
+    def verdict(text: str) -> tuple:
+        envelope = json_object(text)
+        data = (envelope or {}).get("data")
+        return envelope is None, len(data) if isinstance(data, list) else None
+
+    texts = damaged({"data": [{"id": "1", "a": None}, {"id": 20}], "pkNames": ["id"], "table": "t", "type": "I"})
+    envelopes = decode_envelopes(records(spark, tmp_path, *texts))
+    found = envelopes.selectExpr("reason <=> 'unreadable'", "array_size(data)").collect()
+    assert [(text, row) for text, row in zip(texts, found) if row != verdict(text)] == []
+
+
+def test_monstrous_records_stop_nothing(spark, tmp_path):
+    values = ["[" * 5000 + "]" * 5000, "9" * 5000, "1e999999", '"\\ud800"', '{"a":1,"a":2}', f'"{"x" * 10**6}"']
+    payloads = [f'{{"{name}":{value}}}' for name in ("ts", "page", "data", "table", "other") for value in values]
+    monstrous = records(spark, tmp_path, *payloads)
+    for decode in (decode_log, decode_envelopes):
+        assert [row.reason is not None for row in decode(monstrous).collect()] == [True] * len(payloads)
+
+
 def test_every_row_of_an_envelope_is_a_change_or_a_reject(spark, tmp_path):
     feed = records(
         spark,
