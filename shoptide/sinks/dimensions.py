@@ -5,7 +5,7 @@ cell carries the position of its change: batches may repeat or come in any order
 compacted it can also tell what a cell held at an earlier position.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +46,7 @@ class Dimensions:
 
     def apply(self, changes: DataFrame, tables: Sequence[str]) -> None:
         """Set the cells that ``changes`` of ``tables`` name, whatever their type; null is stored as ``''``."""
-        self.cells.append(_cells(changes, tables).fillna({"value": ""}))
+        self.cells.append(_written_cells(changes, tables))
 
     def stored_cells(self, table: str) -> DataFrame:
         """Every stored version of every cell of ``table``."""
@@ -67,15 +67,20 @@ class Dimensions:
 
     def as_table(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The current rows in the shape of a snapshot: ``id``, and ``columns`` as text."""
-        return self._stored(table, ["id", *columns]).groupBy("id").agg(*map(latest_cell, columns))
+        return _of_columns(self.stored_cells(table), ["id", *columns]).groupBy("id").agg(*map(latest_cell, columns))
 
-    def as_of(self, changes: DataFrame, links: Sequence[Link]) -> DataFrame:
-        """Add the columns of ``links`` to ``changes`` of the feed, as they stood before each one's envelope."""
+    def as_of(self, facts: DataFrame, links: Sequence[Link], pending: DataFrame) -> DataFrame:
+        """Add the columns of ``links`` to ``facts`` of the feed, as they stood before each one's envelope.
+
+        The dimension changes ``pending`` count too, whether or not they have been applied yet.
+        """
         targets = F.map_from_arrays(
             F.lit([dimension_name(link.table) for link in links]), F.array(*[link.key for link in links])
         )
-        reads = changes.select(*CHANGE_ORDER, F.explode(targets).alias("dim_table", "id"))
-        writes = narrowed(stack(self._stored(link.table, link.names) for link in links), reads, _ROW)
+        reads = facts.select(*CHANGE_ORDER, F.explode(targets).alias("dim_table", "id"))
+        tables, columns = [link.table for link in links], [name for link in links for name in link.names]
+        cells = stack([*map(self.stored_cells, tables), _written_cells(pending, tables)])
+        writes = narrowed(_of_columns(cells, columns), reads, _ROW)
         written = F.col("column_name")
         timeline = stack([reads, writes.drop("row_key", "shard")]).withColumn("is_write", written.isNotNull())
         sources = {new: (dimension_name(link.table), old) for link in links for old, new in link.names.items()}
@@ -84,11 +89,12 @@ class Dimensions:
             for new, (table, old) in sources.items()
         }
         known = scan(timeline, _ROW, ["seq", "is_write", "row_pos"], **values).where(~F.col("is_write"))
-        per_change = known.groupBy(*CHANGE_ORDER).agg(*[F.max(name).alias(name) for name in values])
-        return changes.join(per_change, list(CHANGE_ORDER))
+        per_fact = known.groupBy(*CHANGE_ORDER).agg(*[F.max(name).alias(name) for name in values])
+        return facts.join(per_fact, list(CHANGE_ORDER))
+
 
-    def _stored(self, table: str, columns: Iterable[str]) -> DataFrame:
-        return self.stored_cells(table).where(F.col("column_name").isin(*columns))
+def _of_columns(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return cells.where(F.col("column_name").isin(*columns))
 
 
 def _as_changes(snapshot: DataFrame, table: str) -> DataFrame:
@@ -109,6 +115,10 @@ def _cells(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
     return addressed.select("dim_table", "id", "row_key", *CHANGE_ORDER, shard, cell)
 
 
+def _written_cells(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
+    return _cells(changes, tables).fillna({"value": ""})
+
+
 def latest_cell(column: str, value: Column | str = "value") -> Column:
     """Aggregate over a row's stored cells: the ``value`` of the latest one in ``column``."""
     return F.max_by(value, F.when(F.col("column_name") == column, F.struct(*CHANGE_ORDER))).alias(column)

@@ -128,23 +128,20 @@ def start_chain(
 ) -> StreamingQuery:
     """From snapshots and raw changes to wide rows, with buyer and province as they stood when the order came.
 
-    Each micro-batch is routed, and its inserts are matched once its dimension changes are stored, all under one
-    checkpoint.
+    Each micro-batch is routed while its inserts are matched, all under one checkpoint.
     """
     dimensions = Dimensions(records.sparkSession, run.output)
     dimensions.load(snapshots)
 
-    def update_and_match(changes: DataFrame, batch_id: int) -> None:
-        dimensions.apply(valid(changes, DIMENSION_TABLES), DIMENSION_TABLES)
+    def match(changes: DataFrame, batch_id: int) -> None:
         orders = inserted_rows(changes, "order_info", ORDER_COLUMNS)
-        orders = staged(dimensions.as_of(orders, [BUYER, PROVINCE]), "orders")
+        orders = staged(dimensions.as_of(orders, [BUYER, PROVINCE], valid(changes, DIMENSION_TABLES)), "orders")
         with cached(inserted_rows(changes, "order_detail", LINE_COLUMNS)) as lines:
             _match_batch(orders, lines, batch_id, lambda matches, _: with_age(matches, as_of or today()), run.output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(unpack_feed(batch)) as changes:
-            facts = partial(route, changes, batch_id, run.output, dimension_tables=())
-            together(batch.sparkSession, facts, partial(update_and_match, changes, batch_id))
+            together(batch.sparkSession, lambda: route(changes, batch_id, run.output), lambda: match(changes, batch_id))
 
     tables = [dimensions.history, *_wide_tables(records.sparkSession, run.output)]
     return start(records, write_batch, run, tables=tables)
