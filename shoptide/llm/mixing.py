@@ -123,7 +123,8 @@ def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
         return caps
 
     def won(least_quotient: float) -> np.ndarray:
-        return np.minimum((votes / least_quotient + 1) // 2, caps).astype(np.int64)
+        surely = votes / least_quotient // 2
+        return np.minimum(surely + (votes / (2 * surely + 1) >= least_quotient), caps).astype(np.int64)
 
     too_low, high_enough = 0.0, 2.0 * votes.max()
     while too_low < (middle := (too_low + high_enough) / 2) < high_enough:
@@ -164,7 +165,7 @@ def _quotas(
         # A source near its cap also needs the short last blocks of its shards.
         missing = (room.sum() if first["target"] >= room.sum() else block * first["seats"]) - quota.sum()
         quota += np.diff(np.minimum(np.cumsum(room - quota), missing), prepend=0)
-        blocks = np.maximum(words // block, 1)
+        blocks = np.maximum(words // block_words, 1)
         stride, turn = np.random.default_rng(first["salt"] & 0xFFFFFFFF).integers(0, blocks, (2, len(blocks)))
         stride = [next(s for s in count(start) if math.gcd(s, n) == 1) for start, n in zip(stride, blocks)]
         return source.assign(quota=quota, stride=stride, turn=turn).drop(columns=["seats", "salt"])
