@@ -217,9 +217,10 @@ def _promising_bands(codes: np.ndarray, index: GramIndex) -> tuple[np.ndarray, n
         at, entry = at.take(same), entry.take(same)
         cell = at + span - index.offset.take(entry) >> index.cell_bits
         hits = np.sort(index.passage.take(entry).astype(np.int64) << 32 | cell)
-        # A band is a cell and the next. It is full if the hit as many places on as it needs is still inside.
+        # A band is a cell and the next. Hits that suffice within one cell also fill the band that ends with it.
         last_needed = np.arange(len(hits)) + index.needs.take(hits >> 32) - 1
-        bands.append(hits[(last_needed < len(hits)) & (hits.take(last_needed, mode="clip") <= hits + 1)])
+        cells_on = np.where(last_needed < len(hits), hits.take(last_needed, mode="clip") - hits, 2)
+        bands += [hits[cells_on <= 1], hits[cells_on == 0] - 1]
     bands = arrays.distinct(np.concatenate(bands))
     return bands >> 32, ((bands & 0xFFFFFFFF) << index.cell_bits) - span
 
