@@ -109,9 +109,9 @@ def _effect(seq: Column, appends: Column, removes: Column, role: Column, text: C
 def _folded(effects: DataFrame, *keys: str) -> DataFrame:
     """One ``effect`` per group, equal to all of the group's in sequence: the last reset and the deltas after it."""
     log = effects.groupBy(*keys).agg(F.sort_array(F.collect_set("effect")).alias("log"))
-    since_reset = F.array_position(F.reverse("log.appends"), False).cast("int")
-    log = log.withColumn("since_reset", since_reset)
-    live = F.when(F.col("since_reset") > 0, F.slice("log", -F.col("since_reset"), "since_reset")).otherwise(F.col("log"))
+    log = log.withColumn("since_reset", F.array_position(F.reverse("log.appends"), False).cast("int"))
+    since_reset = F.col("since_reset")
+    live = F.when(since_reset > 0, F.slice("log", -since_reset, since_reset)).otherwise(F.col("log"))
     first, role = F.col("live")[0], F.try_element_at(F.array_compact("log.role"), F.lit(-1))
     effect = _effect(first["seq"], first["appends"], first["removes"], role, F.array_join("live.text", ""))
     return log.withColumn("live", live).select(*keys, effect.alias("effect"))

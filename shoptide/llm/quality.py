@@ -90,8 +90,11 @@ def thresholds(sketches: DataFrame, reach: float = 3.0, least_group: int = LEAST
     def quantile(share: float) -> Column:
         return 2 * F.pow(F.lit(_GROWTH), F.min(F.when(F.col("rank") >= share, F.col("bucket")))) / (_GROWTH + 1)
 
-    quartiles = merged.withColumn("rank", rank).groupBy("level", "lang", "source", "rule")
-    quartiles = quartiles.agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"), F.sum("count").alias("size"))
+    quartiles = (
+        merged.withColumn("rank", rank)
+        .groupBy("level", "lang", "source", "rule")
+        .agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"), F.sum("count").alias("size"))
+    )
     least_spread = F.create_map(*[F.lit(part) for name, rule in RULES.items() for part in (name, rule.least_spread)])
     margin = reach * F.greatest(F.col("upper") - F.col("lower"), least_spread[F.col("rule")])
     fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
