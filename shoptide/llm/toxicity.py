@@ -1,8 +1,9 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
 
-Training first extends the seed lexicon with the words and stems that labelled toxic texts use and others don't. An
-example's own features come from a lexicon learned without its fold, so the trees see hits as they will be on new
-texts. One fold is also kept from the trees, and calibrates them.
+Training first extends the seed lexicon with the words and stems that labelled toxic texts use and others don't, and
+strikes out seed words that are mostly used in clean texts. An example's own features come from a lexicon learned
+without its fold, so the trees see hits as they will be on new texts. One fold is also kept from the trees, and
+calibrates them.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
 from shoptide.llm.frames import spare_name, text_function, working_tables
-from shoptide.llm.toxicity_features import EVIDENCE_LEVELS, feature_rows, lexicon_terms
+from shoptide.llm.toxicity_features import EVIDENCE_LEVELS, SEED_LEXICON, feature_rows, lexicon_terms, whole_word
 from shoptide.operators.joins import stack
 
 MAX_EXAMPLES = 30_000
@@ -28,6 +29,9 @@ FOLDS = 5
 
 # A term must close this much of the gap between the share of toxic texts and certainty.
 _LEAST_GAIN = 0.75
+_SURE = float("inf")
+# No leaf has less than this share of the examples, or a few wrong labels would get one of their own.
+_SMALLEST_LEAF = 0.01
 _EXAMPLES_PER_TASK = 10_000
 _FAMILY_WORDS = 5
 # Calibration counts each raw score as this many examples that bear it out, so that one stray label bends little.
@@ -91,7 +95,8 @@ def fit_toxicity(
         rows = stage(rows, "features")
         tasks = 1 + int(totals.sum()) // _EXAMPLES_PER_TASK
         boosting = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=seed)
-        model = boosting.setMinInstancesPerNode(2).fit(rows.where("fold > 0").coalesce(tasks))
+        boosting.setParams(minInstancesPerNode=3, minWeightFractionPerNode=_SMALLEST_LEAF)
+        model = boosting.fit(rows.where("fold > 0").coalesce(tasks))
         calibration = _calibrate(_with_votes(rows.where("fold = 0"), model, "features", "votes"))
         return ToxicityModel(toxic_share, lexicon, model, calibration)
 
@@ -159,13 +164,14 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float) -> list[dict[str, f
         precision = F.try_divide(toxic, toxic + clean)
         against = F.zeroifnull(clean * F.log((1 - precision) / (1 - toxic_share)))
         telling = precision >= toxic_share + _LEAST_GAIN * (1 - toxic_share)
-        return F.when(telling, toxic * F.log(precision / toxic_share) + against).otherwise(0.0)
+        harmless = (clean > toxic) & F.col("term").isin([whole_word(word) for word in SEED_LEXICON])
+        return F.when(telling, toxic * F.log(precision / toxic_share) + against).when(harmless, -_SURE).otherwise(0.0)
 
     schema = ", ".join(["term STRING", *[f"{name} LONG" for name in _count_names()]])
     counts = examples.withColumn("text", F.make_valid_utf8("text")).mapInArrow(_count_terms, schema)
     counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _count_names()])
     rated = counts.select("term", F.array(*map(evidence, range(FOLDS + 1))).alias("evidence"))
-    best = F.array_max("evidence")
+    best = F.greatest(F.array_max("evidence"), -F.array_min("evidence"))
     rows = rated.where(best >= EVIDENCE_LEVELS[0]).orderBy(best.desc(), "term").limit(MAX_TERMS).collect()
     return [{term: values[view] for term, values in rows if values[view]} for view in range(FOLDS + 1)]
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoptide.llm.arrays import Words
+from shoptide.llm.arrays import Words, distinct
 
 # Common insults and profanities in English, German, French and Spanish. Training adds what the labels teach.
 SEED_LEXICON = """
@@ -31,7 +31,7 @@ SECOND_PERSON = """
 # Signs that stand in for letters to get a word past a filter.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 # Lexicon hits are counted at each of these levels of evidence. Seed words have the highest.
 EVIDENCE_LEVELS = (4, 8, 16, 32)
 NEARBY_WORDS = 4
@@ -41,18 +41,26 @@ _EDGE_SIGNS = string.punctuation + "¡¿«»“”„‘’…–—"
 _DISGUISED = "|".join([r"\pL[\d@$!*._#-]+\pL", r"^\d\pL{3}", *[letter * 3 for letter in string.ascii_lowercase]])
 
 
+def whole_word(word: str) -> str:
+    """The term for a word itself, as opposed to the stem of the same letters."""
+    return f"{word} "
+
+
 def lexicon_terms(vocabulary: pa.Array) -> pa.Array:
-    """The terms that a lexicon may hold for each word: all whole words, ending in a space, then their stems."""
+    """The terms that a lexicon may hold for each word: all whole words, and then their stems."""
     return _terms(_plain(vocabulary))
 
 
 def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> dict[str, np.ndarray]:
-    """The features by name, as counts or as rates per thousand. ``lexicon`` gives the evidence of learned terms."""
-    words = Words(texts)
+    """The features by name, as counts or as rates per thousand.
+
+    ``lexicon`` gives the evidence of learned terms, which is negative for a seed word that has proved harmless.
+    """
+    words, seeds = Words(texts), [word for word in SEED_LEXICON if lexicon.get(whole_word(word), 0) >= 0]
     plain = _plain(words.vocabulary)
     disguised = pc.match_substring_regex(plain, _DISGUISED)
     readable = pa.array([_undisguised(word) for word in plain.filter(disguised).to_pylist()], plain.type)
-    unmasked = words.spread(_is_in(pc.replace_with_mask(plain, disguised, readable), SEED_LEXICON))
+    unmasked = words.spread(_is_in(pc.replace_with_mask(plain, disguised, readable), seeds))
     addressing = words.spread(_is_in(plain, SECOND_PERSON))
 
     entry = pc.index_in(_terms(plain), pa.array(list(lexicon), plain.type)).fill_null(-1).to_numpy()
@@ -64,6 +72,8 @@ def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> dict[str, n
 
     features = {"words": words.counts, "seed_density": rate(unmasked)}
     for level in EVIDENCE_LEVELS:
+        different = distinct((words.ids * len(texts) + words.owner)[evidence >= level])
+        features[f"distinct_hits_{level}"] = np.bincount(different % len(texts), minlength=len(texts))
         features[f"hits_{level}"] = words.total(evidence >= level)
         features[f"density_{level}"] = rate(evidence >= level)
 

@@ -27,20 +27,22 @@ def test_features_of_hand_worked_texts():
     assert features["hits_near_second_person"] == features["obfuscated_hits"] == [1, 0, 1, 0]
     first = {name: values[0] for name, values in features.items()}
     assert first["seed_density"] == first["capitals_rate"] == first["obfuscation_rate"] == 250
+    assert dense_features(pa.array(["moron moron scum"]), {"scum ": -1.0})["distinct_hits_32"].tolist() == [1]
     assert first["outcry_rate"] == first["punctuation_rate"] == 500
 
 
-def test_words_that_only_the_labels_call_toxic_are_learned(spark):
+def test_the_labels_add_words_to_the_lexicon_and_strike_others_out(spark):
     draw = Random(8)
 
     def text(toxic: bool) -> str:
-        return " ".join([prose(draw, draw.choice([3, 30, 300, 3000])), *draw.choices(SLURS, k=3 * toxic)])
+        circus = ["clown"] * draw.choice([0, 0, 3])
+        return " ".join([prose(draw, draw.choice([3, 30, 300, 3000])), *circus, *draw.choices(SLURS, k=3 * toxic)])
 
     texts = [text(number % 6 == 0) for number in range(300)] + ODD_TEXTS
     labels = [(number, int(number % 6 == 0 and number < 300)) for number in range(len(texts))]
     labels += [(0, 0), (1, None), (None, 1), (10**6, 1), (2, 7)]
     model = fit_toxicity(documents(spark, texts), labels_of(spark, labels), trees=4)
-    unseen = [text(True), text(True), f"{prose(draw, 200_000)} {' '.join(SLURS)}", text(False), *ODD_TEXTS]
+    unseen = [text(True), text(True), f"{prose(draw, 200_000)} {' '.join(SLURS)}", "a clown " * 3, *ODD_TEXTS]
     rows = by_id(model.score(documents(spark, unseen).withColumns({"features": F.lit(1), "score": F.lit("old")})))
     assert [rows[number].predicted for number in sorted(rows)] == [1, 1, 1] + [0] * (len(unseen) - 3)
     assert all(0 <= row.score <= 1 and row.features == 1 for row in rows.values()) and rows[4].score == rows[5].score
