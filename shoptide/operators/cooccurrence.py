@@ -1,12 +1,13 @@
-"""How many baskets two SKUs share, without listing the pairs in any basket.
+"""How many baskets two SKUs share, without a row for every pair.
 
 The counts are the product of the basket-by-SKU matrix with itself, and it is taken block by block. The SKUs are
-dealt into a few blocks, which cuts each basket into *segments*. One cell of the product needs the segments of two
-blocks; it works out its counts one SKU at a time, and only the counts that are asked for leave it. A huge basket
-is thus spread over all cells, and the many equal segments of a best-selling SKU are merged before they travel.
+dealt into a few blocks, which cuts each basket into *segments*, and one cell of the product needs the segments of two
+blocks. A huge basket is thus spread over all cells, and the many equal segments of a best-selling SKU are merged
+before they travel. More blocks would mean more copies of every basket, so a long history is also dealt into shards
+of baskets.
 
-More blocks would mean more copies of every basket. So a long history is also dealt into shards of baskets, and the
-shards' counts are added up.
+Each shard of a cell gives its counts as sparse arrays, one per *strip* of the cell's SKUs. The shards of a strip are
+added up in one task, and only the counts that are asked for leave it as rows.
 """
 
 from collections.abc import Callable
@@ -14,17 +15,19 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
 from shoptide.operators.ranking import top_per_group
 
-# The number of additions that one cell is meant to do, which also bounds its input.
+# The number of additions that one shard of a cell is meant to do, which also bounds its input and a strip's.
 CELL_WORK = 2**22
 # There are only more blocks than this if a single basket is too much work for so many.
 USUAL_BLOCKS = 16
 
+_CELL, _PAIR = ["block", "other_block"], ["sku_id", "other_sku_id"]
 _COUNT = "sku_id BIGINT, other_sku_id BIGINT, together BIGINT"
 
 
@@ -34,6 +37,12 @@ def shared_baskets(holdings: DataFrame, at_least: int, best: int | None = None)
     ``holdings`` are distinct rows of ``basket`` and ``sku_id``, and are read several times. Given ``best``, only that
     many partners of each SKU are returned, with their ``rank``: the most frequent first, then the smaller id.
     """
+    counts = cell_counts(holdings, at_least, best)
+    return top_per_group(counts, ["sku_id"], [F.desc("together"), "other_sku_id"], best) if best else counts
+
+
+def cell_counts(holdings: DataFrame, at_least: int, best: int | None) -> DataFrame:
+    """The whole counts that reach ``at_least``; given ``best``, only so many for each SKU and block of partners."""
     common = holdings.groupBy("sku_id").count().where(F.col("count") >= at_least)
     holdings = lookup(holdings, common, "sku_id", "left_semi")
     blocks, shards = _grid(holdings)
@@ -44,19 +53,14 @@ def shared_baskets(holdings: DataFrame, at_least: int, best: int | None = None)
     segment = F.sort_array(F.collect_list("sku_id")).alias("skus")
     segments = holdings.groupBy("basket", dealt("sku_id", blocks).alias("block")).agg(segment)
     facing = segments.join(segments.toDF("basket", "other_block", "other_skus"), "basket")
-    cell = ["block", "other_block", "shard"]
-    merged = facing.withColumn("shard", dealt("basket", shards)).groupBy(*cell, "skus", "other_skus").count()
-    if shards == 1:
-        counts = merged.groupBy(*cell).applyInArrow(_cell_counter(at_least, best), _COUNT)
-    else:
-        parts = merged.groupBy(*cell).applyInArrow(_cell_counter(1, None), _COUNT)
-        sums = parts.groupBy("sku_id", "other_sku_id").agg(F.sum("together").alias("together"))
-        counts = sums.where(F.col("together") >= at_least)
-    return top_per_group(counts, ["sku_id"], [F.desc("together"), "other_sku_id"], best) if best else counts
+    merged = facing.groupBy(*_CELL, dealt("basket", shards).alias("shard"), "skus", "other_skus").count()
+    strip = f"block BIGINT, other_block BIGINT, strip BIGINT, counts ARRAY<STRUCT<{_COUNT}>>"
+    strips = merged.groupBy(*_CELL, "shard").applyInArrow(_shard_counter(shards), strip)
+    return strips.groupBy(*_CELL, "strip").applyInArrow(_strip_merger(at_least, best), _COUNT)
 
 
 def _grid(holdings: DataFrame) -> tuple[int, int]:
-    """The numbers of blocks and of shards that keep every core busy and no cell above ``CELL_WORK``."""
+    """The numbers of blocks and of shards that keep every core busy and no task above ``CELL_WORK``."""
     work = F.pow("count", 2) / CELL_WORK
     in_all, for_largest = holdings.groupBy("basket").count().agg(F.sum(work), F.max(work)).first()
     cells = max(in_all or 0, holdings.sparkSession.sparkContext.defaultParallelism)
@@ -64,21 +68,36 @@ def _grid(holdings: DataFrame) -> tuple[int, int]:
     return blocks, ceil(cells / blocks**2)
 
 
-def _cell_counter(at_least: int, best: int | None) -> Callable[[pa.Table], pa.Table]:
-    def count_cell(cell: pa.Table) -> pa.Table:
-        own, facing = cell["skus"].combine_chunks(), cell["other_skus"].combine_chunks()
-        others, columns = np.unique(facing.flatten(), return_inverse=True)
-        widths, baskets = facing.value_lengths().to_numpy(), cell["count"].to_numpy()
-        matrix = pa.LargeListArray.from_arrays(np.append(0, widths.cumsum()), columns)
-
-        by_sku = np.argsort(own.flatten().to_numpy())
-        skus, starts = np.unique(own.flatten().to_numpy()[by_sku], return_index=True)
-        found = []
-        for sku, rows in zip(skus, np.split(own.value_parent_indices().to_numpy()[by_sku], starts[1:])):
-            together = np.bincount(matrix.take(rows).flatten(), baskets[rows].repeat(widths[rows]), len(others))
-            partners = np.flatnonzero((together >= at_least) & (others != sku))
-            partners = partners[np.argsort(-together[partners], kind="stable")[:best]]
-            found.append([np.full(len(partners), sku), others[partners], together[partners].astype(np.int64)])
-        return pa.table(list(np.concatenate(found, axis=1)), names=["sku_id", "other_sku_id", "together"])
-
-    return count_cell
+def _shard_counter(strips: int) -> Callable[[pa.Table], pa.Table]:
+    def count_shard(shard: pa.Table) -> pa.Table:
+        own = shard["skus"].combine_chunks()
+        facing = shard["other_skus"].combine_chunks().take(own.value_parent_indices())
+        holder = facing.value_parent_indices()
+        baskets = shard["count"].take(own.value_parent_indices().take(holder))
+        terms = pa.table({"sku_id": own.flatten().take(holder), "other_sku_id": facing.flatten(), "baskets": baskets})
+        terms = terms.filter(pc.not_equal(terms["sku_id"], terms["other_sku_id"]))
+        sums = terms.group_by(_PAIR, use_threads=False).aggregate([("baskets", "sum")])
+        counts = pa.StructArray.from_arrays([column.combine_chunks() for column in sums.columns], [*_PAIR, "together"])
+
+        scrambled = sums["sku_id"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+        strip = (scrambled % strips).astype(np.int64)
+        present, sizes = np.unique(strip, return_counts=True)
+        packed = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), counts.take(np.argsort(strip)))
+        cell = {name: pa.repeat(shard[name][0], len(present)) for name in _CELL}
+        return pa.table(cell | {"strip": present, "counts": packed})
+
+    return count_shard
+
+
+def _strip_merger(at_least: int, best: int | None) -> Callable[[pa.Table], pa.Table]:
+    def merge_strip(strip: pa.Table) -> pa.Table:
+        parts = pa.Table.from_struct_array(strip["counts"].combine_chunks().flatten())
+        sums = parts.group_by(_PAIR, use_threads=False).aggregate([("together", "sum")])
+        frequent = sums.filter(sums["together_sum"].to_numpy() >= at_least).rename_columns({"together_sum": "together"})
+        if not best:
+            return frequent
+        ranked = frequent.sort_by([("sku_id", "ascending"), ("together", "descending"), ("other_sku_id", "ascending")])
+        skus = ranked["sku_id"].to_numpy()
+        return ranked.filter(np.arange(len(skus)) - np.searchsorted(skus, skus) < best)
+
+    return merge_strip

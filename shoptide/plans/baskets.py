@@ -19,6 +19,8 @@ MIN_TOGETHER = 2
 MIN_BASKETS = 3
 ONE_BASKET_IN = 2000
 LARGEST_SET = 4
+# The branches of a larger basket are shared by several tasks.
+BRANCHES_PER_TASK = 64
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
@@ -66,10 +68,18 @@ def frequent_sets(holdings: DataFrame, at_least: int, largest: int) -> DataFrame
 
 
 def _branches(remainders: DataFrame) -> DataFrame:
-    """Each way to move one SKU from ``rest`` to ``prefix``, leaving those after it."""
-    chosen = remainders.select("*", F.posexplode("rest").alias("place", "sku_id"))
-    return chosen.where(F.col("place") + 1 < F.size("rest")).select(
-        F.array_append("prefix", F.col("sku_id")).alias("prefix"),
+    """Each way to move one SKU from ``rest`` to ``prefix``, leaving those after it.
+
+    The branches of a basket are as long as its square, so a wholesale one is first dealt out in lanes.
+    """
+    last_place = F.size("rest") - 2
+    lanes = F.ceil(F.size("rest") / BRANCHES_PER_TASK).cast("int")
+    lane = F.explode(F.sequence(F.lit(0), F.least(lanes - 1, last_place)))
+    tasks = int(remainders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laned = remainders.where(last_place >= 0).withColumn("lane", lane).repartition(tasks, "prefix", "rest", "lane")
+    chosen = laned.withColumn("place", F.explode(F.sequence("lane", last_place, lanes)))
+    return chosen.select(
+        F.array_append("prefix", F.get("rest", "place")).alias("prefix"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         "baskets",
     )
