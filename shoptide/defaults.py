@@ -5,6 +5,9 @@ from datetime import date
 # The day on which ages are taken. Report windows end on the day before it.
 AS_OF = date(2025, 2, 28)
 
+# The zone of the shop itself, to whose days a cutover moves the daily active table.
+SHOP_ZONE = "Asia/Shanghai"
+
 # Device clocks outside these dates (the end excluded) are wrong, and their views are left out of reports.
 PLAUSIBLE_FROM = date(2025, 1, 1)
 PLAUSIBLE_UNTIL = date(2026, 1, 1)

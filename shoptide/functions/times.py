@@ -1,6 +1,7 @@
-"""Dates and times on the shop's clock, which is UTC whatever the session's time zone."""
+"""Dates and times on the shop's clock, which is UTC unless a job is given a zone, whatever the session's own."""
 
 from datetime import UTC, date, datetime
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 SECOND_US = 1_000_000
 
+UTC_ZONE = "UTC"
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -53,6 +56,18 @@ def is_datable(epoch_ms: Column) -> Column:
     return epoch_ms.between(0, midnight_ms(date.max) + DAY_MS - 1)
 
 
+def local_ms(epoch_ms: Column, zone: str = UTC_ZONE) -> Column:
+    """What the clocks of ``zone`` show at an instant from 1970 on, as if in UTC; null unless that is before 10000."""
+    if zone == UTC_ZONE:
+        return F.when(is_datable(epoch_ms), epoch_ms)
+    if zone not in available_timezones():
+        raise ValueError(f"not a time zone: {zone!r}")
+    end_of_time = midnight_ms(date.max) + DAY_MS
+    instant = F.timestamp_millis(F.when(epoch_ms.between(0, end_of_time + DAY_MS), epoch_ms))
+    shown = F.unix_millis(F.from_utc_timestamp(instant, zone))
+    return F.when(shown < end_of_time, shown)
+
+
 def falls_in(epoch_ms: Column, first_day: date, end_day: date) -> Column:
     """Whether the instant lies from ``first_day`` up to, but not on, ``end_day``; the test reaches the scan."""
     return (epoch_ms >= midnight_ms(first_day)) & (epoch_ms < midnight_ms(end_day))

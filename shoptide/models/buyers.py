@@ -103,7 +103,7 @@ def _trait_leanings(tastes: DataFrame) -> DataFrame:
     return ratios.withColumn("leaning", F.col("leaning") - tastes.agg(log_ratio).scalar())
 
 
-def _habits(orders: DataFrame, log: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
+def _habits(orders: DataFrame, log: DataFrame, cutoffs: list[date], horizon_days: int, browsing_days: int) -> DataFrame:
     """Per ``cutoff`` and buyer by then: habits before it, and whether the buyer ``ordered`` soon after it."""
     age = F.datediff("cutoff", "date")
     is_past, is_recent = age >= 1, age.between(1, horizon_days)
@@ -118,27 +118,33 @@ def _habits(orders: DataFrame, log: DataFrame, cutoffs: list[date], horizon_days
         F.min(F.when(is_past, age)).alias("days_since_order"),
         F.bool_or(age.between(1 - horizon_days, 0)).alias("ordered"),
     )
-    views = page_views(log, min(cutoffs) - timedelta(days=BROWSING_DAYS), max(cutoffs))
-    browsing = seen_from_cutoffs(views).where(age.between(1, BROWSING_DAYS)).groupBy("uid", "cutoff").agg(
+    views = page_views(log, min(cutoffs) - timedelta(days=browsing_days), max(cutoffs))
+    browsing = seen_from_cutoffs(views).where(age.between(1, browsing_days)).groupBy("uid", "cutoff").agg(
         F.count("*").alias("views"),
         F.count_if(is_recent).alias("recent_views"),
         F.count_if(F.col("page_id") == CART_PAGE).alias("cart_views"),
         F.min(age).alias("days_since_view"),
     )
     habits = buying.where(F.col("past_orders") > 0).join(browsing, ["uid", "cutoff"], "left")
-    return habits.fillna({"days_since_view": BROWSING_DAYS + 1}).fillna(0)
+    return habits.fillna({"days_since_view": browsing_days + 1}).fillna(0)
 
 
 def next_week_order_chance(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon_days: int = HORIZON_DAYS,
+    browsing_days: int = BROWSING_DAYS,
 ) -> DataFrame:
     """Each earlier buyer's ``chance`` of ordering in the week from ``cutoff``, beside whether the buyer did.
 
     The model is trained on the same question asked one week earlier, so nothing from ``cutoff`` on reaches it.
+    It knows all earlier orders, and the page views of the last ``browsing_days``.
     """
     order_messages, log = read_tables(spark, data_dir, "order_info", "app_log")
     rehearsal = cutoff - timedelta(days=horizon_days)
-    habits = staged(_habits(dated_orders(order_messages), log, [rehearsal, cutoff], horizon_days), "habits")
+    orders = dated_orders(order_messages)
+    habits = staged(_habits(orders, log, [rehearsal, cutoff], horizon_days, browsing_days), "habits")
     features = [F.log1p(name) for name in habits.columns if name not in ("uid", "cutoff", "ordered")]
     chance = learn_chance(habits.where(F.col("cutoff") == rehearsal), features, F.col("ordered"))
     return habits.where(F.col("cutoff") == cutoff).select(

@@ -50,8 +50,8 @@ def recommend(purchases: DataFrame, offers: int = OFFERS, neighbours: int = NEIG
 
 
 def sku_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, num: int = OFFERS
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, num: int = OFFERS, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
-    """The SKUs to offer each buyer, learned from the orders before ``cutoff``."""
+    """The SKUs to offer each buyer, learned from the orders before ``cutoff`` with ``neighbours`` votes per SKU."""
     lines = dated_lines(*read_tables(spark, data_dir, "order_info", "order_detail"))
-    return recommend(lines.where(F.col("create_date") < cutoff.isoformat()), num)
+    return recommend(lines.where(F.col("create_date") < cutoff.isoformat()), num, neighbours)

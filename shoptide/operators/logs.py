@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.functions.parsing import with_json_object
-from shoptide.functions.times import falls_in, is_datable, utc_date, utc_day, utc_hour
+from shoptide.functions.times import UTC_ZONE, falls_in, local_ms, utc_date, utc_day, utc_hour
 from shoptide.operators.ranking import first_per_key
 from shoptide.sources.schemas import LOG_PAYLOAD
 
@@ -15,17 +15,17 @@ DEVICE_COLUMNS = ("mid", "uid", "ar", "ch", "vc")
 SEARCH_PAGE, PRODUCT_PAGE, CART_PAGE, PAYMENT_PAGE = "search", "good_detail", "cart", "payment"
 
 
-def decode_log(records: DataFrame) -> DataFrame:
-    """One typed row per raw record, of a table or a stream.
+def decode_log(records: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    """One typed row per raw record, of a table or a stream, with its day and hour in ``zone``.
 
     ``reason`` is null for a usable record. Otherwise it names the first fault (``not_json``, ``bad_ts`` or
     ``no_mid``), and only then is the raw ``payload`` kept.
     """
     log, ts = F.col("log"), F.col("log.ts")
-    datable_ts = F.when(is_datable(ts), ts)
+    local_ts = local_ms(ts, zone)
     reason = (
         F.when(log.isNull(), "not_json")
-        .when(datable_ts.isNull(), "bad_ts")
+        .when(local_ts.isNull(), "bad_ts")
         .when(log["common"]["mid"].isNull(), "no_mid")
     )
     return with_json_object(records, "payload", LOG_PAYLOAD, "log").select(
@@ -37,8 +37,8 @@ def decode_log(records: DataFrame) -> DataFrame:
         "log.common.*",
         "log.page.*",
         ts,
-        utc_day(datable_ts).alias("dt"),
-        utc_hour(datable_ts).alias("hr"),
+        utc_day(local_ts).alias("dt"),
+        utc_hour(local_ts).alias("hr"),
         log["page"].isNotNull().alias("has_page"),
         (log["page"].isNotNull() & log["page"]["last_page_id"].isNull()).alias("is_entry"),
     )
@@ -75,7 +75,8 @@ def entries(views: DataFrame) -> DataFrame:
     return views.where(F.col("last_page_id").isNull())
 
 
-def daily_visits(views: DataFrame) -> DataFrame:
-    """Each device's earliest entry of each ``date``, with its day and hour as text."""
-    visits = first_per_key(entries(views), ["date", "mid"], ["ts", "seq"])
-    return visits.withColumns({"dt": F.col("date").cast("string"), "hr": utc_hour(F.col("ts"))})
+def daily_visits(logs: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    """Each device's earliest entry among page ``logs`` of each day in ``zone``, with its day and hour as text."""
+    dated = entries(logs).withColumn("local_ts", local_ms(F.col("ts"), zone)).dropna(subset="local_ts")
+    visits = first_per_key(dated.withColumn("date", utc_date(F.col("local_ts"))), ["date", "mid"], ["ts", "seq"])
+    return visits.withColumns({"dt": F.col("date").cast("string"), "hr": utc_hour(F.col("local_ts"))})

@@ -33,12 +33,6 @@ class Period:
         """The first day of the longest window."""
         return self.as_of - timedelta(days=self.spans[-1])
 
-    @property
-    def years(self) -> tuple[date, date]:
-        """The start and the end of the calendar years that the windows touch; clocks outside them are wrong."""
-        last_day = self.as_of - timedelta(days=1)
-        return date(self.first_day.year, 1, 1), date(last_day.year + 1, 1, 1)
-
     def holds(self, day: str, span: int | None = None) -> Column:
         """Whether the column ``day``, a date or its text, lies in one window: by default that named in ``days``."""
         return F.datediff(F.lit(self.as_of), F.col(day).try_cast("date")).between(1, span or F.col("days"))

@@ -15,13 +15,13 @@ def _han_runs(text: str) -> Column:
     return F.explode(F.regexp_extract_all(text, F.lit(f"{HAN}+"), 0))
 
 
-def _with_pieces(runs: DataFrame) -> DataFrame:
-    """One row per ``piece`` of the column ``run`` that has the length of a word, with its two neighbours."""
+def _with_pieces(runs: DataFrame, longest: int) -> DataFrame:
+    """One row per ``piece`` of the column ``run`` of two to ``longest`` characters, with its two neighbours."""
     signs, start, size = F.col("signs"), F.col("start"), F.col("size")
     placed = (
         runs.withColumn("signs", F.regexp_extract_all("run", F.lit(HAN), 0))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(signs) - 1)))
-        .withColumn("size", F.explode(F.lit(list(range(2, LONGEST_WORD + 1)))))
+        .withColumn("size", F.explode(F.lit(list(range(2, max(longest, 2) + 1)))))
     )
     return placed.where(start + size <= F.size(signs)).withColumns(
         {
@@ -32,8 +32,8 @@ def _with_pieces(runs: DataFrame) -> DataFrame:
     )
 
 
-def learn_words(texts: DataFrame, text: str) -> DataFrame:
-    """The strings of Han characters in the column ``text`` that behave like a ``word``.
+def learn_words(texts: DataFrame, text: str, longest: int = LONGEST_WORD) -> DataFrame:
+    """The strings of up to ``longest`` Han characters in the column ``text`` that behave like a ``word``.
 
     A word has varied neighbours on both sides, where every start and end of a run counts as another neighbour.
     Its strength is that variety times its length, and it is stronger than any two parts that it could be cut into
@@ -43,7 +43,7 @@ def learn_words(texts: DataFrame, text: str) -> DataFrame:
     def variety(side: str) -> Column:
         return F.count_distinct(side) + F.count_if(F.col(side).isNull())
 
-    pieces = _with_pieces(texts.select(_han_runs(text).alias("run")).distinct()).groupBy("piece")
+    pieces = _with_pieces(texts.select(_han_runs(text).alias("run")).distinct(), longest).groupBy("piece")
     varied = pieces.agg(F.least(variety("before"), variety("after")).alias("variety"))
     strength = (F.col("variety") * F.length("piece")).alias("strength")
     candidates = staged(varied.where(F.col("variety") >= MIN_VARIETY).select("piece", strength), "candidate-words")
@@ -59,13 +59,14 @@ def learn_words(texts: DataFrame, text: str) -> DataFrame:
     return cuts.groupBy(word).agg(holds.alias("holds")).where("holds").select(word)
 
 
-def with_words(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
+def with_words(texts: DataFrame, text: str, dictionary: DataFrame, longest: int = LONGEST_WORD) -> DataFrame:
     """Add ``terms`` to rows that differ in the column ``text``, with words in place of single Han characters.
 
     From left to right the longest word of the ``dictionary`` is taken, and the characters between two known
-    words form one unknown word. The dictionary is joined in, so it may be of any size.
+    words form one unknown word. The dictionary is joined in, so it may be of any size; ``longest`` is the length of
+    its longest word.
     """
-    pieces = _with_pieces(texts.select(text, _han_runs(text).alias("run")))
+    pieces = _with_pieces(texts.select(text, _han_runs(text).alias("run")), longest)
     known = pieces.select(text, F.col("piece").alias("word")).join(dictionary, "word", "left_semi")
     # In descending order a word stands before the words that it starts with, and so is tried first.
     choices = known.groupBy(text).agg(F.array_join(F.sort_array(F.collect_set("word"), asc=False), "|").alias("choice"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.defaults import AS_OF, HISTORY_START, LIVE_DATE, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
-from shoptide.functions.times import as_date, hours_of_day, is_datable, utc_date, utc_hour
+from shoptide.functions.times import UTC_ZONE, as_date, hours_of_day, utc_date, utc_hour
 from shoptide.operators.joins import zero_filled
 from shoptide.operators.logs import daily_visits, decode_log, entries, live_entries, page_logs, page_views
-from shoptide.operators.periods import Period, calendar
+from shoptide.operators.periods import calendar
 from shoptide.sinks.results import daily_active_table
 from shoptide.sources.tables import read_table
 from shoptide.workspace import new_folder
@@ -53,14 +53,13 @@ def dau_realtime_answer(spark: SparkSession, data_dir: str, day: date | str = LI
     return live_answer(spark, output, day)
 
 
-def dau_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the daily active table from the log history, and return the table.
+def dau_backfill(spark: SparkSession, data_dir: str, output: str | None = None, zone: str = UTC_ZONE) -> DataFrame:
+    """Rebuild the daily active table by the days of ``zone`` from the log history, and return the table.
 
     Each device's earliest entry of a day counts, whenever it arrived. Days that the history lacks stay as they are.
     """
     table = daily_active_table(spark, output or new_folder(spark, "dau-backfill"))
-    logs = page_logs(read_table(spark, data_dir, "app_log")).where(is_datable(F.col("ts")))
-    table.replace(daily_visits(logs.withColumn("date", utc_date(F.col("ts")))))
+    table.replace(daily_visits(page_logs(read_table(spark, data_dir, "app_log")), zone))
     # A new table has no superseded rows to leave out.
     return (table.read() if output else table.scan()).drop("seq")
 
@@ -104,7 +103,11 @@ def _active_dates(log: DataFrame, since: date, until: date) -> DataFrame:
 
 
 def rolling_active_devices(
-    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    as_of: date = AS_OF,
+    since: date = PLAUSIBLE_FROM,
 ) -> DataFrame:
     """For every date, the devices active in the 1, 7 and 30 dates up to it, and the first over the last.
 
@@ -112,8 +115,7 @@ def rolling_active_devices(
     per day by plain sums, and its rows are never copied into windows.
     """
     longest = max(ROLLING_SPANS.values())
-    plausible_from, _ = Period.of(as_of, (as_of - first_day).days).years
-    since = max(plausible_from, first_day - timedelta(days=longest))
+    since = max(since, first_day - timedelta(days=longest))
     active = _active_dates(read_table(spark, data_dir, "app_log"), since, as_of)
     pause = F.datediff(F.lead("date").over(Window.partitionBy("mid").orderBy("date")), "date")
     reaches = active.withColumn("reach", F.least(pause, F.lit(longest))).groupBy("date", "reach").count()

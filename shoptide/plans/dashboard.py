@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide import files
-from shoptide.defaults import AS_OF, CHART_BARS, REPORT_SPANS
+from shoptide.defaults import AS_OF, CHART_BARS, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, REPORT_SPANS
 from shoptide.functions.labels import FUNNEL_STEPS
 from shoptide.operators.joins import stack
 from shoptide.operators.orders import dated_orders
@@ -25,18 +25,20 @@ FIGURE = "as_of STRING, panel STRING, days INT, labels STRING, metric STRING, va
 _NUMERIC_LABELS = ("rank", "step", "spu_id")
 
 
-def panels(spark: SparkSession, data_dir: str, period: Period, num: int = CHART_BARS) -> list[tuple[str, DataFrame]]:
+def panels(
+    spark: SparkSession, data_dir: str, period: Period, num: int, since: date, until: date
+) -> list[tuple[str, DataFrame]]:
     """Every panel's name and rows; the flow chart comes in two parts. They share a few stored summaries."""
     tables = ["order_info", "order_detail", "user_info", "sku_info", "base_province"]
     order_messages, line_messages, users, skus, provinces = read_tables(spark, data_dir, *tables)
-    views, weight = traffic.weighted_views(spark, data_dir, period.years[0], period.as_of), F.count("*").alias("views")
+    views, weight = traffic.weighted_views(spark, data_dir, since, period.as_of), F.count("*").alias("views")
     funnel_page = F.when(F.col("page_id").isin(*FUNNEL_STEPS), F.col("page_id")).alias("page_id")
 
     orders = dated_orders(order_messages)
     summaries = {
         "views-by-page": views.groupBy("date", "ch", "last_page_id", "page_id").agg(weight),
         "views-by-device": views.groupBy("date", "mid", funnel_page).agg(weight),
-        "sessions": traffic.dated_sessions(spark, data_dir, period),
+        "sessions": traffic.dated_sessions(spark, data_dir, period, since, until),
         "orders": orders.select("create_date", "user_id", "province_id", "total_amount"),
         "sku-sales": trade.sku_sales(orders, line_messages, period),
     }
@@ -92,10 +94,12 @@ def dashboard_refresh_job(
     as_of: date = AS_OF,
     spans: Sequence[int] = REPORT_SPANS,
     num: int = CHART_BARS,
+    since: date = PLAUSIBLE_FROM,
+    until: date = PLAUSIBLE_UNTIL,
 ) -> DataFrame:
     """Compute every panel for every date range, publish them together as a new edition, and return that."""
     output, period = output or new_folder(spark, "dashboard"), Period.of(as_of, spans)
-    figures = stack(as_figures(panel, rows) for panel, rows in panels(spark, data_dir, period, num))
+    figures = stack(as_figures(panel, rows) for panel, rows in panels(spark, data_dir, period, num, since, until))
     edition = f"{output}/dashboard/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     figures.select(F.lit(period.as_of.isoformat()).alias("as_of"), "*").hint("rebalance").write.parquet(edition)
     files.touch(spark, f"{edition}/_PUBLISHED")

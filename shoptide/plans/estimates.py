@@ -78,11 +78,17 @@ def estimated_visitors(spark: SparkSession, output: str, as_of: date | str, days
 
 
 def visitor_summary_rollup(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF, days: Days = REPORT_SPANS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    days: Days = REPORT_SPANS,
+    since: date = PLAUSIBLE_FROM,
+    until: date = PLAUSIBLE_UNTIL,
 ) -> DataFrame:
-    """Store the visitor summaries of every day in the windows' years, and return the ``estimated_visitors``."""
+    """Store the visitor summaries of every plausible day, and return the ``estimated_visitors``."""
     output, period = output or new_folder(spark, "visitor-summaries"), Period.of(as_of, days)
-    views = page_views(read_table(spark, data_dir, "app_log"), *period.years)
+    views = page_views(read_table(spark, data_dir, "app_log"), since, max(until, period.as_of))
     visitor_summaries_table(spark, output).replace(visitor_summaries(views))
     return estimated_visitors(spark, output, as_of, days)
 

@@ -4,6 +4,7 @@
 day asked for. The functions of a folder of input tables work that day out first.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from shoptide.defaults import AS_OF, PAGE_SIZE, SEARCH_DATE, SEARCH_KEYWORD
 from shoptide.functions.labels import AGE_BANDS, age_band, gender_label
 from shoptide.functions.text import SCORE_DECIMALS, highlight, keyword_terms
 from shoptide.functions.times import as_date
+from shoptide.operators.joins import stack
 from shoptide.operators.orders import lines_of_day, with_buyer
 from shoptide.operators.ranking import page_of
 from shoptide.operators.search import distinct_names, holding_all, term_counts, with_score
@@ -78,10 +80,18 @@ def _age_bands(lines: DataFrame, keyword: str) -> DataFrame:
 def detail_by_item(
     spark: SparkSession, output: str, keyword: str, day: date | str, page_no: int = 1, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """One page of the day's matching lines, best match first, with the terms marked and the number of all hits."""
+    """One page of the day's matching lines, best match first, with the terms marked and the ``total`` of all hits.
+
+    A page without lines is one row that has only the total, which tells a page past the end from no hits at all.
+    """
+    lines, wanted = _stored_day(spark, output, day), keyword_terms(spark, keyword)
+    total = holding_all(lines, wanted).agg(F.count("*").alias("total"))
+    return stack([_page(lines, wanted, page_no, page_size), total.where(F.col("total") <= (page_no - 1) * page_size)])
+
+
+def _page(lines: DataFrame, wanted: Sequence[str], page_no: int, page_size: int) -> DataFrame:
     if page_no < 1 or page_size < 1:
         raise ValueError(f"page number and size must be at least 1, not {page_no} and {page_size}")
-    lines, wanted = _stored_day(spark, output, day), keyword_terms(spark, keyword)
     hits = with_score(holding_all(lines, wanted), distinct_names(lines), term_counts(wanted))
     distance = F.round(-F.col("score"), SCORE_DECIMALS).alias("distance")
     hits = hits.select(distance, "detail_id", "total", *DETAIL_COLUMNS)
@@ -129,5 +139,6 @@ def item_detail_page(
     page_size: int = PAGE_SIZE,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """One page of a day's lines that match the keyword, by relevance."""
-    return detail_by_item(spark, wide_table_of_day(spark, data_dir, day, as_of), keyword, day, page_no, page_size)
+    """The lines on one page of a day's matches, by relevance: ``detail_by_item`` from the history."""
+    lines = _stored_day(spark, wide_table_of_day(spark, data_dir, day, as_of), day)
+    return _page(lines, keyword_terms(spark, keyword), page_no, page_size)

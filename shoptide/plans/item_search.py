@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, SEARCH_KEYWORD
 from shoptide.functions.parsing import computed_once
-from shoptide.functions.text import highlight, keyword_terms, term_set
+from shoptide.functions.text import HAN, highlight, keyword_terms, term_set
 from shoptide.functions.times import as_date
 from shoptide.operators.joins import lookup, stack
 from shoptide.operators.logs import SEARCH_PAGE, page_views
@@ -22,7 +22,7 @@ from shoptide.operators.search import (
     with_each_term,
     with_score,
 )
-from shoptide.operators.words import learn_words, with_words, word_count
+from shoptide.operators.words import LONGEST_WORD, learn_words, with_words, word_count
 from shoptide.sinks.tables import Table
 from shoptide.sources.tables import read_table, read_tables
 from shoptide.workspace import new_folder, staged
@@ -36,8 +36,10 @@ _POSTING_BITS = 18
 def item_search_any_term(spark: SparkSession, data_dir: str, keyword: str = ANY_TERM_QUERY) -> DataFrame:
     """Every line whose name has any term of the keyword, with its BM25 score over the whole history."""
     lines, wanted = latest(read_table(spark, data_dir, "order_detail")), keyword_terms(spark, keyword)
-    hits = with_score(holding_any(lines, wanted), distinct_names(lines), term_counts(wanted))
-    return hits.select(F.col("id").alias("detail_id"), "matched_terms", "score")
+    lines = staged(lines.select(F.col("id").alias("detail_id"), "sku_name"), "lines")
+    names = distinct_names(lines)
+    hits = with_score(holding_any(names.drop("terms"), wanted), names, term_counts(wanted))
+    return lookup(lines, hits, "sku_name", "inner").select("detail_id", "matched_terms", "score")
 
 
 def item_search_highlight(spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD) -> DataFrame:
@@ -114,21 +116,41 @@ def search_keyword_demand(
 
 
 def item_search_word_segmented(
-    spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keyword: str = SEARCH_KEYWORD,
+    day: date | None = None,
+    longest_word: int = LONGEST_WORD,
 ) -> DataFrame:
     """The lines, of all days or of one, that have every *word* of the keyword, with a BM25 score over words.
 
     A search by single characters finds 手机 (phone) in 手冲咖啡机 (coffee maker); this one doesn't. Part of a
-    longer word, as in 手机壳 (phone case), is found but counts less. The words are learned from all ordered names.
+    longer word, as in 手机壳 (phone case), is found but counts less. Words of up to ``longest_word`` characters are
+    learned from all ordered names.
     """
+    names = read_table(spark, data_dir, "order_detail").select("sku_name").distinct()
+    return _search_by_words(spark, data_dir, keyword, day, learn_words(names, "sku_name", longest_word), longest_word)
+
+
+def item_search_listed_words(
+    spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD, day: date | None = None
+) -> DataFrame:
+    """``item_search_word_segmented`` with the shop's own word list, of which all entries in Han characters count."""
+    listed = read_table(spark, data_dir, "search_words").where(F.col("word").rlike(rf"\A{HAN}+\z"))
+    longest = listed.agg(F.zeroifnull(F.max(F.length("word")))).first()[0]
+    return _search_by_words(spark, data_dir, keyword, day, listed.select("word"), longest)
+
+
+def _search_by_words(
+    spark: SparkSession, data_dir: str, keyword: str, day: date | None, dictionary: DataFrame, longest_word: int
+) -> DataFrame:
     orders, line_messages = read_tables(spark, data_dir, "order_info", "order_detail")
-    dictionary = learn_words(line_messages.select("sku_name").distinct(), "sku_name")
     searched = lines_of_day(orders, line_messages, day) if day else dated_lines(orders, line_messages)
     lines = staged(searched.select("detail_id", "order_id", "create_date", "sku_name"), "lines")
     # The keyword is cut along with the names, as a name without lines.
     asked = spark.range(1).select(F.lit(keyword or "").alias("sku_name"))
     texts = stack([lines, asked]).groupBy("sku_name").agg(F.count("detail_id").alias("lines"))
-    texts = staged(with_words(texts, "sku_name", dictionary), "names")
+    texts = staged(with_words(texts, "sku_name", dictionary, longest_word), "names")
     wanted = sorted(set(texts.where(F.col("sku_name") == (keyword or "")).first()["terms"]))
 
     names = texts.where((F.col("lines") > 0) & (F.size("terms") > 0))

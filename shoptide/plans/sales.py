@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoptide.defaults import AS_OF, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.functions.times import DAY_MS, epoch_ms_of
 from shoptide.operators.joins import stack
-from shoptide.operators.logs import entries, page_views
-from shoptide.operators.orders import dated_orders, lines_of, order_side, with_product
+from shoptide.operators.logs import PRODUCT_PAGE, entries, page_views
+from shoptide.operators.orders import dated_lines, dated_orders, lines_of, order_side, with_product
 from shoptide.operators.periods import Period
 from shoptide.operators.ranking import latest, top_per_group
 from shoptide.operators.scans import previous, scan
@@ -74,6 +74,41 @@ def top_skus_per_province(
     return best.select("province_id", "rank", "sku_id", "units", "amount")
 
 
+def sku_view_conversion(
+    spark: SparkSession, data_dir: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
+) -> DataFrame:
+    """Each product's page views and orders per day, and the signed-in viewers who ordered it after a view that day.
+
+    Views and orders are summed per account first, which then only needs its first view and its last order. So a
+    best seller or a busy account forms no pairs.
+    """
+    log, orders, lines, skus = read_tables(spark, data_dir, "app_log", "order_info", "order_detail", "sku_info")
+    views = page_views(log, since, until).where(F.col("page_id") == PRODUCT_PAGE)
+    viewed = views.select(F.col("date").cast("string").alias("dt"), "item", "uid", F.col("ts").alias("viewed_ms"))
+    ordered = dated_lines(orders.withColumn("ordered_ms", epoch_ms_of(F.col("create_time"))), lines).select(
+        F.col("create_date").alias("dt"),
+        F.col("sku_id").cast("string").alias("item"),
+        F.col("user_id").cast("string").alias("uid"),
+        "ordered_ms",
+        "order_id",
+    )
+    accounts = stack([viewed, ordered.distinct()]).groupBy("dt", "item", "uid").agg(
+        F.count("viewed_ms").alias("views"),
+        F.count("order_id").alias("orders"),
+        (F.max("ordered_ms") >= F.min("viewed_ms")).alias("went_on"),
+    )
+    is_viewer = (F.col("uid") != "") & (F.col("views") > 0)
+    products = accounts.groupBy("dt", "item").agg(
+        F.sum("views").alias("view_count"),
+        F.count_if(is_viewer).alias("viewers"),
+        F.sum("orders").alias("order_count"),
+        F.count_if(is_viewer & F.col("went_on")).alias("converted"),
+    )
+    known = products.join(skus.select(F.col("id").cast("string"), "id").toDF("item", "sku_id"), "item")
+    conversion = F.try_divide(100 * F.col("converted"), "viewers").alias("conversion_pct")
+    return known.select("dt", "sku_id", *products.columns[2:], conversion)
+
+
 def order_channel_attribution(
     spark: SparkSession,
     data_dir: str,

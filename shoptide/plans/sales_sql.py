@@ -38,6 +38,25 @@ SELECT province_id, (row_number() OVER (PARTITION BY province_id ORDER BY units
        sku_id, units, amount
 FROM sold QUALIFY rank <= 3"""
 
+SKU_VIEW_CONVERSION = f"""
+WITH {ORDERS}, {PAGE_VIEWS},
+viewed AS (
+    SELECT day, s.id AS sku_id, uid, ts FROM views JOIN sku_info s ON s.id::VARCHAR = item WHERE page_id = 'good_detail'
+),
+ordered AS (
+    SELECT l.day, sku_id, order_id, l.user_id::VARCHAR AS uid, epoch_ms(try_cast(o.create_time AS TIMESTAMP)) AS ts
+    FROM dated_lines l JOIN last_orders o ON o.id = order_id JOIN sku_info s ON s.id = sku_id
+),
+followed AS (
+    SELECT *, EXISTS (
+        FROM ordered o WHERE o.day = v.day AND o.sku_id = v.sku_id AND o.uid = v.uid AND o.ts >= v.ts) AS went_on
+    FROM viewed v
+)
+SELECT day::VARCHAR AS dt, sku_id, count(went_on) AS view_count, count(DISTINCT nullif(uid, '')) AS viewers,
+       count(DISTINCT order_id) AS order_count, count(DISTINCT uid) FILTER (went_on) AS converted,
+       100 * converted / nullif(viewers, 0) AS conversion_pct
+FROM (FROM followed UNION ALL BY NAME SELECT day, sku_id, order_id FROM ordered) GROUP BY day, sku_id"""
+
 ORDER_CHANNEL_ATTRIBUTION = f"""
 WITH {ORDERS}, {PAGE_VIEWS},
 placed AS (SELECT *, epoch_ms(try_cast(create_time AS TIMESTAMP)) AS placed_ms FROM last_orders WHERE day IS NOT NULL),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptide.defaults import AS_OF, REPORT_SPANS
+from shoptide.defaults import AS_OF, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, REPORT_SPANS
 from shoptide.functions.labels import FUNNEL_STEPS, funnel_step
 from shoptide.functions.times import utc_date
 from shoptide.operators.joins import lookup, zero_filled
@@ -26,9 +26,12 @@ def weighted_views(spark: SparkSession, data_dir: str, since: date, until: date)
     return page_views(read_table(spark, data_dir, "app_log"), since, until).withColumn("views", F.lit(1))
 
 
-def dated_sessions(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    """Every session of the period's years, whole, with the ``date`` on which it began."""
-    visits = sessions(weighted_views(spark, data_dir, *period.years))
+def dated_sessions(spark: SparkSession, data_dir: str, period: Period, since: date, until: date) -> DataFrame:
+    """Every session of the views with a plausible date, with the ``date`` on which it began.
+
+    Dates from ``since`` up to ``until`` are plausible, and so are later ones up to the day of the report.
+    """
+    visits = sessions(weighted_views(spark, data_dir, since, max(until, period.as_of)))
     return visits.select(utc_date(F.col("start_ts")).alias("date"), "mid", "ch", "page_count", "duration_ms")
 
 
@@ -77,10 +80,12 @@ def traffic_totals(views: DataFrame, period: Period) -> DataFrame:
     return zero_filled(counts, period.windows(views.sparkSession))
 
 
-def visit_totals(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: Days = REPORT_SPANS) -> DataFrame:
-    """Tiles: page views, visitors, and visitors seen for the first time."""
+def visit_totals(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: Days = REPORT_SPANS, since: date = PLAUSIBLE_FROM
+) -> DataFrame:
+    """Tiles: page views, visitors, and visitors seen for the first time. Dates before ``since`` are wrong clocks."""
     period = Period.of(as_of, days)
-    return traffic_totals(weighted_views(spark, data_dir, period.years[0], period.as_of), period)
+    return traffic_totals(weighted_views(spark, data_dir, since, period.as_of), period)
 
 
 def new_and_old_visitors(visits: DataFrame, period: Period) -> DataFrame:
@@ -107,10 +112,17 @@ def new_and_old_visitors(visits: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def new_visit_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: Days = REPORT_SPANS) -> DataFrame:
+def new_visit_stats(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: Days = REPORT_SPANS,
+    since: date = PLAUSIBLE_FROM,
+    until: date = PLAUSIBLE_UNTIL,
+) -> DataFrame:
     """Table: views, visitors, bounce rate, visit length and depth of new against returning visitors."""
     period = Period.of(as_of, days)
-    return new_and_old_visitors(dated_sessions(spark, data_dir, period), period)
+    return new_and_old_visitors(dated_sessions(spark, data_dir, period, since, until), period)
 
 
 def channel_shares(views: DataFrame, period: Period) -> DataFrame:
@@ -138,11 +150,16 @@ def channel_bounces(visits: DataFrame, period: Period) -> DataFrame:
 
 
 def channel_bounce_rate(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: Days = REPORT_SPANS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: Days = REPORT_SPANS,
+    since: date = PLAUSIBLE_FROM,
+    until: date = PLAUSIBLE_UNTIL,
 ) -> DataFrame:
     """Bars: the share of one-page sessions by channel."""
     period = Period.of(as_of, days)
-    return channel_bounces(dated_sessions(spark, data_dir, period), period)
+    return channel_bounces(dated_sessions(spark, data_dir, period, since, until), period)
 
 
 def page_links(views: DataFrame, period: Period) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.functions.labels import FUNNEL_STEPS
 from shoptide.functions.times import MINUTE_MS, utc_day
-from shoptide.operators.graphs import component_roots, page_rank, reach_chances
+from shoptide.operators.graphs import SMALL_CHAIN_STATES, SMALL_GRAPH_EDGES, component_roots, page_rank, reach_chances
 from shoptide.operators.joins import lookup
 from shoptide.operators.logs import PAYMENT_PAGE, PRODUCT_PAGE, page_views
 from shoptide.operators.scans import previous, scan
@@ -78,7 +78,11 @@ def session_paths(
 
 
 def page_payment_chance(
-    spark: SparkSession, data_dir: str, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    since: date = PLAUSIBLE_FROM,
+    until: date = PLAUSIBLE_UNTIL,
+    small_chain_states: int = SMALL_CHAIN_STATES,
 ) -> DataFrame:
     """Per channel and page, the chance to pay before leaving, if visitors move on as the channel's sessions do."""
     counts = page_steps(_views(spark, data_dir, since, until)).groupBy("ch", "from_page", "page_id").count()
@@ -88,7 +92,7 @@ def page_payment_chance(
     steps = counts.select(F.col("from_page").alias("state"), "chain", F.col("page_id").alias("target"), "count")
     share = F.zeroifnull(F.col("count") / F.col("view_count")).alias("share")
     moves = pages.join(steps, ["state", "chain"], "left").select("chain", "state", "target", share)
-    chances = pages.join(reach_chances(moves, PAYMENT_PAGE), ["state", "chain"])
+    chances = pages.join(reach_chances(moves, PAYMENT_PAGE, small_chain_states), ["state", "chain"])
     return chances.select("ch", F.col("state").alias("page_id"), "view_count", "chance")
 
 
@@ -107,7 +111,9 @@ def sku_browse_rank(
     return page_rank(nodes, steps.dropna(subset="source"), RANK_ITERATIONS, RANK_DAMPING).toDF("item", "score")
 
 
-def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_identity_groups(
+    spark: SparkSession, data_dir: str, small_graph_edges: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
     """Each device with its group: all devices and accounts that are linked to it by sign-ins, however indirectly."""
     log = read_table(spark, data_dir, "app_log").where(F.col("mid") != "")
     sign_ins = staged(log.select("mid", F.nullif("uid", F.lit("")).alias("uid")).distinct(), "sign-ins")
@@ -115,7 +121,7 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     # An account is stood for by one of its devices, which leaves a graph of devices alone.
     anchors = links.groupBy("uid").agg(F.min("mid").alias("anchor"))
     anchored = lookup(sign_ins, anchors, "uid")
-    roots = component_roots(anchored.select(F.col("anchor").alias("a"), F.col("mid").alias("b")))
+    roots = component_roots(anchored.select(F.col("anchor").alias("a"), F.col("mid").alias("b")), small_graph_edges)
 
     devices = anchored.groupBy("mid").agg(F.count_if(F.col("mid") == F.col("anchor")).alias("accounts"))
     devices = devices.join(roots.withColumnRenamed("node", "mid"), "mid", "left")

@@ -66,6 +66,7 @@ TABLES = {
     ),
     "base_province": "id BIGINT, name STRING, area_code STRING, iso_code STRING, iso_3166_2 STRING",
     "saved_offsets": "topic STRING, group_id STRING, partition_no INT, next_seq BIGINT",
+    "search_words": "id BIGINT, word STRING, frequency BIGINT",
     "item_requests": (
         "request_id BIGINT, endpoint STRING, item_name STRING, item_date STRING, t STRING, page_no INT, page_size INT"
     ),

@@ -62,7 +62,7 @@ def test_missing_or_too_few_days_mean_seven(days):
 
 
 def test_a_period_across_new_year_trusts_clocks_of_both_years():
-    assert Period.of("2026-01-03", 7).years == (date(2025, 1, 1), date(2027, 1, 1))
+    assert Period.of("2026-01-03", 7).first_day == date(2025, 12, 27)
 
 
 def test_numbers_in_text(spark):

@@ -38,6 +38,10 @@ def test_identity_groups(spark, data_dir):
     assert_rows(visitor_identity_groups(spark, data_dir), identity_groups(data_dir))
 
 
+def test_identity_groups_by_contraction_alone(spark, sample_dir):
+    assert_rows(visitor_identity_groups(spark, sample_dir, small_graph_edges=0), identity_groups(sample_dir))
+
+
 def test_a_device_and_an_account_of_one_name_are_different_things(spark, tmp_path):
     sign_ins = [("1", "2"), ("2", "3"), ("😀", "3"), ("￮", "4"), ("😀", "4"), ("alone", ""), ("", "2"), (None, "2")]
     data_dir = add_tables(tmp_path, app_log=messages(*[view(mid, 0, uid=uid) for mid, uid in sign_ins]))
@@ -90,6 +94,18 @@ def test_payment_chances(spark, data_dir):
     assert_rows(page_payment_chance(splitting(spark), data_dir), payment_chances(data_dir))
 
 
+def test_payment_chances_by_iteration_alone(spark, tmp_path):
+    routes = {"a": "home cart payment", "b": "home cart home", "c": "home", "d": "home home", "e": "cart"}
+    views = [
+        view(mid, second, page, last, ch=channel)
+        for channel in ("web", None)
+        for mid, route in routes.items()
+        for second, (last, page) in enumerate(pairwise([None, *route.split()]), 100 * bool(channel))
+    ]
+    data_dir = add_tables(tmp_path, app_log=messages(*views))
+    assert_rows(page_payment_chance(spark, data_dir, small_chain_states=0), payment_chances(data_dir))
+
+
 @pytest.mark.parametrize("small_chain_states", [2, 10])
 def test_large_chains_are_iterated_to_the_same_chances(spark, small_chain_states):
     moves = [

@@ -43,13 +43,14 @@ def test_pages_follow_one_another(spark, output):
     everything = detail_by_item(spark, output, "max", DAY, page_size=1_000_000).collect()
     assert [row.rank for row in everything] == list(range(1, everything[0].total + 1))
     assert detail_by_item(spark, output, "max", DAY, page_no=3, page_size=4).collect() == everything[8:12]
-    assert detail_by_item(spark, output, "max", DAY, page_no=2**31 - 1).collect() == []
+    past_the_end = detail_by_item(spark, output, "max", DAY, page_no=2**31 - 1)
+    assert_rows(past_the_end.select("total", "rank", "detail_id"), [(len(everything), None, None)])
 
 
 @pytest.mark.parametrize("keyword, day", [("+++", DAY), (None, DAY), ("pro", "1999-01-01")])
 def test_no_terms_or_no_orders_mean_no_hits(spark, output, keyword, day):
     assert stats_by_item(spark, output, keyword, day, "age").collect() == []
-    assert detail_by_item(spark, output, keyword, day).collect() == []
+    assert_rows(detail_by_item(spark, output, keyword, day).select("total", "detail_id"), [(0, None)])
     assert [row.value for row in age_bands_by_item(spark, output, keyword, day).collect()] == [0, 0, 0]
 
 
