@@ -31,7 +31,7 @@ from shoptide.plans import (
 )
 from shoptide.session import build_session
 from shoptide.sources.snapshots import Snapshots
-from shoptide.streaming import daily_active, live_sales, logs, order_wide, payments, router, traffic
+from shoptide.streaming import daily_active, live_sales, logs, order_wide, payments, router, status_sales, traffic
 from shoptide.streaming.jobs import Jobs
 from shoptide.streaming.runner import Run
 from shoptide.workspace import scratch_space
@@ -76,6 +76,7 @@ EXPORTS = (
     daily_active.daily_active_rows,
     daily_active.hourly_curve,
     daily_active.new_devices,
+    daily_active.visits_with_origin,
     item_search.indexed_hits,
     item_search.term_statistics,
     live_sales.numbered_orders,
@@ -89,7 +90,11 @@ EXPORTS = (
     payments.unpaid_orders,
     router.published_messages,
     router.routed_rows,
+    router.routed_since_takeover,
+    status_sales.sales_by_status,
+    traffic.all_sessions,
     traffic.channel_traffic,
+    traffic.closed_sessions,
 )
 
 

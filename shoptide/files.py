@@ -24,6 +24,13 @@ def folders_with(spark: SparkSession, parent: str, marker: str) -> set[str]:
     return {found.getPath().getParent().toString() for found in storage.globStatus(pattern) or ()}
 
 
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, those changed last first; on storage that can't tell, the highest first."""
+    storage, location = _resolve(spark, pattern)
+    found = [(entry.getModificationTime(), entry.getPath().toString()) for entry in storage.globStatus(location) or ()]
+    return [path for _, path in sorted(found, reverse=True)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     storage, location = _resolve(spark, path)

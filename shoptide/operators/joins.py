@@ -2,12 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # The most key hashes that are broadcast: 16 MB of them.
 BROADCAST_KEYS = 2_000_000
+# The most ranges of ids that a scan is asked for.
+KEY_RANGES = 64
+
+# Ids that agree in all but these last bits are summed up as one range, in at most so many rows.
+_STRETCH_BITS = 10
+_STRETCHES = 16_381
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,24 +28,46 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str], extent: Row | None = None) -> DataFrame:
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str], extents: list[Row] | None = None) -> DataFrame:
     """``stored`` with all rows whose ``keys`` occur in ``batch``, and, where that is cheap, with hardly any others.
 
-    The range of the first key reaches the scan, which skips most of a table whose ids rise with time. The keys of
-    a small batch are also broadcast, so that the table is never shuffled for it. Pass the batch's ``key_extent``
-    if it is known.
+    If the first key is an id, its ranges in the batch reach the scan, which skips the other files and pages of a
+    table that is sorted by it. The keys of a small batch are also broadcast, so that the table is never shuffled
+    for it. Pass the batch's ``key_extents`` if they are known.
     """
-    size, lowest, highest = extent or batch.agg(key_extent(keys)).first()[0]
-    in_range = stored.where(F.col(keys[0]).isNull() | F.col(keys[0]).between(lowest, highest))
-    if size > BROADCAST_KEYS:
-        return in_range
+    extents = key_extents(batch, keys) if extents is None else extents
+    if _is_id(batch, keys[0]):
+        spans = _covering([(extent.lowest, extent.highest) for extent in extents if extent.lowest is not None])
+        ranges = [f"{keys[0]} >= {lowest}L AND {keys[0]} <= {highest}L" for lowest, highest in spans]
+        stored = stored.where(" OR ".join([f"{keys[0]} IS NULL", *ranges]))
+    if sum(extent.size for extent in extents) > BROADCAST_KEYS:
+        return stored
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
-    return in_range.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
+def key_extents(batch: DataFrame, keys: Sequence[str], *also: Column) -> list[Row]:
+    """For each stretch of neighbouring ids in ``batch``: its ``size``, ``lowest`` and ``highest`` id, and ``also``."""
+    key = F.col(keys[0]) if _is_id(batch, keys[0]) else F.lit(None).cast("bigint")
+    stretches = batch.groupBy(F.pmod(F.shiftright(key, _STRETCH_BITS), F.lit(_STRETCHES)).alias("stretch"))
+    extent = [F.count("*").alias("size"), F.min(key).alias("lowest"), F.max(key).alias("highest")]
+    return stretches.agg(*extent, *also).collect()
+
+
+def _is_id(rows: DataFrame, column: str) -> bool:
+    return dict(rows.dtypes)[column] == "bigint"
 
 
-def key_extent(keys: Sequence[str]) -> Column:
-    """Aggregate: the number of rows, and the lowest and the highest value of their first key."""
-    return F.struct(F.count("*"), F.min(keys[0]), F.max(keys[0]))
+def _covering(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``KEY_RANGES`` ranges that cover ``spans`` and leave out the widest gaps between them."""
+    if not spans:
+        return []
+    starts, ends = zip(*sorted(spans))
+    ends = list(accumulate(ends, max))
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if start - end > 2**_STRETCH_BITS]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1])
+    borders = [starts[0], *(border for gap in widest for border in gap), ends[-1]]
+    return list(zip(borders[::2], borders[1::2]))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

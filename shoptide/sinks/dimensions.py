@@ -19,20 +19,23 @@ from shoptide.operators.scans import previous, scan
 from shoptide.sinks.tables import KeyedTable
 from shoptide.sources.schemas import BEFORE_ANY_SEQ
 
-_CELL = "dim_table STRING, id BIGINT, column_name STRING, row_key STRING, value STRING, seq BIGINT, row_pos INT"
+_CELL = (
+    "dim_table STRING, id BIGINT, column_name STRING, row_key STRING, value STRING, seq BIGINT, row_pos INT, "
+    "arrived_at TIMESTAMP"
+)
 _ROW = ["id", "dim_table"]
 
 
 class Dimensions:
-    """The dimension tables below an output location, stored by table and by the row key's first character."""
+    """The dimension tables below an output location, stored by table and in the order of their ids."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.cells = KeyedTable(
             spark,
             f"{output}/dimensions",
-            f"{_CELL}, shard STRING",
-            partition_by=["dim_table", "shard"],
-            sort_by=["row_key"],
+            _CELL,
+            partition_by=["dim_table", "block"],
+            block_by="id",
             keys=[*_ROW, "column_name"],
             version=CHANGE_ORDER,
         )
@@ -61,34 +64,37 @@ class Dimensions:
         return _rows(self.current_cells(*tables))
 
     def get(self, table: str, key: str) -> DataFrame:
-        """The row with the row key ``key``, if any, found by reading one shard."""
-        of_row = self.stored_cells(table).where((F.col("shard") == key[:1]) & (F.col("row_key") == key))
+        """The row with the row key ``key``, if any. The key spells the id backwards, by which the scan finds it."""
+        of_id = F.col("id") == F.lit(key[::-1]).try_cast("bigint")
+        of_row = self.stored_cells(table).where(of_id | (F.col("id") < 0)).where(F.col("row_key") == key)
         return _rows(self.cells.best_versions(of_row))
 
     def as_table(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The current rows in the shape of a snapshot: ``id``, and ``columns`` as text."""
         return _of_columns(self.stored_cells(table), ["id", *columns]).groupBy("id").agg(*map(latest_cell, columns))
 
-    def as_of(self, facts: DataFrame, links: Sequence[Link], pending: DataFrame) -> DataFrame:
+    def as_of(self, facts: DataFrame, links: Sequence[Link], pending: DataFrame, clock: str = "seq") -> DataFrame:
         """Add the columns of ``links`` to ``facts`` of the feed, as they stood before each one's envelope.
 
-        The dimension changes ``pending`` count too, whether or not they have been applied yet.
+        The column ``clock`` tells what came before. The dimension changes ``pending`` count too, whether or not
+        they have been applied yet.
         """
         targets = F.map_from_arrays(
             F.lit([dimension_name(link.table) for link in links]), F.array(*[link.key for link in links])
         )
-        reads = facts.select(*CHANGE_ORDER, F.explode(targets).alias("dim_table", "id"))
+        reads = facts.select(*CHANGE_ORDER, "arrived_at", F.explode(targets).alias("dim_table", "id"))
         tables, columns = [link.table for link in links], [name for link in links for name in link.names]
         cells = stack([*map(self.stored_cells, tables), _written_cells(pending, tables)])
         writes = narrowed(_of_columns(cells, columns), reads, _ROW)
         written = F.col("column_name")
-        timeline = stack([reads, writes.drop("row_key", "shard")]).withColumn("is_write", written.isNotNull())
+        timeline = stack([reads, writes.drop("row_key")]).withColumn("is_write", written.isNotNull())
         sources = {new: (dimension_name(link.table), old) for link in links for old, new in link.names.items()}
         values = {
             new: previous(F.when((F.col("dim_table") == table) & (written == old), F.col("value")))
             for new, (table, old) in sources.items()
         }
-        known = scan(timeline, _ROW, ["seq", "is_write", "row_pos"], **values).where(~F.col("is_write"))
+        order = list(dict.fromkeys([clock, "seq", "is_write", "row_pos"]))
+        known = scan(timeline, _ROW, order, **values).where(~F.col("is_write"))
         per_fact = known.groupBy(*CHANGE_ORDER).agg(*[F.max(name).alias(name) for name in values])
         return facts.join(per_fact, list(CHANGE_ORDER))
 
@@ -104,6 +110,7 @@ def _as_changes(snapshot: DataFrame, table: str) -> DataFrame:
         "id",
         F.lit(BEFORE_ANY_SEQ).alias("seq"),
         F.lit(0).alias("row_pos"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
         F.map_from_arrays(F.lit(snapshot.columns), values).alias("row"),
     )
 
@@ -111,8 +118,8 @@ def _as_changes(snapshot: DataFrame, table: str) -> DataFrame:
 def _cells(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
     dim_table = by_table({table: dimension_name(table) for table in tables})
     addressed = changes.withColumns({"dim_table": dim_table, "row_key": row_key(F.col("id"))})
-    shard, cell = F.substring("row_key", 1, 1).alias("shard"), F.explode("row").alias("column_name", "value")
-    return addressed.select("dim_table", "id", "row_key", *CHANGE_ORDER, shard, cell)
+    cell = F.explode("row").alias("column_name", "value")
+    return addressed.select("dim_table", "id", "row_key", *CHANGE_ORDER, "arrived_at", cell)
 
 
 def _written_cells(changes: DataFrame, tables: Sequence[str]) -> DataFrame:

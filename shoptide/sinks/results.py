@@ -40,18 +40,26 @@ def upsert_wide_rows(rows: DataFrame, output: str) -> None:
     """
     spark = rows.sparkSession
     line_dates = line_dates_table(spark, output)
-
-    place = F.struct(*WIDE_VERSION, "create_date")
-    known = line_dates.near(rows).select("detail_id", place.alias("known"))
-    moved = rows.join(known, "detail_id").where(F.col("known.create_date") != F.col("create_date"))
-    left_behind = moved.select("detail_id", F.least("known", place).alias("older"), F.lit(True).alias("deleted"))
-
-    upserts = stack([rows, left_behind.select("detail_id", "older.*", "deleted")])
+    upserts = stack([rows, _left_behind(rows, line_dates)])
     together(spark, lambda: order_wide_table(spark, output).append(upserts), lambda: line_dates.append(rows))
 
 
 def replace_wide_days(rows: DataFrame, output: str) -> None:
-    """Replace the days that wide ``rows`` fall on, and note every line's date anew so that upserts can go on."""
-    table = order_wide_table(rows.sparkSession, output)
+    """Replace the days that wide ``rows`` fall on, and note their lines' dates. No other day is read."""
+    spark = rows.sparkSession
+    table, line_dates = order_wide_table(spark, output), line_dates_table(spark, output)
+    days = [day for (day,) in rows.select("create_date").distinct().collect()] if table.partitions() else None
     table.replace(rows)
-    line_dates_table(rows.sparkSession, output).replace(table.scan().where(~F.col("deleted")))
+    rebuilt = table.scan(days)
+    if days:
+        table.append(stack([table.scan(()), _left_behind(rebuilt, line_dates)]))
+    line_dates.append(rebuilt)
+
+
+def _left_behind(rows: DataFrame, line_dates: KeyedTable) -> DataFrame:
+    """For each line of ``rows`` that is known under another date, the deletion of the older of the two."""
+    place = F.struct(*WIDE_VERSION, "create_date")
+    known = line_dates.near(rows).select("detail_id", place.alias("known"))
+    moved = rows.join(known, "detail_id").where(F.col("known.create_date") != F.col("create_date"))
+    older = moved.select("detail_id", F.least("known", place).alias("older"))
+    return older.select("detail_id", "older.*", F.lit(True).alias("deleted"))

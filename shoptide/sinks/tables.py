@@ -3,18 +3,24 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide import files
 from shoptide.functions.keys import id_block
-from shoptide.operators.joins import key_extent, narrowed
+from shoptide.operators.joins import key_extents, narrowed
 from shoptide.operators.ranking import first_per_key, last_per_key
 
 # A partition is crowded when it has this many files, and they are smaller than this on average.
 CROWDED_FILE_COUNT = 16
 SMALL_FILE_BYTES = 8 * 2**20
+# One compaction looks into so many of the partitions written last, and rewrites at most so many of them.
+RECENT_PARTITIONS = 32
+COMPACTED_AT_ONCE = 4
+
+# A lookup by id reads whole Parquet pages, so tables that serve such lookups have small ones.
+LOOKUP_PAGE_ROWS = 2048
 
 # When a write goes to only a few partitions, up to this many tasks share even a moderate one.
 WRITE_LANES = 8
@@ -24,8 +30,8 @@ WRITE_LANES = 8
 class Table:
     """A folder of Parquet files with a declared schema, split by the columns ``partition_by``.
 
-    A table that is looked up by id names that column in ``block_by`` instead, and is split by ``id_block``.
-    ``one_at_a_time`` says that a write usually goes to a single partition.
+    A table that is looked up by id names that column in ``block_by`` instead, is split by ``id_block``, and is
+    sorted by the id. ``one_at_a_time`` says that a write usually goes to a single partition.
     """
 
     spark: SparkSession
@@ -41,13 +47,19 @@ class Table:
         """The column names in their declared order."""
         return StructType.fromDDL(self.schema).names
 
+    def partitions(self) -> list[str]:
+        """The values that the first partition column has, as text. No partition's files are listed."""
+        return [folder.rpartition("=")[2] for folder in files.newest_first(self.spark, self._folder("*"))]
+
     def scan(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows. Given values of the first partition column, no other folder is listed or read."""
         folders = [self.path] if partitions is None else [self._folder(value) for value in set(partitions)]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{self.schema}>>"))).limit(0)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(self.columns)
+        return self._rows_in([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def holds_batches(self) -> bool:
+        """Whether any row carries the number of a micro-batch, which means something under one checkpoint only."""
+        numbered = "batch" in self.columns and files.exists(self.spark, self.path)
+        return numbered and not self.scan().where(F.col("batch") >= 0).isEmpty()
 
     def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every stored row that shares its partition and ``keys`` with one of ``rows``, and perhaps other keys' rows.
@@ -56,8 +68,8 @@ class Table:
         """
         if not files.exists(self.spark, self.path):
             return self.scan(())
-        partitions, extent = self._placed(rows).agg(F.collect_set(self.partition_by[0]), key_extent(keys)).first()
-        return narrowed(self.scan(partitions), rows, keys, extent)
+        extents = key_extents(self._placed(rows), keys, F.collect_set(self.partition_by[0]).alias("partitions"))
+        return narrowed(self.scan(name for extent in extents for name in extent.partitions), rows, keys, extents)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -74,6 +86,11 @@ class Table:
     def _folder(self, partition: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"
 
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{self.schema}>>"))).limit(0)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(self.columns)
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", id_block(F.zeroifnull(self.block_by))) if self.block_by else rows
 
@@ -82,7 +99,9 @@ class Table:
         laned = self._placed(rows.select(columns)).withColumn("lane", F.pmod(F.hash(*columns[:2]), F.lit(lanes)))
         # Rebalancing gives small partitions one file each and splits a large one over many tasks.
         arranged = laned.hint("rebalance", *self.partition_by, "lane").drop("lane")
-        return arranged.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        order = self.sort_by or [self.block_by] * bool(self.block_by)
+        writer = arranged.sortWithinPartitions(*self.partition_by, *order).write.partitionBy(*self.partition_by)
+        return writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS) if self.block_by else writer
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -122,12 +141,15 @@ class KeyedTable(Table):
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"offered.{key}")) for key in self.keys]
         self.append(offered.join(stored, [*same_key, old <= new if self.first_wins else old >= new], "left_anti"))
 
-    def accumulate(self, increments: DataFrame, measures: Sequence[str], batch_id: int) -> None:
-        """Add a micro-batch's ``increments``, one row per key, to the stored ``measures``, exactly once."""
-        before = self.before(batch_id, increments).select(F.struct("*").alias("before"))
+    def accumulate(self, increments: DataFrame, measures: Sequence[str], batch_id: int, **derived: Column) -> None:
+        """Add a micro-batch's ``increments``, one row per key, to the stored ``measures``, exactly once.
+
+        The columns ``derived`` are worked out from the new totals.
+        """
+        before, kinds = self.before(batch_id, increments).select(F.struct("*").alias("before")), dict(increments.dtypes)
         totals = increments.join(before, [F.col(key).eqNullSafe(F.col(f"before.{key}")) for key in self.keys], "left")
-        totals = totals.withColumns({name: F.col(name) + F.zeroifnull(f"before.{name}") for name in measures})
-        self.append(in_batch(totals, batch_id))
+        sums = {name: (F.col(name) + F.zeroifnull(f"before.{name}")).cast(kinds[name]) for name in measures}
+        self.append(in_batch(totals.withColumns(sums).withColumns(derived), batch_id))
 
     def best_versions(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The one row per key, and per value of the columns ``within``, that would be current."""
@@ -135,17 +157,25 @@ class KeyedTable(Table):
         return (first_per_key if self.first_wins else last_per_key)(rows, keys, self.version)
 
     def compact(self, crowded_at: int = CROWDED_FILE_COUNT) -> None:
-        """Rewrite the crowded partitions, by way of a spare copy. Only the table's one writer may do this."""
-        if not files.exists(self.spark, self.path):
+        """Rewrite a few crowded ones among the innermost partitions that were written last, by way of a spare copy.
+
+        A partition is only rewritten while its files are small on average, so the work stays in proportion to the
+        number of writes since the last time. Only the table's one writer may do this.
+        """
+        innermost = "/".join([self.path, *[f"{name}=*" for name in self.partition_by]])
+        if not (recent := files.newest_first(self.spark, innermost)[:RECENT_PARTITIONS]):
             return
-        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path)
-        partition = F.regexp_extract("path", f".*/{self.partition_by[0]}=([^/]*)/", 1)
-        is_crowded = (F.count("*") >= crowded_at) & (F.avg("length") < SMALL_FILE_BYTES)
-        crowded = [name for name, verdict in listing.groupBy(partition).agg(is_crowded).collect() if verdict]
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(recent)
+        sizes = listing.groupBy(F.regexp_extract("path", "(.*)/", 1)).agg(F.count("*").alias("files"), F.avg("length"))
+        crowded = [
+            folder
+            for folder, count, size in sorted(sizes.collect(), key=lambda row: -row.files)
+            if count >= crowded_at and size < SMALL_FILE_BYTES
+        ]
         if crowded:
             with files.folder_until_success(self.spark, self._spare_copies) as copy:
-                current = self.best_versions(self._placed(self.scan(crowded)), within=self.partition_by)
-                current.write.mode("append").parquet(copy)
+                stored = self._placed(self._rows_in(crowded[:COMPACTED_AT_ONCE]))
+                self.best_versions(stored, within=self.partition_by).write.mode("append").parquet(copy)
                 self.replace(self.spark.read.schema(self.schema).parquet(copy))
 
     def recover(self) -> None:

@@ -1,15 +1,16 @@
 """Where fact messages go: one folder per topic, or Kafka."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide import files
-from shoptide.functions.parsing import computed_once
+from shoptide.functions.parsing import as_integer, computed_once
 from shoptide.operators.changes import CHANGE_ORDER, INSERT, fact_topic, message_row, typed_fields
 from shoptide.sinks.tables import Table
-from shoptide.sources.streams import KAFKA_SCHEME, Source
+from shoptide.sources.streams import KAFKA_SCHEME, Source, unreadable
 
 FACT_MESSAGE = "seq BIGINT, row_pos INT, arrived_at TIMESTAMP, id BIGINT, msg_key STRING, message STRING"
 
@@ -27,15 +28,24 @@ def _safe_name() -> Column:
     return F.regexp_replace("topic", r"\W", "_")
 
 
-def stream_inserts(spark: SparkSession, location: str, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """The folder of a table's insert topic, which need not exist yet, as a stream of typed messages.
+def stream_inserts(spark: SparkSession, topics: Source, columns: Mapping[str, str]) -> DataFrame:
+    """The insert topic of a table, among the ``topics`` that ``publish`` writes, as a stream of typed messages.
 
-    A repeated batch replaces its files, so the stream may miss the old ones and then reads the new.
+    A topic's folder need not exist yet. A repeated batch replaces its files, so the stream may miss the old ones and
+    then reads the new.
     """
-    reader = spark.readStream.schema(FACT_MESSAGE).option("ignoreMissingFiles", "true")
-    messages = reader.parquet(f"{location}/name={fact_topic(table, INSERT)}/batch=*")
-    parsed = messages.withColumn("row", computed_once(message_row(F.col("message"))))
-    return parsed.select(*CHANGE_ORDER, "arrived_at", "id", *typed_fields(F.col("row"), columns))
+    name = fact_topic(topics.table, INSERT)
+    if topics.is_kafka:
+        records = replace(topics, table="ods_base_db", location=f"{topics.location}/{name}").stream(spark)
+        messages = records.select("seq", F.lit(0).alias("row_pos"), "arrived_at", F.col("payload").alias("message"))
+        row_id = as_integer(F.col("row")["id"])
+    else:
+        reader = spark.readStream.schema(FACT_MESSAGE).options(**topics.options).option("ignoreMissingFiles", "true")
+        messages = reader.parquet(f"{topics.location}/name={name}/batch=*")
+        row_id = F.when(F.col("row").isNotNull(), F.col("id"))
+    parsed = messages.withColumn("row", computed_once(message_row(F.col("message")))).withColumn("id", row_id)
+    fields = typed_fields(F.col("row"), columns)
+    return parsed.select(*CHANGE_ORDER, "arrived_at", "id", *fields, unreadable(F.col("id"), F.col("message")))
 
 
 def publish(messages: DataFrame, location: str, batch_id: int) -> None:

@@ -3,10 +3,11 @@
 Spark's checkpoint holds the progress of every source, so a start position matters on the first run only.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,6 +17,15 @@ from shoptide.sources.schemas import MESSAGE, RAW_TOPIC, TABLES
 
 KAFKA_SCHEME = "kafka://"
 KAFKA_MAX_PARTITIONS = 4096
+# Names the number of a topic's partitions, which otherwise takes a pass over its backlog to find.
+PARTITIONS_OPTION = "partitions"
+
+# In a stream of typed messages, this column holds the text of each one that isn't a row.
+UNREADABLE = "unreadable"
+
+# How much of a backlog one micro-batch takes unless the options say otherwise.
+BATCH_BYTES = 64 * 2**30
+BATCH_RECORDS = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -36,10 +46,41 @@ class Source:
         """The table's place in a folder of input tables."""
         return cls(table, f"{data_dir}/{table}.parquet")
 
+    @property
+    def is_kafka(self) -> bool:
+        """Whether the messages come from a broker."""
+        return self.location.startswith(KAFKA_SCHEME)
+
+    @property
+    def clock(self) -> str:
+        """The column that orders messages across partitions. Offsets don't, so on Kafka it is the record's time."""
+        return "arrived_at" if self.is_kafka else "seq"
+
+    def position(self) -> Column:
+        """A message's place in its partition, in the unit in which consumers save theirs."""
+        return F.expr(f"seq DIV {KAFKA_MAX_PARTITIONS}") if self.is_kafka else F.col("seq")
+
+    def in_bounded_batches(self) -> "Source":
+        """The same source, of whose backlog a micro-batch takes only a part."""
+        if any(name.lower().endswith("pertrigger") for name in self.options):
+            return self
+        limit = {"maxOffsetsPerTrigger": BATCH_RECORDS} if self.is_kafka else {"maxBytesPerTrigger": BATCH_BYTES}
+        return replace(self, options={**self.options, **limit})
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
         return self._load(spark, spark.readStream)
 
+    def stream_from(self, spark: SparkSession, positions: Mapping[int, int]) -> DataFrame:
+        """A stream with at least the messages from ``positions`` on, and all those of any other partition."""
+        if not self.is_kafka:
+            return self.stream(spark)
+        known = self.options.get(PARTITIONS_OPTION) or self.backlog(spark).agg(F.max("partition_no") + 1).first()[0]
+        partitions = range(max(int(known or 1), max(positions, default=0) + 1))
+        # Kafka's reader wants an offset for every partition, and takes -2 for the earliest.
+        offsets = {self.location.rstrip("/").rpartition("/")[2]: {part: positions.get(part, -2) for part in partitions}}
+        return self._load(spark, spark.readStream, startingOffsets=json.dumps(offsets))
+
     def backlog(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
         return self._load(spark, spark.read, startingOffsets="earliest")
@@ -47,7 +88,7 @@ class Source:
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, **kafka_options: str) -> DataFrame:
         reader = reader.options(**self.options)
         parent, _, leaf = self.location.rstrip("/").rpartition("/")
-        if self.location.startswith(KAFKA_SCHEME):
+        if self.is_kafka:
             address = {"kafka.bootstrap.servers": parent.removeprefix(KAFKA_SCHEME), "subscribe": leaf}
             return from_kafka_records(reader.format("kafka").options(**address, **kafka_options).load(), self.table)
         if not exists(spark, self.location):
@@ -65,7 +106,7 @@ def from_kafka_records(records: DataFrame, table: str) -> DataFrame:
     """Kafka records in the shape of ``table``.
 
     ``seq`` is unique and keeps the order within a partition, the only order that Kafka promises. On a topic of
-    typed rows, a record that is no JSON object holds no row and is passed over.
+    typed rows, a record that is no JSON object, or lacks the ``id`` of its table, is marked as ``UNREADABLE``.
     """
     messages = records.select(
         (F.col("offset") * KAFKA_MAX_PARTITIONS + F.col("partition")).alias("seq"),
@@ -75,6 +116,11 @@ def from_kafka_records(records: DataFrame, table: str) -> DataFrame:
     )
     if TABLES[table] == RAW_TOPIC:
         return messages
-    columns = TABLES[table].removeprefix(f"{MESSAGE}, ")
-    rows = with_json_object(messages, "payload", columns, "row", coerce=True).where(F.col("row").isNotNull())
-    return rows.select("seq", "arrived_at", "row.*").drop("seal")
+    parsed = with_json_object(messages, "payload", TABLES[table].removeprefix(f"{MESSAGE}, "), "row", coerce=True)
+    essential = F.col("row.id" if "id" in parsed.schema["row"].dataType.names else "row")
+    return parsed.select("seq", "arrived_at", "row.*", unreadable(essential, F.col("payload"))).drop("seal")
+
+
+def unreadable(essential: Column, text: Column) -> Column:
+    """The column ``UNREADABLE``: the ``text`` of a message from which an ``essential`` value couldn't be read."""
+    return F.when(essential.isNull(), F.coalesce(text, F.lit(""))).alias(UNREADABLE)

@@ -1,53 +1,73 @@
 """Streaming jobs that count active devices from the raw behaviour log."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import files
-from shoptide.functions.times import DAY_MS, HOUR_MS, floor_to
+from shoptide.defaults import SHOP_ZONE
+from shoptide.functions.times import DAY_MS, HOUR_MS, UTC_ZONE
 from shoptide.operators.joins import stack
-from shoptide.operators.logs import decode_log, live_entries, rejected
+from shoptide.operators.logs import daily_visits, decode_log, live_entries, page_logs, rejected
 from shoptide.session import together
 from shoptide.sinks.results import daily_active_table
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
-from shoptide.sources.offsets import position_of, saved_positions
-from shoptide.sources.schemas import BEFORE_ANY_SEQ, TABLES
+from shoptide.sources.schemas import BEFORE_ANY_SEQ
 from shoptide.sources.streams import Source, stream_table
 from shoptide.sources.tables import read_table
-from shoptide.streaming.logs import rejected_records_table
+from shoptide.streaming.logs import STATE_HOURS, rejected_records_table
+from shoptide.streaming.memory import counted_once, counted_table
 from shoptide.streaming.runner import Run, cached, start
-from shoptide.streaming.state import first_arrivals, with_safe_watermark
+from shoptide.streaming.state import first_arrivals, first_sightings, with_sightings
+from shoptide.streaming.takeover import Takeover
 
 CONSUMER_GROUP = "dau_group"
 TAKEOVER_TIME = datetime(2025, 3, 5, tzinfo=UTC)
 DAY_OPEN_HOURS = 48
 
 
-def _save_visits(records: DataFrame, batch_id: int, output: str, seen: KeyedTable | None = None) -> None:
-    table = daily_active_table(records.sparkSession, output)
-    of_use = F.col("is_entry") | F.col("reason").isNotNull()
-    with cached(decode_log(records).where(of_use)) as decoded:
-        entered = live_entries(decoded)
-        if seen:
-            entered = seen.best_versions(entered).join(seen.near(entered), seen.keys, "left_anti")
-        together(
-            records.sparkSession,
-            lambda: table.insert_new(entered),
-            lambda: rejected_records_table(table).write_batch(rejected(decoded), batch_id),
-        )
+def _hours_into_day(hours: int) -> Column:
+    return F.unix_date(F.col("dt").cast("date")).cast("bigint") * DAY_MS + hours * HOUR_MS
 
 
-def start_daily_active(records: DataFrame, run: Run) -> StreamingQuery:
-    """Keep the daily active table: each device's first entry of each day, however late it arrives.
+def _seen_before_takeover(spark: SparkSession, output: str) -> KeyedTable:
+    return daily_active_table(spark, output, "seen_before_takeover")
 
-    The stored day is also the record of who has been seen, so a crash can't mark a device without saving it,
-    and no state grows with the days.
+
+def start_daily_active(
+    records: DataFrame,
+    run: Run,
+    zone: str = UTC_ZONE,
+    loaded_days: Sequence[str] = (),
+    takeover: Takeover | None = None,
+) -> StreamingQuery:
+    """Keep the daily active table: each device's first entry of each day in ``zone``, however late it arrives.
+
+    The devices of recent days are Spark state. Only an entry of an older day, or of one of the ``loaded_days`` that
+    another job has begun, is looked up in the table.
     """
     table = daily_active_table(records.sparkSession, run.output)
-    return start(records, lambda batch, batch_id: _save_visits(batch, batch_id, run.output), run, tables=[table])
+    rejects, seen = rejected_records_table(table), _seen_before_takeover(table.spark, run.output)
+    is_visit = F.col("is_entry") & F.col("reason").isNull()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            new = first_sightings(batch, table.keys, table.near, among=is_visit)
+            if takeover:
+                new = new.join(seen.near(batch.where(is_visit)), seen.keys, "left_anti")
+            together(table.spark, lambda: table.append(new), lambda: rejects.write_batch(rejected(batch), batch_id))
+            if takeover:
+                takeover.save(batch)
+
+    decoded = decode_log(records, zone).select(*table.columns, "partition_no", "reason", "payload", "is_entry")
+    # A takeover saves the position of every record, so it needs them all.
+    of_use = decoded if takeover else decoded.where(F.col("is_entry") | F.col("reason").isNotNull())
+    closes_ms = F.when(is_visit & ~F.col("dt").isin(*loaded_days), _hours_into_day(STATE_HOURS))
+    tables = [table, rejects, *([takeover.positions] if takeover else [])]
+    return start(with_sightings(of_use, ["mid"], closes_ms, records), write_batch, run, mode="update", tables=tables)
 
 
 def daily_active_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -62,46 +82,56 @@ def dau_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_active_rows(spark, run.output)
 
 
-def positions_table(spark: SparkSession, output: str) -> KeyedTable:
-    """Consumer positions in the shape of ``saved_offsets``; a position only ever moves forward."""
-    keys = ["topic", "group_id", "partition_no"]
-    return KeyedTable(spark, f"{output}/positions", TABLES["saved_offsets"], ["topic"], keys=keys, version=["next_seq"])
+def start_takeover(takeover: Takeover, run: Run, zone: str = UTC_ZONE) -> StreamingQuery:
+    """Carry on the daily active job of another consumer from its saved positions.
 
+    The done records tell which devices that consumer had counted. New positions are saved behind each batch's rows.
+    """
+    if not takeover.has_begun:
+        seen = _seen_before_takeover(takeover.offsets.sparkSession, run.output)
+        seen.insert_new(live_entries(decode_log(takeover.done_records(), zone)))
+    return start_daily_active(takeover.new_records(), run, zone, takeover=takeover)
 
-def start_takeover(
-    source: Source, offsets: DataFrame, run: Run, group: str = CONSUMER_GROUP, restart: datetime = TAKEOVER_TIME
-) -> StreamingQuery:
-    """Carry on the daily active job of another consumer from its saved ``offsets``.
 
-    The records before a saved position tell which devices that consumer had counted. A partition without a
-    position is read from the time ``restart``. New positions are saved behind each batch's rows.
+def dau_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily active rows that a job adds when it takes over at the saved positions."""
+    run, offsets = Run.once(spark, "daily-active-takeover"), read_table(spark, data_dir, "saved_offsets")
+    log = Source.in_folder(data_dir, "ods_base_log")
+    start_takeover(Takeover(log, offsets, CONSUMER_GROUP, TAKEOVER_TIME, run.output), run).awaitTermination()
+    return daily_active_rows(spark, run.output)
+
+
+def start_cutover(history: DataFrame, records: DataFrame, run: Run, zone: str = UTC_ZONE) -> StreamingQuery:
+    """Build a new daily active table in ``zone`` from the log ``history``, and let the live job carry on in it.
+
+    The history's rows stand before any live message, so they prevail. It is loaded on the first start only, and a
+    later start in another zone is refused.
     """
-    spark = offsets.sparkSession
-    seen = daily_active_table(spark, run.output, "seen_before_takeover")
-    positions = positions_table(spark, run.output)
-    inherited = saved_positions(offsets, source.table, group)
-    reached = saved_positions(positions.scan(), source.table, group)
-    partition_no, seq = F.col("partition_no"), F.col("seq")
-    if not reached:
-        done = source.backlog(spark).where(seq < position_of(partition_no, inherited))
-        seen.insert_new(live_entries(decode_log(done)))
+    spark = history.sparkSession
+    table, notes = daily_active_table(spark, run.output), f"{run.output}/daily_active_history"
+    if not files.exists(spark, f"{notes}/_SUCCESS"):
+        if not table.scan().where(F.col("seq") > BEFORE_ANY_SEQ).isEmpty():
+            raise ValueError(f"{table.path} is in use, and its days may be cut differently; name a new output")
+        table.replace(daily_visits(page_logs(history), zone).withColumn("seq", F.lit(BEFORE_ANY_SEQ)))
+        note = [F.lit(zone).alias("zone"), F.lit(",".join(table.partitions())).alias("days")]
+        spark.range(1, numPartitions=1).select(note).write.mode("append").parquet(notes)
+    loaded = spark.read.parquet(notes).first()
+    if loaded.zone != zone:
+        raise ValueError(f"the days of {table.path} are cut in {loaded.zone}, not in {zone}")
+    return start_daily_active(records, run, zone, loaded.days.split(","))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _save_visits(batch, batch_id, run.output, seen)
-        ends = batch.groupBy("partition_no").agg((F.max("seq") + 1).alias("next_seq"))
-        positions.append(ends.withColumns({"topic": F.lit(source.table), "group_id": F.lit(group)}))
 
-    is_new = F.coalesce(seq >= position_of(partition_no, inherited | reached), F.col("arrived_at") >= F.lit(restart))
-    tables = [daily_active_table(spark, run.output), positions]
-    return start(source.stream(spark).where(is_new), write_batch, run, tables=tables)
+def visits_with_origin(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of a daily active table after a cutover, each with its ``origin``: ``history`` or ``live``."""
+    origin = F.when(F.col("seq") == BEFORE_ANY_SEQ, "history").otherwise("live")
+    return daily_active_table(spark, output).read().withColumn("origin", origin).drop("seq")
 
 
-def dau_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily active rows that a job adds when it takes over at the saved positions."""
-    run = Run.once(spark, "daily-active-takeover")
-    offsets = read_table(spark, data_dir, "saved_offsets")
-    start_takeover(Source.in_folder(data_dir, "ods_base_log"), offsets, run).awaitTermination()
-    return daily_active_rows(spark, run.output)
+def dau_local_day_cutover(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
+    """The daily active table by the shop's local days, from the log history and then from the raw log."""
+    run, history = Run.once(spark, "daily-active-cutover"), read_table(spark, data_dir, "app_log")
+    start_cutover(history, stream_table(spark, data_dir, "ods_base_log"), run, zone).awaitTermination()
+    return visits_with_origin(spark, run.output)
 
 
 def hourly_visits_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -111,19 +141,21 @@ def hourly_visits_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_hourly_visits(records: DataFrame, run: Run, open_hours: int = DAY_OPEN_HOURS) -> StreamingQuery:
-    """Count first visits by hour. A day closes ``open_hours`` after it began, and its devices are then let go."""
+    """Count first visits by hour. A day closes ``open_hours`` after it began, and its devices then leave the state.
+
+    Only its own arrival makes an entry too late. One that is merely read late is looked up among the counted ones.
+    """
     table = hourly_visits_table(records.sparkSession, run.output)
-    day_start = floor_to(F.col("ts"), DAY_MS)
-    decoded = live_entries(decode_log(records)).withColumn("day_start", F.when(F.col("dt").isNotNull(), day_start))
-    in_time = decoded.where(F.unix_millis("arrived_at") < F.col("day_start") + open_hours * HOUR_MS)
-    entered = in_time.select(F.timestamp_millis("day_start").alias("day"), "mid", "seq", "dt", "hr")
-    visits = first_arrivals(with_safe_watermark(entered, "day", open_hours * 60, records), ["day", "mid"])
+    counted = counted_table(records.sparkSession, f"{run.output}/counted_devices", "mid STRING")
+    in_time = live_entries(decode_log(records)).where(F.unix_millis("arrived_at") < _hours_into_day(open_hours))
+    entered = with_sightings(in_time.select("mid", "seq", "dt", "hr"), ["mid"], _hours_into_day(open_hours), records)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("dt", "hr").agg(F.count("*").alias("new_devices"))) as increments:
+        with counted_once(batch, counted, batch_id) as visits:
+            increments = visits.groupBy("dt", "hr").agg(F.count("*").alias("new_devices"))
             table.accumulate(increments, ["new_devices"], batch_id)
 
-    return start(visits, write_batch, run, mode="update", tables=[table])
+    return start(entered, write_batch, run, mode="update", tables=[table, counted])
 
 
 def hourly_curve(spark: SparkSession, output: str) -> DataFrame:
@@ -156,7 +188,8 @@ def start_new_devices(records: DataFrame, history: DataFrame, run: Run) -> Strea
     known = spark.readStream.schema("mid STRING").parquet(known_path).withColumn("seq", F.lit(BEFORE_ANY_SEQ))
     entered = live_entries(decode_log(records)).select("mid", "seq", "ts", "dt", "ch")
     unknown = first_arrivals(stack([entered, known]), ["mid"]).where(F.col("ts").isNotNull())
-    return start(unknown, new_devices_table(spark, run.output).write_batch, run, mode="update")
+    table = new_devices_table(spark, run.output)
+    return start(unknown, table.write_batch, run, mode="update", tables=[table])
 
 
 def new_devices(spark: SparkSession, output: str) -> DataFrame:

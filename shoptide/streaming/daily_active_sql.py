@@ -16,6 +16,20 @@ FROM placed ANTI JOIN done USING (dt, mid)
 WHERE seq >= next_seq OR next_seq IS NULL AND arrived_at >= TIMESTAMP '2025-03-05'
 QUALIFY seq = min(seq) OVER (PARTITION BY dt, mid)"""
 
+DAU_LOCAL_DAY_CUTOVER = f"""
+WITH {LIVE_ENTRIES},
+both_logs AS (
+    SELECT mid, uid, ar, ch, vc, ts, 'history' AS origin, ts AS precedence, seq FROM app_log
+    WHERE page IS NOT NULL AND page.last_page_id IS NULL AND mid IS NOT NULL
+    UNION ALL SELECT mid, uid, ar, ch, vc, ts, 'live', 0, seq FROM live_entries
+),
+shown AS (
+    SELECT *, timezone('Asia/Shanghai', timezone('UTC', try(epoch_ms(ts)))) AS local_time
+    FROM both_logs WHERE ts >= 0 AND ts < epoch_ms(TIMESTAMP '9999-12-31 16:00:00')
+)
+SELECT strftime(local_time, '%Y-%m-%d') AS dt, mid, uid, ar, ch, vc, strftime(local_time, '%H') AS hr, ts, origin
+FROM shown QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY origin, precedence, seq) = 1"""
+
 STREAM_DAU_RUNNING_TOTAL = f"""
 WITH {LIVE_ENTRIES},
 visits AS (

@@ -12,17 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide.functions.times import UTC_ZONE
 from shoptide.operators.changes import DIMENSION_TABLES
-from shoptide.operators.orders import BUYER, PROVINCE
-from shoptide.sinks.dimensions import Dimensions
-from shoptide.sinks.topics import stream_inserts
-from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
 from shoptide.sources.snapshots import Snapshots
 from shoptide.sources.streams import Source
-from shoptide.streaming import daily_active, live_sales, logs, order_wide, router, traffic
+from shoptide.streaming import daily_active, live_sales, logs, order_wide, router, status_sales, traffic
 from shoptide.streaming.daily_active import CONSUMER_GROUP, DAY_OPEN_HOURS
 from shoptide.streaming.payments import start_payment_match, start_unpaid_orders
+from shoptide.streaming.router import ROUTER_GROUP
 from shoptide.streaming.runner import Run
+from shoptide.streaming.takeover import Takeover
 
 
 @dataclass(frozen=True)
@@ -34,99 +33,121 @@ class Jobs:
     stream_options: Mapping[str, str] = field(default_factory=dict)
     database_options: Mapping[str, str] = field(default_factory=dict)
 
-    def daily_active(self, source: str) -> StreamingQuery:
-        """Keep the daily active table from the raw log."""
-        return daily_active.start_daily_active(self._stream("ods_base_log", source), self.run)
+    def daily_active(self, source: str, zone: str = UTC_ZONE) -> StreamingQuery:
+        """Keep the daily active table from the raw log, by the days of a time zone."""
+        return daily_active.start_daily_active(*self._open(ods_base_log=source), zone)
 
     def daily_active_takeover(
-        self, source: str, offsets: str, restart: datetime, group: str = CONSUMER_GROUP
+        self, source: str, offsets: str, restart: datetime, group: str = CONSUMER_GROUP, zone: str = UTC_ZONE
     ) -> StreamingQuery:
         """Carry on another consumer's daily active job from its table of saved offsets."""
-        saved = Source("saved_offsets", offsets).backlog(self.spark)
-        log = Source("ods_base_log", source, self.stream_options)
-        return daily_active.start_takeover(log, saved, self.run, group, restart)
+        takeover = self._takeover("ods_base_log", source, offsets, group, restart)
+        return daily_active.start_takeover(takeover, self.run, zone)
+
+    def daily_active_cutover(self, source: str, history: str, zone: str = UTC_ZONE) -> StreamingQuery:
+        """Rebuild the daily active table by the days of a time zone from the log history, and keep it live."""
+        return daily_active.start_cutover(self._table("app_log", history), *self._open(ods_base_log=source), zone)
 
     def hourly_visits(self, source: str, open_hours: int = DAY_OPEN_HOURS) -> StreamingQuery:
         """Keep the hourly curve of active devices from the raw log."""
-        return daily_active.start_hourly_visits(self._stream("ods_base_log", source), self.run, open_hours)
+        return daily_active.start_hourly_visits(*self._open(ods_base_log=source), open_hours)
 
     def new_devices(self, source: str, history: str) -> StreamingQuery:
         """Report the devices of the raw log that the log history lacks."""
-        known = Source("app_log", history).backlog(self.spark)
-        return daily_active.start_new_devices(self._stream("ods_base_log", source), known, self.run)
+        records, run = self._open(ods_base_log=source)
+        return daily_active.start_new_devices(records, self._table("app_log", history), run)
 
-    def decode_log(self, source: str) -> StreamingQuery:
-        """Turn the raw log into a typed table by day."""
-        return logs.start_decoding(self._stream("ods_base_log", source), self.run)
+    def decode_log(self, source: str, zone: str = UTC_ZONE) -> StreamingQuery:
+        """Turn the raw log into a typed table by the days of a time zone."""
+        return logs.start_decoding(*self._open(ods_base_log=source), zone)
 
     def deduplicate_log(self, source: str) -> StreamingQuery:
         """Drop re-sent rows from the typed log."""
-        return logs.start_deduplication(self._stream("app_log", source), self.run)
+        return logs.start_deduplication(*self._open(app_log=source))
 
     def channel_traffic(self, source: str, since: date, until: date) -> StreamingQuery:
         """Count the typed log's views and visitors per channel in ten-minute windows, between plausible dates."""
-        return traffic.start_channel_traffic(self._stream("app_log", source), self.run, since, until)
+        return traffic.start_channel_traffic(*self._open(app_log=source), since, until)
 
     def idle_sessions(self, source: str, since: date, until: date) -> StreamingQuery:
         """Close the typed log's sessions after 30 idle minutes, between plausible dates."""
-        return traffic.start_idle_sessions(self._stream("app_log", source), self.run, since, until)
+        return traffic.start_idle_sessions(*self._open(app_log=source), since, until)
 
     def route_changes(
         self, source: str, topics: str | None = None, dimension_tables: Sequence[str] = DIMENSION_TABLES
     ) -> StreamingQuery:
         """Split the change feed into fact topics, in a folder or at kafka://servers, and dimension tables."""
-        return router.start_router(self._stream("ods_base_db", source), self.run, topics, dimension_tables)
+        return router.start_router(*self._open(ods_base_db=source), topics, dimension_tables)
+
+    def router_takeover(
+        self, source: str, offsets: str, restart: datetime, group: str = ROUTER_GROUP, topics: str | None = None
+    ) -> StreamingQuery:
+        """Carry on another consumer's change router from its table of saved offsets."""
+        takeover = self._takeover("ods_base_db", source, offsets, group, restart)
+        return router.start_router_takeover(takeover, self.run, topics)
 
     def order_wide(self, orders: str, lines: str, snapshots: str, as_of: date | None = None) -> StreamingQuery:
         """Keep the wide order table from the order and line streams."""
-        streams = self._stream("order_info", orders), self._stream("order_detail", lines)
-        return order_wide.start_order_wide(*streams, partial(self._snapshot, snapshots), self.run, as_of)
-
-    def order_wide_behind_router(self, router_output: str, as_of: date | None = None) -> StreamingQuery:
-        """Keep the wide order table from the insert topics and the dimension tables that a router writes."""
-        topics, dimensions = router.topics_in(router_output), Dimensions(self.spark, router_output)
-        columns = {link.table: list(link.names) for link in (BUYER, PROVINCE)}
-        return order_wide.start_order_wide(
-            stream_inserts(self.spark, topics, "order_info", ORDER_COLUMNS),
-            stream_inserts(self.spark, topics, "order_detail", LINE_COLUMNS),
-            lambda table: dimensions.as_table(table, columns[table]),
-            self.run,
-            as_of,
-        )
+        *streams, run = self._open(order_info=orders, order_detail=lines)
+        return order_wide.start_order_wide(*streams, partial(self._snapshot, snapshots), run, as_of)
+
+    def order_wide_behind_router(
+        self, router_output: str, topics: str | None = None, as_of: date | None = None
+    ) -> StreamingQuery:
+        """Keep the wide order table from a router's insert topics, wherever it sends them, and its dimensions."""
+        return order_wide.start_behind_router(self.spark, router_output, self.run, as_of, topics, self.stream_options)
 
     def changes_to_order_wide(self, source: str, snapshots: str, as_of: date | None = None) -> StreamingQuery:
         """Run the whole chain from snapshots and raw changes to the wide order table."""
         tables = {table: self._snapshot(snapshots, table) for table in DIMENSION_TABLES}
-        return order_wide.start_chain(self._stream("ods_base_db", source), tables, self.run, as_of)
+        feed = self._source("ods_base_db", source)
+        return order_wide.start_chain(feed.stream(self.spark), tables, self.run, as_of, feed.clock)
 
     def match_audit(self, orders: str, lines: str) -> StreamingQuery:
         """Track the orders and lines that the ten-minute match drops."""
-        streams = self._stream("order_info", orders), self._stream("order_detail", lines)
-        return order_wide.start_match_audit(*streams, self.run)
+        return order_wide.start_match_audit(*self._open(order_info=orders, order_detail=lines))
 
     def province_sales(self, orders: str, snapshots: str) -> StreamingQuery:
         """Keep orders and revenue per hour and province."""
-        current = partial(self._snapshot, snapshots)
-        return live_sales.start_province_sales(self._stream("order_info", orders), current, self.run)
+        stream, run = self._open(order_info=orders)
+        return live_sales.start_province_sales(stream, partial(self._snapshot, snapshots), run)
+
+    def sales_by_status(self, source: str, order_history: str, line_history: str) -> StreamingQuery:
+        """Keep daily sales per product and order status, from the order history and then from the change feed."""
+        records, run = self._open(ods_base_db=source)
+        history = self._table("order_info", order_history), self._table("order_detail", line_history)
+        return status_sales.start_sales_by_status(records, *history, run)
 
     def trending_skus(self, lines: str) -> StreamingQuery:
         """Keep the best-selling SKUs of each sliding hour."""
-        return live_sales.start_trending_skus(self._stream("order_detail", lines), self.run)
+        return live_sales.start_trending_skus(*self._open(order_detail=lines))
 
     def first_orders(self, orders: str) -> StreamingQuery:
         """Number each buyer's orders as they arrive."""
-        return live_sales.start_first_orders(self._stream("order_info", orders), self.run)
+        return live_sales.start_first_orders(*self._open(order_info=orders))
 
     def payment_match(self, orders: str, payments: str) -> StreamingQuery:
         """Give each payment its order's buyer, province and amount."""
-        return start_payment_match(self._stream("payment_info", payments), self._stream("order_info", orders), self.run)
+        return start_payment_match(*self._open(payment_info=payments, order_info=orders))
 
     def unpaid_orders(self, orders: str, payments: str) -> StreamingQuery:
         """Report the orders that expire without a payment."""
-        return start_unpaid_orders(self._stream("order_info", orders), self._stream("payment_info", payments), self.run)
+        return start_unpaid_orders(*self._open(order_info=orders, payment_info=payments))
+
+    def _source(self, table: str, location: str) -> Source:
+        return Source(table, location, self.stream_options).in_bounded_batches()
+
+    def _open(self, **locations: str) -> tuple:
+        """The stream of each table, followed by the run to start them under."""
+        streams = {table: self._source(table, location).stream(self.spark) for table, location in locations.items()}
+        return self.run.reading(**streams)
+
+    def _table(self, table: str, location: str) -> DataFrame:
+        return Source(table, location).backlog(self.spark)
 
-    def _stream(self, table: str, location: str) -> DataFrame:
-        return Source(table, location, self.stream_options).stream(self.spark)
+    def _takeover(self, table: str, location: str, offsets: str, group: str, restart: datetime) -> Takeover:
+        saved = self._table("saved_offsets", offsets)
+        return Takeover(self._source(table, location), saved, group, restart, self.run.output)
 
     def _snapshot(self, location: str, table: str) -> DataFrame:
         return Snapshots(location, self.database_options).read(self.spark, table)

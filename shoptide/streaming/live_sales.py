@@ -143,7 +143,7 @@ def start_first_orders(orders: DataFrame, run: Run) -> StreamingQuery:
             )
 
     narrow = orders.select("id", "seq", "user_id", F.zeroifnull("total_amount").alias("amount"))
-    return start(narrow, write_batch, run, tables=[buyers, seen])
+    return start(narrow, write_batch, run, tables=[numbered, buyers, seen])
 
 
 def numbered_orders(spark: SparkSession, output: str) -> DataFrame:

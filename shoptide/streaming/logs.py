@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.keys import digest
-from shoptide.functions.times import is_datable, utc_day
+from shoptide.functions.times import DAY_MS, HOUR_MS, UTC_ZONE, floor_to, is_datable, utc_day
 from shoptide.operators.logs import decode_log, rejected, usable
 from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.schemas import DEVICE, PAGE, TABLES, ddl
 from shoptide.sources.streams import stream_table
 from shoptide.streaming.runner import Run, cached, start
+from shoptide.streaming.state import first_sightings, with_sightings
+
+# A day's keys are Spark state for this long after it began. That saves lookups, and decides no result.
+STATE_HOURS = 120
 
 UNDATED = "undated"
 _DIGEST = ("digest_high", "digest_low")
@@ -29,19 +33,19 @@ def decoded_log_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/decoded_log", f"{schema}, batch BIGINT", ["dt", "batch"])
 
 
-def start_decoding(records: DataFrame, run: Run) -> StreamingQuery:
-    """Turn raw log records into a typed table by day, and set the unusable ones aside."""
+def start_decoding(records: DataFrame, run: Run, zone: str = UTC_ZONE) -> StreamingQuery:
+    """Turn raw log records into a typed table by the days of ``zone``, and set the unusable ones aside."""
     table = decoded_log_table(records.sparkSession, run.output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_log(batch)) as decoded:
+        with cached(decode_log(batch, zone)) as decoded:
             together(
                 batch.sparkSession,
                 lambda: table.write_batch(usable(decoded), batch_id),
                 lambda: rejected_records_table(table).write_batch(rejected(decoded), batch_id),
             )
 
-    return start(records, write_batch, run)
+    return start(records, write_batch, run, tables=[table, rejected_records_table(table)])
 
 
 def decoded_log(spark: SparkSession, output: str) -> DataFrame:
@@ -65,15 +69,21 @@ def distinct_log_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     """Drop re-sent log rows, however long after the original they come.
 
-    Copies share their ``ts``, so a batch is compared with the digests of the stored days that it touches, and the
-    job needs no state that would grow with the log.
+    Copies share their ``ts``. The digests of recent days are Spark state, and only a row of an older day, or of
+    none, is compared with that part of the table.
     """
     table = distinct_log_table(log.sparkSession, run.output)
     page_fields = [f"page.{name}" for name in log.select("page.*").columns]
     content = [*log.drop("seq", "arrived_at").columns, *page_fields]
     day = F.when(is_datable(F.col("ts")), utc_day(F.col("ts"))).otherwise(UNDATED)
     placed = log.withColumns({"dt": day, **{half: digest(content, seed) for seed, half in enumerate(_DIGEST)}})
-    return start(placed, lambda batch, _: table.insert_new(batch), run, tables=[table])
+    closes_ms = F.when(is_datable(F.col("ts")), floor_to(F.col("ts"), DAY_MS) + STATE_HOURS * HOUR_MS)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            table.append(first_sightings(batch, _DIGEST, lambda rows: table.near(rows, ["dt", *_DIGEST])))
+
+    return start(with_sightings(placed, _DIGEST, closes_ms, log), write_batch, run, mode="update", tables=[table])
 
 
 def distinct_log(spark: SparkSession, output: str) -> DataFrame:

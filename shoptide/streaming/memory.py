@@ -9,11 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptide.operators.joins import stack
 from shoptide.operators.ranking import first_per_key
-from shoptide.sinks.tables import KeyedTable, Table, in_batch
+from shoptide.sinks.tables import KeyedTable, in_batch
 from shoptide.streaming.runner import cached
+from shoptide.streaming.state import first_sightings
 
 
 def seen_table(spark: SparkSession, path: str, schema: str = "id BIGINT") -> KeyedTable:
@@ -30,35 +31,19 @@ def first_copies(messages: DataFrame, seen: KeyedTable, batch_id: int) -> Iterat
         seen.append(in_batch(new, batch_id))
 
 
-class WaitingList:
-    """Rows that a job holds for a short while, in a ring of partitions that are overwritten in turn.
+def counted_table(spark: SparkSession, path: str, key_schema: str) -> KeyedTable:
+    """The keys that a job has counted on each day ``dt``. It is read only for those that have left Spark's state."""
+    keys = [*StructType.fromDDL(key_schema).names, "dt"]
+    return KeyedTable(spark, path, f"{key_schema}, dt STRING, batch BIGINT", ["dt"], keys=keys, version=["batch"])
 
-    A batch adds its new rows. Every ``rewrite_every`` batches the list starts over, and rows that the job doesn't
-    save again are gone.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, rewrite_every: int = 1):
-        self.table = Table(spark, path, f"{schema}, is_filler BOOLEAN, batch BIGINT, slot INT", ["slot"])
-        self.rewrite_every = rewrite_every
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The list as the batch before this one left it."""
-        last_rewrite = max(0, batch_id - 1) // self.rewrite_every * self.rewrite_every
-        stored = self.table.scan(map(self._slot, range(last_rewrite, batch_id)))
-        return stored.where(F.col("is_filler").isNull()).drop("is_filler", "batch", "slot")
-
-    def current(self) -> DataFrame:
-        """The list as the latest batch left it."""
-        return self.before(self.table.scan().agg(F.zeroifnull(F.max("batch") + 1)).first()[0])
-
-    def starts_over(self, batch_id: int) -> bool:
-        """Whether what this batch saves is the whole list, instead of being added to it."""
-        return batch_id % self.rewrite_every == 0
+@contextmanager
+def counted_once(batch: DataFrame, counted: KeyedTable, batch_id: int) -> Iterator[DataFrame]:
+    """The ``first_sightings`` of a batch, which is cached meanwhile. They are ``counted`` once the block has ended."""
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows. A filler makes sure that the slot is overwritten even when nothing waits."""
-        filler = self.table.spark.range(1, numPartitions=1).select(F.lit(True).alias("is_filler"))
-        self.table.write_batch(stack([rows, filler]).withColumn("slot", F.lit(self._slot(batch_id))), batch_id)
+    def counted_earlier(stragglers: DataFrame) -> DataFrame:
+        return counted.near(stragglers).where(F.col("batch") < batch_id)
 
-    def _slot(self, batch_id: int) -> int:
-        return batch_id % (2 * self.rewrite_every)
+    with cached(batch), cached(first_sightings(batch, counted.keys, counted_earlier, F.isnotnull("closes_at"))) as new:
+        yield new
+        counted.append(in_batch(new, batch_id))

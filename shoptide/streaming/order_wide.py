@@ -1,7 +1,9 @@
 """Streaming jobs that match orders with their lines.
 
-A stream-stream join would compare every copy of an order with every one of its lines, all in one task. Here each
-micro-batch is matched together with the messages that are still waiting, as batch work that can split a hot order.
+A stream-stream join would compare every copy of an order with every one of its lines, all in one task, and its
+watermark would lose matches once arrival times stray from the order of reading. Here no message is held as state.
+All are stored by order id, and a micro-batch is matched together with the stored messages of the orders that it
+touches, as batch work that can split a hot order.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide import files
 from shoptide.defaults import AS_OF, MATCH_WINDOW_SECONDS
 from shoptide.functions.times import SECOND_US, today
 from shoptide.operators.changes import DIMENSION_TABLES, inserted_rows, valid
@@ -33,17 +36,14 @@ from shoptide.session import together
 from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.results import line_dates_table, order_wide_table, upsert_wide_rows
 from shoptide.sinks.tables import KeyedTable, Table, batch_log, in_batch
+from shoptide.sinks.topics import stream_inserts
 from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS, TABLES, ddl
-from shoptide.sources.streams import stream_table
+from shoptide.sources.streams import Source, stream_table
 from shoptide.sources.tables import read_table
-from shoptide.streaming.memory import WaitingList
-from shoptide.streaming.router import route, unpack_feed
-from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start, start_on_both
+from shoptide.streaming.router import route, routed_tables, start_router, topics_in, unpack_feed
+from shoptide.streaming.runner import Run, cached, start, start_on_both
 from shoptide.workspace import staged
 
-# At five-second batches, the waiting list is rid of expired messages every two and a half minutes.
-WAITING_REWRITE_EVERY = 30
-
 _MATCH_ORDER = ("line_seq", "line_pos", "order_seq", "order_pos")
 
 # Adds buyer and province to matches. It is also given the ``id`` of every buyer who may occur in them.
@@ -55,26 +55,27 @@ def rejected_orders_table(spark: SparkSession, output: str) -> Table:
     return batch_log(spark, f"{output}/rejected_orders", TABLES["order_info"])
 
 
-def _keep_waiting(waiting: WaitingList, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-    """Let go of the messages whose window both streams have passed, and keep the others."""
-    sides = stack([old, new]).groupBy(F.col("line").isNull()).agg(F.max("arrived_us"))
-    clocks = [clock for _, clock in sides.collect()]
-    if len(clocks) == 2:
-        may_match = F.col("arrived_us") >= min(clocks) - (MATCH_WINDOW_SECONDS + 60 * DISORDER_MINUTES) * SECOND_US
-        old, new = old.where(may_match), new.where(may_match)
-    waiting.save(stack([old, new]) if waiting.starts_over(batch_id) else new, batch_id)
+def _messages_table(orders: DataFrame, lines: DataFrame, output: str) -> KeyedTable:
+    """Every message of such ``orders`` and ``lines`` that a later one might match, stored by order id."""
+    schema, keys = ddl(dict(_as_messages(orders, lines, 0).dtypes)), ["order_id", "seq", "order_pos", "line_pos"]
+    path = f"{output}/order_messages"
+    return KeyedTable(orders.sparkSession, path, schema, block_by="order_id", keys=keys, version=["batch"])
 
 
-def _match_batch(orders: DataFrame, lines: DataFrame, batch_id: int, enrich: Enrichment, output: str) -> None:
-    """Match one micro-batch, upsert its wide rows, and set its undated orders aside."""
-    spark = orders.sparkSession
+def _as_messages(orders: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
     this_batch = F.lit(batch_id).cast("bigint")
-    new = side_by_side(dated(orders).withColumn("order_batch", this_batch), lines.withColumn("line_batch", this_batch))
-    waiting = WaitingList(spark, f"{output}/waiting_messages", ddl(dict(new.dtypes)), WAITING_REWRITE_EVERY)
-    old = waiting.before(batch_id)
+    both = side_by_side(dated(orders).withColumn("order_batch", this_batch), lines.withColumn("line_batch", this_batch))
+    return both.select("*", "order.order_pos", "line.line_pos", this_batch.alias("batch"))
+
+
+def _match_batch(
+    orders: DataFrame, lines: DataFrame, batch_id: int, enrich: Enrichment, earlier: KeyedTable, output: str
+) -> None:
+    """Match one micro-batch, upsert its wide rows, and set its undated orders aside."""
+    spark, new = orders.sparkSession, _as_messages(orders, lines, batch_id)
 
     def upsert_matches() -> None:
-        concerned = stack([new, narrowed(old, new, ["order_id"])]) if batch_id else new
+        concerned = stack([new, earlier.near(new, ["order_id"]).where(F.col("batch") < batch_id)]) if batch_id else new
         matches = match_within_window(concerned).select("order_id", "line.*", "order.*")
         fresh = matches.where(F.greatest("order_batch", "line_batch") == batch_id)
         buyer_ids = concerned.select(F.col("order.user_id").alias("id")).dropna()
@@ -84,7 +85,7 @@ def _match_batch(orders: DataFrame, lines: DataFrame, batch_id: int, enrich: Enr
     together(
         spark,
         upsert_matches,
-        lambda: _keep_waiting(waiting, old, new, batch_id),
+        lambda: earlier.append(new),
         lambda: rejected_orders_table(spark, output).write_batch(undated(orders), batch_id),
     )
 
@@ -102,12 +103,14 @@ def start_order_wide(
         buyers = narrowed(current("user_info"), buyer_ids, ["id"])
         return with_province(with_buyer(matches, buyers, as_of or today()), current("base_province"))
 
-    write_batch = partial(_match_batch, enrich=enrich, output=run.output)
-    return start_on_both(orders, lines, write_batch, run, tables=_wide_tables(orders.sparkSession, run.output))
+    earlier = _messages_table(orders, lines, run.output)
+    write_batch = partial(_match_batch, enrich=enrich, earlier=earlier, output=run.output)
+    return start_on_both(orders, lines, write_batch, run, tables=_wide_tables(earlier, run.output))
 
 
-def _wide_tables(spark: SparkSession, output: str) -> list[KeyedTable]:
-    return [order_wide_table(spark, output), line_dates_table(spark, output)]
+def _wide_tables(earlier: KeyedTable, output: str) -> list[Table]:
+    openers = (order_wide_table, line_dates_table, rejected_orders_table)
+    return [*(table_in(earlier.spark, output) for table_in in openers), earlier]
 
 
 def wide_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -118,32 +121,81 @@ def wide_lines(spark: SparkSession, output: str) -> DataFrame:
 def order_wide_stream_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The wide row of every line that arrived within ten minutes of its order."""
     run = Run.once(spark, "order-wide")
-    orders, lines = stream_table(spark, data_dir, "order_info"), stream_table(spark, data_dir, "order_detail")
+    sources = [Source.in_folder(data_dir, table).in_bounded_batches() for table in ("order_info", "order_detail")]
+    orders, lines = (source.stream(spark) for source in sources)
     start_order_wide(orders, lines, lambda table: read_table(spark, data_dir, table), run, as_of).awaitTermination()
     return wide_lines(spark, run.output)
 
 
+def start_behind_router(
+    spark: SparkSession,
+    router_output: str,
+    run: Run,
+    as_of: date | None = None,
+    topics: str | None = None,
+    stream_options: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """``start_order_wide`` on the two insert topics and the dimension tables that a router writes.
+
+    ``topics`` is the folder or the ``kafka://servers`` that the router was given, if any.
+    """
+    dimensions = Dimensions(spark, router_output)
+    columns = {link.table: list(link.names) for link in (BUYER, PROVINCE)}
+
+    def inserts(table: str, fields: Mapping[str, str]) -> DataFrame:
+        source = Source(table, topics or topics_in(router_output), stream_options or {})
+        return stream_inserts(spark, source.in_bounded_batches(), fields)
+
+    orders, lines, run = run.reading(
+        order_info=inserts("order_info", ORDER_COLUMNS), order_detail=inserts("order_detail", LINE_COLUMNS)
+    )
+    return start_order_wide(orders, lines, lambda table: dimensions.as_table(table, columns[table]), run, as_of)
+
+
+def order_wide_behind_router(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The wide rows that a job of its own builds once a router has loaded the snapshots and drained the feed."""
+    routing, widening = Run.once(spark, "router"), Run.once(spark, "order-wide-behind-router")
+    Dimensions(spark, routing.output).load({table: read_table(spark, data_dir, table) for table in DIMENSION_TABLES})
+    start_router(stream_table(spark, data_dir, "ods_base_db"), routing).awaitTermination()
+    start_behind_router(spark, routing.output, widening, as_of).awaitTermination()
+    return wide_lines(spark, widening.output)
+
+
 def start_chain(
-    records: DataFrame, snapshots: Mapping[str, DataFrame], run: Run, as_of: date | None = None
+    records: DataFrame, snapshots: Mapping[str, DataFrame], run: Run, as_of: date | None = None, clock: str = "seq"
 ) -> StreamingQuery:
     """From snapshots and raw changes to wide rows, with buyer and province as they stood when the order came.
 
-    Each micro-batch is routed while its inserts are matched, all under one checkpoint.
+    Each micro-batch is routed while its inserts are matched, all under one checkpoint. ``clock`` is that of the
+    ``Source``. Batches follow ``seq``, so with that clock no later order needs a superseded cell, and compaction
+    drops them. By time, a partition may lag behind the others, and they are kept.
     """
-    dimensions = Dimensions(records.sparkSession, run.output)
-    dimensions.load(snapshots)
+    spark = records.sparkSession
+    dimensions = Dimensions(spark, run.output)
+    if not files.exists(spark, f"{run.progress}/offsets"):
+        dimensions.load(snapshots)
+
+    def inserts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return inserted_rows(changes, "order_info", ORDER_COLUMNS), inserted_rows(changes, "order_detail", LINE_COLUMNS)
+
+    def with_ages(matches: DataFrame, _: DataFrame) -> DataFrame:
+        return with_age(matches, as_of or today())
 
     def match(changes: DataFrame, batch_id: int) -> None:
-        orders = inserted_rows(changes, "order_info", ORDER_COLUMNS)
-        orders = staged(dimensions.as_of(orders, [BUYER, PROVINCE], valid(changes, DIMENSION_TABLES)), "orders")
-        with cached(inserted_rows(changes, "order_detail", LINE_COLUMNS)) as lines:
-            _match_batch(orders, lines, batch_id, lambda matches, _: with_age(matches, as_of or today()), run.output)
+        orders, lines = inserts(changes)
+        orders = staged(dimensions.as_of(orders, [BUYER, PROVINCE], valid(changes, DIMENSION_TABLES), clock), "orders")
+        with cached(lines):
+            _match_batch(orders, lines, batch_id, with_ages, earlier, run.output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(unpack_feed(batch)) as changes:
             together(batch.sparkSession, lambda: route(changes, batch_id, run.output), lambda: match(changes, batch_id))
 
-    tables = [dimensions.history, *_wide_tables(records.sparkSession, run.output)]
+    any_orders, any_lines = inserts(unpack_feed(records))
+    looked_up = {name: F.lit("") for link in (BUYER, PROVINCE) for name in link.names.values()}
+    earlier = _messages_table(any_orders.withColumns(looked_up), any_lines, run.output)
+    cells = dimensions.cells if clock == "seq" else dimensions.history
+    tables = [*_wide_tables(earlier, run.output), cells, *routed_tables(spark, run.output)]
     return start(records, write_batch, run, tables=tables)
 
 

@@ -2,6 +2,7 @@
 
 from shoptide.operators.changes_sql import CHANGED_CELLS, integer_in, number_in
 from shoptide.operators.orders_sql import BUYERS, WIDE_ROWS_OF_MATCHES, time_in
+from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS
 
 IN_TIME = "abs(epoch_us(l.arrived_at) - epoch_us(o.arrived_at)) <= 600000000"
 
@@ -37,6 +38,30 @@ SELECT detail_id, order_id, user_id, create_date, sku_name, split_total_amount,
                 p.name) AS province_name
 FROM matches LEFT JOIN user_info u ON u.id = user_id LEFT JOIN base_province p ON p.id = province_id"""
 
+
+def _inserts(table: str, columns: dict[str, str]) -> str:
+    read = {"STRING": str, "BIGINT": integer_in, "DOUBLE": number_in}
+    fields = ", ".join(read[kind](f"cells['{name}']") + f" AS {name}" for name, kind in columns.items())
+    source = f"changes WHERE table_name = '{table}' AND operation = 'I'"
+    return f"{table} AS (SELECT place AS seq, arrived_at, id, {fields} FROM {source})"
+
+
+def _up_to_date(table: str, *columns: str) -> str:
+    latest = ", ".join(f"arg_max(value, place) FILTER (c.name = '{column}') AS {column}" for column in columns)
+    changed = f"SELECT id, {latest} FROM changed_cells c WHERE table_name = '{table}' GROUP BY id"
+    fields = ", ".join(f"coalesce(new.{column}, old.{column}) AS {column}" for column in columns)
+    return f"{table} AS (SELECT id, {fields} FROM {table} old FULL JOIN ({changed}) new USING (id))"
+
+
+# The four tables are replaced by what the router makes of the feed, and are then matched as before.
+ORDER_WIDE_BEHIND_ROUTER = f"""
+WITH {CHANGED_CELLS},
+{_inserts("order_info", ORDER_COLUMNS)},
+{_inserts("order_detail", LINE_COLUMNS)},
+{_up_to_date("user_info", "gender", "birthday")},
+{_up_to_date("base_province", "name", "area_code", "iso_code", "iso_3166_2")}
+SELECT * FROM ({ORDER_WIDE_STREAM_JOB})"""
+
 ORDER_MATCH_LEFTOVERS = f"""
 WITH meetings AS (
     SELECT 'order' AS side, o.id, o.seq, {IN_TIME} AS in_time

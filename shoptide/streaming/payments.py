@@ -1,15 +1,18 @@
 """Streaming jobs that follow orders to their payments. The two streams may run at any pace."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.times import SECOND_US, epoch_ms_of
+from shoptide.functions.times import SECOND_US, day_of, epoch_ms_of, floor_div, utc_day
 from shoptide.operators.joins import lookup, stack
-from shoptide.sinks.tables import KeyedTable, Table, batch_log
+from shoptide.session import together
+from shoptide.sinks.tables import KeyedTable, in_batch
 from shoptide.sources.streams import stream_table
-from shoptide.streaming.memory import WaitingList, first_copies, seen_table
-from shoptide.streaming.runner import DISORDER_MINUTES, Run, cached, start_on_both
+from shoptide.streaming.memory import first_copies, seen_table
+from shoptide.streaming.runner import Run, cached, start_on_both
 
 # A payment belongs to its order if it arrives within these bounds, counted from the order's arrival.
 EARLIEST_PAYMENT_SECONDS = -600
@@ -86,13 +89,20 @@ def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched_payments(spark, run.output)
 
 
-def expired_orders_table(spark: SparkSession, output: str) -> Table:
-    """The orders whose deadline has passed without a payment."""
-    return batch_log(spark, f"{output}/expired_orders", _OPEN_ORDER)
+def expired_orders_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The orders whose deadline has passed without a payment. One whose timely payment is read later is deleted."""
+    path, schema = f"{output}/expired_orders", f"{_OPEN_ORDER}, deleted BOOLEAN"
+    return KeyedTable(spark, path, schema, block_by="order_id", keys=["order_id"], version=["deleted"])
+
+
+def _deadlines_table(spark: SparkSession, output: str) -> KeyedTable:
+    path, schema = f"{output}/deadlines", f"{_OPEN_ORDER}, due_us BIGINT, due_date STRING"
+    return KeyedTable(spark, path, schema, ["due_date"], ["due_us"], keys=["order_id"], version=["due_us"])
 
 
-def _orders_not_yet_due(spark: SparkSession, output: str) -> WaitingList:
-    return WaitingList(spark, f"{output}/waiting_orders", _OPEN_ORDER)
+def _checks_table(spark: SparkSession, output: str) -> KeyedTable:
+    path, schema = f"{output}/deadline_checks", "until_us BIGINT, until_date STRING, batch BIGINT, stream STRING"
+    return KeyedTable(spark, path, schema, ["stream"], keys=["stream"], version=["until_us"])
 
 
 def _first_payments_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -100,42 +110,72 @@ def _first_payments_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, block_by="order_id", keys=["order_id"], version=["paid_us"], first_wins=True)
 
 
+def _deadline_us() -> Column:
+    return epoch_ms_of(F.col("expire_time")) * 1000
+
+
+def _due_between(deadlines: KeyedTable, last_check: Row | None, check: Row | None) -> DataFrame:
+    """The stored orders that fall due from one check up to the next; without either, the range is open there."""
+    from_us, first_day = (last_check.until_us, last_check.until_date) if last_check else (-(2**63), "")
+    until_us, last_day = (check.until_us, check.until_date) if check else (2**63 - 1, "9999-12-31")
+    stored = deadlines.scan(day for day in deadlines.partitions() if first_day <= day <= last_day)
+    return deadlines.best_versions(stored.where((F.col("due_us") >= from_us) & (F.col("due_us") < until_us)))
+
+
+def _unpaid(orders: DataFrame, first_paid: KeyedTable) -> DataFrame:
+    settled = orders.join(first_paid.best_versions(first_paid.near(orders)), "order_id", "left")
+    return settled.where(F.col("paid_us").isNull() | (F.col("paid_us") > F.col("due_us")))
+
+
 def start_unpaid_orders(orders: DataFrame, payments: DataFrame, run: Run) -> StreamingQuery:
     """Report an order, once, when the payment stream passes its deadline without a payment for it.
 
-    A payment can come any time before its order, so each order id's first one is stored. Only the payment stream's
-    clock lets orders expire, so a payment stream that lags raises no false alarms.
+    Orders are stored by deadline, and each order id's first payment by that id. A batch checks the deadlines up to the
+    median arrival of its payments, so neither a lagging payment stream nor a stray time in it raises false alarms.
+    Should a timely payment still be read after that, it withdraws the report.
     """
     spark = orders.sparkSession
-    waiting, expired = _orders_not_yet_due(spark, run.output), expired_orders_table(spark, run.output)
-    seen = seen_table(spark, f"{run.output}/watched_orders")
+    expired, seen = expired_orders_table(spark, run.output), seen_table(spark, f"{run.output}/watched_orders")
+    deadlines, checks = _deadlines_table(spark, run.output), _checks_table(spark, run.output)
     first_paid = _first_payments_table(spark, run.output)
-    deadline_us = epoch_ms_of(F.col("expire_time")) * 1000
+
+    def withdraw(paid: DataFrame) -> None:
+        cleared = expired.near(paid).join(paid, "order_id").where(F.col("paid_us") <= _deadline_us())
+        expired.upsert(cleared.withColumn("deleted", F.lit(True)))
+
+    def report(new: DataFrame, check: Row | None, batch_id: int) -> None:
+        last_check = checks.best_versions(checks.scan().where(F.col("batch") < batch_id)).first()
+        overdue = new.where(F.col("due_us") < (last_check.until_us if last_check else None))
+        with cached(stack([overdue, _due_between(deadlines, last_check, check)]) if check else overdue) as due:
+            with cached(_unpaid(due, first_paid).withColumn("deleted", F.lit(False))) as unpaid:
+                expired.insert_new(unpaid, one_per_key=True)
 
     def write_batch(ordered: DataFrame, paid: DataFrame, batch_id: int) -> None:
-        first_paid.upsert(paid.dropna(subset="order_id"))
-        clock_us = F.lit(paid.agg(F.max("paid_us")).first()[0]) - DISORDER_MINUTES * 60 * SECOND_US
-        is_due = F.coalesce(deadline_us < clock_us, F.lit(False))
-        with first_copies(ordered, seen, batch_id) as new:
-            watched = stack([new.withColumnRenamed("id", "order_id"), waiting.before(batch_id)])
-            payments_so_far = first_paid.best_versions(first_paid.near(watched))
-            settled = watched.join(payments_so_far, "order_id", "left")
-            with cached(settled.where(F.coalesce(F.col("paid_us") > deadline_us, deadline_us.isNotNull()))) as unpaid:
-                expired.write_batch(unpaid.where(is_due), batch_id)
-                waiting.save(unpaid.where(~is_due), batch_id)
+        until_us = F.percentile_approx("paid_us", 0.5)
+        check = paid.agg(until_us.alias("until_us"), utc_day(floor_div(until_us, 1000)).alias("until_date")).dropna()
+        earliest = first_paid.best_versions(paid.dropna(subset="order_id"))
+        with first_copies(ordered, seen, batch_id) as new, cached(check):
+            due = {"order_id": F.col("id"), "due_us": _deadline_us(), "due_date": day_of(F.col("expire_time"))}
+            new = new.withColumns(due).dropna(subset="due_us").select(deadlines.columns)
+            writes = [partial(deadlines.append, new), partial(first_paid.append, earliest), partial(withdraw, earliest)]
+            together(paid.sparkSession, *writes)
+            report(new, check.first(), batch_id)
+            checks.append(in_batch(check, batch_id).withColumn("stream", F.lit("payments")))
 
     return start_on_both(
         orders.select("id", "seq", "user_id", "total_amount", "expire_time"),
         payments.select("order_id", F.unix_micros("arrived_at").alias("paid_us")),
         write_batch,
         run,
-        tables=[seen, first_paid],
+        tables=[expired, seen, first_paid, deadlines, checks],
     )
 
 
 def unpaid_orders(spark: SparkSession, output: str) -> DataFrame:
     """The expired orders, and those still waiting after the last batch."""
-    return expired_orders_table(spark, output).scan().drop("batch").union(_orders_not_yet_due(spark, output).current())
+    expired, last_check = expired_orders_table(spark, output).read(), _checks_table(spark, output).read().first()
+    waiting = _due_between(_deadlines_table(spark, output), last_check, None)
+    return expired.union(_unpaid(waiting, _first_payments_table(spark, output)).select(expired.columns))
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

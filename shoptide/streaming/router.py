@@ -1,6 +1,7 @@
 """Streaming jobs that split the database change feed into fact topics and dimension tables."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.operators.changes import (
     DIMENSION_TABLES,
     FACT_TABLES,
+    by_table,
+    changes_of,
     decode_envelopes,
+    dimension_name,
     fact_messages,
     message_row,
     unpack,
@@ -18,10 +22,15 @@ from shoptide.operators.changes import (
 from shoptide.operators.joins import stack
 from shoptide.session import together
 from shoptide.sinks.dimensions import Dimensions
-from shoptide.sinks.tables import Table, batch_log
+from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sinks.topics import publish, topic_folders
-from shoptide.sources.streams import stream_table
+from shoptide.sources.streams import KAFKA_SCHEME, Source, stream_table
+from shoptide.sources.tables import read_table
 from shoptide.streaming.runner import Run, cached, start
+from shoptide.streaming.takeover import Takeover
+
+ROUTER_GROUP = "base_db_group"
+ROUTER_TAKEOVER_TIME = datetime(2025, 3, 6, tzinfo=UTC)
 
 
 def topics_in(output: str) -> str:
@@ -62,6 +71,12 @@ def route(
     together(spark, *writes)
 
 
+def routed_tables(spark: SparkSession, output: str, topics: str | None = None) -> list[Table]:
+    """The tables that ``route`` writes batch by batch: the rejects, and the topics unless they are on Kafka."""
+    folders = [] if (topics or "").startswith(KAFKA_SCHEME) else [topic_folders(spark, topics or topics_in(output))]
+    return [rejected_changes_table(spark, output), *folders]
+
+
 def start_router(
     records: DataFrame, run: Run, topics: str | None = None, dimension_tables: Sequence[str] = DIMENSION_TABLES
 ) -> StreamingQuery:
@@ -71,7 +86,9 @@ def start_router(
         with cached(unpack_feed(batch, dimension_tables)) as changes:
             route(changes, batch_id, run.output, topics, dimension_tables)
 
-    return start(records, write_batch, run, tables=[Dimensions(records.sparkSession, run.output).cells])
+    spark = records.sparkSession
+    tables = [Dimensions(spark, run.output).cells, *routed_tables(spark, run.output, topics)]
+    return start(records, write_batch, run, tables=tables)
 
 
 def routed_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -91,6 +108,53 @@ def change_router_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_rows(spark, run.output)
 
 
+def _changed_rows_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The dimension rows that have had a change since a takeover, even one that an older record overrules."""
+    path, schema = f"{output}/changed_since_takeover", "pk BIGINT, destination STRING, seq BIGINT"
+    return KeyedTable(spark, path, schema, ["destination"], keys=["pk", "destination"], version=["seq"])
+
+
+def start_router_takeover(takeover: Takeover, run: Run, topics: str | None = None) -> StreamingQuery:
+    """Carry on another router from its saved positions, which are moved on behind each batch's output.
+
+    The dimension tables are first rebuilt from the done records, whose facts are not sent again. Every cell carries
+    the position of its change, so the backlog of one partition can't set back what another has done since.
+    """
+    spark = takeover.offsets.sparkSession
+    dimensions, changed = Dimensions(spark, run.output), _changed_rows_table(spark, run.output)
+    if not takeover.has_begun:
+        dimensions.apply(changes_of(takeover.done_records(), *DIMENSION_TABLES), DIMENSION_TABLES)
+    row = {"pk": F.col("id"), "destination": by_table({table: dimension_name(table) for table in DIMENSION_TABLES})}
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(unpack_feed(batch)) as changes:
+            together(
+                batch.sparkSession,
+                lambda: route(changes, batch_id, run.output, topics),
+                lambda: changed.upsert(valid(changes, DIMENSION_TABLES).withColumns(row)),
+            )
+        takeover.save(batch)
+
+    tables = [dimensions.cells, changed, takeover.positions, *routed_tables(spark, run.output, topics)]
+    return start(takeover.new_records(), write_batch, run, tables=tables)
+
+
+def routed_since_takeover(spark: SparkSession, output: str) -> DataFrame:
+    """The fact messages that a takeover has sent, and the current state of the dimension rows that it has touched."""
+    rows, is_fact = routed_rows(spark, output), F.col("row_key").isNull()
+    touched = rows.where(~is_fact).join(_changed_rows_table(spark, output).scan(), ["pk", "destination"], "left_semi")
+    return rows.where(is_fact).unionByName(touched).drop("row_key")
+
+
+def router_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a router sends and changes when it takes over the change feed at the saved positions."""
+    run, offsets = Run.once(spark, "router-takeover"), read_table(spark, data_dir, "saved_offsets")
+    feed = Source.in_folder(data_dir, "ods_base_db")
+    takeover = Takeover(feed, offsets, ROUTER_GROUP, ROUTER_TAKEOVER_TIME, run.output)
+    start_router_takeover(takeover, run).awaitTermination()
+    return routed_since_takeover(spark, run.output)
+
+
 def published_messages(spark: SparkSession, output: str) -> DataFrame:
     """The stored fact messages with their topics and keys."""
     return topic_folders(spark, topics_in(output)).scan().select("seq", "row_pos", "id", "topic", "msg_key", "message")

@@ -1,9 +1,8 @@
 """Starting streaming jobs: triggers, progress, state storage and table upkeep."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide import files
 from shoptide.operators.joins import stack
 from shoptide.session import overridden
-from shoptide.sinks.tables import CROWDED_FILE_COUNT, KeyedTable
+from shoptide.sinks.tables import CROWDED_FILE_COUNT, KeyedTable, Table, batch_log
+from shoptide.sources.streams import UNREADABLE
 from shoptide.workspace import new_folder, scratch_space
 
-# How far a message may fall behind later arrivals on its way to a job, as between the partitions of a topic.
-DISORDER_MINUTES = 10
-
 # Unless the session says otherwise: state on disk with incremental checkpoints, and old state is let go with the
 # next batch that has data instead of in a batch of its own.
 _QUERY_DEFAULTS = {
@@ -41,14 +38,16 @@ class Run:
     """Where and how a streaming job runs.
 
     ``output`` receives its tables and ``progress`` its checkpoint. The two belong together: keep both to resume,
-    or renew both to start afresh. With ``drain`` the job stops once it has caught up.
+    or renew both to start afresh. With ``drain`` the job stops once it has caught up. ``unreadable`` are the
+    streams of messages that ``reading`` has set aside for it.
     """
 
     output: str
     progress: str
     interval: str = "5 seconds"
     drain: bool = False
-    compact_every: int = 720
+    compact_every: int = 60
+    unreadable: tuple[DataFrame, ...] = ()
 
     @classmethod
     def once(cls, spark: SparkSession, label: str) -> "Run":
@@ -56,51 +55,81 @@ class Run:
         folder = new_folder(spark, label)
         return cls(f"{folder}/output", f"{folder}/progress", drain=True)
 
+    def reading(self, **streams: DataFrame) -> tuple:
+        """The readable messages of each table's stream, followed by a run that stores all others."""
+        readable, set_aside = [], []
+        for table, stream in streams.items():
+            if UNREADABLE in stream.columns:
+                fault = F.struct(F.lit(table).alias("topic"), "seq", UNREADABLE)
+                set_aside.append(stream.dropna(subset=UNREADABLE).select(fault.alias("_fault")))
+                stream = stream.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+            readable.append(stream)
+        return *readable, replace(self, unreadable=tuple(set_aside))
+
+
+def unreadable_messages_table(beside: Table) -> Table:
+    """The messages of typed topics in which the job that keeps a table found no row, each with its text."""
+    return batch_log(beside.spark, f"{beside.path}_unreadable", f"topic STRING, seq BIGINT, {UNREADABLE} STRING")
+
 
 def start(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     run: Run,
     *,
+    tables: Sequence[Table],
     mode: str = "append",
-    tables: Sequence[KeyedTable] = (),
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Hand every micro-batch of ``stream`` to ``write_batch``, and keep the job's keyed ``tables`` compact.
+    """Hand every micro-batch of ``stream`` to ``write_batch``, which writes to ``tables``, the main one first.
 
-    Spark records a batch as done only after ``write_batch`` returns, and repeats it after a failure. Compaction
-    comes before a batch and never before a run's first, so it only ever sees batches that won't be repeated.
+    Spark records a batch as done only after ``write_batch`` returns, and repeats it after a failure. Keyed tables are
+    compacted before a run's first new batch and then every so often, but never before a repeated one, which must
+    find what its first try found. A new checkpoint is refused over tables that hold another one's batches.
     """
-    batches_done = count()
+    spark = stream.sparkSession
+    if run.unreadable:
+        tables = [*tables, unreadable_messages_table(tables[0])]
+        stream, write_batch = stack([stream, *run.unreadable]), _setting_aside(tables[-1], write_batch)
+    begun = [int(path.rpartition("/")[2]) for path in files.newest_first(spark, f"{run.progress}/offsets/[0-9]*")]
+    first_new = max(begun, default=-1) + 1
+    keyed = [table for table in tables if isinstance(table, KeyedTable)]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if next(batches_done) and batch_id % run.compact_every == 0:
-            for table in tables:
+        if batch_id >= max(first_new, 1) and (batch_id - first_new) % run.compact_every == 0:
+            for table in keyed:
                 table.compact(min(CROWDED_FILE_COUNT, run.compact_every))
         with overridden(batch.sparkSession, _BATCH_SETTINGS), scratch_space(batch.sparkSession):
             write_batch(batch, batch_id)
 
-    spark = stream.sparkSession
-    is_first_start = not files.exists(spark, f"{run.progress}/offsets")
     for table in tables:
-        if is_first_start and "batch" in table.version and files.exists(spark, table.path):
+        if not begun and table.holds_batches():
             raise ValueError(f"{table.path} counts the batches of another checkpoint than {run.progress}")
+    for table in keyed:
         table.recover()
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval}
     writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
     defaults = {name: spark.conf.get(name, value) for name, value in _QUERY_DEFAULTS.items()}
     # A query copies the session's settings as it starts, so these hold for it alone.
-    with overridden(spark, {**defaults, **(settings or {})}):
+    with overridden(spark, defaults):
         return writer.option("checkpointLocation", run.progress).start()
 
 
+def _setting_aside(faults: Table, write_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    def write_apart(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            faults.write_batch(batch.dropna(subset="_fault").select("_fault.*"), batch_id)
+            write_batch(batch.where(F.col("_fault").isNull()).drop("_fault"), batch_id)
+
+    return write_apart
+
+
 def start_on_both(
     first: DataFrame,
     second: DataFrame,
     write_batch: Callable[[DataFrame, DataFrame, int], None],
     run: Run,
     *,
-    tables: Sequence[KeyedTable] = (),
+    tables: Sequence[Table],
 ) -> StreamingQuery:
     """``start`` for two streams, each with its own progress in the one checkpoint."""
 

@@ -1,11 +1,15 @@
 """Stateful steps that several jobs share, built from Spark's own stateful operators."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.streaming.runner import DISORDER_MINUTES
+from shoptide.operators.joins import stack
+from shoptide.operators.ranking import first_per_key
+
+# State outlives its period by this long, so that the usual disorder between partitions needs no look at a table.
+_STATE_SLACK = "10 minutes"
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,21 +19,56 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     keeps that with the lowest ``seq``, and thins out a hot key before the shuffle.
     """
     others = [name for name in stream.columns if name not in keys]
+    touched = _touched_keys(stream, keys, F.min_by(F.struct(*others), "seq").alias("first"))
+    return touched.where("is_new").select(*keys, "first.*")
+
+
+def with_sightings(rows: DataFrame, keys: Sequence[str], closes_ms: Column, messages: DataFrame) -> DataFrame:
+    """``rows``, and beside them what Spark's state says of their ``keys``, for ``first_sightings`` to read.
+
+    A key belongs to a period, such as a day, and its state is let go once the arrivals of ``messages`` have passed
+    ``closes_ms``. If that is null it has no state. No row is dropped. Needs the output mode ``update``.
+    """
+    dated = rows.withColumn("closes_at", F.timestamp_millis(closes_ms))
+    watched = _with_safe_watermark(dated.dropna(subset="closes_at").select("closes_at", *keys, "seq"), messages)
+    touched = _touched_keys(watched, ["closes_at", *keys], F.min("seq").alias("seq"))
+    return stack([dated, touched.select("closes_at", "seq", "is_new")])
+
+
+def first_sightings(
+    batch: DataFrame, keys: Sequence[str], stored_near: Callable[[DataFrame], DataFrame], among: Column | None = None
+) -> DataFrame:
+    """The rows ``among`` those of a cached batch of ``with_sightings`` that are the first ever of their ``keys``.
+
+    In an open period the state says so, at no cost that grows with the period. Of a closed one it says nothing,
+    and only such stragglers are compared with the earlier first rows that ``stored_near`` finds for them.
+    """
+    from_state, period = F.col("is_new").isNotNull(), F.unix_millis("closes_at")
+    batch = batch if among is None else batch.where(from_state | among)
+    rows = batch.where(~from_state).drop("is_new")
+    known_first = rows.join(batch.where("is_new"), "seq", "left_semi")
+    periods = batch.groupBy(period).agg(F.bool_or(from_state).alias("is_open"))
+    closed = [closes_ms for closes_ms, _ in periods.where("NOT is_open").collect()]
+    if not closed:
+        return known_first
+    stragglers = rows.where(period.isNull() | period.isin(closed))
+    stored = stored_near(stragglers).select(F.struct(*keys).alias("stored_key"))
+    unseen = first_per_key(stragglers, keys, ["seq"]).join(stored, F.struct(*keys) == F.col("stored_key"), "left_anti")
+    return known_first.unionByName(unseen)
+
+
+def _touched_keys(stream: DataFrame, keys: Sequence[str], first: Column) -> DataFrame:
     # In a stream the current time is the micro-batch's own, so a key that has only had one such time is new.
     by_key = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    touched = by_key.agg(F.min_by(F.struct(*others), "seq").alias("first"), is_new.alias("is_new"))
-    return touched.where("is_new").select(*keys, "first.*")
+    return by_key.agg(first, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
 
-def with_safe_watermark(rows: DataFrame, event_time: str, delay_minutes: int, messages: DataFrame) -> DataFrame:
-    """``rows`` with a watermark on ``event_time`` that never overtakes the arrival times of ``messages``.
+def _with_safe_watermark(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """``rows`` with a watermark on ``closes_at`` that never overtakes the arrival times of ``messages``.
 
-    Event times come from device clocks, and a single one in the future would make every honest row late. Spark
-    goes by the lower of a query's watermarks, so a second one is laid on the arrival times, and all its rows are
-    filtered out behind it.
+    Periods come from device clocks, and a single one in the future would close all others. Spark goes by the lower
+    of a query's watermarks, so a second one is laid on the arrival times, and all its rows are filtered out behind it.
     """
-    delay = f"{delay_minutes + DISORDER_MINUTES} minutes"
-    clock = messages.select(F.col("arrived_at").alias(event_time)).withWatermark(event_time, delay)
-    no_rows = clock.where(F.col(event_time).isNull())
-    return rows.withWatermark(event_time, delay).unionByName(no_rows, allowMissingColumns=True)
+    clock = messages.select(F.col("arrived_at").alias("closes_at")).withWatermark("closes_at", _STATE_SLACK)
+    no_rows = clock.where(F.col("closes_at").isNull())
+    return rows.withWatermark("closes_at", _STATE_SLACK).unionByName(no_rows, allowMissingColumns=True)

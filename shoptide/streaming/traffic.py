@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.functions.times import MINUTE_MS, floor_to, utc_day
-from shoptide.operators.joins import stack
+from shoptide.operators.joins import narrowed, stack
 from shoptide.operators.logs import PAYMENT_PAGE, page_views
-from shoptide.sinks.tables import KeyedTable, Table, batch_log
+from shoptide.sinks.tables import KeyedTable, in_batch
 from shoptide.sources.streams import stream_table
+from shoptide.streaming.memory import counted_once, counted_table
 from shoptide.streaming.runner import Run, cached, start
-from shoptide.streaming.state import first_arrivals, with_safe_watermark
+from shoptide.streaming.state import with_sightings
 
 WINDOW_MINUTES = 10
 GRACE_MINUTES = 10
@@ -33,28 +34,28 @@ def start_channel_traffic(
 ) -> StreamingQuery:
     """Count views and distinct visitors per channel in windows of event time, and late views apart.
 
-    Only the visitors of open windows are state. Views are plain sums that go past the watermark, so a late one
-    is counted for its window at any time.
+    Only the visitors of open windows are state. A view is late by its own arrival alone; a timely one that is read
+    after its window has closed is looked up among the counted visitors.
     """
     table = channel_traffic_table(log.sparkSession, run.output)
+    visitor = "window_start_ms BIGINT, ch STRING, mid STRING"
+    counted = counted_table(log.sparkSession, f"{run.output}/counted_visitors", visitor)
     measures = ["pv_count", "uv_count", "late_count"]
     window_start = floor_to(F.col("ts"), WINDOW_MINUTES * MINUTE_MS)
-    closes_at = F.timestamp_millis(window_start + (WINDOW_MINUTES + GRACE_MINUTES) * MINUTE_MS)
-    views = page_views(log, since, until).withColumns({"window_start_ms": window_start, "closes_at": closes_at})
-    late = F.col("arrived_at") > F.col("closes_at")
-
-    on_time = views.where(~late).select("closes_at", *table.keys, "mid", "seq")
-    watched = with_safe_watermark(on_time, "closes_at", 0, log)
-    first_views = first_arrivals(watched, ["closes_at", *table.keys, "mid"])
-    visitors = first_views.select(*table.keys, F.lit(1).alias("uv_count"))
-    counted = views.select(*table.keys, (~late).cast("int").alias("pv_count"), late.cast("int").alias("late_count"))
+    closes_ms = F.col("window_start_ms") + (WINDOW_MINUTES + GRACE_MINUTES) * MINUTE_MS
+    late = (F.col("arrived_at") > F.timestamp_millis(closes_ms)).cast("int")
+    views = page_views(log, since, until).withColumns({"window_start_ms": window_start, "dt": utc_day(F.col("ts"))})
+    views = views.select(*counted.keys, "seq", (1 - late).alias("pv_count"), late.alias("late_count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*table.keys).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
-        with cached(sums.withColumn("dt", utc_day(F.col("window_start_ms")))) as increments:
-            table.accumulate(increments, measures, batch_id)
+        with counted_once(batch, counted, batch_id) as visitors:
+            counts = stack([batch.dropna(subset="dt"), visitors.select(*table.keys, "dt", F.lit(1).alias("uv_count"))])
+            sums = counts.groupBy(*table.keys, "dt").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
+            with cached(sums):
+                table.accumulate(sums, measures, batch_id)
 
-    return start(stack([visitors, counted]), write_batch, run, mode="update", tables=[table])
+    sighted = with_sightings(views, ["ch", "mid"], F.when(F.col("pv_count") > 0, closes_ms), log)
+    return start(sighted, write_batch, run, mode="update", tables=[table, counted])
 
 
 def channel_traffic(spark: SparkSession, output: str) -> DataFrame:
@@ -69,47 +70,91 @@ def stream_channel_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_traffic(spark, run.output)
 
 
-def closed_sessions_table(spark: SparkSession, output: str) -> Table:
-    """The sessions that no view can join any more."""
-    schema = "mid STRING, start_ts BIGINT, end_ts BIGINT, page_count BIGINT, paid BOOLEAN"
-    return batch_log(spark, f"{output}/closed_sessions", schema)
+def idle_sessions_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Every session so far, stored by the day of its last view, with the latest arrival among its views."""
+    schema = (
+        "mid STRING, start_ts BIGINT, end_ts BIGINT, page_count BIGINT, paid BOOLEAN, arrived_ms BIGINT, dt STRING, "
+        "deleted BOOLEAN, batch BIGINT"
+    )
+    path, keys = f"{output}/idle_sessions", ["mid", "start_ts", "dt"]
+    return KeyedTable(spark, path, schema, ["dt"], ["end_ts"], keys=keys, version=["batch"])
+
+
+def _merged(pieces: DataFrame, together: Column | str, *also: Column) -> DataFrame:
+    highest = [F.max(name).alias(name) for name in ("end_ts", "paid", "arrived_ms")]
+    sums = [F.min("start_ts").alias("start_ts"), F.sum("page_count").alias("page_count")]
+    return pieces.groupBy("mid", together).agg(*sums, *highest, *also)
+
+
+def _within_reach(table: KeyedTable, pieces: DataFrame, batch_id: int) -> DataFrame:
+    """The stored sessions of the devices of ``pieces`` that end late enough for one of them to go on."""
+    reach = F.min("start_ts") - IDLE_MINUTES * MINUTE_MS
+    from_ts, first_day = pieces.agg(reach, utc_day(reach)).first()
+    stored = table.scan(day for day in table.partitions() if first_day and day >= first_day)
+    recent = narrowed(stored.where((F.col("end_ts") >= from_ts) & (F.col("batch") < batch_id)), pieces, ["mid"])
+    return table.best_versions(recent).where("NOT deleted")
+
+
+def _session_changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions that new ``pieces`` begin, extend or join, and the deletions of the ``stored`` ones in them."""
+    in_order = Window.partitionBy("mid").orderBy("start_ts", "dt")
+    pause = F.col("start_ts") - F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    both = stack([pieces, stored]).withColumn("opens", pause > IDLE_MINUTES * MINUTE_MS)
+    former = F.collect_list(F.when(F.isnotnull("dt"), F.struct("start_ts", "end_ts", "dt"))).alias("former")
+    numbered = both.withColumn("session", F.count_if("opens").over(in_order))
+    sessions = _merged(numbered, "session", former, F.bool_or(F.isnull("dt")).alias("has_grown")).where("has_grown")
+    sessions = sessions.withColumn("dt", utc_day(F.col("end_ts")))
 
+    def is_elsewhere(old: Column) -> Column:
+        return (old["start_ts"] != F.col("start_ts")) | (old["dt"] != F.col("dt"))
 
-def _as_sessions(sums: DataFrame) -> DataFrame:
-    """Sessions from their running sums, which have the same names in a job's output and in its stored state."""
-    names = {"min": "start_ts", "max": "end_ts", "count": "page_count"}
-    return sums.select("mid", *names, (F.col("sum") > 0).alias("paid")).withColumnsRenamed(names)
+    places = F.array_prepend(F.filter("former", is_elsewhere), F.struct("start_ts", "end_ts", "dt"))
+    rows = sessions.select("mid", "page_count", "paid", "arrived_ms", F.posexplode(places))
+    return rows.select("*", "col.*", (F.col("pos") > 0).alias("deleted"))
 
 
 def start_idle_sessions(
     log: DataFrame, run: Run, since: date = PLAUSIBLE_FROM, until: date = PLAUSIBLE_UNTIL
 ) -> StreamingQuery:
-    """Cut each device's views into sessions at idle gaps, and write a session once it can no longer change."""
-    table = closed_sessions_table(log.sparkSession, run.output)
+    """Cut each device's views into sessions at idle gaps. A session is stored as it grows, and so is when it closes.
+
+    Spark's session windows would drop a timely view that is read behind their watermark. Here it reopens or joins the
+    stored sessions, of which a batch without such a view reads only the last few hours.
+    """
+    table = idle_sessions_table(log.sparkSession, run.output)
     in_time = F.col("arrived_at") <= F.timestamp_millis(F.col("ts") + MAX_DELAY_MINUTES * MINUTE_MS)
-    payments = F.col("page_id").eqNullSafe(PAYMENT_PAGE).cast("int").alias("payments")
-    viewed_at = F.timestamp_millis("ts").alias("viewed_at")
-    views = page_views(log, since, until).where(in_time).select(viewed_at, "mid", "ts", payments)
-    watched = with_safe_watermark(views, "viewed_at", MAX_DELAY_MINUTES, log)
-    sums = watched.groupBy("mid", F.session_window("viewed_at", f"{IDLE_MINUTES} minutes")).agg(
-        F.min("ts").alias("min"), F.max("ts").alias("max"), F.count("*").alias("count"), F.sum("payments").alias("sum")
-    )
-    settings = {
-        # Views are merged into sessions before the shuffle, which keeps a busy device off a single task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    of_one_view = {
+        "start_ts": F.col("ts"),
+        "end_ts": F.col("ts"),
+        "page_count": F.lit(1),
+        "paid": F.col("page_id").eqNullSafe(PAYMENT_PAGE),
+        "arrived_ms": F.unix_millis("arrived_at"),
     }
-    return start(_as_sessions(sums), table.write_batch, run, settings=settings)
+    views = page_views(log, since, until).where(in_time).withColumns(of_one_view).select("mid", *of_one_view)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # No gap fits into a stretch of the idle time, so its views merge before the shuffle, however busy the device.
+        with cached(_merged(batch, floor_to(F.col("start_ts"), IDLE_MINUTES * MINUTE_MS).alias("stretch"))) as pieces:
+            table.append(in_batch(_session_changes(pieces, _within_reach(table, pieces, batch_id)), batch_id))
+
+    return start(views, write_batch, run, tables=[table])
+
+
+def all_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The stored sessions, open ones included."""
+    return idle_sessions_table(spark, output).read().drop("arrived_ms", "dt", "batch")
 
 
-def all_sessions(spark: SparkSession, run: Run) -> DataFrame:
-    """The closed sessions of a stopped job, and those still open in its checkpoint, which is left as it is."""
-    closed = closed_sessions_table(spark, run.output).scan().drop("batch")
-    return closed.unionByName(_as_sessions(spark.read.format("statestore").load(run.progress).select("value.*")))
+def closed_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The stored sessions that no view can join which arrives after the latest one so far."""
+    table = idle_sessions_table(spark, output)
+    last_chance = F.col("end_ts") + (IDLE_MINUTES + MAX_DELAY_MINUTES) * MINUTE_MS
+    closed = table.read().where(last_chance < table.scan().agg(F.max("arrived_ms")).scalar())
+    return closed.drop("arrived_ms", "dt", "batch")
 
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that end after 30 idle minutes, of the views that arrived within two hours."""
     run = Run.once(spark, "idle-sessions")
     start_idle_sessions(stream_table(spark, data_dir, "app_log"), run).awaitTermination()
-    return all_sessions(spark, run)
+    return all_sessions(spark, run.output)

@@ -70,6 +70,7 @@ class Shop:
             "sku_info": [self._sku(sku_id) for sku_id in range(1, 24)],
             "base_province": [self._province(province_id) for province_id in range(1, 5)],
             "saved_offsets": self._offsets(logs),
+            "search_words": [{"id": number, "word": word} for number, word in enumerate(["手机", *KEYWORDS])],
             "item_requests": [self._request(request_id) for request_id in range(150)],
         }
 
@@ -248,7 +249,7 @@ class Shop:
         return [
             {"topic": topic, "group_id": group, "partition_no": partition_no, "next_seq": self.pick(logs)["seq"]}
             for topic in ("ods_base_log", "ods_base_db", "unknown")
-            for group in ("dau_group", "other")
+            for group in ("dau_group", "base_db_group")
             for partition_no in (0, 1, 9)
         ]
 

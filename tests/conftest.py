@@ -38,16 +38,22 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at a small scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The sample tables at a scale at which models and sketches can be measured."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +68,18 @@ def awkward_dir(awkward_tables, tmp_path_factory) -> str:
     return add_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
 
 
+@pytest.fixture(scope="session")
+def extreme_tables() -> dict[str, list[dict]]:
+    """The rows of a shop with extreme numbers, whose messages arrive in any order."""
+    return Shop(seed=2).extreme_tables()
+
+
+@pytest.fixture(scope="session")
+def extreme_dir(extreme_tables, tmp_path_factory) -> str:
+    """The extreme shop as a folder of input tables."""
+    return add_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables)
+
+
 @pytest.fixture
 def run(tmp_path) -> Run:
     """A place for a streaming job that stops whenever it has caught up."""

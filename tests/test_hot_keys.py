@@ -82,6 +82,13 @@ def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, monkeypatch):
     assert "Broadcast" not in physical_plan(in_range)
 
 
+def test_scattered_ids_reach_the_scan_as_a_few_ranges(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "KEY_RANGES", 3)
+    batch = spark.createDataFrame([(5,), (7,), (50_000,), (52_000,), (90_000,), (None,)], "id BIGINT")
+    assert joins.narrowed(spark.range(100_000), batch, ["id"]).count() == 3 + 2001 + 1
+
+
 def test_ranks_run_on_across_parts(session):
     rows = [("hot" if number % 3 else f"g{number % 5}", number * 37 % 200) for number in range(200)]
     result = ranked(session.createDataFrame(rows, "group STRING, value INT"), ["group"], [F.desc("value")])
@@ -133,8 +140,18 @@ def test_best_partners_whatever_the_cells(spark, baskets, monkeypatch, cell_work
     assert_rows(cooccurrence.shared_baskets(holdings(spark, baskets), at_least=2, best=3), expected)
 
 
+@pytest.mark.parametrize("shards", [1, 7])
+def test_only_whole_counts_that_are_asked_for_become_rows(spark, baskets, monkeypatch, shards):
+    monkeypatch.setattr(cooccurrence, "_grid", lambda _: (2, shards))
+    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    rows = cooccurrence.cell_counts(holdings(spark, baskets), at_least=3, best=1).collect()
+    assert all(count == together[sku, other] >= 3 for sku, other, count in rows)
+    assert max(Counter(row.sku_id for row in rows).values()) == 2 and len(rows) < len(together) / 10
+
+
 @pytest.mark.parametrize("largest", [2, 5])
-def test_frequent_sets(spark, baskets, largest):
+def test_frequent_sets_with_wholesale_baskets_dealt_out(spark, baskets, monkeypatch, largest):
+    monkeypatch.setattr("shoptide.plans.baskets.BRANCHES_PER_TASK", 4)
     sizes = range(2, largest + 1)
     held = Counter(skus for basket in baskets for size in sizes for skus in combinations(sorted(basket), size))
     assert_rows(frequent_sets(holdings(spark, baskets), 3, largest), [row for row in held.items() if row[1] >= 3])

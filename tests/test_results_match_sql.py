@@ -10,7 +10,6 @@ import pytest
 from shoptide import plans, streaming
 from shoptide.cli import batch_jobs
 from shoptide.sources.schemas import TABLES
-from tests.awkward import Shop
 from tests.support import add_tables, assert_matches_sql, physical_plan, splitting
 
 
@@ -50,11 +49,6 @@ def test_on_awkward_rows(spark, awkward_dir, with_siblings, name):
     with_siblings(lambda name: check(spark.newSession(), awkward_dir, name))
 
 
-@pytest.fixture(scope="module")
-def extreme_dir(tmp_path_factory) -> str:
-    return add_tables(tmp_path_factory.mktemp("extreme"), **Shop(seed=2).extreme_tables())
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_extreme_rows(spark, extreme_dir, with_siblings, name):
     with_siblings(lambda name: check(spark.newSession(), extreme_dir, name))

@@ -1,25 +1,47 @@
 """Sources, message sinks and the shared folder. All addresses are made up, and nothing is connected to."""
 
-from datetime import UTC, datetime
+import json
 from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptide import files
+from shoptide.operators.changes import changes_of, inserted_rows, valid
+from shoptide.operators.orders import BUYER
 from shoptide.plans.traffic_panels import page_views_daily
-from shoptide.sinks.topics import kafka_records
+from shoptide.sinks.dimensions import Dimensions
+from shoptide.sinks.topics import kafka_records, stream_inserts
+from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS, TABLES
 from shoptide.sources.snapshots import Snapshots
 from shoptide.sources.streams import Source, from_kafka_records
+from shoptide.streaming.takeover import Takeover
 from shoptide.workspace import scratch_space, shared_root, staged
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, at, change, physical_plan, utc
 
 KAFKA_RECORD = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
 
 
 def kafka_topic(spark, *records: tuple[int, int, str]):
-    now = datetime.now(UTC)
-    return spark.createDataFrame([(p, offset, now, text.encode()) for p, offset, text in records], KAFKA_RECORD)
+    """Records by partition, offset and text, sent a second apart."""
+    rows = [(part, offset, utc(at(second)), text.encode()) for second, (part, offset, text) in enumerate(records)]
+    return spark.createDataFrame(rows, KAFKA_RECORD)
+
+
+@pytest.fixture
+def broker(spark, monkeypatch):
+    """Lets every Kafka reader load the given records, and returns the options of the latest one."""
+
+    def holding(*records: tuple[int, int, str]) -> dict:
+        settings = {}
+        for reader in (DataFrameReader, DataStreamReader):
+            monkeypatch.setattr(reader, "options", lambda self, **options: settings.update(options) or self)
+            monkeypatch.setattr(reader, "load", lambda self: kafka_topic(spark, *records))
+        return settings
+
+    return holding
 
 
 def test_kafka_records_get_unique_positions_in_the_order_of_their_partition(spark):
@@ -27,22 +49,47 @@ def test_kafka_records_get_unique_positions_in_the_order_of_their_partition(spar
     assert [(row.partition_no, row.payload) for row in raw.orderBy("seq").collect()] == [(0, "a"), (1, "b"), (0, "c")]
 
 
-def test_routed_messages_from_kafka_become_typed_rows(spark):
-    topic = kafka_topic(spark, (0, 0, '{"id":"5","order_id":"x","sku_num":2,"order_price":"1.50"}'), (0, 1, "{"))
-    lines = from_kafka_records(topic, "order_detail")
-    assert_rows(lines.select("id", "order_id", "sku_num", "order_price"), [(5, None, 2, 1.5)])
+def test_messages_from_kafka_become_typed_rows_or_are_set_aside(spark, run, broker):
+    good = '{"id":"5","order_id":"x","sku_num":2,"order_price":"1.50"}'
+    settings, source = broker((0, 0, good), (0, 1, "{"), (1, 0, "{}")), Source("order_detail", "kafka://one:9092")
+    for stream in (source.stream(spark), stream_inserts(spark, source, LINE_COLUMNS)):
+        lines, reading = run.reading(order_detail=stream)
+        assert_rows(lines.select("id", "order_id", "sku_num", "order_price"), [(5, None, 2, 1.5)])
+        assert_rows(reading.unreadable[0].select("_fault.*"), [("order_detail", 4096, "{"), ("order_detail", 1, "{}")])
+    assert settings["subscribe"] == "DWD_ORDER_DETAIL_I"
 
 
-def test_a_kafka_address_names_servers_and_topic(spark):
-    session, settings = MagicMock(), {}
-    reader = session.readStream
-    reader.format.return_value = reader
-    reader.options.side_effect = lambda **options: settings.update(options) or reader
-    reader.load.return_value = kafka_topic(spark)
-    Source("ods_base_log", "kafka://one:9092,two:9092/log", {"maxOffsetsPerTrigger": "9"}).stream(session)
+def test_a_kafka_address_names_servers_and_topic(spark, broker):
+    settings = broker()
+    Source("ods_base_log", "kafka://one:9092,two:9092/log", {"maxOffsetsPerTrigger": "9"}).stream(spark)
     assert settings == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "log", "maxOffsetsPerTrigger": "9"}
 
 
+def test_a_takeover_opens_kafka_at_the_saved_offsets_and_saves_offsets(spark, broker, tmp_path):
+    records = [(0, 1, "done"), (0, 99, "done"), (0, 100, "new"), (2, 7, "unread"), (2, 8, "new"), (1, 0, "new")]
+    settings = broker(*records)
+    saved = spark.createDataFrame([("ods_base_log", "g", 0, 100), ("ods_base_log", "g", 1, 0)], TABLES["saved_offsets"])
+    takeover = Takeover(Source("ods_base_log", "kafka://one:9092/log"), saved, "g", utc(at(4)), str(tmp_path))
+    assert_rows(takeover.done_records().select("payload"), [("done",)] * 2)
+    new = takeover.new_records()
+    assert json.loads(settings["startingOffsets"]) == {"log": {"0": 100, "1": 0, "2": -2}}
+    assert_rows(new.select("payload"), [("new",)] * 3)
+    takeover.save(new)
+    assert_rows(takeover.positions.read().select("partition_no", "next_seq"), [(0, 101), (1, 1), (2, 9)])
+
+
+def test_across_partitions_an_order_sees_the_changes_that_were_sent_before_it(spark, broker, tmp_path):
+    def sent(table: str, **row) -> str:
+        return change(table, row)["payload"]
+
+    before, after = sent("user_info", id=7, gender="before"), sent("user_info", id=7, gender="after")
+    broker((0, 900, before), (1, 5, sent("order_info", id=1, user_id=7)), (2, 0, after))
+    feed = Source("ods_base_db", "kafka://one:9092/changes")
+    changes = changes_of(feed.stream(spark), "user_info", "order_info")
+    orders, users = inserted_rows(changes, "order_info", ORDER_COLUMNS), valid(changes, ["user_info"])
+    assert Dimensions(spark, str(tmp_path)).as_of(orders, [BUYER], users, feed.clock).first().user_gender == "before"
+
+
 def test_one_task_sends_all_of_a_key_in_order(spark):
     rows = [(seq, 0, "topic", str(seq % 3), str(seq)) for seq in range(30, 0, -1)]
     sent = spark.createDataFrame(rows, "seq BIGINT, row_pos INT, topic STRING, msg_key STRING, message STRING")

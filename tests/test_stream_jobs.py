@@ -8,13 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from shoptide.defaults import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from shoptide.operators.changes_sql import CHANGES
+from shoptide.plans.active_devices import active_by_hour
 from shoptide.plans.dimensions import publish_snapshots
 from shoptide.sinks import tables
 from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.results import daily_active_table, order_wide_table
+from shoptide.sinks.topics import FACT_MESSAGE, publish
 from shoptide.sources.snapshots import Snapshots
-from shoptide.streaming import daily_active, logs, order_wide, payments, router, traffic
+from shoptide.streaming import daily_active, logs, order_wide, payments, router, status_sales, traffic
 from shoptide.streaming.jobs import Jobs
+from shoptide.streaming.runner import unreadable_messages_table
+from shoptide.streaming.takeover import positions_table
 from tests.support import (
     add_tables,
     assert_rows,
@@ -32,6 +36,7 @@ from tests.support import (
 )
 
 HOUR, DAY = 3600, 86400
+YEAR = PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 
 
 @pytest.fixture
@@ -78,7 +83,7 @@ def test_progress_is_not_recorded_when_the_write_fails(spark, jobs, send, monkey
 
     source = send(ods_base_log=[log_record("m", 0)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(tables.KeyedTable, "insert_new", fail)
+        patch.setattr(tables.KeyedTable, "append", fail)
         finish(jobs.daily_active(*source))
     finish(jobs.daily_active(*source))
     assert_rows(daily_active_table(spark, jobs.run.output).scan().select("mid"), [("m",)])
@@ -91,6 +96,83 @@ def test_stored_counts_refuse_a_new_checkpoint(spark, jobs, send):
         Jobs(spark, replace(jobs.run, progress=f"{jobs.run.progress}-new")).first_orders(*source)
 
 
+def test_published_topics_refuse_a_new_checkpoint(spark, jobs, send):
+    source = send(ods_base_db=[change("order_info", {"id": 1})])
+    finish(jobs.route_changes(*source))
+    with pytest.raises(ValueError, match="topics counts the batches of another checkpoint"):
+        Jobs(spark, replace(jobs.run, progress=f"{jobs.run.progress}-new")).route_changes(*source)
+
+
+def test_scheduled_runs_compact_too(spark, run, send):
+    for mid in "abcd":
+        finish(Jobs(spark, replace(run, compact_every=2)).daily_active(*send(ods_base_log=[log_record(mid, 0)])))
+    assert len(stored_files(daily_active_table(spark, run.output).path)) == 2
+
+
+def test_only_the_entries_of_closed_days_are_looked_up_in_the_table(spark, jobs, send, monkeypatch):
+    near, asked = tables.KeyedTable.near, []
+    monkeypatch.setattr(tables.KeyedTable, "near", lambda self, rows: asked.extend(rows.collect()) or near(self, rows))
+    later = [log_record("a", 9 * DAY)]
+    for batch in ([log_record("a", 0)], [log_record("a", 1), *later], later, [log_record(mid, 2) for mid in "ab"]):
+        finish(jobs.daily_active(*send(ods_base_log=batch)))
+    assert sorted(row.seq for row in asked) == [5, 6]
+    assert_rows(daily_active_table(spark, jobs.run.output).scan().select("seq"), [(1,), (3,), (6,)])
+
+
+def test_a_cutover_counts_local_days_and_no_device_twice(spark, jobs, send):
+    (history,) = send(app_log=[view("old", 4 * HOUR + 60), view("old", 4 * HOUR), view("old", 4 * HOUR - 1)])
+    source = send(ods_base_log=[log_record("old", 0), log_record("new", 5 * HOUR), log_record("new", 4 * HOUR)])
+    finish(jobs.daily_active_cutover(*source, history, "Asia/Shanghai"))
+    visits = daily_active.visits_with_origin(spark, jobs.run.output).select("dt", "hr", "mid", "origin")
+    of_history = [("2025-02-22", "23", "old", "history"), ("2025-02-23", "00", "old", "history")]
+    assert_rows(visits, [*of_history, ("2025-02-23", "01", "new", "live")])
+    assert daily_active_table(spark, jobs.run.output).scan().count() == 3
+    assert_rows(active_by_hour(spark, jobs.run.output, "2025-02-23"), [("00", 1), ("01", 1)])
+    with pytest.raises(ValueError, match="cut in Asia/Shanghai"):
+        jobs.daily_active_cutover(*source, history)
+    with pytest.raises(ValueError, match="not a time zone"):
+        jobs.daily_active(*source, "Asia/Atlantis")
+
+
+def test_a_router_takeover_sends_no_fact_again_and_sets_no_dimension_back(spark, jobs, send, tmp_path):
+    ahead = {"partition_no": 1}
+    source = send(
+        ods_base_db=[
+            change("order_info", {"id": 1}),
+            change("user_info", {"id": 7, "gender": "stale", "birthday": "new"}),
+            change("order_info", {"id": 2}),
+            change("user_info", {"id": 7, "gender": "done"}, {"id": 8}) | ahead,
+        ]
+    )
+    group = {"topic": "ods_base_db", "group_id": "base_db_group"}
+    saved = [group | {"partition_no": 0, "next_seq": 2}, group | ahead | {"next_seq": 5}]
+    offsets, output = f"{add_tables(tmp_path, saved_offsets=saved)}/saved_offsets.parquet", jobs.run.output
+    finish(jobs.router_takeover(*source, offsets, restart=utc(at(0))))
+    written = stored_files(output)
+    finish(jobs.router_takeover(*source, offsets, restart=utc(at(0))))
+    user = ("DIM_USER_INFO", 4, 0, 7, [("birthday", "new"), ("gender", "done"), ("id", "7")])
+    assert_rows(router.routed_since_takeover(spark, output), [("DWD_ORDER_INFO_I", 3, 0, 2, [("id", "2")]), user])
+    assert_rows(positions_table(spark, output).read().select("partition_no", "next_seq"), [(0, 4)])
+    assert stored_files(output) == written
+
+
+def test_sales_follow_their_orders_and_leave_other_days_alone(spark, jobs, send):
+    old_day = {"create_time": "2025-01-01 00:00:00", "order_status": "done"}
+    lines = [line(10 * n, n, sku_id=5, sku_num=2, split_total_amount=0.1 * n) for n in (1, 2, 3)]
+    history = send(order_info=[order(1, order_status="unpaid"), order(2), order(3, **old_day)], order_detail=lines)
+    finish(jobs.sales_by_status(*send(ods_base_db=[]), *history))
+    untouched = stored_files(f"{jobs.run.output}/sales_by_status/create_date=2025-01-01")
+    feed = [
+        change("order_info", {"id": 1, "order_status": "paid", "create_time": at(0)}, kind="UPDATE"),
+        change("order_detail", {"id": 11, "order_id": 1, "sku_id": 5, "sku_num": "x", "split_total_amount": 7}),
+        change("order_detail", {"id": 20}, kind="DELETE"),
+    ]
+    finish(jobs.sales_by_status(*send(ods_base_db=feed), *history))
+    sales = [("2025-02-22", "paid", 5, 2, 2, 7.1), ("2025-01-01", "done", 5, 1, 2, 0.3)]
+    assert_rows(status_sales.sales_by_status(spark, jobs.run.output), sales)
+    assert stored_files(f"{jobs.run.output}/sales_by_status/create_date=2025-01-01") == untouched
+
+
 def test_a_running_job_compacts_its_tables(spark, run, send):
     for mid in "abc":
         source = send(ods_base_log=[log_record(mid, 0), log_record("a", 1)])
@@ -113,7 +195,7 @@ def test_a_takeover_skips_known_devices_and_saves_its_positions(spark, jobs, sen
     output = jobs.run.output
     added = daily_active_table(spark, output).scan()
     assert_rows(added.select("mid", "seq"), [("new", 3), ("after", 5), ("unread", 8)])
-    assert_rows(daily_active.positions_table(spark, output).read().select("partition_no", "next_seq"), [(0, 9), (1, 6)])
+    assert_rows(positions_table(spark, output).read().select("partition_no", "next_seq"), [(0, 9), (1, 6)])
 
 
 def test_the_devices_of_closed_days_are_let_go_but_a_future_clock_closes_none(spark, jobs, send):
@@ -148,13 +230,20 @@ def test_deduplication_tells_apart_rows_that_only_look_alike(spark, jobs, send):
     assert_rows(kept.select("seq"), [(seq + 1,) for seq in range(len(different))])
 
 
-def test_sessions_are_written_as_they_close(spark, jobs, send):
-    closed, year = traffic.closed_sessions_table(spark, jobs.run.output), (PLAUSIBLE_FROM, PLAUSIBLE_UNTIL)
-    finish(jobs.idle_sessions(*send(app_log=[view("m", 0), view("m", HOUR)]), *year))
-    assert closed.scan().collect() == []
+def test_sessions_close_once_no_view_can_join_them(spark, jobs, send):
+    finish(jobs.idle_sessions(*send(app_log=[view("m", 0), view("m", HOUR)]), *YEAR))
+    assert traffic.closed_sessions(spark, jobs.run.output).collect() == []
     bridge = view("m", HOUR / 2, "payment") | {"arrived_at": at(2 * HOUR)}
-    finish(jobs.idle_sessions(*send(app_log=[bridge, view("other", DAY)]), *year))
-    assert_rows(closed.scan().drop("batch"), [("m", ms(at(0)), ms(at(HOUR)), 3, True)])
+    finish(jobs.idle_sessions(*send(app_log=[bridge, view("other", DAY)]), *YEAR))
+    assert_rows(traffic.closed_sessions(spark, jobs.run.output), [("m", ms(at(0)), ms(at(HOUR)), 3, True)])
+
+
+def test_an_arrival_far_ahead_costs_no_timely_visitor(spark, run, send):
+    for batch in ([view("ahead", 3 * DAY)], [view("a", 0)], [view("b", 1)], [view("a", 2), view("b", 3)]):
+        source = send(app_log=batch)
+    finish(Jobs(spark, run, {"maxFilesPerTrigger": "1"}).channel_traffic(*source, *YEAR))
+    counts = traffic.channel_traffic(spark, run.output).select("pv_count", "uv_count", "late_count")
+    assert_rows(counts, [(1, 1, 0), (4, 2, 0)])
 
 
 def test_the_router_counts_what_it_sets_aside(spark, jobs, send):
@@ -197,16 +286,27 @@ def match(jobs, send, tmp_path):
     return lambda orders, lines: finish(jobs.order_wide(*send(order_info=orders, order_detail=lines), snapshots))
 
 
-def test_messages_wait_across_restarts_and_are_let_go_after_their_window(spark, run, match, monkeypatch):
-    monkeypatch.setattr(order_wide, "WAITING_REWRITE_EVERY", 1)
-    match([order(1), order(3), order(4, create_time="soon")], [line(20, 2), line(40, 4)])
-    match([order(2, 600), order(5, DAY)], [line(10, 1, 600), line(30, 3, 601), line(60, 6, DAY)])
-    query = match([], [line(50, 5, DAY + 1)])
-    assert len(query.lastProgress.sources) == 2
-    assert_rows(order_wide.wide_lines(spark, run.output).select("detail_id"), [(10,), (20,), (50,)])
+def test_messages_meet_across_restarts_within_their_window_whatever_else_arrives(spark, run, match):
+    match([order(1), order(3), order(4, create_time="soon"), order(5, DAY)], [line(20, 2), line(60, 6, 3 * DAY)])
+    match([order(2, 600), order(7)], [line(10, 1, 600), line(30, 3, 601), line(40, 4)])
+    query = match([], [line(50, 5, DAY + 1), line(70, 7, 5)])
+    assert len(query.lastProgress.sources) == 2 and not query.lastProgress.stateOperators
+    assert_rows(order_wide.wide_lines(spark, run.output).select("detail_id"), [(10,), (20,), (50,), (70,)])
     assert_rows(order_wide.rejected_orders_table(spark, run.output).scan().select("id"), [(4,)])
-    waiting = spark.read.parquet(f"{run.output}/waiting_messages").select("order_id").dropna().distinct()
-    assert_rows(waiting, [(5,), (6,)])
+
+
+def test_unreadable_topic_messages_are_set_aside(spark, jobs, tmp_path):
+    sent = [
+        (1, "DWD_ORDER_INFO_I", json.dumps({"create_time": str(at(0))})),
+        (10, "DWD_ORDER_DETAIL_I", '{"order_id":"1"}'),
+        (11, "DWD_ORDER_DETAIL_I", '{"order_id":'),
+    ]
+    rows = [(row_id, 0, utc(at(0)), row_id, None, text, topic) for row_id, topic, text in sent]
+    publish(spark.createDataFrame(rows, f"{FACT_MESSAGE}, topic STRING"), f"{tmp_path}/elsewhere", 0)
+    finish(jobs.order_wide_behind_router(str(tmp_path), topics=f"{tmp_path}/elsewhere"))
+    table = order_wide_table(spark, jobs.run.output)
+    assert_rows(table.read().select("detail_id"), [(10,)])
+    assert_rows(unreadable_messages_table(table).scan(), [("order_detail", 11, '{"order_id":', 0)])
 
 
 def test_a_line_whose_order_is_redated_leaves_its_old_day(spark, run, match):
@@ -244,3 +344,6 @@ def test_orders_expire_by_the_clock_of_the_payments(spark, jobs, send):
     for paid in ([payment(1, 900), payment(2, HOUR)], [payment(9, DAY)]):
         finish(jobs.unpaid_orders(*send(order_info=orders, payment_info=paid)))
     assert_rows(expired.scan().select("order_id"), [(2,)])
+    finish(jobs.unpaid_orders(*send(order_info=[order(4, expire_time=str(at(900)))], payment_info=[payment(2, 899)])))
+    assert_rows(expired.read().select("order_id"), [(4,)])
+    assert_rows(payments.unpaid_orders(spark, jobs.run.output).select("order_id"), [(4,)])

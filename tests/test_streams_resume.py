@@ -1,12 +1,17 @@
-"""Batch cuts, restarts, a crash before the commit and compaction change no streaming job's result."""
+"""Batch cuts, arrivals in any order, restarts, a crash before the commit and compaction change no job's result."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import pairwise
+from math import ceil
 from pathlib import Path
 
 import pytest
 
-from shoptide.defaults import AS_OF, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
+from shoptide.defaults import AS_OF, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, SHOP_ZONE
+from shoptide.operators.changes import DIMENSION_TABLES
+from shoptide.sinks.dimensions import Dimensions
+from shoptide.sources.tables import read_table
 from shoptide.streaming import (
     daily_active,
     daily_active_sql,
@@ -20,6 +25,8 @@ from shoptide.streaming import (
     payments_sql,
     router,
     router_sql,
+    status_sales,
+    status_sales_sql,
     traffic,
     traffic_sql,
 )
@@ -33,8 +40,9 @@ PACES = ((0, 0.3, 0.6, 1), (0, 0.45, 0.5, 1))
 RAW_LOG, TYPED_LOG, CHANGES = {"source": "ods_base_log"}, {"source": "app_log"}, {"source": "ods_base_db"}
 ORDERS, LINES, PAYMENTS = {"orders": "order_info"}, {"lines": "order_detail"}, {"payments": "payment_info"}
 YEAR = {"since": PLAUSIBLE_FROM, "until": PLAUSIBLE_UNTIL}
+TAKEN_OVER = {"ods_base_log": daily_active.CONSUMER_GROUP, "ods_base_db": router.ROUTER_GROUP}
 # In an argument, ``{}`` stands for the folder of whole tables.
-SNAPSHOTS = {"snapshots": "{}"}
+SNAPSHOTS, OFFSETS = {"snapshots": "{}"}, {"offsets": "{}/saved_offsets.parquet"}
 
 
 @dataclass
@@ -56,11 +64,30 @@ CASES = {
     "decode_log": Case(RAW_LOG, logs.decoded_log, logs_sql.LOG_DECODE),
     "deduplicate_log": Case(TYPED_LOG, logs.distinct_log, logs_sql.STREAM_LOG_DEDUP),
     "channel_traffic": Case(TYPED_LOG, traffic.channel_traffic, traffic_sql.STREAM_CHANNEL_TRAFFIC, YEAR),
-    "idle_sessions": Case(
-        TYPED_LOG,
-        lambda spark, output: traffic.all_sessions(spark, Run(output, f"{output}-progress")),
-        traffic_sql.STREAM_IDLE_SESSIONS,
-        YEAR,
+    "idle_sessions": Case(TYPED_LOG, traffic.all_sessions, traffic_sql.STREAM_IDLE_SESSIONS, YEAR),
+    "daily_active_takeover": Case(
+        RAW_LOG,
+        daily_active.daily_active_rows,
+        daily_active_sql.DAU_RESUME_FROM_OFFSETS,
+        OFFSETS | {"restart": daily_active.TAKEOVER_TIME},
+    ),
+    "daily_active_cutover": Case(
+        RAW_LOG,
+        daily_active.visits_with_origin,
+        daily_active_sql.DAU_LOCAL_DAY_CUTOVER,
+        {"history": "{}/app_log.parquet", "zone": SHOP_ZONE},
+    ),
+    "router_takeover": Case(
+        CHANGES,
+        router.routed_since_takeover,
+        router_sql.ROUTER_TAKEOVER_JOB,
+        OFFSETS | {"restart": router.ROUTER_TAKEOVER_TIME},
+    ),
+    "sales_by_status": Case(
+        CHANGES,
+        status_sales.sales_by_status,
+        status_sales_sql.STREAM_SALES_BY_STATUS,
+        {"order_history": "{}/order_info.parquet", "line_history": "{}/order_detail.parquet"},
     ),
     "route_changes": Case(CHANGES, router.routed_rows, router_sql.CHANGE_ROUTER_JOB),
     "order_wide": Case(
@@ -86,20 +113,47 @@ def lose_last_commit(run: Run) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def deliveries(tables: dict, table: str, pace: tuple, done_first: bool = False) -> list[list[dict]]:
+    """A table's rows in the order of ``seq``, cut in three. For a takeover, whatever is done is there at the start."""
+    rows = sorted(tables[table], key=lambda row: row["seq"])
+    if done_first:
+        saved = [row for row in tables["saved_offsets"] if row["topic"] == table]
+        done = max(row["next_seq"] for row in saved if row["group_id"] == TAKEN_OVER[table])
+        share = sum(row["seq"] < done for row in rows) / len(rows)
+        pace = (0, *(share + (1 - share) * end for end in pace[1:-1]), 1)
+    return [rows[ceil(len(rows) * start) : ceil(len(rows) * end)] for start, end in pairwise(pace)]
+
+
+@pytest.mark.parametrize("shop", ["awkward", "extreme"])
 @pytest.mark.parametrize("name", CASES)
-def test_stopped_and_resumed(spark, awkward_tables, awkward_dir, tmp_path_factory, with_siblings, name):
-    def check(name: str) -> None:
-        case, folder = CASES[name], tmp_path_factory.mktemp(name)
-        run = Run(f"{folder}/output", f"{folder}/output-progress", drain=True, compact_every=2)
-        arguments = {key: v.format(awkward_dir) if isinstance(v, str) else v for key, v in case.arguments.items()}
+def test_stopped_and_resumed(spark, request, tmp_path_factory, with_siblings, name, shop):
+    shops = {s: [request.getfixturevalue(f"{s}_{part}") for part in ("tables", "dir")] for s in ("awkward", "extreme")}
+
+    def check(name: str, shop: str) -> None:
+        case, (tables, data_dir), folder = CASES[name], shops[shop], tmp_path_factory.mktemp(f"{name}-{shop}")
+        run = Run(f"{folder}/output", f"{folder}/progress", drain=True, compact_every=2)
+        arguments = {key: v.format(data_dir) if isinstance(v, str) else v for key, v in case.arguments.items()}
         sources = {key: f"{folder}/{table}.parquet" for key, table in case.streams.items()}
         for turn in range(3):
             for table, pace in zip(case.streams.values(), PACES):
-                rows = awkward_tables[table]
-                add_tables(folder, **{table: rows[int(len(rows) * pace[turn]) : int(len(rows) * pace[turn + 1])]})
+                add_tables(folder, **{table: deliveries(tables, table, pace, "offsets" in arguments)[turn]})
             if turn == 2:
                 lose_last_commit(run)
             getattr(Jobs(spark.newSession(), run), name)(**sources, **arguments).awaitTermination()
-        assert_matches_sql(case.read(spark, run.output), awkward_dir, case.sql)
+        assert_matches_sql(case.read(spark, run.output), data_dir, case.sql)
 
     with_siblings(check)
+
+
+def test_a_router_and_a_wide_job_behind_it_stop_and_resume_apart(spark, extreme_tables, extreme_dir, tmp_path):
+    routing, widening = (Run(f"{tmp_path}/{job}", f"{tmp_path}/{job}-progress", drain=True) for job in ("a", "b"))
+    Dimensions(spark, routing.output).load({table: read_table(spark, extreme_dir, table) for table in DIMENSION_TABLES})
+    for rows in deliveries(extreme_tables, "ods_base_db", PACES[0]):
+        feed = f"{add_tables(tmp_path, ods_base_db=rows)}/ods_base_db.parquet"
+        Jobs(spark, routing).route_changes(feed).awaitTermination()
+    for _ in range(2):
+        behind = Jobs(spark, widening, {"maxFilesPerTrigger": "2"})
+        behind.order_wide_behind_router(routing.output, as_of=AS_OF).awaitTermination()
+        lose_last_commit(widening)
+    wide = order_wide.wide_lines(spark, widening.output)
+    assert_matches_sql(wide, extreme_dir, order_wide_sql.ORDER_WIDE_BEHIND_ROUTER)

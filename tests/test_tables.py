@@ -9,10 +9,11 @@ from shoptide.operators.changes import SNAPSHOT_TABLES
 from shoptide.plans import active_devices, dimensions, order_tables
 from shoptide.plans.dimensions_sql import DIMENSION_CELL_UPSERT
 from shoptide.plans.order_tables_sql import DAILY_TABLE_UPSERT, ORDER_TABLE_MERGE
+from shoptide.sinks import tables
 from shoptide.sinks.dimensions import Dimensions
+from shoptide.sinks.results import line_dates_table, order_wide_table
 from shoptide.sinks.tables import KeyedTable, Table
 from shoptide.sources.tables import read_table
-from shoptide.streaming.memory import WaitingList
 from tests.support import (
     add_tables,
     assert_matches_sql,
@@ -92,13 +93,40 @@ def test_a_compaction_that_dies_halfway_loses_nothing(table, rows, monkeypatch):
     assert_rows(table.scan(), current)
 
 
-def test_a_waiting_list_forgets_what_is_not_saved_again(spark, tmp_path):
-    waiting = WaitingList(spark, str(tmp_path), "id BIGINT", rewrite_every=2)
-    for batch_id in range(5):
-        waiting.save(spark.range(batch_id, min(batch_id + 1, 4)).toDF("id"), batch_id)
-    assert_rows(waiting.before(4), [(2,), (3,)])
-    assert waiting.current().collect() == []
-    assert len(stored_files(tmp_path)) == 4
+def test_a_compaction_rewrites_only_a_few_partitions(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTED_AT_ONCE", 2)
+    for batch_id in range(2):
+        table.append(rows(*[("a", 0, batch_id, day) for day in ("d1", "d2", "d3")]))
+    for files_left in (4, 3):
+        table.compact(crowded_at=2)
+        assert len(stored_files(table.path)) == files_left
+
+
+def test_compacting_a_dimension_leaves_its_untouched_blocks_alone(spark, tmp_path):
+    users = [{"id": 1, "gender": "M"}, {"id": 10**9, "gender": "F"}]
+    feed = messages(change("user_info", {"id": 1}))
+    data_dir = add_tables(tmp_path, user_info=users, base_province=[], ods_base_db=feed)
+    dimensions.dimension_cell_upsert(spark, data_dir, data_dir)
+    cells = Dimensions(spark, data_dir).cells
+    before = stored_files(cells.path)
+    cells.compact(crowded_at=2)
+    assert {file.parent.name for file in before & stored_files(cells.path)} == {"block=238"}
+    assert_rows(Dimensions(spark, data_dir).as_table("user_info", ["gender"]), [(1, "M"), (10**9, "F")])
+
+
+def test_a_backfill_of_one_day_rewrites_no_other_file_and_takes_a_moved_line_along(spark, tmp_path):
+    def backfill(name: str, day: str, *lines: int) -> None:
+        orders, sent = messages(order(1, create_time=f"{day} 00:00:00")), messages(*[line(n, 1) for n in lines])
+        data_dir = add_tables(tmp_path / name, user_info=[], base_province=[], order_info=orders, order_detail=sent)
+        order_tables.order_wide_backfill(spark, data_dir, str(tmp_path))
+
+    wide, line_dates = order_wide_table(spark, str(tmp_path)), line_dates_table(spark, str(tmp_path))
+    backfill("old", "2025-01-01", 10, 20)
+    before = stored_files(wide.path) | stored_files(line_dates.path)
+    backfill("new", "2025-01-02", 30, 10)
+    assert before < stored_files(wide.path) | stored_files(line_dates.path)
+    assert_rows(wide.read(["2025-01-01"]).select("detail_id"), [(20,)])
+    assert_rows(wide.read().select("detail_id"), [(10,), (20,), (30,)])
 
 
 def test_the_daily_active_backfill_replaces_its_own_days_only(spark, tmp_path):
