@@ -54,10 +54,12 @@ def plan_mix(
     a long one simply spans many blocks. Repeated rows each count, and equal quotients favour the earlier source.
     Other columns stay, unless a result column has their name. No rows give no rows.
     """
-    row = F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in docs.columns])
+    # The caller's columns travel under names that can't clash, each on its own so that unused ones are pruned.
+    carried = {f"given_{place}": F.col(f"`{name.replace('`', '``')}`") for place, name in enumerate(docs.columns)}
     shuffled = F.xxhash64(F.lit(seed), "doc_id", F.crc32("text"))
     origin = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null"))
-    rows = docs.select(row.alias("row"), origin.alias("origin"), shuffled.alias("lot"), _word_count().alias("size"))
+    columns = carried | {"origin": origin, "lot": shuffled, "size": _word_count()}
+    rows = docs.select(*[column.alias(name) for name, column in columns.items()])
     shards = F.least(F.ceil(F.count("*") / SHARD_DOCUMENTS), F.lit(MAX_SHARDS)).alias("shards")
     sources = stored(rows.groupBy("origin").agg(shards), "sources")
     if sources.count() > MAX_SOURCES:
@@ -75,7 +77,7 @@ def plan_mix(
     extra = F.aggregate("extra_spans", F.lit(0).cast("long"), lambda words, span: words + span["end"] - span["start"])
     taken = (F.col("passes") * F.col("size") + extra).alias("taken")
     plan, name = F.struct("size", "source_size", "target", taken, "passes", "extra_spans"), spare_name(docs, "plan")
-    return with_fields(placed.select("row.*", plan.alias(name)), F.col(name)).drop(name)
+    return with_fields(placed.select(*carried, plan).toDF(*docs.columns, name), F.col(name)).drop(name)
 
 
 def mixed_texts(planned: DataFrame) -> DataFrame:
