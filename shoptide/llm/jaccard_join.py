@@ -159,7 +159,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_texts: int) ->
         def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_compare(rows, similarity) for rows in arrays.whole_groups(batches, _TILE, arrays.CHUNK_BYTES))
 
-        tiles = _tiles(worded, _seats(texts, block_texts, stage)).repartition(*_TILE)
+        tiles = _tiles(worded, _seats(texts, block_texts, stage))
         found = tiles.sortWithinPartitions(*_TILE).mapInArrow(compare_tiles, "node LONG, centre LONG, links LONG")
         return stored(_classes(texts, stage(found, "links"), stage), "classes")
 
@@ -183,12 +183,18 @@ def _seats(texts: DataFrame, block_texts: int, stage: Stage) -> DataFrame:
 
 
 def _tiles(worded: DataFrame, seats: DataFrame) -> DataFrame:
-    """Each candidate text once for every tile, a ``low`` and a ``high`` block of a home, that holds its block."""
+    """Each candidate text once for every tile, a ``low`` and a ``high`` block of a home, that holds its block.
+
+    The tiles of a home go to the partitions in turn. By their hashes, several large ones would meet in some.
+    """
     seated, name = attach(worded, seats, doc_id=F.col("doc_id"), digest=F.col("digest"))
     seated = seated.select("text", f"{name}.node", f"{name}.copies", F.inline(f"{name}.seats"))
     paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return paired.withColumns(ends).drop("other", "blocks")
+    partitions = int(worded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.hash("home") + F.expr("high * (high + 1) DIV 2 + low")
+    tiles = paired.withColumns(ends).drop("other", "blocks")
+    return tiles.repartitionById(partitions, F.pmod(turn, F.lit(partitions)).cast("int"))
 
 
 def _compare(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
