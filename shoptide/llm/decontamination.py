@@ -70,7 +70,8 @@ class GramIndex(NamedTuple):
 
     def slots(self, hashes: np.ndarray) -> np.ndarray:
         """Where in ``starts`` the entries for these hashes begin."""
-        return (hashes >> 33 - len(self.starts).bit_length()).astype(np.intp)
+        bits = len(self.starts).bit_length() - 1
+        return (hashes >> (32 - bits)).astype(np.intp)
 
 
 def with_leaks(
@@ -110,14 +111,19 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_ch
     by_text = stack(further).groupBy("digest").agg(F.collect_list("col").alias("all"))
     joined, other = attach(docs, by_text, digest=digest)
     joined = joined.withColumn(name, F.concat(leaks, F.coalesce(F.col(other)["all"], F.array()))).drop(other)
+    return joined.withColumn(name, _best_per_item(F.col(name))), name
 
-    def is_best(leak: Column) -> Column:
-        def rank(match: Column) -> Column:
-            return F.array(match["edits"], match["end"], match["start"])
 
-        return ~F.exists(name, lambda rival: rival["item_id"].eqNullSafe(leak["item_id"]) & (rank(rival) < rank(leak)))
+def _best_per_item(leaks: Column) -> Column:
+    """An item may span blocks, and so be found in several."""
+
+    def rank(leak: Column) -> Column:
+        return F.array(leak["edits"], leak["end"], leak["start"])
+
+    def is_best(leak: Column) -> Column:
+        return ~F.exists(leaks, lambda rival: rival["item_id"].eqNullSafe(leak["item_id"]) & (rank(rival) < rank(leak)))
 
-    return joined.withColumn(name, F.sort_array(F.array_distinct(F.filter(name, is_best)))), name
+    return F.sort_array(F.array_distinct(F.filter(leaks, is_best)))
 
 
 def _blocks(items: Iterable[tuple], rule: MatchRule, block_chars: int) -> Iterator[list[tuple]]:
@@ -159,7 +165,7 @@ def _build_index(passages: list[tuple], q: int, rule: MatchRule) -> GramIndex:
     hashes = arrays.window_hashes(characters.ravel(), q)[passage * characters.shape[1] + offset]
     order = np.argsort(hashes)
     bits = len(hashes).bit_length() + 2
-    starts = np.searchsorted(hashes[order] >> 32 - bits, np.arange((1 << bits) + 1)).astype(np.int32)
+    starts = np.searchsorted(hashes[order] >> (32 - bits), np.arange((1 << bits) + 1)).astype(np.int32)
     entries = hashes[order], passage[order].astype(np.int32), offset[order].astype(np.int32)
     needs = length + 1 - q * (budget + 1)
     return GramIndex(q, np.array(items, object), characters, length, budget, needs, starts, *entries)
@@ -215,8 +221,8 @@ def _promising_bands(codes: np.ndarray, index: GramIndex) -> tuple[np.ndarray, n
         at = np.repeat(at, counts)
         same = np.flatnonzero(index.hash.take(entry) == hashes.take(at))
         at, entry = at.take(same), entry.take(same)
-        cell = at + span - index.offset.take(entry) >> index.cell_bits
-        hits = np.sort(index.passage.take(entry).astype(np.int64) << 32 | cell)
+        cell = (at + span - index.offset.take(entry)) >> index.cell_bits
+        hits = np.sort((index.passage.take(entry).astype(np.int64) << 32) | cell)
         # A band is a cell and the next. Hits that suffice within one cell also fill the band that ends with it.
         last_needed = np.arange(len(hits)) + index.needs.take(hits >> 32) - 1
         cells_on = np.where(last_needed < len(hits), hits.take(last_needed, mode="clip") - hits, 2)

@@ -20,6 +20,7 @@ from shoptide.llm.frames import Stage, attach, spare_name, stored, text_function
 from shoptide.operators.graphs import component_roots
 from shoptide.operators.joins import lookup
 
+# A home is cut into blocks of about so many texts, or fewer if they have so many bytes.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2 << 20
 
@@ -225,7 +226,8 @@ def _compare(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
 def _own_candidates(buckets: np.ndarray, bands: np.ndarray) -> np.ndarray:
     """The upper triangle of pairs whose first common bucket belongs to this home, so that each is judged once."""
     agree = buckets[:, None, :] == buckets[None, :, :]
-    return np.triu(agree.any(axis=2) & (bands[:, None] >> agree.argmax(axis=2) & 1 == 1), 1)
+    belongs_here = ((bands[:, None] >> agree.argmax(axis=2)) & 1).astype(bool)
+    return np.triu(agree.any(axis=2) & belongs_here, 1)
 
 
 def prune(

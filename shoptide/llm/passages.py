@@ -32,6 +32,7 @@ SHARD_BYTES = 1 << 18
 DOCUMENT = ["doc", "variant"]
 
 _LAST_ID = (1 << 63) - 1
+_LOW_HALF = np.uint64(0xFFFFFFFF)
 _RUNS = "doc LONG, variant LONG, first LONG, stop LONG, minimiser LONG, stretch LONG"
 _CUT_TEXT = "text STRING, n_words LONG, n_removed LONG, removed_spans ARRAY<STRUCT<start: LONG, end: LONG>>"
 _PASSAGES = pa.schema(
@@ -64,13 +65,14 @@ def minimiser_runs(words: arrays.Words, length: int) -> tuple[np.ndarray, np.nda
     """For each run of windows with one minimiser: its first window, its stop, the minimiser's position and hash."""
     reach = minimiser_reach(length)
     hashes = arrays.window_hashes(words.hashes(), length - reach)
-    lowest = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    # With the position in its low half, the lowest hash of a window also tells where it is, the first of equals.
+    lowest = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
     covered = 0
     while covered < reach:
         step = min(covered + 1, reach - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     starts = words.window_starts(length)
-    chosen = (lowest[starts] & 0xFFFFFFFF).astype(np.int64)
+    chosen = (lowest[starts] & _LOW_HALF).astype(np.int64)
     borders = arrays.run_borders(chosen)
     positions = chosen[borders[:-1]]
     return starts[borders[:-1]], starts[borders[1:] - 1] + 1, positions, hashes[positions].view(np.int64)
@@ -90,6 +92,7 @@ def shared_ranges(docs: DataFrame, length: int, most_copies: int) -> DataFrame:
             first, stop, position, minimiser = minimiser_runs(words, length)
             owner = words.owner[first]
             doc, variant, offset = rows["doc"].to_numpy()[owner], rows["variant"].take(owner), words.offsets[owner]
+            # For huge ids this wraps around, which only moves a home.
             stretch = (doc << 16) + (position - offset) // HOME_WORDS
             place = {"doc": doc, "variant": variant, "first": first - offset, "stop": stop - offset}
             yield pa.record_batch(place | {"minimiser": minimiser, "stretch": stretch})
