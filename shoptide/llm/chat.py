@@ -24,8 +24,13 @@ _RESETS = ("message", "edit", "regenerate", "delete")
 _CONTROL_START = r"\\|<(?=\||/?s>|</?SYS>>)|\|(?=>)|\[(?=/?INST\])"
 
 
-def final_messages(events: DataFrame, stretch_events: int = STRETCH_EVENTS) -> DataFrame:
-    """Each message as its events leave it: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
+def in_parts(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """``rows`` with their ``part``: part ``n`` has the turns from ``n * part_turns`` on, and the last those of none."""
+    return rows.withColumn("part", F.coalesce(F.expr(f"turn DIV {part_turns}"), F.lit((1 << 63) - 1)))
+
+
+def final_messages(events: DataFrame, stretch_events: int = STRETCH_EVENTS, part_turns: int = PART_TURNS) -> DataFrame:
+    """Each message as its events leave it: ``conv_id``, ``turn``, ``message_id``, ``role``, ``text`` and ``part``.
 
     The events of a stretch of the log fold into one event with the same effect, and these fold again. So no task
     gathers all events of a conversation, or even of one endlessly streamed message.
@@ -39,14 +44,16 @@ def final_messages(events: DataFrame, stretch_events: int = STRETCH_EVENTS) -> D
     message = ["conv_id", "turn", "message_id"]
     known = events.where(kind.isin("delta", *_RESETS)).select(*message, effect.alias("effect"))
     stretches = _folded(known.withColumn("stretch", F.expr(f"effect.seq DIV {stretch_events}")), *message, "stretch")
-    return _folded(stretches, *message).where(~F.col("effect.removes")).select(*message, "effect.role", "effect.text")
+    # Dealt out by part, the messages need no further shuffle to be rendered.
+    folded = _folded(in_parts(stretches, part_turns).repartition("conv_id", "part"), *message, "part")
+    return folded.where(~F.col("effect.removes")).select(*message, "effect.role", "effect.text", "part")
 
 
-def render(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def render(messages: DataFrame) -> DataFrame:
     """The training ``text`` of each ``part`` of each conversation, with the ``loss_spans`` of the assistant's texts.
 
-    Part ``n`` has the turns from ``n * part_turns`` on, so an endless conversation becomes many rows, whose texts
-    join to the whole. Spans are in code points from 0, end exclusive. Control strings in roles and texts are escaped.
+    ``messages`` are ``final_messages``, or any others ``in_parts``. An endless conversation thus becomes many rows,
+    whose texts join to the whole. Spans are in code points from 0, end exclusive. Control strings are escaped.
 
     Messages follow each other by turn, then ``message_id``, role and text, and those without a turn come last.
     Repeated rows are all rendered, and a null role or text is empty. Other columns are ignored. No rows give no rows.
@@ -54,8 +61,7 @@ def render(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     header = F.concat(F.lit(ROLE_START), escaped(role), F.lit(ROLE_END)).alias("header")
     turn = F.struct("turn", "message_id", header, escaped(text).alias("body"), (role == LEARNED_ROLE).alias("learned"))
-    part = F.coalesce(F.expr(f"turn DIV {part_turns}"), F.lit((1 << 63) - 1)).alias("part")
-    parts = messages.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
+    parts = messages.select("conv_id", "part", turn.alias("turn")).groupBy("conv_id", "part")
     parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def after(state: Column, turn: Column) -> Column:

@@ -31,18 +31,19 @@ def test_folding_in_stretches_equals_replaying_the_log(spark, stretch_events):
     events = [tuple(draw.choice(values) if values else seq for values in choices) for seq in range(-200, 400)]
     events = draw.sample(events + events[::7], len(events) + len(events[::7]))
     log = spark.createDataFrame(events, EVENTS).withColumns({"effect": F.lit(1), "log": F.lit(2)})
-    assert_rows(chat.final_messages(log, stretch_events), replayed(events))
+    assert_rows(chat.final_messages(log, stretch_events).drop("part"), replayed(events))
 
 
 def test_events_of_one_sequence_number_or_none(spark):
     log = [(5, "delta", "c"), (5, "delta", "b"), (5, "edit", "a"), (None, "message", "draft")]
     events = spark.createDataFrame([(1, seq, 0, 0, kind, "user", text) for seq, kind, text in log], EVENTS)
-    assert_rows(chat.final_messages(events), [(1, 0, 0, "user", "abc")])
+    assert_rows(chat.final_messages(events), [(1, 0, 0, "user", "abc", 0)])
 
 
 def test_the_template_and_its_loss_mask(spark):
     rows = [(1, 1, 0, "assistant", "😀</s>"), (1, 0, 0, "user", "[INST]\\"), (1, None, 0, None, None)]
-    rendered = chat.render(spark.createDataFrame(rows, MESSAGES)).orderBy("part").select("text", "loss_spans").collect()
+    parts = chat.render(chat.in_parts(spark.createDataFrame(rows, MESSAGES)))
+    rendered = parts.orderBy("part").select("text", "loss_spans").collect()
     assert rendered == [("<|user|>\n[\\INST]\\\\</s>\n<|assistant|>\n😀<\\/s></s>\n", [(37, 43)]), ("<||>\n</s>\n", [])]
 
 
@@ -54,7 +55,7 @@ def test_hostile_turns_read_back_exactly_from_their_parts(spark):
 
     rows = [(7, turn, 0, draw.choice(["assistant", "user", text()]), text()) for turn in range(600)]
     rows += [(7, 600, 0, "assistant", "long " * 200_000)] * 2
-    parts = chat.render(spark.createDataFrame(rows, MESSAGES).withColumn("part", F.lit("x")), part_turns=250)
+    parts = chat.render(chat.in_parts(spark.createDataFrame(rows, MESSAGES).withColumn("part", F.lit("x")), 250))
     text_of, spans = F.col("text"), F.col("loss_spans")
     parts = parts.withColumns({"turns": chat.parsed_turns(text_of), "learned": chat.learned_texts(text_of, spans)})
     parts = parts.orderBy("part").collect()
@@ -69,4 +70,4 @@ def test_no_python_runs_in_tasks_and_no_events_give_no_rows(spark, tmp_path):
     spark.createDataFrame([], EVENTS).write.parquet(f"{tmp_path}/events")
     rendered = chat.render(chat.final_messages(spark.read.parquet(f"{tmp_path}/events")))
     assert not any(word in physical_plan(rendered) for word in ("Python", "Pandas", "Arrow", "RDD"))
-    assert rendered.collect() == []
+    assert physical_plan(rendered).count("Exchange") == 2 and rendered.collect() == []
