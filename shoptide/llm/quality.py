@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs adapt to each language and source.
 
 The sketch of a ratio counts its values in buckets that grow geometrically (DDSketch: Masson, Rim and Lee, 2019). It
-has a few hundred buckets at most, answers every quantile to 1 %, and merges by adding counts, in any order with the
+has about a thousand buckets at most, answers every quantile to 1%, and merges by adding counts, in any order with the
 same result. So sketches are built before the shuffle, rolled up for small groups, and can be stored and added to.
 """
 
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
@@ -84,16 +84,12 @@ def thresholds(sketches: DataFrame, reach: float = 3.0, least_group: int = LEAST
     cell = ["rule", "bucket", "lang", "source"]
     merged = sketches.groupingSets([cell, cell[:-1], cell[:-2]], *cell)
     merged = merged.agg((F.grouping("lang") + F.grouping("source")).alias("level"), F.sum("count").alias("count"))
-    one_sketch = Window.partitionBy("level", "lang", "source", "rule")
-    rank = F.sum("count").over(one_sketch.orderBy("bucket")) / F.sum("count").over(one_sketch)
 
     def quantile(share: float) -> Column:
-        return 2 * F.pow(F.lit(_GROWTH), F.min(F.when(F.col("rank") >= share, F.col("bucket")))) / (_GROWTH + 1)
+        return 2 * F.pow(F.lit(_GROWTH), F.percentile("bucket", share, F.col("count"))) / (_GROWTH + 1)
 
-    quartiles = (
-        merged.withColumn("rank", rank)
-        .groupBy("level", "lang", "source", "rule")
-        .agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"), F.sum("count").alias("size"))
+    quartiles = merged.groupBy("level", "lang", "source", "rule").agg(
+        quantile(0.25).alias("lower"), quantile(0.75).alias("upper"), F.sum("count").alias("size")
     )
     least_spread = F.create_map(*[F.lit(part) for name, rule in RULES.items() for part in (name, rule.least_spread)])
     margin = reach * F.greatest(F.col("upper") - F.col("lower"), least_spread[F.col("rule")])

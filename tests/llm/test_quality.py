@@ -61,7 +61,7 @@ def test_sketches_merge_exactly_and_give_the_quartiles_to_a_percent(counted):
     whole, merged = ({row[:2]: row.limits for row in thresholds(s, 0).collect()} for s in (sketch(counted), halves))
     assert whole == merged
     lengths = [row.word_chars / row.n_words for row in counted.where("lang = 'en'").collect()]
-    exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
+    exact = np.quantile(lengths, [0.25, 0.75])
     assert list(whole["en", "web"]["word_length"]) == pytest.approx(exact, rel=0.0101)
 
 
