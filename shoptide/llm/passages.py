@@ -28,6 +28,8 @@ from shoptide.operators.joins import lookup
 HOME_WORDS = 512
 MOST_COPIES = 256
 SHARD_BYTES = 1 << 18
+# A text that repeats itself endlessly is cut into passages of about this many windows.
+PASSAGE_WINDOWS = 8192
 
 DOCUMENT = ["doc", "variant"]
 
@@ -103,7 +105,7 @@ def shared_ranges(docs: DataFrame, length: int, most_copies: int) -> DataFrame:
     shared = shared.withColumns({"crowded": F.col("copies") > most_copies, "original": F.expr("stretch = home")})
 
     in_order = Window.partitionBy(*DOCUMENT).orderBy("first")
-    way = F.struct("home", "crowded")
+    way = F.struct("home", "crowded", F.expr(f"first DIV {PASSAGE_WINDOWS}").alias("section"))
     goes_on = (F.lag("stop").over(in_order) >= F.col("first")) & (F.lag(way).over(in_order) == way)
     numbered = shared.withColumn("opens", ~goes_on).withColumn("number", F.count_if("opens").over(in_order))
     extremes = [F.min("first").alias("first"), *[F.max(name).alias(name) for name in ("stop", "copies", "original")]]
