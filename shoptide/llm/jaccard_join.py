@@ -150,6 +150,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_texts: int) ->
 
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     worded = worded.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
+    worded = worded.withColumn("text", F.make_valid_utf8("text"))
     signed = worded.withColumn("buckets", text_function(band_keys, "ARRAY<LONG>")("text"))
     with working_tables(docs.sparkSession) as stage:
         copies = signed.withColumn("bytes", F.octet_length("text")).groupBy("digest", "bytes")
