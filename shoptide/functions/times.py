@@ -1,7 +1,7 @@
 """Dates and times on the shop's clock, which is UTC unless a job is given a zone, whatever the session's own."""
 
 from datetime import UTC, date, datetime
-from zoneinfo import available_timezones
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,12 +56,19 @@ def is_datable(epoch_ms: Column) -> Column:
     return epoch_ms.between(0, midnight_ms(date.max) + DAY_MS - 1)
 
 
+def check_zone(zone: str) -> None:
+    """Refuse anything but the name of a time zone, such as ``Asia/Shanghai``."""
+    try:
+        ZoneInfo(zone)
+    except (ZoneInfoNotFoundError, ValueError, OSError):
+        raise ValueError(f"not a time zone: {zone!r}") from None
+
+
 def local_ms(epoch_ms: Column, zone: str = UTC_ZONE) -> Column:
     """What the clocks of ``zone`` show at an instant from 1970 on, as if in UTC; null unless that is before 10000."""
     if zone == UTC_ZONE:
         return F.when(is_datable(epoch_ms), epoch_ms)
-    if zone not in available_timezones():
-        raise ValueError(f"not a time zone: {zone!r}")
+    check_zone(zone)
     end_of_time = midnight_ms(date.max) + DAY_MS
     instant = F.timestamp_millis(F.when(epoch_ms.between(0, end_of_time + DAY_MS), epoch_ms))
     shown = F.unix_millis(F.from_utc_timestamp(instant, zone))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # The most key hashes that are broadcast: 16 MB of them.
 BROADCAST_KEYS = 2_000_000
 # The most ranges of ids that a scan is asked for.
-KEY_RANGES = 64
+KEY_RANGES = 16
 
 # Ids that agree in all but these last bits are summed up as one range, in at most so many rows.
 _STRETCH_BITS = 10
@@ -59,14 +59,15 @@ def _is_id(rows: DataFrame, column: str) -> bool:
 
 
 def _covering(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """At most ``KEY_RANGES`` ranges that cover ``spans`` and leave out the widest gaps between them."""
+    """At most ``KEY_RANGES`` ranges that cover ``spans``. Every row is tested against all, so only wide gaps count."""
     if not spans:
         return []
     starts, ends = zip(*sorted(spans))
     ends = list(accumulate(ends, max))
-    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if start - end > 2**_STRETCH_BITS]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1])
-    borders = [starts[0], *(border for gap in widest for border in gap), ends[-1]]
+    borders, covered = [starts[0], ends[-1]], ends[-1] - starts[0]
+    for end, start in sorted(zip(ends, starts[1:]), key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1]:
+        if start - end > max(2**_STRETCH_BITS, covered // KEY_RANGES):
+            borders, covered = sorted([*borders, end, start]), covered - (start - end)
     return list(zip(borders[::2], borders[1::2]))
 
 

@@ -18,6 +18,7 @@ from shoptide.operators.orders import Link
 from shoptide.operators.scans import previous, scan
 from shoptide.sinks.tables import KeyedTable
 from shoptide.sources.schemas import BEFORE_ANY_SEQ
+from shoptide.workspace import staged
 
 _CELL = (
     "dim_table STRING, id BIGINT, column_name STRING, row_key STRING, value STRING, seq BIGINT, row_pos INT, "
@@ -85,9 +86,9 @@ class Dimensions:
         reads = facts.select(*CHANGE_ORDER, "arrived_at", F.explode(targets).alias("dim_table", "id"))
         tables, columns = [link.table for link in links], [name for link in links for name in link.names]
         cells = stack([*map(self.stored_cells, tables), _written_cells(pending, tables)])
-        writes = narrowed(_of_columns(cells, columns), reads, _ROW)
+        writes = staged(narrowed(_of_columns(cells, columns), reads, _ROW).drop("row_key"), "cells")
         written = F.col("column_name")
-        timeline = stack([reads, writes.drop("row_key")]).withColumn("is_write", written.isNotNull())
+        timeline = stack([reads, writes]).withColumn("is_write", written.isNotNull())
         sources = {new: (dimension_name(link.table), old) for link in links for old, new in link.names.items()}
         values = {
             new: previous(F.when((F.col("dim_table") == table) & (written == old), F.col("value")))

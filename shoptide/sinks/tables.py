@@ -133,9 +133,9 @@ class KeyedTable(Table):
         """Make each of ``rows`` current unless its key has a better version."""
         self.append(self.best_versions(rows))
 
-    def insert_new(self, rows: DataFrame, one_per_key: bool = False) -> None:
-        """An upsert that looks at the touched partitions first, and stores no row that has already lost."""
-        stored = self.near(rows).alias("stored")
+    def insert_new(self, rows: DataFrame, one_per_key: bool = False, stored: DataFrame | None = None) -> None:
+        """An upsert that adds no row that has already lost to a ``stored`` one, by default any ``near`` it."""
+        stored = (self.near(rows) if stored is None else stored).alias("stored")
         offered = (rows if one_per_key else self.best_versions(rows)).alias("offered")
         old, new = (F.struct(*[f"{side}.{name}" for name in self.version]) for side in ("stored", "offered"))
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"offered.{key}")) for key in self.keys]

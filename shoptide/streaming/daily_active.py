@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import files
 from shoptide.defaults import SHOP_ZONE
-from shoptide.functions.times import DAY_MS, HOUR_MS, UTC_ZONE
+from shoptide.functions.times import DAY_MS, HOUR_MS, UTC_ZONE, check_zone, floor_to
 from shoptide.operators.joins import stack
 from shoptide.operators.logs import daily_visits, decode_log, live_entries, page_logs, rejected
 from shoptide.session import together
@@ -18,10 +18,10 @@ from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.schemas import BEFORE_ANY_SEQ
 from shoptide.sources.streams import Source, stream_table
 from shoptide.sources.tables import read_table
-from shoptide.streaming.logs import STATE_HOURS, rejected_records_table
+from shoptide.streaming.logs import rejected_records_table
 from shoptide.streaming.memory import counted_once, counted_table
 from shoptide.streaming.runner import Run, cached, start
-from shoptide.streaming.state import first_arrivals, first_sightings, with_sightings
+from shoptide.streaming.state import first_arrivals, with_sightings
 from shoptide.streaming.takeover import Takeover
 
 CONSUMER_GROUP = "dau_group"
@@ -29,10 +29,6 @@ TAKEOVER_TIME = datetime(2025, 3, 5, tzinfo=UTC)
 DAY_OPEN_HOURS = 48
 
 
-def _hours_into_day(hours: int) -> Column:
-    return F.unix_date(F.col("dt").cast("date")).cast("bigint") * DAY_MS + hours * HOUR_MS
-
-
 def _seen_before_takeover(spark: SparkSession, output: str) -> KeyedTable:
     return daily_active_table(spark, output, "seen_before_takeover")
 
@@ -46,28 +42,32 @@ def start_daily_active(
 ) -> StreamingQuery:
     """Keep the daily active table: each device's first entry of each day in ``zone``, however late it arrives.
 
-    The devices of recent days are Spark state. Only an entry of an older day, or of one of the ``loaded_days`` that
-    another job has begun, is looked up in the table.
+    The table keeps the first of a device's rows by itself, so a batch upserts its own first entries and reads nothing.
+    A crash can't mark a device without saving it, and there is no state. Only on ``loaded_days``, which another job
+    has begun, are the stored devices looked up instead of being offered again.
     """
     table = daily_active_table(records.sparkSession, run.output)
     rejects, seen = rejected_records_table(table), _seen_before_takeover(table.spark, run.output)
-    is_visit = F.col("is_entry") & F.col("reason").isNull()
+
+    def save_visits(entered: DataFrame) -> None:
+        stored = table.near(entered.where(F.col("dt").isin(*loaded_days))) if loaded_days else table.scan(())
+        firsts = table.best_versions(entered)
+        if takeover:
+            firsts = firsts.join(seen.near(entered), seen.keys, "left_anti")
+        table.insert_new(firsts, one_per_key=True, stored=stored)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new = first_sightings(batch, table.keys, table.near, among=is_visit)
-            if takeover:
-                new = new.join(seen.near(batch.where(is_visit)), seen.keys, "left_anti")
-            together(table.spark, lambda: table.append(new), lambda: rejects.write_batch(rejected(batch), batch_id))
-            if takeover:
-                takeover.save(batch)
-
-    decoded = decode_log(records, zone).select(*table.columns, "partition_no", "reason", "payload", "is_entry")
-    # A takeover saves the position of every record, so it needs them all.
-    of_use = decoded if takeover else decoded.where(F.col("is_entry") | F.col("reason").isNotNull())
-    closes_ms = F.when(is_visit & ~F.col("dt").isin(*loaded_days), _hours_into_day(STATE_HOURS))
-    tables = [table, rejects, *([takeover.positions] if takeover else [])]
-    return start(with_sightings(of_use, ["mid"], closes_ms, records), write_batch, run, mode="update", tables=tables)
+        with cached(decode_log(batch, zone).where(F.col("is_entry") | F.col("reason").isNotNull())) as decoded:
+            together(
+                batch.sparkSession,
+                lambda: save_visits(live_entries(decoded)),
+                lambda: rejects.write_batch(rejected(decoded), batch_id),
+            )
+        if takeover:
+            takeover.save(batch)
+
+    check_zone(zone)
+    return start(records, write_batch, run, tables=[table, rejects, *([takeover.positions] if takeover else [])])
 
 
 def daily_active_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -147,8 +147,9 @@ def start_hourly_visits(records: DataFrame, run: Run, open_hours: int = DAY_OPEN
     """
     table = hourly_visits_table(records.sparkSession, run.output)
     counted = counted_table(records.sparkSession, f"{run.output}/counted_devices", "mid STRING")
-    in_time = live_entries(decode_log(records)).where(F.unix_millis("arrived_at") < _hours_into_day(open_hours))
-    entered = with_sightings(in_time.select("mid", "seq", "dt", "hr"), ["mid"], _hours_into_day(open_hours), records)
+    closes_ms = floor_to(F.when(F.isnotnull("dt"), F.col("ts")), DAY_MS) + open_hours * HOUR_MS
+    in_time = live_entries(decode_log(records)).where(F.unix_millis("arrived_at") < closes_ms)
+    entered = with_sightings(in_time.select("mid", "seq", "ts", "dt", "hr"), ["mid"], closes_ms, records)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with counted_once(batch, counted, batch_id) as visits:

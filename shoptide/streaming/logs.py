@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.keys import digest
-from shoptide.functions.times import DAY_MS, HOUR_MS, UTC_ZONE, floor_to, is_datable, utc_day
+from shoptide.functions.times import MINUTE_MS, UTC_ZONE, is_datable, utc_day
 from shoptide.operators.logs import decode_log, rejected, usable
 from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.schemas import DEVICE, PAGE, TABLES, ddl
 from shoptide.sources.streams import stream_table
 from shoptide.streaming.runner import Run, cached, start
-from shoptide.streaming.state import first_sightings, with_sightings
 
-# A day's keys are Spark state for this long after it began. That saves lookups, and decides no result.
-STATE_HOURS = 120
+# A row that arrives within this time of its event is compared with the stored ones at once. That decides no result.
+PROMPT_MINUTES = 60
 
 UNDATED = "undated"
 _DIGEST = ("digest_high", "digest_low")
@@ -63,27 +62,29 @@ def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_log_table(spark: SparkSession, output: str) -> KeyedTable:
     """Whole log rows without their copies, stored by the day of ``ts``, keyed by a 128-bit digest of their content."""
     schema = f"{TABLES['app_log']}, {ddl(dict.fromkeys(_DIGEST, 'BIGINT'))}, dt STRING"
-    return KeyedTable(spark, f"{output}/distinct_log", schema, ["dt"], keys=_DIGEST, version=["seq"], first_wins=True)
+    path = f"{output}/distinct_log"
+    return KeyedTable(spark, path, schema, ["dt"], ["ts"], keys=_DIGEST, version=["seq"], first_wins=True)
 
 
 def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     """Drop re-sent log rows, however long after the original they come.
 
-    Copies share their ``ts``. The digests of recent days are Spark state, and only a row of an older day, or of
-    none, is compared with that part of the table.
+    Copies share their ``ts``, so a batch is compared with just the last minutes of the table. A later copy is stored
+    as a superseded version, which no reader sees and compaction drops. So neither the work per batch nor any state
+    grows with the log.
     """
     table = distinct_log_table(log.sparkSession, run.output)
     page_fields = [f"page.{name}" for name in log.select("page.*").columns]
     content = [*log.drop("seq", "arrived_at").columns, *page_fields]
     day = F.when(is_datable(F.col("ts")), utc_day(F.col("ts"))).otherwise(UNDATED)
     placed = log.withColumns({"dt": day, **{half: digest(content, seed) for seed, half in enumerate(_DIGEST)}})
-    closes_ms = F.when(is_datable(F.col("ts")), floor_to(F.col("ts"), DAY_MS) + STATE_HOURS * HOUR_MS)
+    arrived_ms, margin = F.unix_millis("arrived_at"), PROMPT_MINUTES * MINUTE_MS
+    is_prompt = F.col("ts").between(arrived_ms - margin, arrived_ms + margin)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.append(first_sightings(batch, _DIGEST, lambda rows: table.near(rows, ["dt", *_DIGEST])))
+        table.insert_new(batch, stored=table.near(batch.where(is_prompt), ["ts", *_DIGEST]))
 
-    return start(with_sightings(placed, _DIGEST, closes_ms, log), write_batch, run, mode="update", tables=[table])
+    return start(placed, write_batch, run, tables=[table])
 
 
 def distinct_log(spark: SparkSession, output: str) -> DataFrame:

@@ -44,6 +44,6 @@ def counted_once(batch: DataFrame, counted: KeyedTable, batch_id: int) -> Iterat
     def counted_earlier(stragglers: DataFrame) -> DataFrame:
         return counted.near(stragglers).where(F.col("batch") < batch_id)
 
-    with cached(batch), cached(first_sightings(batch, counted.keys, counted_earlier, F.isnotnull("closes_at"))) as new:
+    with cached(batch), cached(first_sightings(batch, counted.keys, counted_earlier)) as new:
         yield new
         counted.append(in_batch(new, batch_id))

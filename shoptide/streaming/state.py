@@ -27,7 +27,7 @@ def with_sightings(rows: DataFrame, keys: Sequence[str], closes_ms: Column, mess
     """``rows``, and beside them what Spark's state says of their ``keys``, for ``first_sightings`` to read.
 
     A key belongs to a period, such as a day, and its state is let go once the arrivals of ``messages`` have passed
-    ``closes_ms``. If that is null it has no state. No row is dropped. Needs the output mode ``update``.
+    ``closes_ms``. A row for which that is null is only passed on. Needs the output mode ``update``.
     """
     dated = rows.withColumn("closes_at", F.timestamp_millis(closes_ms))
     watched = _with_safe_watermark(dated.dropna(subset="closes_at").select("closes_at", *keys, "seq"), messages)
@@ -35,23 +35,21 @@ def with_sightings(rows: DataFrame, keys: Sequence[str], closes_ms: Column, mess
     return stack([dated, touched.select("closes_at", "seq", "is_new")])
 
 
-def first_sightings(
-    batch: DataFrame, keys: Sequence[str], stored_near: Callable[[DataFrame], DataFrame], among: Column | None = None
-) -> DataFrame:
-    """The rows ``among`` those of a cached batch of ``with_sightings`` that are the first ever of their ``keys``.
+def first_sightings(batch: DataFrame, keys: Sequence[str], stored_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a cached batch of ``with_sightings`` that are the first ever of their ``keys``.
 
-    In an open period the state says so, at no cost that grows with the period. Of a closed one it says nothing,
-    and only such stragglers are compared with the earlier first rows that ``stored_near`` finds for them.
+    In an open period the state says so. Of a closed one it says nothing, and only such stragglers are compared
+    with the earlier first rows that ``stored_near`` finds for them.
     """
     from_state, period = F.col("is_new").isNotNull(), F.unix_millis("closes_at")
-    batch = batch if among is None else batch.where(from_state | among)
+    batch = batch.dropna(subset="closes_at")
     rows = batch.where(~from_state).drop("is_new")
     known_first = rows.join(batch.where("is_new"), "seq", "left_semi")
     periods = batch.groupBy(period).agg(F.bool_or(from_state).alias("is_open"))
     closed = [closes_ms for closes_ms, _ in periods.where("NOT is_open").collect()]
     if not closed:
         return known_first
-    stragglers = rows.where(period.isNull() | period.isin(closed))
+    stragglers = rows.where(period.isin(closed))
     stored = stored_near(stragglers).select(F.struct(*keys).alias("stored_key"))
     unseen = first_per_key(stragglers, keys, ["seq"]).join(stored, F.struct(*keys) == F.col("stored_key"), "left_anti")
     return known_first.unionByName(unseen)

@@ -59,6 +59,19 @@ def jobs(spark, run) -> Jobs:
     return Jobs(spark, run)
 
 
+@pytest.fixture
+def looked_up(monkeypatch) -> list:
+    """The rows for which any keyed table is searched."""
+    near, asked = tables.KeyedTable.near, []
+
+    def note(table, rows, *keys):
+        asked.extend(rows.collect() if table.partitions() else [])
+        return near(table, rows, *keys)
+
+    monkeypatch.setattr(tables.KeyedTable, "near", note)
+    return asked
+
+
 def finish(query):
     query.awaitTermination()
     return query
@@ -83,7 +96,7 @@ def test_progress_is_not_recorded_when_the_write_fails(spark, jobs, send, monkey
 
     source = send(ods_base_log=[log_record("m", 0)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(tables.KeyedTable, "append", fail)
+        patch.setattr(tables.KeyedTable, "insert_new", fail)
         finish(jobs.daily_active(*source))
     finish(jobs.daily_active(*source))
     assert_rows(daily_active_table(spark, jobs.run.output).scan().select("mid"), [("m",)])
@@ -109,14 +122,29 @@ def test_scheduled_runs_compact_too(spark, run, send):
     assert len(stored_files(daily_active_table(spark, run.output).path)) == 2
 
 
-def test_only_the_entries_of_closed_days_are_looked_up_in_the_table(spark, jobs, send, monkeypatch):
-    near, asked = tables.KeyedTable.near, []
-    monkeypatch.setattr(tables.KeyedTable, "near", lambda self, rows: asked.extend(rows.collect()) or near(self, rows))
+def test_only_the_entries_of_closed_days_are_looked_up_among_the_counted(spark, jobs, send, looked_up):
     later = [log_record("a", 9 * DAY)]
     for batch in ([log_record("a", 0)], [log_record("a", 1), *later], later, [log_record(mid, 2) for mid in "ab"]):
-        finish(jobs.daily_active(*send(ods_base_log=batch)))
-    assert sorted(row.seq for row in asked) == [5, 6]
-    assert_rows(daily_active_table(spark, jobs.run.output).scan().select("seq"), [(1,), (3,), (6,)])
+        finish(jobs.hourly_visits(*send(ods_base_log=batch)))
+    assert sorted(row.seq for row in looked_up if "mid" in row) == [5, 6]
+    assert_rows(daily_active.hourly_curve(spark, jobs.run.output).select("new_devices"), [(2,), (1,)])
+
+
+def test_a_batch_of_the_daily_active_job_reads_no_stored_row(spark, jobs, send, looked_up):
+    for seconds in (5, 0):
+        finish(jobs.daily_active(*send(ods_base_log=[log_record("a", seconds)])))
+    assert_rows(daily_active_table(spark, jobs.run.output).read().select("seq"), [(1,)])
+    assert looked_up == []
+
+
+def test_prompt_copies_are_never_stored_and_late_ones_never_seen(spark, jobs, send, looked_up):
+    for seconds in (0, 60, DAY):
+        finish(jobs.deduplicate_log(*send(app_log=[view("m", 0) | {"arrived_at": at(seconds)}])))
+    table = logs.distinct_log_table(spark, jobs.run.output)
+    assert [row.seq for row in looked_up] == [2] and table.scan().where("seq = 2").isEmpty()
+    assert_rows(table.read().select("seq"), [(1,)])
+    table.compact(crowded_at=2)
+    assert_rows(table.scan().select("seq"), [(1,)])
 
 
 def test_a_cutover_counts_local_days_and_no_device_twice(spark, jobs, send):
@@ -178,7 +206,8 @@ def test_a_running_job_compacts_its_tables(spark, run, send):
         source = send(ods_base_log=[log_record(mid, 0), log_record("a", 1)])
     finish(Jobs(spark, replace(run, compact_every=2), {"maxFilesPerTrigger": "1"}).daily_active(*source))
     table = daily_active_table(spark, run.output)
-    assert_rows(table.scan().select("mid", "seq"), [("a", 1), ("b", 3), ("c", 5)])
+    assert_rows(table.read().select("mid", "seq"), [("a", 1), ("b", 3), ("c", 5)])
+    assert_rows(table.scan().select("seq"), [(1,), (3,), (5,), (6,)])
     assert len(stored_files(table.path)) == 2
 
 
@@ -190,10 +219,11 @@ def test_a_takeover_skips_known_devices_and_saves_its_positions(spark, jobs, sen
     offsets = f"{add_tables(tmp_path, saved_offsets=[saved])}/saved_offsets.parquet"
     finish(jobs.daily_active_takeover(*source, offsets, restart=utc(at(5))))
     send(ods_base_log=[log_record("known", 6), log_record("new", 7), log_record("unread", 8)])
-    for _ in range(2):
-        finish(jobs.daily_active_takeover(*source, offsets, restart=utc(at(5))))
-    output = jobs.run.output
-    added = daily_active_table(spark, output).scan()
+    finish(jobs.daily_active_takeover(*source, offsets, restart=utc(at(5))))
+    output, written = jobs.run.output, stored_files(jobs.run.output)
+    finish(jobs.daily_active_takeover(*source, offsets, restart=utc(at(5))))
+    assert stored_files(output) == written
+    added = daily_active_table(spark, output).read()
     assert_rows(added.select("mid", "seq"), [("new", 3), ("after", 5), ("unread", 8)])
     assert_rows(positions_table(spark, output).read().select("partition_no", "next_seq"), [(0, 9), (1, 6)])
 
