@@ -32,7 +32,6 @@ _LEAST_GAIN = 0.75
 _SURE = float("inf")
 # No leaf has less than this share of the examples, or a few wrong labels would get one of their own.
 _SMALLEST_LEAF = 0.01
-_EXAMPLES_PER_TASK = 10_000
 _FAMILY_WORDS = 5
 # Calibration counts each raw score as this many examples that bear it out, so that one stray label bends little.
 _PRIOR_EXAMPLES = 2
@@ -93,10 +92,10 @@ def fit_toxicity(
             for fold, terms in enumerate(without_fold)
         )
         rows = stage(rows, "features")
-        tasks = 1 + int(totals.sum()) // _EXAMPLES_PER_TASK
         boosting = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=seed)
         boosting.setParams(minInstancesPerNode=3, minWeightFractionPerNode=_SMALLEST_LEAF)
-        model = boosting.fit(rows.where("fold > 0").coalesce(tasks))
+        # The drawn examples are a few megabytes. In one fixed order, rounding can't break a tie differently next time.
+        model = boosting.fit(rows.where("fold > 0").coalesce(1).sortWithinPartitions("family", "toxic"))
         calibration = _calibrate(_with_votes(rows.where("fold = 0"), model, "features", "votes"))
         return ToxicityModel(toxic_share, lexicon, model, calibration)
 

@@ -28,8 +28,8 @@ def tangled_corpus() -> dict[int, str | None]:
     texts = [" ".join(draw.choice([*passages, prose(draw, draw.randint(0, 30))]) for _ in range(4)) for _ in range(60)]
     texts += [" ".join(word for word in texts[0].split() if draw.random() > 0.03) for _ in range(10)]
     texts += [" ".join(draw.choices("ab", k=300)) for _ in range(5)]
-    texts += ["la " * 200, "lo lu " * 20_000, "la li " * 90, texts[1].replace(" ", "\n\t"), texts[2], *ODD_TEXTS, *ODD_TEXTS]
-    texts += [f"{prose(draw, 200_000)} {passages[-1]}"]
+    texts += ["la " * 200, "lo lu " * 20_000, "la li " * 90, texts[1].replace(" ", "\n\t"), texts[2]]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, f"{prose(draw, 200_000)} {passages[-1]}"]
     return dict(zip(draw.sample([-(2**63), 2**63 - 2, 2**50, *range(-40, len(texts) - 43)], len(texts)), texts))
 
 

@@ -64,10 +64,10 @@ def test_accuracy_and_calibration_on_held_out_labels(spark, large_dir):
     assert sum((row.score - row.toxic) ** 2 for row in rows) < 0.015 * len(rows)
 
 
-def test_scores_depend_on_neither_held_out_labels_nor_language_nor_source(spark, sample_dir, tmp_path):
+def test_scores_ignore_held_out_labels_language_source_and_the_order_of_rows(spark, sample_dir, tmp_path):
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_table(spark, sample_dir, "documents").withColumns({"lang": F.lit("xx"), "source": F.lit("yy")})
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     first, second = (by_id(queries.toxicity_scores(spark, folder)) for folder in (sample_dir, str(tmp_path)))
-    assert {key: row.score for key, row in first.items()} == pytest.approx({k: row.score for k, row in second.items()})
+    assert first == second
