@@ -19,6 +19,15 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 # Once a step's table is written nothing reads its shuffle files, which would otherwise wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send texts to Python a few megabytes at a time.
+
+    Both sides hold several copies of a batch outside the heap, and a worker keeps that memory between tasks.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(4 * CHUNK_BYTES)))
 
 
 def text_function(compute: Callable, result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
@@ -88,6 +97,7 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
+    prefer_small_batches(rows.sparkSession)
     with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.llm.frames import prefer_small_batches
+
 SCHEMAS = {
     "documents": "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG",
     "labels": "doc_id LONG, quality INT, toxic INT",
@@ -12,7 +14,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a folder, as declared."""
+    """One table of a folder, as declared, in a session that is set up for long texts."""
+    prefer_small_batches(spark)
     return declared(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
 
 
