@@ -1,7 +1,7 @@
 """DataFrame helpers that let an operator add its result to documents, whatever other columns they have."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from shoptide.session import overridden
 from shoptide.workspace import new_folder, shared_root
 
 Stage = Callable[[DataFrame, str], DataFrame]
+Keep = Callable[[DataFrame], DataFrame]
 
 # Once a step's table is written nothing reads its shuffle files, which would otherwise wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -96,6 +97,18 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows, label: _written(rows, f"{folder}/{label}")
 
 
+@contextmanager
+def cached_tables() -> Iterator[Keep]:
+    """A function that caches narrow rows, which are cheap to work out again, until the block ends."""
+    with ExitStack() as cleanup:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            return rows.persist()
+
+        yield keep
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     prefer_small_batches(rows.sparkSession)
     with overridden(rows.sparkSession, _RELEASE_SHUFFLES):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
-from shoptide.llm.frames import Stage, attach, spare_name, stored, text_function, working_tables
+from shoptide.llm.frames import Keep, attach, cached_tables, spare_name, stored, text_function, working_tables
 from shoptide.operators.graphs import component_roots
 from shoptide.operators.joins import lookup
 
@@ -152,7 +152,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_texts: int) ->
     worded = worded.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
     worded = worded.withColumn("text", F.make_valid_utf8("text"))
     signed = worded.withColumn("buckets", text_function(band_keys, "ARRAY<LONG>")("text"))
-    with working_tables(docs.sparkSession) as stage:
+    with working_tables(docs.sparkSession) as stage, cached_tables() as keep:
         copies = signed.withColumn("bytes", F.octet_length("text")).groupBy("digest", "bytes")
         texts = copies.agg(F.min("doc_id"), F.count("*"), F.first("buckets"))
         texts = texts.toDF("digest", "bytes", "doc_id", "copies", "buckets")
@@ -161,22 +161,22 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_texts: int) ->
         def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_compare(rows, similarity) for rows in arrays.whole_groups(batches, _TILE, arrays.CHUNK_BYTES))
 
-        tiles = _tiles(worded, _seats(texts, block_texts, stage))
+        tiles = _tiles(worded, _seats(texts, block_texts, keep))
         found = tiles.sortWithinPartitions(*_TILE).mapInArrow(compare_tiles, "node LONG, centre LONG, links LONG")
-        return stored(_classes(texts, stage(found, "links"), stage), "classes")
+        return stored(_classes(texts, stage(found, "links"), keep), "classes")
 
 
-def _seats(texts: DataFrame, block_texts: int, stage: Stage) -> DataFrame:
+def _seats(texts: DataFrame, block_texts: int, keep: Keep) -> DataFrame:
     """For each candidate text, its ``seats``: a home, the bit set of its bands that belong there, and its block."""
     members = texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("host"), F.count("*").alias("size"))
     guests = lookup(members, buckets.where(F.col("size") > 1), "bucket", "inner").groupBy("node", "host")
-    guests = stage(guests.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")), "guests")
+    guests = keep(guests.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")))
 
     # A bucket goes where its first text goes first, so that a family of near copies is mostly sent to one place.
     homes = guests.groupBy("node").agg(F.min("host")).toDF("host", "home")
     seats = lookup(guests, homes, "host", "inner").groupBy("node", "home").agg(F.bit_or("bands").alias("bands"))
-    seats = stage(seats.join(texts.drop("buckets"), "node"), "seats")
+    seats = keep(seats.join(texts.drop("buckets"), "node"))
 
     blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.least(F.sum("bytes") / BLOCK_BYTES, F.count("*"))))
     seats = lookup(seats, seats.groupBy("home").agg(blocks.alias("blocks")), "home", "inner")
@@ -273,7 +273,7 @@ def _first_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return root
 
 
-def _classes(texts: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:
+def _classes(texts: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
     """Join what the tiles found. Only centres that share a text need the search for components."""
     linked = found.groupBy("node").agg(F.sum("links").alias("links"), F.min("centre").alias("parent"))
     bridges = lookup(found, linked.drop("links"), "node", "inner").select("centre", "parent").toDF("a", "b")
@@ -281,7 +281,7 @@ def _classes(texts: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:
     n_links = F.col("copies") - 1 + F.zeroifnull("links")
     members = texts.join(linked, "node", "left").where(n_links > 0)
     members = members.select("digest", "doc_id", n_links.alias("n_links"), F.coalesce("root", "parent", "node"))
-    members = stage(members.toDF("digest", "doc_id", "n_links", "root"), "members")
+    members = keep(members.toDF("digest", "doc_id", "n_links", "root"))
 
     leaders = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader"))
     leads = F.col("digest") == F.col("leader.digest")

@@ -91,11 +91,11 @@ def fit_toxicity(
             examples.where(F.col("fold") == fold).select("family", "fold", "toxic", _features(terms).alias("features"))
             for fold, terms in enumerate(without_fold)
         )
-        rows = stage(rows, "features")
+        # The drawn examples are a few megabytes. In one fixed order, rounding can't break a tie differently next time.
+        rows = stage(rows.repartition(1).sortWithinPartitions("family", "toxic"), "features")
         boosting = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=seed)
         boosting.setParams(minInstancesPerNode=3, minWeightFractionPerNode=_SMALLEST_LEAF)
-        # The drawn examples are a few megabytes. In one fixed order, rounding can't break a tie differently next time.
-        model = boosting.fit(rows.where("fold > 0").coalesce(1).sortWithinPartitions("family", "toxic"))
+        model = boosting.fit(rows.where("fold > 0"))
         calibration = _calibrate(_with_votes(rows.where("fold = 0"), model, "features", "votes"))
         return ToxicityModel(toxic_share, lexicon, model, calibration)
 
