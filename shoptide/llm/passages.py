@@ -34,8 +34,10 @@ PASSAGE_WINDOWS = 8192
 DOCUMENT = ["doc", "variant"]
 
 _LAST_ID = (1 << 63) - 1
+# The texts of one id spread over 2 to this power homes.
+_HOME_BITS = 24
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_RUNS = "doc LONG, variant LONG, first LONG, stop LONG, minimiser LONG, stretch LONG"
+_RUNS = "doc LONG, variant LONG, first LONG, stop LONG, minimiser LONG, place LONG"
 _CUT_TEXT = "text STRING, n_words LONG, n_removed LONG, removed_spans ARRAY<STRUCT<start: LONG, end: LONG>>"
 _PASSAGES = pa.schema(
     dict.fromkeys([*DOCUMENT, "first", "stop", "home"], pa.int64()) | {"crowded": pa.bool_(), "text": pa.binary()}
@@ -89,20 +91,21 @@ def shared_ranges(docs: DataFrame, length: int, most_copies: int) -> DataFrame:
         raise ValueError("a repeat must be at least two words long")
 
     def list_minimisers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in arrays.text_chunks(batch["text"])):
+        for rows in _distinct_chunks(batches):
             words = arrays.Words(rows["text"])
             first, stop, position, minimiser = minimiser_runs(words, length)
             owner = words.owner[first]
             doc, variant, offset = rows["doc"].to_numpy()[owner], rows["variant"].take(owner), words.offsets[owner]
-            # For huge ids this wraps around, which only moves a home.
-            stretch = (doc << 16) + (position - offset) // HOME_WORDS
-            place = {"doc": doc, "variant": variant, "first": first - offset, "stop": stop - offset}
-            yield pa.record_batch(place | {"minimiser": minimiser, "stretch": stretch})
+            run = {"doc": doc, "variant": variant, "first": first - offset, "stop": stop - offset}
+            yield pa.record_batch(run | {"minimiser": minimiser, "place": (position - offset) // HOME_WORDS})
 
     runs = _texts(docs).mapInArrow(list_minimisers, _RUNS)
-    homes = runs.groupBy("minimiser").agg(F.count("*").alias("copies"), F.min("stretch").alias("home"))
+    # For huge ids this wraps around, which only moves a home.
+    within_id = F.col("variant").bitwiseXOR(F.col("place")) % (1 << _HOME_BITS)
+    stretch = F.shiftleft("doc", _HOME_BITS) + within_id
+    homes = runs.groupBy("minimiser").agg(F.count("*").alias("copies"), F.min(stretch).alias("home"))
     shared = lookup(runs, homes.where(F.col("copies") > 1), "minimiser", "inner")
-    shared = shared.withColumns({"crowded": F.col("copies") > most_copies, "original": F.expr("stretch = home")})
+    shared = shared.withColumns({"crowded": F.col("copies") > most_copies, "original": stretch == F.col("home")})
 
     in_order = Window.partitionBy(*DOCUMENT).orderBy("first")
     way = F.struct("home", "crowded", F.expr(f"first DIV {PASSAGE_WINDOWS}").alias("section"))
@@ -119,7 +122,7 @@ def passage_table(
     listed = F.collect_list(F.struct("first", "stop", "home", "crowded")).alias("ranges")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Passage]:
-        for rows in (batch[part] for batch in batches for part in arrays.text_chunks(batch["text"])):
+        for rows in _distinct_chunks(batches):
             for row, text in zip(rows.drop_columns("text").to_pylist(), arrays.as_bytes(rows["text"])):
                 words = text.split()
                 for found in row["ranges"]:
@@ -192,14 +195,23 @@ def in_lots(passages: Iterable[Passage], limit: int = SHARD_BYTES) -> Iterator[l
 
 
 def _identity() -> dict[str, Column]:
-    """A document's place in the corpus: by id, a missing id last, and texts of one id by their checksum."""
-    return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "variant": F.crc32("text")}
+    """A document's place in the corpus: by id, a missing id last, and texts of one id by a 63-bit hash."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return {"doc": doc, "variant": F.shiftrightunsigned(F.xxhash64("text"), 1)}
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").isNotNull()).select(*[key.alias(name) for name, key in _identity().items()], "text")
 
 
+def _distinct_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of whole texts. A batch gives each document once, so an endlessly repeated row swamps no shuffle."""
+    for batch in batches:
+        _, firsts = np.unique(np.column_stack([batch[name] for name in DOCUMENT]), axis=0, return_index=True)
+        rows = batch.take(firsts) if len(firsts) < len(batch) else batch
+        yield from (rows[part] for part in arrays.text_chunks(rows["text"]))
+
+
 def _as_batch(passages: list[Passage]) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*passages)) or [[]] * len(_PASSAGES), schema=_PASSAGES)
 

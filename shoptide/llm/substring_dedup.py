@@ -40,7 +40,7 @@ def remove_repeated_substrings(
     Neither ``broadcast_words`` nor ``most_copies`` changes the result.
 
     A null text becomes empty, and a long one is read whole. Rows without an id come last, different texts of one id
-    are ordered by checksum, and identical rows are one document whose result each of them gets. Other columns stay,
+    are ordered by a hash, and identical rows are one document whose result each of them gets. Other columns stay,
     unless a result column has their name. No rows give no rows.
     """
     with working_tables(docs.sparkSession) as stage:
@@ -123,7 +123,7 @@ class SuffixAutomaton(NamedTuple):
 
 def _place(passage: Passage) -> int:
     """One number that orders the words of the whole corpus."""
-    return (passage.doc << 64) + (passage.variant << 32) + passage.first
+    return (passage.doc << 96) + (passage.variant << 32) + passage.first
 
 
 def _match_shard(passages: list[Passage], length: int) -> np.ndarray:

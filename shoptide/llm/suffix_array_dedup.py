@@ -25,7 +25,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, most_copies:
     Nothing is missed, whatever ``most_copies``, above which a suffix is thinned out before the shuffle.
 
     A null text becomes empty, and a long one is read whole. Rows without an id come last, different texts of one id
-    are ordered by checksum, and identical rows are one document whose result each of them gets. Other columns stay,
+    are ordered by a hash, and identical rows are one document whose result each of them gets. Other columns stay,
     unless a result column has their name. No rows give no rows.
     """
     with working_tables(docs.sparkSession) as stage:

@@ -5,9 +5,11 @@ from random import Random
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shoptide.llm import queries, queries_sql
-from shoptide.llm.passages import Passage
+from shoptide.llm.passages import MOST_COPIES, Passage, shared_ranges
 from shoptide.llm.substring_dedup import SuffixAutomaton, remove_repeated_substrings
 from shoptide.llm.suffix_array_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, prose, words_of
@@ -63,7 +65,7 @@ def test_exactly_the_later_occurrences_go(spark, with_siblings, variant):
 
 @pytest.mark.parametrize("remove", [remove_repeated_substrings, remove_repeated_passages])
 def test_rows_with_one_id_or_none_and_the_white_space_that_stays(spark, remove):
-    early, late = sorted(["p q r s", "o p q r"], key=lambda text: crc32(text.encode()))
+    early, late = sorted(["p q r s", "o p q r"], key=lambda text: xxh64_intdigest(text.encode(), seed=42))
     rows = [(1, "a b c"), (1, "a b c"), (2, "x\n\na  b c\ty z\n"), (None, "a b c d"), (3, early), (3, late)]
     result = remove(spark.createDataFrame(rows, "doc_id LONG, text STRING"), 3).select("doc_id", "text", "n_removed")
     found = sorted(result.collect(), key=lambda row: (row.doc_id or 9, row.n_removed))
@@ -71,6 +73,28 @@ def test_rows_with_one_id_or_none_and_the_white_space_that_stays(spark, remove):
     assert found[4].n_removed == 3 and found[5] == (None, "d", 3)
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_substrings, remove_repeated_passages])
+def test_texts_without_an_id_stay_apart_even_if_their_checksums_agree(spark, remove):
+    copied, original = "plumless b c", "buckeroo b c"
+    assert crc32(copied.encode()) == crc32(original.encode())
+    docs = spark.createDataFrame([(1, copied), (None, copied), (None, original)], "doc_id LONG, text STRING")
+    assert sorted(row.text for row in remove(docs, 3).where("doc_id IS NULL").collect()) == ["", original]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_many_texts_under_one_id_spread_over_many_homes(spark, doc_id):
+    draw = Random(3)
+    passages = [prose(draw, 40) for _ in range(300)]
+    rows = [(doc_id, f"{opening} {passage}") for passage in passages for opening in ("once", "twice")]
+    ranges = shared_ranges(spark.createDataFrame(rows, "doc_id LONG, text STRING"), 20, MOST_COPIES)
+    assert ranges.groupBy("home").count().agg(F.max("count")).first()[0] <= 4
+
+
+def test_a_repeated_row_is_thinned_out_before_the_shuffle(spark):
+    docs = spark.range(0, 3000, 1, 3).select(F.lit(7).alias("doc_id"), F.lit(prose(Random(4), 60)).alias("text"))
+    assert {row.copies for row in shared_ranges(docs, 20, MOST_COPIES).collect()} == {3}
+
+
 def test_an_automaton_knows_where_each_window_first_occurs():
     draw = Random(2)
     for length in (1, 2, 3, 5, 8) * 20:
