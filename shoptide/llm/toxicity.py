@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
@@ -74,8 +74,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the texts of ``docs`` that have a ``toxic`` label of 0 or 1 in ``labels``, by ``doc_id``.
 
-    At most ``max_examples`` of them are drawn, by a seeded hash. Null ids and labels are ignored, an id with both
-    labels counts as toxic, and copies and near copies with one label count once.
+    At most ``max_examples`` rows are drawn, by a seeded hash; ids that stand for several rows are drawn last. Null ids
+    and labels are ignored, an id with both labels counts as toxic, and near copies with one label count once.
     """
     with working_tables(docs.sparkSession) as stage:
         examples = stage(_examples(docs, labels, max_examples, seed), "examples")
@@ -127,8 +127,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
         return np.ma.masked_array(lowest, words.counts < _FAMILY_WORDS)
 
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
-    drawn = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.groupBy("doc_id").count(), "doc_id")
+    draw = ["count", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    leading = known.orderBy(*draw).limit(max_examples).withColumn("rows", F.sum("count").over(Window.orderBy(*draw)))
+    drawn = leading.where(F.col("rows") <= max_examples).select("doc_id", "toxic")
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     family = F.coalesce(text_function(lowest_shingle, "LONG")("text"), F.xxhash64("text"))
     examples = labelled.withColumn("family", family).groupBy("family", "toxic").agg(F.min("text").alias("text"))

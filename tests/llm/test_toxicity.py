@@ -56,6 +56,14 @@ def test_without_both_labels_every_text_scores_their_share(spark, labels, score)
     assert {row.score for row in fit_toxicity(docs, labels_of(spark, labels)).score(docs).collect()} == {score}
 
 
+def test_an_id_with_very_many_texts_cannot_swell_the_sample(spark):
+    draw = Random(16)
+    rows = [(doc_id, prose(draw, 20)) for doc_id in [*range(10), *[99] * 200]]
+    labels = labels_of(spark, [*((doc_id, 0) for doc_id in range(10)), (99, 1)])
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id LONG, text STRING"), labels, max_examples=50)
+    assert model.toxic_share == 0 and model.trees is None
+
+
 def test_accuracy_and_calibration_on_held_out_labels(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     rows = scored.join(read_table(spark, large_dir, "labels"), "doc_id").collect()
