@@ -18,6 +18,9 @@ from shoptide.workspace import new_folder, shared_root
 Stage = Callable[[DataFrame, str], DataFrame]
 Keep = Callable[[DataFrame], DataFrame]
 
+# More rows than this under one id, or under none, are a crowd: they may be one row repeated without end.
+CROWD_ROWS = 8
+
 # Once a step's table is written nothing reads its shuffle files, which would otherwise wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -85,6 +88,19 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame
     return lookup(keyed, packed, key).drop(key), name
 
 
+def with_crowds_treated(docs: DataFrame, treat: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the rows of each ``doc_id`` that has more than ``CROWD_ROWS`` replaced by what ``treat`` gives.
+
+    No hash of their content spreads identical rows over tasks. Looking for them reads nothing but the ids.
+    """
+    crowds = docs.groupBy("doc_id").count().where(F.col("count") > CROWD_ROWS)
+    if crowds.isEmpty():
+        return docs
+    marked, name = attach(docs, stored(crowds, "crowds"), doc_id=F.col("doc_id"))
+    in_crowd = F.col(name).isNotNull()
+    return marked.where(~in_crowd).drop(name).unionByName(treat(marked.where(in_crowd).drop(name)))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` computed once and read back from the shared folder, where a returned DataFrame can rely on them."""
     return _written(rows, new_folder(rows.sparkSession, label))

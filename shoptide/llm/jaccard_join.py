@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
-from shoptide.llm.frames import Keep, attach, cached_tables, spare_name, stored, text_function, working_tables
+from shoptide.llm.frames import (
+    Keep,
+    attach,
+    cached_tables,
+    spare_name,
+    stored,
+    text_function,
+    with_crowds_treated,
+    working_tables,
+)
 from shoptide.operators.graphs import component_roots
 from shoptide.operators.joins import lookup
 
@@ -142,16 +151,18 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
 
 
+def _worded(docs: DataFrame) -> DataFrame:
+    columns = F.col("doc_id").cast("long"), _digest().alias("digest"), F.make_valid_utf8("text").alias("text")
+    return docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*columns)
+
+
 def _linked_texts(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """By ``digest``, the texts with links: their ``class_id``, ``n_links``, and whether each ``leads`` its class."""
 
     def band_keys(texts: pa.Array) -> list[np.ndarray]:
         return list(similarity.buckets(similarity.signatures(similarity.shingles(texts))))
 
-    worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    worded = worded.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
-    worded = worded.withColumn("text", F.make_valid_utf8("text"))
-    signed = worded.withColumn("buckets", text_function(band_keys, "ARRAY<LONG>")("text"))
+    signed = _worded(docs).withColumn("buckets", text_function(band_keys, "ARRAY<LONG>")("text"))
     with working_tables(docs.sparkSession) as stage, cached_tables() as keep:
         copies = signed.withColumn("bytes", F.octet_length("text")).groupBy("digest", "bytes")
         texts = copies.agg(F.min("doc_id"), F.count("*"), F.first("buckets"))
@@ -161,7 +172,9 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_texts: int) ->
         def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_compare(rows, similarity) for rows in arrays.whole_groups(batches, _TILE, arrays.CHUNK_BYTES))
 
-        tiles = _tiles(worded, _seats(texts, block_texts, keep))
+        # A text comes to its tiles from its smallest id, so an endlessly repeated row would swamp them.
+        carriers = with_crowds_treated(docs.select("doc_id", "text"), lambda crowd: crowd.distinct())
+        tiles = _tiles(_worded(carriers), _seats(texts, block_texts, keep))
         found = tiles.sortWithinPartitions(*_TILE).mapInArrow(compare_tiles, "node LONG, centre LONG, links LONG")
         return stored(_classes(texts, stage(found, "links"), keep), "classes")
 

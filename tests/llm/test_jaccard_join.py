@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptide.llm import queries, queries_sql
+from shoptide.llm import jaccard_join, queries, queries_sql
 from shoptide.llm.jaccard_join import Similarity, drop_near_duplicates, prune, similarity_classes
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose, words_of
 from tests.support import assert_rows
@@ -57,6 +57,20 @@ def test_one_row_of_each_class_stays_even_among_repeated_and_nameless_rows(spark
     assert_rows(similarity_classes(docs).select("class_id", "n_links"), links)
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_an_endlessly_repeated_row_counts_in_full_but_reaches_its_tile_once(spark, monkeypatch, doc_id):
+    def counted_tiles(*tables):
+        tiles = make_tiles(*tables)
+        sent.append(tiles.count())
+        return tiles
+
+    make_tiles, sent, text = jaccard_join._tiles, [], prose(Random(5), 100)
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    docs = spark.createDataFrame([(doc_id, text)] * 500 + [(2, f"{text} more")], "doc_id LONG, text STRING")
+    assert_rows(similarity_classes(docs).select("class_id", "n_links"), [(doc_id or 2, 500)] * 501)
+    assert sent == [2]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     for matches, compared in [(20, 32), (30, 32), (50, 64)]:
