@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
-from shoptide.llm.frames import spare_name, stored, text_function, with_fields, working_tables
+from shoptide.llm.frames import spare_name, stored, text_function, with_crowds_treated, with_fields, working_tables
 
 BLOCK_WORDS = 1024
 # The weights of a mix are set by hand, so the sources are planned in one place. More than this are refused.
@@ -51,15 +51,16 @@ def plan_mix(
     exclusive), which makes ``taken`` words. A source misses its target by a few blocks at most, and reruns agree.
 
     A null source is a source, and one that a mapping leaves out weighs nothing. Null and empty texts have size 0 and
-    a long one simply spans many blocks. Repeated rows each count, and equal quotients favour the earlier source.
-    Other columns stay, unless a result column has their name. No rows give no rows.
+    a long one simply spans many blocks. Repeated rows each count, and many copies of one spread over the shards like
+    other rows. Equal quotients favour the earlier source. Other columns stay, unless a result column has their name.
+    No rows give no rows.
     """
     # The caller's columns travel under names that can't clash, each on its own so that unused ones are pruned.
     carried = {f"given_{place}": F.col(f"`{name.replace('`', '``')}`") for place, name in enumerate(docs.columns)}
-    shuffled = F.xxhash64(F.lit(seed), "doc_id", F.crc32("text"))
+    shuffled = F.xxhash64(F.lit(seed), "doc_id", "text")
     origin = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null"))
-    columns = carried | {"origin": origin, "lot": shuffled, "size": _word_count()}
-    rows = docs.select(*[column.alias(name) for name, column in columns.items()])
+    columns = carried | {"doc_id": F.col("doc_id"), "origin": origin, "lot": shuffled, "size": _word_count()}
+    rows = with_crowds_treated(docs.select(*[column.alias(name) for name, column in columns.items()]), _with_own_lots)
     shards = F.least(F.ceil(F.count("*") / SHARD_DOCUMENTS), F.lit(MAX_SHARDS)).alias("shards")
     sources = stored(rows.groupBy("origin").agg(shards), "sources")
     if sources.count() > MAX_SOURCES:
@@ -145,6 +146,20 @@ def _word_count() -> Column:
     return text_function(count_words, "LONG")("text")
 
 
+def _with_own_lots(crowd: DataFrame) -> DataFrame:
+    """``crowd`` with a different ``lot`` for each copy of a row, drawn from its number among the copies.
+
+    The copies are numbered in piles, so that they never meet in one task. They are alike in all that the mix depends
+    on, so it doesn't matter which of them gets which number.
+    """
+    copies = stored(crowd.withColumn("serial", F.monotonically_increasing_id()), "copies")
+    copies, pile = copies.withColumn("pile", F.pmod(F.xxhash64("serial"), F.lit(MAX_SHARDS))), ["origin", "lot", "pile"]
+    earlier = F.sum("count").over(Window.partitionBy("origin", "lot").orderBy("pile")) - F.col("count")
+    piles = copies.groupBy(*pile).count().select(*pile, earlier.alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*pile).orderBy("serial"))
+    return copies.join(piles, pile).withColumn("lot", F.xxhash64("lot", number)).select(*crowd.columns)
+
+
 def _quotas(
     shards: DataFrame, weights: Weights, share: float, most_passes: int, block_words: int, seed: int
 ) -> DataFrame:

@@ -6,9 +6,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptide.llm import mixing, queries
 from shoptide.llm.mixing import capped_targets, mixed_texts, plan_mix, repeating, sainte_lague
+from shoptide.session import overridden
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, words_of
 
 SCHEMA = "doc_id LONG, text STRING, source STRING"
@@ -76,6 +78,21 @@ def test_repeated_and_nameless_rows_each_count(spark):
     assert [(row.source_size, row.taken) for row in plan_mix(docs, {"x": 1}).collect()] == [(6, 2)] * 3
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_an_endlessly_repeated_row_spreads_over_the_tasks(spark, doc_id):
+    rows = [(doc_id, "a b c d e", "x")] * 6000 + [(100 + number, "f g h i j", "y") for number in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found, again = (
+            plan_mix(given, {"x": 1, "y": 1}).select("source", "taken", F.spark_partition_id().alias("task")).collect()
+            for given in (docs, docs.repartition(3))
+        )
+    copies = [row for row in found if row.source == "x"]
+    assert len(copies) == 6000 and max(Counter(row.task for row in copies).values()) < 2000
+    assert sum(row.taken for row in copies) == pytest.approx(20_000, abs=20)
+    assert Counter(row[:2] for row in found) == Counter(row[:2] for row in again)
+
+
 def test_negative_weights_and_too_many_sources_are_refused(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], SCHEMA)
     with pytest.raises(ValueError, match="negative"):
