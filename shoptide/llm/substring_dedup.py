@@ -1,6 +1,7 @@
 """Removing repeated spans by streaming text through suffix automata of reference shards."""
 
 import pickle
+from bisect import bisect_left
 from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from shoptide.llm.passages import (
     shared_ranges,
 )
 
-# About 10 MB on the wire, and 70 MB in a Python worker that opens every shard.
+# About 5 MB on the wire, and 40 MB in a Python worker that opens every shard.
 BROADCAST_WORDS = 150_000
 
 
@@ -53,47 +54,54 @@ def remove_repeated_substrings(
 class SuffixAutomaton(NamedTuple):
     """The smallest automaton that accepts every run of words of some passages (Blumer et al., 1985).
 
-    A state stands for runs that end at the same places. It has its ``moves`` by next word, the ``longest`` length of
-    its runs, a ``link`` to the state of the next shorter suffix, and the ``earliest`` of those places.
+    Passage ``k`` begins at ``places[k]`` in the corpus and at ``offsets[k]`` in ``words``. A state stands for runs that
+    end at the same positions there. It has the ``earliest`` of these, the ``longest`` length of its runs, and a
+    ``link`` to the state of the next shorter suffix.
+
+    The first ``n`` words lead to state ``n``, so ``words[n]`` is its move to ``n + 1``. Only the other ``moves`` are
+    stored, and most states have none.
     """
 
-    moves: list[dict[bytes | None, int]]
+    places: list[int]
+    offsets: list[int]
+    words: list[bytes | None]
+    moves: list[dict[bytes, int]]
+    earliest: list[int]
     longest: list[int]
     link: list[int]
-    earliest: list[int]
 
     @classmethod
     def of(cls, passages: Iterable[Passage]) -> "SuffixAutomaton":
-        """The automaton of passages in corpus order. A separator keeps runs from spanning two of them."""
-        moves, longest, link, earliest = [{}], [0], [-1], [0]
-        last, known = 0, set()
-        for passage in passages:
-            if passage.text in known:
+        """The automaton of passages in corpus order."""
+        places, offsets, words = _end_to_end(passages)
+        size, no_moves = len(words), {}
+        words.append(None)
+        moves, link = [no_moves] * (size + 1), [-1] + [0] * size
+        earliest = list(range(size + 1))
+        longest = earliest.copy()
+        for newest, word in zip(earliest[1:], words):
+            state = link[newest - 1]
+            while state >= 0 and not (target := state + 1 if words[state] == word else moves[state].get(word)):
+                if moves[state] is no_moves:
+                    moves[state] = {}
+                moves[state][word] = newest
+                state = link[state]
+            if state < 0:
                 continue
-            known.add(passage.text)
-            for place, word in enumerate([*passage.text.split(), None], _place(passage)):
-                state, last = last, len(moves)
-                moves.append({})
-                longest.append(longest[state] + 1)
-                link.append(0)
-                earliest.append(place)
-                while state >= 0 and (target := moves[state].setdefault(word, last)) == last:
-                    state = link[state]
-                if state < 0:
-                    continue
-                if longest[target] == longest[state] + 1:
-                    link[last] = target
-                    continue
-                clone = len(moves)
-                moves.append(moves[target].copy())
-                longest.append(longest[state] + 1)
-                link.append(link[target])
-                earliest.append(earliest[target])
-                link[target] = link[last] = clone
-                while state >= 0 and moves[state][word] == target:
-                    moves[state][word] = clone
-                    state = link[state]
-        return cls(moves, longest, link, earliest)
+            if longest[target] == longest[state] + 1:
+                link[newest] = target
+                continue
+            clone = len(moves)
+            moves.append(moves[target] | ({words[target]: target + 1} if target < size else no_moves))
+            words.append(None)
+            earliest.append(earliest[target])
+            longest.append(longest[state] + 1)
+            link.append(link[target])
+            link[target] = link[newest] = clone
+            while state >= 0 and moves[state].get(word) == target:
+                moves[state][word] = clone
+                state = link[state]
+        return cls(places, offsets, words, moves, earliest, longest, link)
 
     def earlier_windows(self, passage: Passage, length: int) -> bytearray:
         """For each window of ``passage``, whether the automaton holds it at an earlier place.
@@ -101,26 +109,41 @@ class SuffixAutomaton(NamedTuple):
         ``matched`` is the matching statistic: the length of the longest held run that ends at the current word.
         It stops at ``length``, so that the state is that of the window itself and knows where it first occurs.
         """
-        moves, longest, link, earliest = self
+        places, offsets, words, moves, earliest, longest, link = self
+        earlier_passages = bisect_left(places, _place(passage))
+        earlier_words = offsets[earlier_passages]
+        is_held = places[earlier_passages : earlier_passages + 1] == [_place(passage)]
         found = bytearray(passage.stop - passage.first)
-        first_end = _place(passage) + length - 1
         state = matched = 0
-        for place, word in enumerate(passage.text.split(), _place(passage)):
-            while (target := moves[state].get(word)) is None and state:
+        for read, word in enumerate(passage.text.split(), 1):
+            while not (target := state + 1 if words[state] == word else moves[state].get(word)) and state:
                 state = link[state]
                 matched = longest[state]
-            if target is None:
+            if not target:
                 continue
             state = target
             if matched < length:
                 matched += 1
             elif longest[link[state]] >= length:
                 state = link[state]
-            if matched == length and earliest[state] < place:
-                found[place - first_end] = True
+            if matched == length and earliest[state] < (earlier_words + read if is_held else earlier_words):
+                found[read - length] = True
         return found
 
 
+def _end_to_end(passages: Iterable[Passage]) -> tuple[list[int], list[int], list[bytes]]:
+    """The places, offsets and words of the first passage with each text. An empty word keeps runs from spanning two."""
+    places, offsets, words, texts, vocabulary = [], [0], [], set(), {}
+    for passage in passages:
+        if passage.text not in texts:
+            texts.add(passage.text)
+            own = [*passage.text.split(), b""]
+            words += map(vocabulary.setdefault, own, own)
+            places.append(_place(passage))
+            offsets.append(len(words))
+    return places, offsets, words
+
+
 def _place(passage: Passage) -> int:
     """One number that orders the words of the whole corpus."""
     return (passage.doc << 96) + (passage.variant << 32) + passage.first

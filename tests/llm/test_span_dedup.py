@@ -108,6 +108,19 @@ def test_an_automaton_knows_where_each_window_first_occurs():
                 seen.add(tuple(words[start : start + length]))
 
 
+def test_a_passage_outside_an_automaton_matches_only_what_lies_before_it():
+    draw = Random(5)
+    for length in (1, 2, 3, 5) * 25:
+        texts = [draw.choices([b"a", b"b", b"c"], [5, 3, 1], k=draw.randint(length, 20)) for _ in range(7)]
+        passages = [Passage(n, 0, 0, len(t) - length + 1, 0, False, b" ".join(t)) for n, t in enumerate(texts)]
+        windows = [[tuple(text[start : start + length]) for start in range(len(text) - length + 1)] for text in texts]
+        automaton = SuffixAutomaton.of(passages[1::2])
+        for number in range(0, len(texts), 2):
+            before = {window for held in windows[1:number:2] for window in held}
+            expected = [window in before for window in windows[number]]
+            assert list(automaton.earlier_windows(passages[number], length)) == expected
+
+
 def test_substring_report_on_the_sample(spark, sample_dir):
     assert_matches_sql(queries.substring_dedup(spark, sample_dir), sample_dir, queries_sql.SUBSTRING_DEDUP)
 
