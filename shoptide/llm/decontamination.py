@@ -2,11 +2,14 @@
 
 A passage of ``m`` characters that occurs with at most ``k`` edits keeps at least ``m + 1 - q(k + 1)`` of its q-grams,
 and they lie on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals,
-and only bands that reach this bound are aligned. The filter loses no match, and the alignment admits no false one.
+and only bands that reach this bound are aligned. An alignment grows both ways from a run of shared q-grams, which
+tries passages at every offset and of every length at once. The filter loses no match, and the alignment admits no
+false one.
 """
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import groupby
 from typing import NamedTuple
 
@@ -27,46 +30,61 @@ _LEAKS = "ARRAY<STRUCT<item_id: LONG, start: LONG, end: LONG, edits: LONG>>"
 _LONGEST_GRAM = 8
 _CHUNK_BYTES = 1 << 18
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
-_SPACE, _GAP = ord(" "), 0
+_RUNS_AT_ONCE = 1 << 12
+_SECTION_STEP = 512
+_SPACE, _GAP, _BORDER = ord(" "), 0, "\x01"
 
 
 class MatchRule(NamedTuple):
     """What counts as a leak: a passage of an item, with at most ``edit_rate`` edits per character.
 
-    Items are cut into passages of ``passage_chars`` characters that overlap by half, and a shorter item is one passage.
+    A passage is any stretch of ``passage_chars`` characters or more, wherever it begins, or all of a shorter item.
     An item under ``least_chars`` characters, such as "yes", proves nothing and is not looked for. Texts are compared
     in lower case, with every run of other signs than letters and digits as one space.
     """
 
-    passage_chars: int = 96
+    passage_chars: int = 60
     edit_rate: float = 0.1
     least_chars: int = 24
 
+    @property
+    def longest(self) -> int:
+        """No longer passage needs a search of its own: if it matches, so does one of its halves."""
+        return 2 * self.passage_chars - 1
+
+    def budget(self, length: int) -> int:
+        """The most edits that the best match of a text of this length can have."""
+        return int(self.edit_rate * min(length, self.longest))
+
+    def passage_lengths(self, length: int) -> range:
+        """The lengths of the passages to search for in a text of this length."""
+        return range(min(length, self.passage_chars), min(length, self.longest) + 1)
+
 
 class GramIndex(NamedTuple):
-    """The q-grams of some passages.
+    """The q-grams of some sections of items.
 
-    Row ``p`` of ``characters`` is a passage of ``item[p]``, with its ``length``, its ``budget`` of edits, and the
-    q-grams that it ``needs``. Entries ``starts[h]`` to ``starts[h + 1]`` are the q-grams whose hashes begin with
-    ``h``, each with its whole ``hash``, its ``passage`` and its ``offset`` there.
+    Section ``s`` of ``item[s]`` has its ``length`` in ``characters`` from ``first[s]`` on. A match in it ``needs`` so
+    many q-grams, and has at most ``budget`` edits. Entries ``starts[h]`` to ``starts[h + 1]`` are the q-grams whose
+    hashes begin with ``h``, each with its whole ``hash``, its ``section`` and its ``offset`` there.
     """
 
     q: int
+    budget: int
     item: np.ndarray
     characters: np.ndarray
+    first: np.ndarray
     length: np.ndarray
-    budget: np.ndarray
     needs: np.ndarray
     starts: np.ndarray
     hash: np.ndarray
-    passage: np.ndarray
+    section: np.ndarray
     offset: np.ndarray
 
     @property
     def cell_bits(self) -> int:
         """Diagonals are counted in cells of ``2 ** cell_bits``, so that any match lies within two neighbours."""
-        return int(self.budget.max()).bit_length()
+        return self.budget.bit_length()
 
     def slots(self, hashes: np.ndarray) -> np.ndarray:
         """Where in ``starts`` the entries for these hashes begin."""
@@ -80,7 +98,8 @@ def with_leaks(
     """``docs`` with their ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) found, its best match.
 
     A match has its ``start`` and exclusive ``end`` in code points and its ``edits``; of equally good ones the first is
-    given. The benchmark is broadcast in blocks of ``block_chars`` characters, each at the cost of a pass over ``docs``.
+    given. It reaches as far as those edits allow, within one of the overlapping sections that a long item is cut into.
+    The benchmark is broadcast in blocks of ``block_chars`` characters, each at the cost of a pass over ``docs``.
 
     Null and empty texts have no leaks, on either side, and long ones are searched whole. Repeated rows get equal
     results, and repeated items are one item. Other columns stay, unless one is named ``leaks``. An empty benchmark
@@ -127,28 +146,24 @@ def _best_per_item(leaks: Column) -> Column:
 
 
 def _blocks(items: Iterable[tuple], rule: MatchRule, block_chars: int) -> Iterator[list[tuple]]:
-    """Lists of item id and passage, at least one."""
-    block = []
+    """Lists of item id and section, at least one. A long item's sections overlap, so every passage lies within one."""
+    block, size = [], 0
     for item_id, text in items:
         folded = _fold(np.frombuffer(text.encode("utf-32-le"), np.uint32)).tobytes().decode("utf-32-le")
         folded = re.sub(" +", " ", folded).strip(" ")
-        last = max(len(folded) - rule.passage_chars, 0)
-        for start in [*range(0, last, rule.passage_chars // 2), last] if len(folded) >= rule.least_chars else []:
-            if len(block) * (rule.passage_chars // 2) >= block_chars:
+        starts = range(0, max(len(folded) - rule.longest, 1), _SECTION_STEP)
+        for start in starts if len(folded) >= rule.least_chars else []:
+            if size >= block_chars:
                 yield block
-                block = []
-            block.append((item_id, folded[start : start + rule.passage_chars]))
+                block, size = [], 0
+            block.append((item_id, folded[start : start + _SECTION_STEP + rule.longest]))
+            size += len(block[-1][1])
     yield block
 
 
 def _search(spark: SparkSession, block: list[tuple], rule: MatchRule) -> Column:
-    """The leaks of one block. Passages too short for the longest q-grams get an index with shorter ones."""
-
-    def gram_length(entry: tuple) -> int:
-        return min(_LONGEST_GRAM, len(entry[1]) // (int(rule.edit_rate * len(entry[1])) + 1))
-
-    by_length = groupby(sorted(block, key=gram_length), gram_length)
-    shared = spark.sparkContext.broadcast([tuple(_build_index(list(part), q, rule)) for q, part in by_length])
+    """The leaks of one block."""
+    shared = spark.sparkContext.broadcast([tuple(index) for index in _indexes(block, rule)])
 
     def find_leaks(texts: pa.Array) -> list[list[tuple]]:
         return _leaks(texts, [GramIndex(*tables) for tables in shared.value], rule)
@@ -156,19 +171,37 @@ def _search(spark: SparkSession, block: list[tuple], rule: MatchRule) -> Column:
     return text_function(find_leaks, _LEAKS, _CHUNK_BYTES)("text")
 
 
-def _build_index(passages: list[tuple], q: int, rule: MatchRule) -> GramIndex:
-    items, texts = zip(*passages)
-    characters = np.array(texts).view(np.uint32).reshape(len(texts), -1)
-    length = np.count_nonzero(characters, axis=1)
-    budget = (rule.edit_rate * length).astype(np.int64)
-    passage, offset = np.nonzero(np.arange(characters.shape[1]) <= length[:, None] - q)
-    hashes = arrays.window_hashes(characters.ravel(), q)[passage * characters.shape[1] + offset]
+def _indexes(sections: list[tuple], rule: MatchRule) -> list[GramIndex]:
+    """Sections whose matches may keep none of the longest q-grams get an index with shorter ones."""
+
+    @cache
+    def longest_kept(length: int) -> int:
+        return min(_LONGEST_GRAM, *[size // (rule.budget(size) + 1) for size in rule.passage_lengths(length)])
+
+    def gram_length(entry: tuple) -> int:
+        return longest_kept(len(entry[1]))
+
+    return [_build_index(list(part), q, rule) for q, part in groupby(sorted(sections, key=gram_length), gram_length)]
+
+
+def _build_index(sections: list[tuple], q: int, rule: MatchRule) -> GramIndex:
+    @cache
+    def fewest_kept(length: int) -> int:
+        return min(size + 1 - q * (rule.budget(size) + 1) for size in rule.passage_lengths(length))
+
+    items, texts = zip(*sections)
+    characters = np.frombuffer(_BORDER.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
+    length, needs = np.array([len(text) for text in texts]), np.array([fewest_kept(len(text)) for text in texts])
+    first, grams = np.cumsum(length + 1) - length, length + 1 - q
+    section = np.repeat(np.arange(len(texts)), grams)
+    offset = np.arange(len(section)) - (np.cumsum(grams) - grams)[section]
+    hashes = arrays.window_hashes(characters, q)[first[section] + offset]
     order = np.argsort(hashes)
     bits = len(hashes).bit_length() + 2
     starts = np.searchsorted(hashes[order] >> (32 - bits), np.arange((1 << bits) + 1)).astype(np.int32)
-    entries = hashes[order], passage[order].astype(np.int32), offset[order].astype(np.int32)
-    needs = length + 1 - q * (budget + 1)
-    return GramIndex(q, np.array(items, object), characters, length, budget, needs, starts, *entries)
+    entries = hashes[order], section[order].astype(np.int32), offset[order].astype(np.int32)
+    budget = rule.budget(length.max())
+    return GramIndex(q, budget, np.array(items, object), characters, first, length, needs, starts, *entries)
 
 
 def _fold(codes: np.ndarray) -> np.ndarray:
@@ -181,7 +214,7 @@ def _fold(codes: np.ndarray) -> np.ndarray:
 
 def _leaks(texts: pa.Array, indexes: list[GramIndex], rule: MatchRule) -> list[list[tuple]]:
     """The texts are searched as one, with gaps between them that no match can afford to cross."""
-    gap = int(rule.edit_rate * rule.passage_chars) + 1
+    gap = rule.budget(rule.longest) + 1
     codes = _fold(np.frombuffer((" " * gap).join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32))
     lengths = pc.utf8_length(texts).to_numpy()
     text_starts = np.cumsum(np.append(0, lengths) + gap)
@@ -191,64 +224,103 @@ def _leaks(texts: pa.Array, indexes: list[GramIndex], rule: MatchRule) -> list[l
 
     best = [{} for _ in lengths]
     for index in indexes:
-        passages, diagonals = _promising_bands(codes, index)
-        for first in range(0, len(passages), _BANDS_AT_ONCE):
-            part = slice(first, first + _BANDS_AT_ONCE)
-            passage, start, end, edits = _align(codes, index, passages[part], diagonals[part])
-            text = np.searchsorted(text_starts, origin[end - 1], side="right") - 1
-            start = np.maximum(origin[np.maximum(start, 0)] - text_starts[text], 0)
-            end = np.minimum(origin[end - 1] + 1 - text_starts[text], lengths[text])
-            for number, item, *match in zip(text, index.item[passage], edits.tolist(), end.tolist(), start.tolist()):
+        runs = _promising_runs(codes, index)
+        for first in range(0, runs.shape[1], _RUNS_AT_ONCE):
+            section, at, start, end, edits = _align(codes, index, rule, *runs[:, first : first + _RUNS_AT_ONCE])
+            text = np.searchsorted(text_starts, origin[at], side="right") - 1
+            start = np.maximum(origin.take(start, mode="clip") - text_starts[text], 0)
+            end = np.minimum(origin.take(end - 1, mode="clip") + 1 - text_starts[text], lengths[text])
+            for number, item, *match in zip(text, index.item[section], edits.tolist(), end.tolist(), start.tolist()):
                 best[number][item] = min(match, best[number].get(item, match))
     return [[(item, start, end, edits) for item, (edits, end, start) in found.items()] for found in best]
 
 
-def _promising_bands(codes: np.ndarray, index: GramIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and the lowest diagonal of every band that holds as many shared q-grams as a match needs."""
+def _promising_runs(codes: np.ndarray, index: GramIndex) -> np.ndarray:
+    """The runs of shared q-grams in bands that hold as many as a match needs.
+
+    Three rows give each run's section, and where it begins in the index's characters and in ``codes``.
+    """
     hashes = arrays.window_hashes(codes, index.q)
     slots = index.slots(hashes)
     first_entry = index.starts.take(slots)
     entries = index.starts[1:].take(slots) - first_entry
     positions = np.flatnonzero(entries)
-    span = index.characters.shape[1] + (2 << index.cell_bits)
+    span = index.length.max() + (2 << index.cell_bits)
 
-    bands = [np.zeros(0, np.int64)]
+    runs = [np.zeros((3, 0), np.int64)]
     for part in arrays.slices(entries[positions], _HITS_AT_ONCE):
-        # Slices overlap by more than a match is long, so that each match lies within one of them.
+        # Slices overlap by more than a band is long, so that each band lies within one of them.
         at = positions[part.start : part.stop + span]
         counts = entries[at]
         entry = np.repeat(first_entry[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         at = np.repeat(at, counts)
         same = np.flatnonzero(index.hash.take(entry) == hashes.take(at))
         at, entry = at.take(same), entry.take(same)
-        cell = (at + span - index.offset.take(entry)) >> index.cell_bits
-        hits = np.sort((index.passage.take(entry).astype(np.int64) << 32) | cell)
-        # A band is a cell and the next. Hits that suffice within one cell also fill the band that ends with it.
+        section, offset = index.section.take(entry).astype(np.int64), index.offset.take(entry)
+        hits = (section << 32) | ((at + span - offset) >> index.cell_bits)
+        order = np.argsort(hits)
+        hits = hits.take(order)
+        # A band is a cell and the next.
         last_needed = np.arange(len(hits)) + index.needs.take(hits >> 32) - 1
-        cells_on = np.where(last_needed < len(hits), hits.take(last_needed, mode="clip") - hits, 2)
-        bands += [hits[cells_on <= 1], hits[cells_on == 0] - 1]
-    bands = arrays.distinct(np.concatenate(bands))
-    return bands >> 32, ((bands & 0xFFFFFFFF) << index.cell_bits) - span
-
-
-def _align(codes: np.ndarray, index: GramIndex, passage: np.ndarray, diagonal: np.ndarray) -> list[np.ndarray]:
-    """Align each passage within its band, all at once; give passage, start, end and edits of those within budget.
-
-    A cell holds the fewest edits times the band's width, plus the lane in which that alignment began.
+        bands = hits[(last_needed < len(hits)) & (hits.take(last_needed, mode="clip") - hits <= 1)]
+        cells = arrays.distinct(np.append(bands, bands + 1))
+        ends = np.searchsorted(hits, cells, side="right")
+        counts = ends - np.searchsorted(hits, cells)
+        chosen = order.take(np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum()))
+        section, at = section.take(chosen), at.take(chosen)
+        place = index.first.take(section) + offset.take(chosen)
+        runs.append(np.stack([section, place, at])[:, index.characters.take(place - 1) != codes.take(at - 1)])
+    return np.concatenate(runs, axis=1)
+
+
+def _align(
+    codes: np.ndarray, index: GramIndex, rule: MatchRule, section: np.ndarray, place: np.ndarray, at: np.ndarray
+) -> list[np.ndarray]:
+    """For each run that lies in a match: its section, ``at``, and start, end and edits of the match with the fewest."""
+    run, going, steps = np.zeros(len(at), np.int64), np.arange(len(at)), np.arange(2 * _LONGEST_GRAM)[:, None]
+    while len(going):
+        ahead = run[going] + steps
+        same = codes.take(at[going] + ahead, mode="clip") == index.characters.take(place[going] + ahead, mode="clip")
+        run[going] += np.logical_and.accumulate(same).sum(axis=0)
+        going = going[same.all(axis=0)]
+
+    offset, length = place - index.first[section], index.length[section]
+    left, before = _reach(codes, index, place - 1, at - 1, offset, -1)
+    right, after = _reach(codes, index, place + run, at + run, length - offset - run, 1)
+    least = np.minimum(length, rule.passage_chars)
+    # A run shorter than a q-gram stems from equal hashes of different q-grams.
+    hopeful = np.flatnonzero((left.max(axis=0) + run + right.max(axis=0) >= least) & (run >= index.q))
+    edits, on_left = np.tril_indices(index.budget + 1)
+    covered = left[:, hopeful][on_left] + run[hopeful] + right[:, hopeful][edits - on_left]
+    matches = (covered >= least[hopeful]) & (edits[:, None] <= rule.edit_rate * covered)
+    found, split = hopeful[matches.any(axis=0)], matches.argmax(axis=0)[matches.any(axis=0)]
+    edits, on_left, at = edits[split], on_left[split], at[found]
+    return [section[found], at, at - before[on_left, found], at + run[found] + after[edits - on_left, found], edits]
+
+
+def _reach(
+    codes: np.ndarray, index: GramIndex, place: np.ndarray, at: np.ndarray, room: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """By number of edits, how many characters of the section and of the text align, going by ``step`` from each start.
+
+    A section has ``room`` characters that way. A cell holds the fewest edits times the band's width, plus its lane.
     """
-    width, length = 2 << index.cell_bits, index.length[passage]
-    around = codes.take(diagonal + np.arange(length.max() + width)[:, None], mode="clip")
-    wanted = index.characters[passage].T.copy()
-    cost = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(passage), axis=1)
-    final = np.empty_like(cost)
-    for row in range(length.max()):
-        deleted = cost[1:] + width
-        cost += (around[row : row + width] != wanted[row]) * np.int32(width)
+    budget, width = index.budget, 2 * index.budget + 1
+    covered, used = np.zeros((2, budget + 2, len(at)), np.int32)
+    going, lanes = np.flatnonzero(room > 0), np.arange(-budget, budget + 1)[:, None]
+    cost = np.where(lanes < 0, budget + 1, lanes) * width + lanes + budget
+    cost = np.repeat(cost.astype(np.min_scalar_type(4 * width * (width + 1))), len(going), axis=1)
+    around, row = codes.take(at[going] + step * lanes, mode="clip"), 0
+    while len(going):
+        deleted = cost[1:] + (width - 1)
+        cost += (around != index.characters.take(place[going] + step * row)) * cost.dtype.type(width)
         np.minimum(cost[:-1], deleted, out=cost[:-1])
         for inserted in (1 << bit for bit in range(index.cell_bits)):
-            np.minimum(cost[inserted:], cost[:-inserted] + inserted * width, out=cost[inserted:])
-        final[:, length == row + 1] = cost[:, length == row + 1]
-    lane = (final // width).argmin(axis=0)
-    edits, first_lane = np.divmod(final[lane, np.arange(len(passage))], width)
-    matches = passage, diagonal + first_lane, diagonal + lane + length, edits
-    return [values[edits <= index.budget[passage]] for values in matches]
+            np.minimum(cost[inserted:], cost[:-inserted] + inserted * (width + 1), out=cost[inserted:])
+        row += 1
+        edits, lane = np.divmod(cost.min(axis=0).astype(np.intp), width)
+        covered[edits, going], used[edits, going] = row, row + lane - budget
+        if not (alive := (edits <= budget) & (room[going] > row)).all():
+            going, cost, around = going[alive], cost.compress(alive, axis=1), around.compress(alive, axis=1)
+        around = np.vstack([around[1:], codes.take(at[going] + step * (row + budget), mode="clip")])
+    return covered[:-1], used[:-1]

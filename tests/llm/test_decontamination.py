@@ -20,21 +20,23 @@ def folded(text: str | None) -> str:
     return re.sub(" +", " ", "".join(sign.lower()[0] if sign.isalnum() else " " for sign in text or ""))
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    signs, places = np.array([ord(sign) for sign in text], int), np.arange(len(text) + 1)
-    cost = np.zeros(len(text) + 1, int)
-    for sign in passage:
-        cost = np.append(cost[0] + 1, np.minimum(cost[1:] + 1, cost[:-1] + (signs != ord(sign))))
-        cost = np.minimum.accumulate(cost - places) + places
-    return cost.min()
-
-
 def best_edits(item: str, text: str | None, rule: MatchRule) -> int | None:
-    item, size = folded(item).strip(), rule.passage_chars
-    passages = [item[at : at + size] for at in range(0, len(item) - size, size // 2)] + [item[-size:]]
-    found = [(fewest_edits(passage, folded(text)), len(passage)) for passage in passages]
-    affordable = [edits for edits, length in found if edits <= rule.edit_rate * length and length >= rule.least_chars]
-    return min(affordable, default=None)
+    """The passages at all offsets, one per row, grow by a character at a time and are aligned with the whole text."""
+    item = folded(item).strip()
+    if len(item) < rule.least_chars:
+        return None
+    wanted, signs = (np.array([ord(sign) for sign in side], np.int32) for side in (item, folded(text)))
+    places = np.arange(len(signs) + 1, dtype=np.int32)
+    cost = np.zeros((len(item), len(places)), np.int32)
+    for length in range(1, len(item) + 1):
+        cost, differs = cost[: len(item) + 1 - length], signs != wanted[length - 1 :, None]
+        cost = np.hstack([cost[:, :1] + 1, np.minimum(cost[:, 1:] + 1, cost[:, :-1] + differs)])
+        cost = np.minimum.accumulate(cost - places, axis=1) + places
+        if (edits := cost.min()) > rule.edit_rate * len(item):
+            break
+        if length >= min(len(item), rule.passage_chars) and edits <= rule.edit_rate * length:
+            return edits
+    return None
 
 
 def damaged(text: str, edits: int, draw: Random) -> str:
@@ -66,6 +68,26 @@ def test_the_filter_loses_no_match_and_the_alignment_admits_no_other(spark, rule
             assert best_edits(items[leak.item_id], text[leak.start : leak.end], rule) == leak.edits
 
 
+def test_a_partial_quote_is_found_at_every_offset(spark):
+    item = prose(Random(7), 200)
+    quotes = [item[at : at + 60] for at in range(len(item) - 59)]
+    rows = by_id(with_leaks(documents(spark, [f"000{quote}000" for quote in quotes]), benchmark_of(spark, [(1, item)])))
+    assert [rows[at].leaks for at in range(len(quotes))] == [[(1, 3, 63, 0)]] * len(quotes)
+
+
+def test_damaged_partial_quotes_of_any_length(spark):
+    # The damage is made up for the test. In the first text it is too dense for any passage under 90 characters.
+    draw = Random(8)
+    item = prose(draw, 30)
+    texts = [f"{item[:44]}{'0' * 9}{item[53:96]}"]
+    for at in range(len(item) - 50):
+        quote = damaged(item[at : at + draw.randint(50, 130)], draw.randint(0, 18), draw)
+        texts.append(f"{prose(draw, draw.randint(0, 3))}{quote}{prose(draw, draw.randint(0, 3))}")
+    rows = by_id(with_leaks(documents(spark, texts), benchmark_of(spark, [(1, item)])))
+    found = [rows[number].leaks[0].edits if rows[number].leaks else None for number in range(len(texts))]
+    assert found == [best_edits(item, text, MatchRule()) for text in texts] and found[0] == 9 and None in found
+
+
 def test_long_and_repetitive_texts_and_odd_items(spark):
     draw = Random(6)
     item, filler = prose(draw, 10), prose(draw, 200_000)
