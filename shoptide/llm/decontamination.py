@@ -8,6 +8,7 @@ false one.
 """
 
 import re
+import warnings
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import groupby
@@ -39,8 +40,9 @@ class MatchRule(NamedTuple):
     """What counts as a leak: a passage of an item, with at most ``edit_rate`` edits per character.
 
     A passage is any stretch of ``passage_chars`` characters or more, wherever it begins, or all of a shorter item.
-    An item under ``least_chars`` characters, such as "yes", proves nothing and is not looked for. Texts are compared
-    in lower case, with every run of other signs than letters and digits as one space.
+    An item under ``least_chars`` characters, such as "yes", proves nothing inside a sentence, so it counts only
+    where it fills whole lines, without edits. Texts are compared in lower case, with every run of other signs than
+    letters and digits as one space.
     """
 
     passage_chars: int = 60
@@ -103,7 +105,7 @@ def with_leaks(
 
     Null and empty texts have no leaks, on either side, and long ones are searched whole. Repeated rows get equal
     results, and repeated items are one item. Other columns stay, unless one is named ``leaks``. An empty benchmark
-    leaves every list empty, and no rows give no rows.
+    leaves every list empty, and no rows give no rows. A warning counts the items that have no letter or digit to find.
     """
     marked, name = _with_leaks(docs, benchmark, rule, block_chars)
     return marked.withColumn("leaks", F.col(name)).drop(name)
@@ -119,7 +121,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_ch
     """The first block is searched in passing. Each further one leaves a small table of its finds, joined by text."""
     if not 0 <= rule.edit_rate < 0.5 or not 2 <= rule.least_chars <= rule.passage_chars:
         raise ValueError("the edit rate must be in [0, 0.5), and 2 <= least_chars <= passage_chars")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").fillna({"text": ""}).distinct()
     blocks = _blocks(items.toLocalIterator(prefetchPartitions=True), rule, block_chars)
     searches = (_search(docs.sparkSession, block, rule) for block in blocks)
     leaks, name, digest = next(searches), spare_name(docs, "found"), F.sha2("text", 256)
@@ -147,32 +149,39 @@ def _best_per_item(leaks: Column) -> Column:
 
 def _blocks(items: Iterable[tuple], rule: MatchRule, block_chars: int) -> Iterator[list[tuple]]:
     """Lists of item id and section, at least one. A long item's sections overlap, so every passage lies within one."""
-    block, size = [], 0
+    block, size, blank = [], 0, 0
     for item_id, text in items:
         folded = _fold(np.frombuffer(text.encode("utf-32-le"), np.uint32)).tobytes().decode("utf-32-le")
         folded = re.sub(" +", " ", folded).strip(" ")
         starts = range(0, max(len(folded) - rule.longest, 1), _SECTION_STEP)
-        for start in starts if len(folded) >= rule.least_chars else []:
+        blank += not folded
+        for start in starts if folded else []:
             if size >= block_chars:
                 yield block
                 block, size = [], 0
             block.append((item_id, folded[start : start + _SECTION_STEP + rule.longest]))
             size += len(block[-1][1])
+    if blank:
+        warnings.warn(f"benchmark items without a letter or digit, which are not searched for: {blank}", stacklevel=2)
     yield block
 
 
 def _search(spark: SparkSession, block: list[tuple], rule: MatchRule) -> Column:
     """The leaks of one block."""
-    shared = spark.sparkContext.broadcast([tuple(index) for index in _indexes(block, rule)])
+    indexes, short = _indexes(block, rule)
+    shared = spark.sparkContext.broadcast(([tuple(index) for index in indexes], short))
 
     def find_leaks(texts: pa.Array) -> list[list[tuple]]:
-        return _leaks(texts, [GramIndex(*tables) for tables in shared.value], rule)
+        return _leaks(texts, [GramIndex(*tables) for tables in shared.value[0]], shared.value[1], rule)
 
     return text_function(find_leaks, _LEAKS, _CHUNK_BYTES)("text")
 
 
-def _indexes(sections: list[tuple], rule: MatchRule) -> list[GramIndex]:
-    """Sections whose matches may keep none of the longest q-grams get an index with shorter ones."""
+def _indexes(sections: list[tuple], rule: MatchRule) -> tuple[list[GramIndex], dict[str, list]]:
+    """The indexes of q-grams, and the ids of the short items by their text.
+
+    Sections whose matches may keep none of the longest q-grams get an index with shorter ones.
+    """
 
     @cache
     def longest_kept(length: int) -> int:
@@ -181,7 +190,12 @@ def _indexes(sections: list[tuple], rule: MatchRule) -> list[GramIndex]:
     def gram_length(entry: tuple) -> int:
         return longest_kept(len(entry[1]))
 
-    return [_build_index(list(part), q, rule) for q, part in groupby(sorted(sections, key=gram_length), gram_length)]
+    short = {}
+    for item, text in sections:
+        if len(text) < rule.least_chars:
+            short.setdefault(text, []).append(item)
+    longer = sorted((entry for entry in sections if entry[1] not in short), key=gram_length)
+    return [_build_index(list(part), q, rule) for q, part in groupby(longer, gram_length)], short
 
 
 def _build_index(sections: list[tuple], q: int, rule: MatchRule) -> GramIndex:
@@ -212,10 +226,11 @@ def _fold(codes: np.ndarray) -> np.ndarray:
     return table.take(codes)
 
 
-def _leaks(texts: pa.Array, indexes: list[GramIndex], rule: MatchRule) -> list[list[tuple]]:
+def _leaks(texts: pa.Array, indexes: list[GramIndex], short: dict[str, list], rule: MatchRule) -> list[list[tuple]]:
     """The texts are searched as one, with gaps between them that no match can afford to cross."""
     gap = rule.budget(rule.longest) + 1
-    codes = _fold(np.frombuffer((" " * gap).join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32))
+    signs = np.frombuffer(("\n" * gap).join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+    codes = _fold(signs)
     lengths = pc.utf8_length(texts).to_numpy()
     text_starts = np.cumsum(np.append(0, lengths) + gap)
     codes[text_starts[:, None] - 1 - np.arange(gap)] = _GAP
@@ -223,6 +238,10 @@ def _leaks(texts: pa.Array, indexes: list[GramIndex], rule: MatchRule) -> list[l
     codes = codes.take(origin)
 
     best = [{} for _ in lengths]
+    for line, start, end in _short_lines(signs, codes, origin, rule) if short else []:
+        for item in short.get(line, []):
+            number = np.searchsorted(text_starts, start, side="right") - 1
+            best[number].setdefault(item, [0, int(end - text_starts[number]), int(start - text_starts[number])])
     for index in indexes:
         runs = _promising_runs(codes, index)
         for first in range(0, runs.shape[1], _RUNS_AT_ONCE):
@@ -235,6 +254,18 @@ def _leaks(texts: pa.Array, indexes: list[GramIndex], rule: MatchRule) -> list[l
     return [[(item, start, end, edits) for item, (edits, end, start) in found.items()] for found in best]
 
 
+def _short_lines(signs: np.ndarray, codes: np.ndarray, origin: np.ndarray, rule: MatchRule) -> Iterator[tuple]:
+    """Each run of whole lines that could be a short item, in order: its folded text and its place in ``signs``."""
+    letters = np.flatnonzero(codes > _SPACE)
+    breaks = np.flatnonzero((signs == ord("\n")) | (signs == ord("\r")))
+    borders = arrays.distinct(np.searchsorted(origin[letters], breaks))
+    firsts, lasts = letters[borders[:-1]], letters[borders[1:] - 1]
+    stops = np.searchsorted(lasts, firsts + rule.least_chars - 1)
+    for line in np.flatnonzero(stops > np.arange(len(stops))):
+        for last in lasts[line : stops[line]]:
+            yield codes[firsts[line] : last + 1].tobytes().decode("utf-32-le"), origin[firsts[line]], origin[last] + 1
+
+
 def _promising_runs(codes: np.ndarray, index: GramIndex) -> np.ndarray:
     """The runs of shared q-grams in bands that hold as many as a match needs.
 

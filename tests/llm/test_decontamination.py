@@ -1,6 +1,7 @@
 """The search for benchmark passages, against a full alignment of every passage with every text."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -24,7 +25,9 @@ def best_edits(item: str, text: str | None, rule: MatchRule) -> int | None:
     """The passages at all offsets, one per row, grow by a character at a time and are aligned with the whole text."""
     item = folded(item).strip()
     if len(item) < rule.least_chars:
-        return None
+        lines = re.split("[\r\n]", text or "")
+        runs = (" ".join(lines[first:stop]) for first, stop in combinations(range(len(lines) + 1), 2))
+        return 0 if item and any(folded(run).strip() == item for run in runs) else None
     wanted, signs = (np.array([ord(sign) for sign in side], np.int32) for side in (item, folded(text)))
     places = np.arange(len(signs) + 1, dtype=np.int32)
     cost = np.zeros((len(item), len(places)), np.int32)
@@ -88,6 +91,17 @@ def test_damaged_partial_quotes_of_any_length(spark):
     assert found == [best_edits(item, text, MatchRule()) for text in texts] and found[0] == 9 and None in found
 
 
+def test_short_items_count_as_whole_lines_and_blank_ones_are_reported(spark):
+    # The questions are made up for the test.
+    items = benchmark_of(spark, [(1, "哪条河最长？"), (2, "yes"), (3, "2 + 2?\n4"), (4, "?!"), (5, None), (6, "YES")])
+    texts = ["哪条河最长？", "😀\r\n 哪条河最长?\r\nmore", "Yes.\nyes", "yes we can"]
+    texts += ["sum\n2+2\n\n4", "2 2", "4", "?!", None]
+    with pytest.warns(UserWarning, match="not searched for: 2"):
+        rows = by_id(with_leaks(documents(spark, texts), items))
+    expected = [[(1, 0, 5, 0)], [(1, 4, 9, 0)], [(2, 0, 3, 0), (6, 0, 3, 0)], [], [(3, 4, 10, 0)], [], [], [], []]
+    assert [rows[number].leaks for number in range(len(texts))] == expected
+
+
 def test_long_and_repetitive_texts_and_odd_items(spark):
     draw = Random(6)
     item, filler = prose(draw, 10), prose(draw, 200_000)
