@@ -10,7 +10,7 @@ false one.
 import re
 import warnings
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,12 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from shoptide.llm import arrays
-from shoptide.llm.frames import attach, spare_name, stored, text_function
-from shoptide.operators.joins import stack
+from shoptide.llm.frames import Stage, attach, spare_name, stored, text_function, working_tables
 
-# The characters of benchmark text in one broadcast index, which then takes about 40 MB.
+# The characters of benchmark text in one index, which then takes about 40 MB.
 BLOCK_CHARS = 500_000
 
 _LEAKS = "ARRAY<STRUCT<item_id: LONG, start: LONG, end: LONG, edits: LONG>>"
@@ -33,6 +34,9 @@ _CHUNK_BYTES = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _RUNS_AT_ONCE = 1 << 12
 _SECTION_STEP = 512
+# A task holds the text of so many blocks, and the index of one.
+_BLOCKS_PER_TASK = 128
+_BATCH_BYTES = 1 << 22
 _SPACE, _GAP, _BORDER = ord(" "), 0, "\x01"
 
 
@@ -101,7 +105,7 @@ def with_leaks(
 
     A match has its ``start`` and exclusive ``end`` in code points and its ``edits``; of equally good ones the first is
     given. It reaches as far as those edits allow, within one of the overlapping sections that a long item is cut into.
-    The benchmark is broadcast in blocks of ``block_chars`` characters, each at the cost of a pass over ``docs``.
+    Tasks fold the benchmark and index it in blocks of about ``block_chars`` characters. A single block is broadcast.
 
     Null and empty texts have no leaks, on either side, and long ones are searched whole. Repeated rows get equal
     results, and repeated items are one item. Other columns stay, unless one is named ``leaks``. An empty benchmark
@@ -118,21 +122,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> tuple[DataFrame, str]:
-    """The first block is searched in passing. Each further one leaves a small table of its finds, joined by text."""
+    """A single block is searched in passing. Several leave a small table of their finds, which is joined by text."""
     if not 0 <= rule.edit_rate < 0.5 or not 2 <= rule.least_chars <= rule.passage_chars:
         raise ValueError("the edit rate must be in [0, 0.5), and 2 <= least_chars <= passage_chars")
     items = benchmark.select(F.col("item_id").cast("long"), "text").fillna({"text": ""}).distinct()
-    blocks = _blocks(items.toLocalIterator(prefetchPartitions=True), rule, block_chars)
-    searches = (_search(docs.sparkSession, block, rule) for block in blocks)
-    leaks, name, digest = next(searches), spare_name(docs, "found"), F.sha2("text", 256)
-    further = [stored(docs.select(digest.alias("digest"), F.explode(more)).distinct(), "leaks") for more in searches]
-    if not further:
-        return docs.withColumn(name, F.sort_array(leaks)), name
-
-    by_text = stack(further).groupBy("digest").agg(F.collect_list("col").alias("all"))
-    joined, other = attach(docs, by_text, digest=digest)
-    joined = joined.withColumn(name, F.concat(leaks, F.coalesce(F.col(other)["all"], F.array()))).drop(other)
-    return joined.withColumn(name, _best_per_item(F.col(name))), name
+    cut = text_function(partial(_sections, rule=rule), "ARRAY<STRING>")("text")
+    name, digest = spare_name(docs, "found"), F.sha2("text", 256)
+    with working_tables(docs.sparkSession) as stage:
+        sections = stage(items.select("item_id", F.explode_outer(cut).alias("section")), "sections")
+        size, blank = sections.agg(F.zeroifnull(F.sum(F.length("section"))), F.count_if(F.isnull("section"))).first()
+        if blank:
+            warnings.warn(f"benchmark items without a letter or digit are not searched for: {blank}", stacklevel=3)
+        sections = sections.dropna(subset="section")
+        if size <= block_chars:
+            block = [tuple(row) for row in sections.collect()]
+            return docs.withColumn(name, F.sort_array(_search(docs.sparkSession, block, rule))), name
+        texts = docs.select(digest.alias("digest"), F.make_valid_utf8("text").alias("text")).dropna()
+        finds = stored(_search_blocks(texts, sections, -(-size // block_chars), rule, stage), "leaks")
+
+    joined, other = attach(docs, finds.groupBy("digest").agg(F.collect_list("leak").alias("all")), digest=digest)
+    return joined.withColumn(name, _best_per_item(F.coalesce(F.col(other)["all"], F.array()))).drop(other), name
 
 
 def _best_per_item(leaks: Column) -> Column:
@@ -147,36 +156,55 @@ def _best_per_item(leaks: Column) -> Column:
     return F.sort_array(F.array_distinct(F.filter(leaks, is_best)))
 
 
-def _blocks(items: Iterable[tuple], rule: MatchRule, block_chars: int) -> Iterator[list[tuple]]:
-    """Lists of item id and section, at least one. A long item's sections overlap, so every passage lies within one."""
-    block, size, blank = [], 0, 0
-    for item_id, text in items:
+def _sections(texts: pa.Array, rule: MatchRule) -> list[list[str]]:
+    """Each item folded, in sections that overlap so far that every passage to search for lies within one."""
+
+    def cut(text: str) -> list[str]:
         folded = _fold(np.frombuffer(text.encode("utf-32-le"), np.uint32)).tobytes().decode("utf-32-le")
         folded = re.sub(" +", " ", folded).strip(" ")
-        starts = range(0, max(len(folded) - rule.longest, 1), _SECTION_STEP)
-        blank += not folded
-        for start in starts if folded else []:
-            if size >= block_chars:
-                yield block
-                block, size = [], 0
-            block.append((item_id, folded[start : start + _SECTION_STEP + rule.longest]))
-            size += len(block[-1][1])
-    if blank:
-        warnings.warn(f"benchmark items without a letter or digit, which are not searched for: {blank}", stacklevel=2)
-    yield block
+        starts = range(0, max(len(folded) - rule.longest, 1), _SECTION_STEP) if folded else []
+        return list(dict.fromkeys(folded[start : start + _SECTION_STEP + rule.longest] for start in starts))
+
+    return [cut(text) for text in texts.to_pylist()]
 
 
 def _search(spark: SparkSession, block: list[tuple], rule: MatchRule) -> Column:
-    """The leaks of one block."""
-    indexes, short = _indexes(block, rule)
-    shared = spark.sparkContext.broadcast(([tuple(index) for index in indexes], short))
+    """The leaks of one block, which each task indexes once."""
+    shared, indexed = spark.sparkContext.broadcast(block), []
 
     def find_leaks(texts: pa.Array) -> list[list[tuple]]:
-        return _leaks(texts, [GramIndex(*tables) for tables in shared.value[0]], shared.value[1], rule)
+        if not indexed:
+            indexed.extend(_indexes(shared.value, rule))
+        return _leaks(texts, *indexed, rule)
 
     return text_function(find_leaks, _LEAKS, _CHUNK_BYTES)("text")
 
 
+def _search_blocks(texts: DataFrame, sections: DataFrame, count: int, rule: MatchRule, stage: Stage) -> DataFrame:
+    """Each ``leak`` by ``digest``. A batch of texts meets all ``count`` blocks where it is read, without a shuffle."""
+    leaks_type = to_arrow_type(DataType.fromDDL(_LEAKS))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in arrays.text_chunks(batch["text"], _BATCH_BYTES)):
+            columns = [pa.ListArray.from_arrays([0, len(rows)], column) for column in rows.columns]
+            yield pa.record_batch(columns, ["digests", "texts"])
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in batches for pair in zip(*batch.columns)):
+            digests, packed, block = (value.values for value in pair)
+            indexed = _indexes([(entry["item_id"], entry["section"]) for entry in block.to_pylist()], rule)
+            for part in arrays.text_chunks(packed, _CHUNK_BYTES):
+                leaks = pa.array(_leaks(packed[part], *indexed, rule), leaks_type)
+                yield pa.record_batch([digests[part], leaks], ["digest", "leaks"])
+
+    blocks = sections.groupBy(F.pmod(F.xxhash64("item_id", "section"), F.lit(count)))
+    blocks = stage(blocks.agg(F.collect_list(F.struct("item_id", "section")).alias("block")).select("block"), "blocks")
+    blocks = blocks.coalesce(-(-count // _BLOCKS_PER_TASK)).hint("shuffle_replicate_nl")
+    pairs = texts.mapInArrow(pack, "digests ARRAY<STRING>, texts ARRAY<STRING>").crossJoin(blocks)
+    found = pairs.mapInArrow(search, f"digest STRING, leaks {_LEAKS}")
+    return found.select("digest", F.explode("leaks").alias("leak")).distinct()
+
+
 def _indexes(sections: list[tuple], rule: MatchRule) -> tuple[list[GramIndex], dict[str, list]]:
     """The indexes of q-grams, and the ids of the short items by their text.
 

@@ -111,6 +111,31 @@ def test_long_and_repetitive_texts_and_odd_items(spark):
     assert rows[1].leaks == [(None, 0, 59, 0)] and rows[2].leaks == []
 
 
+def test_many_blocks_stay_in_tasks_and_cost_no_further_passes(spark, monkeypatch):
+    items = [prose(Random(seed), 20) for seed in range(12)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, items).mapInArrow(counted, "doc_id LONG, text STRING")
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toLocalIterator"):
+            fetch = getattr(type(docs), method)
+
+            def without_texts(rows, *args, fetch=fetch, **options):
+                assert "string" not in rows.schema.simpleString()
+                return fetch(rows, *args, **options)
+
+            patch.setattr(type(docs), method, without_texts)
+        marked = with_leaks(docs, benchmark_of(spark, list(enumerate(items))), block_chars=200)
+    rows = by_id(marked)
+    assert all(rows[key].leaks == [(key, 0, len(item), 0)] for key, item in enumerate(items))
+    assert reads.value <= 2 * len(items)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_TEXTS), benchmark_of(spark, [])).count() == len(ODD_TEXTS)
 
