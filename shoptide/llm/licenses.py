@@ -7,10 +7,11 @@ never seen, calibrate its temperature and its readiness to answer ``unknown``.
 """
 
 import random
+import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import pairwise, product, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,14 @@ _FOLDING = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
+_SENTENCE_END = re.compile(rb"(?<=[.!?])\s++(?!\d)")
+# A name of one word, which may as well be a university or a server, cites a licence only beside such words.
+_BEFORE_NAME = re.compile(rb"\b(?:under|of the|or|and|either|both|licen[sc]e[sd]?|identifier)(?: the| an?)? $")
+_AFTER_NAME = re.compile(rb" (?:licen[sc]e[sd]?(?! under)|or|v?\d)\b")
+# The mark left for a name, with the version and the conjunction that lead on to the next in a list.
+_STRUCK_NAME = re.compile(rb"#(?: (?:v?\d+|version|licen[sc]e|clause|only|later|or|and|the)\b)*")
+# The customary end of a copyright line, which is no licence of its own beside a grant.
+_RESERVATION = re.compile("(?i)reserv|réserv|vorbehalten".encode())
 
 
 @dataclass(frozen=True)
@@ -101,25 +110,41 @@ class LicenseModel:
         A finding is a paragraph that is more likely a licence statement than not: its ``family``, ``start`` and
         exclusive ``end`` in code points, ``probability``, ``similarity`` to the family's closest template, and
         whether that ``confirmed`` it. Equal probabilities favour the earlier class, so ``unknown`` before a family.
+        A paragraph has one more finding for every other family that is confirmed in one of its sentences.
 
         Null and empty texts have no findings, long ones are scanned whole, and repeated rows get equal results.
         Other columns stay, unless a result column has their name. No rows give no rows.
         """
         templates = license_texts.templates()
         templates = {family: [_word_pairs(text.encode()) for text in texts] for family, texts in templates.items()}
+        names = _names()
+        citation = re.compile(rb"\b(?:%b)\b" % b"|".join(sorted(names, key=len, reverse=True)))
 
         def find_licenses(texts: pa.Array) -> list[list[tuple]]:
             encoded = arrays.as_bytes(texts)
             places = [(number, *place) for number, text in enumerate(encoded) for place in _paragraphs(text)]
             chances = _softmax(self.logits([paragraph for *_, paragraph in places]))
-            findings = [[] for _ in encoded]
+            findings, readings = [{} for _ in encoded], []
             for found in np.flatnonzero(chances[:, _NONE] < 0.5):
                 number, start, end, paragraph = places[found]
-                best, pairs = _UNKNOWN + chances[found, _UNKNOWN:].argmax(), _word_pairs(paragraph)
-                similarity = max((len(pairs & own) / len(own) for own in templates.get(CLASSES[best], [])), default=0.0)
+                best = _UNKNOWN + chances[found, _UNKNOWN:].argmax()
+                similarity = _similarity(paragraph, templates.get(CLASSES[best], []))
                 confirmed = best != _UNKNOWN and similarity >= least_similarity
-                findings[number].append((CLASSES[best], start, end, chances[found, best], similarity, confirmed))
-            return findings
+                findings[number][start, best] = CLASSES[best], start, end, chances[found, best], similarity, confirmed
+                readings += [(number, start, end, *reading) for reading in _readings(paragraph, names, citation)]
+
+            chances = _softmax(self.logits([sentence for *_, sentence in readings]))
+            for found in np.flatnonzero(chances[:, _NONE] < 0.5):
+                number, start, end, cited, sentence = readings[found]
+                best = _UNKNOWN + chances[found, _UNKNOWN:].argmax()
+                family, known = CLASSES[best], findings[number].get((start, best))
+                if best == _UNKNOWN or cited not in (None, family) or (known and known[-1]):
+                    continue
+                notices = (_word_pairs(text.encode()) for text in license_texts.NOTICES.get(family, []))
+                similarity = _similarity(sentence, templates[family] if cited else notices)
+                if similarity >= least_similarity and not (family == "proprietary" and _RESERVATION.search(sentence)):
+                    findings[number][start, best] = family, start, end, chances[found, best], similarity, True
+            return [sorted(own.values(), key=lambda finding: finding[1]) for own in findings]
 
         scanned = docs.withColumn("license_findings", text_function(find_licenses, _FINDINGS)("text"))
         confirmed = F.filter("license_findings", lambda finding: finding["confirmed"])
@@ -203,6 +228,42 @@ def _word_pairs(text: bytes) -> set[tuple[bytes, bytes]]:
     return set(pairwise(text.translate(_FOLDING).split()))
 
 
+def _similarity(text: bytes, templates: Iterable[set]) -> float:
+    pairs = _word_pairs(text)
+    return max((len(pairs & own) / len(own) for own in templates), default=0.0)
+
+
+def _names() -> dict[bytes, str]:
+    """The family of each folded name, with and without its version."""
+    families = {}
+    for family, names in license_texts.NAMES.items():
+        for words in (name.encode().translate(_FOLDING).split() for name in names):
+            unversioned = takewhile(lambda word: not re.fullmatch(rb"version|v?\d*", word), words)
+            families |= {name: family for name in (b" ".join(words), b" ".join(unversioned)) if name}
+    return families
+
+
+def _readings(paragraph: bytes, names: dict[bytes, str], citation: re.Pattern) -> Iterator[tuple[str | None, bytes]]:
+    """Each sentence once per family that it cites, without the names of the others; or as it is, with no family.
+
+    The longest name counts, since related licences share nearly all their words, and so confirm each other.
+    """
+    for sentence in _SENTENCE_END.split(paragraph):
+        words = b" ".join(sentence.translate(_FOLDING).split())
+        cited, listed_until = set(), None
+        for name in citation.finditer(words):
+            start, end = name.span()
+            introduced = start - 1 == listed_until or _BEFORE_NAME.search(words, max(start - 20, 0), start)
+            if introduced or not name[0].isalpha() or _AFTER_NAME.match(words, end) or citation.match(words, end + 1):
+                cited.add(names[name[0]])
+                listed_until = end
+        for family in sorted(cited):
+            marked = citation.sub(lambda name, own=family: name[0] if names[name[0]] == own else b"#", words)
+            yield family, _STRUCK_NAME.sub(b"", marked)
+        if not cited:
+            yield None, sentence
+
+
 def _paragraphs(text: bytes) -> Iterator[tuple[int, int, bytes]]:
     """Start and end in code points, and content. A line without words, such as a bare comment sign, ends one too."""
     start, lines = 0, []

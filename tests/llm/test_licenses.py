@@ -23,6 +23,17 @@ STATEMENTS = {
     "© 2024 Acme Widgets. All rights reserved.": ["proprietary"],
     "Copyright 2024 Acme. All rights reserved. Licensed under the MIT License.": ["MIT"],
     "Released under the MIT License.\n\nText is available under the CC BY 4.0.": ["CC-BY", "MIT"],
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-2.0-only": ["GPL", "MIT"],
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT OR BSD-3-Clause": ["Apache", "BSD", "MIT"],
+    "Licensed under the MIT License or the Apache License, Version 2.0, at your option.": ["Apache", "MIT"],
+    "Released under the GNU General Public License or the GNU Lesser General Public License.": ["GPL", "LGPL"],
+    "Code is released under the ISC License. Photos are licensed under CC BY-SA 4.0.": ["CC-BY-SA", "ISC"],
+    "This work is dedicated to the public domain. Its tools are released under the MIT License.": [
+        "MIT",
+        "public-domain",
+    ],
+    "Copyright 2024 MIT\nLicensed under the Apache License, Version 2.0. Written at MIT.": ["Apache"],
+    "Released under the MIT License. Apache version 2.0 is installed on the server.": ["MIT"],
     "This project is licensed under the Frobnitz Public License.": [],
     "He renewed his fishing license and drove to MIT.": [],
     "The rights of all were reserved for later debate.": [],
