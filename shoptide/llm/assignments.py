@@ -6,12 +6,20 @@ each other. Values are strings, bare words, earlier names and sums of these, wit
 """
 
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Only this much of a value is kept for scoring it, so that names which double each other can't fill the memory.
+# A longer value is carried as a summary of all its text, so that names which double each other can't fill the memory.
 VALUE_CHARS = 256
 
+_EDGE_SIGNS = 32
+_SIGN = re.compile(r"(?s)(.\.{0,2})\.*")
+_LATIN = re.compile("(?i)[a-z]")
+# So many different characters, or one so frequent beside another, are over 64 bits. Counting on would change no score.
+_COUNTED_SIGNS, _HIGHEST_COUNT = 64, 2**64
+
 _NAME = r"[A-Za-z_$][\w.$-]*+"
 _TARGET = re.compile(
     rf"""
@@ -38,12 +46,21 @@ _NAMING_ENTRIES = {"name", "key"}
 
 
 class Value(NamedTuple):
-    """A constant: the beginning of its ``text``, the ``spans`` of its own literals and the ``sources`` it uses."""
+    """A constant: its ``text``, the ``spans`` of its own literals and the ``sources`` it uses.
+
+    For a long one ``text`` is an outline of the same shape, and ``tally`` has the counts of its characters.
+    """
 
     text: str
     spans: list[tuple[int, int]]
     sources: list["Value"]
     quoted: bool
+    tally: dict[str, int] | None = None
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """How often each character occurs in the whole value."""
+        return self.tally or Counter(self.text)
 
 
 def name_value_pairs(text: str) -> Iterator[tuple[str, Value]]:
@@ -62,7 +79,7 @@ def name_value_pairs(text: str) -> Iterator[tuple[str, Value]]:
             name, named = named if named and name.lower() == "value" else name, None
             constants[name] = value
         if name.lower() in _NAMING_ENTRIES:
-            named = value.text
+            named = value.text if value.sources else "".join(text[start:end] for start, end in value.spans)
         if not target["call"] or re.match("set|with", name.rpartition(".")[2], re.IGNORECASE):
             yield name, value
 
@@ -91,4 +108,33 @@ def _evaluate(text: str, terms: list[re.Match], constants: dict[str, Value]) ->
     spans = [part for part in parts if not isinstance(part, Value) and part[0] < part[1]]
     whole = "".join(part.text if isinstance(part, Value) else text[slice(*part)] for part in parts)
     quoted = any(term["bare"] is None for term in terms) or any(source.quoted for source in sources)
-    return Value(whole[:VALUE_CHARS], spans, sources, quoted)
+    if len(whole) <= VALUE_CHARS and not any(source.tally for source in sources):
+        return Value(whole, spans, sources, quoted)
+    counts = Counter()
+    for part in parts:
+        counts.update(part.counts if isinstance(part, Value) else text[slice(*part)])
+    tally = {sign: min(count, _HIGHEST_COUNT) for sign, count in counts.most_common(_COUNTED_SIGNS)}
+    return Value(_outline(whole), spans, sources, quoted, tally)
+
+
+def _outline(text: str) -> str:
+    """``text`` without the repeats in its middle, which leaves what tells placeholders, plain words and names.
+
+    Its opening, its last letters and its last sign stay, and so does every kind of sign with the dots that follow it.
+    Joined outlines are an outline of the joined texts.
+    """
+
+    def kind(sign: str) -> str | tuple:
+        if (first := sign[0]).isascii():
+            return sign
+        repeats_opening = first.lower() == text[0].lower()
+        return first.isalnum(), first.isdecimal(), first.isspace(), not _LATIN.match(first), repeats_opening, sign[1:]
+
+    kept, seen, letters = [], set(), 0
+    for sign in reversed(_SIGN.findall(text, _EDGE_SIGNS)):
+        if letters < _EDGE_SIGNS and sign[0] in string.ascii_letters:
+            seen, letters = set(), letters + 1
+        if (key := kind(sign)) not in seen:
+            seen.add(key)
+            kept.append(sign)
+    return text[:_EDGE_SIGNS] + "".join(reversed(kept))

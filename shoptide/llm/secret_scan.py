@@ -2,7 +2,6 @@
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -85,7 +84,9 @@ def score(name: str, value: Value) -> float:
     weight = max((weight for weight, names in SENSITIVE_NAMES.items() if endings & set(names.split())), default=0)
     if not weight or len(value.text) < _SHORTEST_VALUE or PLACEHOLDER.fullmatch(value.text):
         return 0.0
-    bits = -sum(count * math.log2(count / len(value.text)) for count in Counter(value.text).values())
+    counts = value.counts.values()
+    length = sum(counts)
+    bits = -sum(count * math.log2(count / length) for count in counts)
     plain_words = re.fullmatch(r"(?:[^\W\d]|[\s.!?-])+", value.text)
     randomness = min(bits / _RANDOM_BITS, 1) * (0.5 if plain_words else 1)
     return weight * (0.5 * randomness + (0.5 if value.quoted or not plain_words else 0))

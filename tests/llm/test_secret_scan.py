@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.llm import queries
-from shoptide.llm.secret_scan import redacted, with_secrets
+from shoptide.llm.assignments import Value, name_value_pairs
+from shoptide.llm.secret_scan import redacted, score, with_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 ASSIGNMENTS = {
@@ -63,6 +64,24 @@ def test_the_report_has_exactly_the_pattern_matches_and_perhaps_more_spans(spark
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex"))
 
 
+def test_a_harmless_opening_hides_no_secret(spark):
+    # The credential is made up for the test.
+    secret = "Zq9!x7Lp#4Kd"
+    texts = [f'pwd = "{"x" * 300}{secret}"', f"<secret>{'plain words ' * 30}{secret}</secret>"]
+    rows = by_id(documents(spark, texts).withColumn("text", redacted(F.col("text"))))
+    assert [rows[0].text, rows[1].text] == ['pwd = "[REDACTED]"', "<secret>[REDACTED]</secret>"]
+
+
+def test_a_long_sum_of_constants_scores_as_its_whole_text_does():
+    draw = Random(9)
+    pieces = ["x", "X", "ab.", ".", "..", "<", ">", "%", "\n", "your ", "7", "é", "ü", "😀", "٣", "_", "plain words "]
+    for _ in range(3000):
+        few = draw.sample(pieces, 3)
+        a, b, c = ("".join(draw.choice(few) * draw.choice([0, 1, 1, 150]) for _ in range(3)) for _ in range(3))
+        *_, (name, value) = name_value_pairs(f'a = """{a}"""; b = a + """{b}"""; pwd = b + """{c}""" + a')
+        assert score(name, value) == pytest.approx(score("pwd", Value(a + b + c + a, [], [], True)))
+
+
 def test_hostile_texts_take_neither_much_time_nor_much_memory(spark):
     doubling = 'v0 = "Zq9!x7Lp"\n' + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(5000)) + "pwd = v5000"
     floods = [piece * 100_000 + "=" for piece in ("a", "a-", "a=", 'a="', "a = b + ", "<a>", "a(", "a='''", "${")]
