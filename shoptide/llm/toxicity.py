@@ -6,6 +6,7 @@ without its fold, so the trees see hits as they will be on new texts. One fold i
 calibrates them.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -24,7 +25,6 @@ from shoptide.llm.toxicity_features import EVIDENCE_LEVELS, SEED_LEXICON, featur
 from shoptide.operators.joins import stack
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 10_000
 FOLDS = 5
 
 # A term must close this much of the gap between the share of toxic texts and certainty.
@@ -70,12 +70,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = 16, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    trees: int = 16,
+    seed: int = 0,
+    max_terms: int | None = None,
 ) -> ToxicityModel:
     """Train on the texts of ``docs`` that have a ``toxic`` label of 0 or 1 in ``labels``, by ``doc_id``.
 
     At most ``max_examples`` rows are drawn, by a seeded hash; ids that stand for several rows are drawn last. Null ids
     and labels are ignored, an id with both labels counts as toxic, and near copies with one label count once.
+
+    The lexicon has every telling term of the examples. ``max_terms`` keeps only the strongest, and warns if any go.
     """
     with working_tables(docs.sparkSession) as stage:
         examples = stage(_examples(docs, labels, max_examples, seed), "examples")
@@ -86,7 +93,7 @@ def fit_toxicity(
         if not totals[1:].sum(axis=0).all():
             return ToxicityModel(toxic_share)
 
-        *without_fold, lexicon = _learn_lexicons(examples, toxic_share)
+        *without_fold, lexicon = _learn_lexicons(examples, toxic_share, max_terms)
         rows = stack(
             examples.where(F.col("fold") == fold).select("family", "fold", "toxic", _features(terms).alias("features"))
             for fold, terms in enumerate(without_fold)
@@ -156,7 +163,7 @@ def _count_names() -> list[str]:
     return [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
 
-def _learn_lexicons(examples: DataFrame, toxic_share: float) -> list[dict[str, float]]:
+def _learn_lexicons(examples: DataFrame, toxic_share: float, max_terms: int | None) -> list[dict[str, float]]:
     """A lexicon learned without each fold, and one from all. Evidence is the log-likelihood ratio against chance."""
 
     def evidence(left_out: int) -> Column:
@@ -173,7 +180,11 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float) -> list[dict[str, f
     counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _count_names()])
     rated = counts.select("term", F.array(*map(evidence, range(FOLDS + 1))).alias("evidence"))
     best = F.greatest(F.array_max("evidence"), -F.array_min("evidence"))
-    rows = rated.where(best >= EVIDENCE_LEVELS[0]).orderBy(best.desc(), "term").limit(MAX_TERMS).collect()
+    ranked = rated.where(best >= EVIDENCE_LEVELS[0]).orderBy(best.desc(), "term")
+    rows = (ranked if max_terms is None else ranked.limit(max_terms + 1)).collect()
+    if max_terms is not None and len(rows) > max_terms:
+        warnings.warn(f"the lexicon is cut to max_terms = {max_terms}; weaker terms won't count as hits", stacklevel=3)
+        rows = rows[:max_terms]
     return [{term: values[view] for term, values in rows if values[view]} for view in range(FOLDS + 1)]
 
 

@@ -1,5 +1,6 @@
 """Toxicity scoring. The insults are made up for the tests."""
 
+from itertools import permutations
 from random import Random
 
 import pyarrow as pa
@@ -31,6 +32,15 @@ def test_features_of_hand_worked_texts():
     assert first["outcry_rate"] == first["punctuation_rate"] == 500
 
 
+def test_a_wide_vocabulary_is_kept_whole_unless_a_bound_is_set(spark):
+    draw, insults = Random(3), [f"grx{''.join(letters)}" for letters in permutations("bcdfghjklmnp", 4)]
+    texts = [prose(draw, 30) if number % 6 else " ".join(draw.sample(insults, len(insults))) for number in range(90)]
+    docs, labels = documents(spark, texts), labels_of(spark, [(number, int(number % 6 == 0)) for number in range(90)])
+    assert len(fit_toxicity(docs, labels, trees=1).lexicon) >= len(insults) > 10_000
+    with pytest.warns(UserWarning, match="max_terms = 100"):
+        assert len(fit_toxicity(docs, labels, trees=1, max_terms=100).lexicon) == 100
+
+
 def test_the_labels_add_words_to_the_lexicon_and_strike_others_out(spark):
     draw = Random(8)
 
