@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shoptide.operators.joins import lookup, stack
 from shoptide.workspace import staged
 
-# A contracted graph with at most this many edges is finished in one task.
-SMALL_GRAPH_EDGES = 200_000
+# A contracted graph with at most this many edges is finished in one task. Unless a caller asks for that, none is.
+SMALL_GRAPH_EDGES = 0
 # A chain with at most this many states, and moves between them, is solved as one linear system.
 SMALL_CHAIN_STATES = 4_000
 SMALL_CHAIN_MOVES = 1_000_000
@@ -23,14 +23,15 @@ _SETTLED = 1e-12
 def component_roots(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Each ``node`` of the ``edges`` between ``a`` and ``b``, with a ``root`` that only its component has.
 
-    The graph is contracted until it is small: every node merges into the one among itself and its neighbours that
+    The graph is contracted until no edges remain: every node merges into the one among itself and its neighbours that
     has the lowest hash. That removes a fixed share of the nodes whatever the graph's shape, so long chains take
     few steps, and a hub costs one aggregation (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    To save steps, a caller may leave the last ``small_graph_edges`` to one task.
     """
     merges = []
     for step in count():
         edges = staged(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
-        if edges.count() <= small_graph_edges:
+        if (remaining := edges.count()) <= small_graph_edges:
             break
         ends = F.explode(F.array("a", "b")).alias("node")
         lower_end = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("end")) for end in "ab"])
@@ -38,7 +39,10 @@ def component_roots(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
         merges.append(staged(merge, "merges"))
         moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
         edges = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    roots = _small_graph_roots(edges)
+    if remaining:
+        roots = _small_graph_roots(edges)
+    else:
+        roots = merges.pop() if merges else edges.select("a", "b").toDF("node", "root")
     for merge in reversed(merges):
         roots = _follow(merge, "root", roots)
     return roots

@@ -59,6 +59,17 @@ def test_contraction_follows_long_chains_and_hubs(spark, small_graph_edges):
     assert set(map(frozenset, groups.values())) == components(edges)
 
 
+@pytest.mark.parametrize("edges", [[], [(1, 2), (2, 3), (3, 4), (8, 9)]])
+def test_components_need_no_step_in_one_task(spark, edges, capsys):
+    roots = component_roots(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
+    roots.explain()
+    assert "InPandas" not in capsys.readouterr().out
+    groups = defaultdict(set)
+    for node, root in roots.collect():
+        groups[root].add(node)
+    assert set(map(frozenset, groups.values())) == components(edges)
+
+
 def test_browse_rank(spark, data_dir):
     sql = f"WITH {PAGE_VIEWS} SELECT mid, ts, seq, item FROM views WHERE page_id = 'good_detail' AND item IS NOT NULL"
     views = sorted(sql_rows(data_dir, sql))
