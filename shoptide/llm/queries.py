@@ -9,7 +9,7 @@ from shoptide.llm.jaccard_join import similarity_classes
 from shoptide.llm.licenses import fit_licenses
 from shoptide.llm.mixing import plan_mix, repeating
 from shoptide.llm.quality import with_counts, with_verdicts
-from shoptide.llm.secret_scan import BASE_PATTERNS, with_secrets
+from shoptide.llm.secret_scan import BASE_PATTERNS, KINDS, with_secrets
 from shoptide.llm.substring_dedup import remove_repeated_substrings
 from shoptide.llm.suffix_array_dedup import remove_repeated_passages
 from shoptide.llm.tables import read_table
@@ -57,13 +57,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find.
+
+    The span of a pattern is its whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def sortable(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        rank = F.array_position(F.lit(KINDS), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("span"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")
 
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS]
     digest = F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256")
