changes_to_order_wide_job: parse each batch once

Symptom: The job read and parsed its change feed twice, and worked the typed orders out again for every step of the dimension lookup.
Evidence: Four readers started side by side on an empty cache, and two stages each read all 213,408 envelopes (6 and 5 task seconds); seven scans of the cached changes were for the orders alone.
Fix: Fill the caches of changes and lines before their readers start, and keep the typed orders while the lookup runs.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 704 -> 657 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 8.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 1962 -> 1830 s, shuffle 6.01 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 104.03 -> 53.09 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 639 -> 687 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 18.72 -> 8.80 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -41,7 +41,7 @@ from shoptide.sources.schemas import LINE_COLUMNS, ORDER_COLUMNS, TABLES, ddl
 from shoptide.sources.streams import Source, stream_table
 from shoptide.sources.tables import read_table
 from shoptide.streaming.router import route, routed_tables, start_router, topics_in, unpack_feed
-from shoptide.streaming.runner import Run, cached, start, start_on_both
+from shoptide.streaming.runner import Run, cached, cached_ahead, start, start_on_both
 from shoptide.workspace import staged
 
 _MATCH_ORDER = ("line_seq", "line_pos", "order_seq", "order_pos")
@@ -183,12 +183,14 @@ def start_chain(
 
     def match(changes: DataFrame, batch_id: int) -> None:
         orders, lines = inserts(changes)
-        orders = staged(dimensions.as_of(orders, [BUYER, PROVINCE], valid(changes, DIMENSION_TABLES), clock), "orders")
-        with cached(lines):
-            _match_batch(orders, lines, batch_id, with_ages, earlier, run.output)
+        pending = valid(changes, DIMENSION_TABLES)
+        with cached(orders):
+            enriched = staged(dimensions.as_of(orders, [BUYER, PROVINCE], pending, clock), "orders")
+        with cached_ahead(lines):
+            _match_batch(enriched, lines, batch_id, with_ages, earlier, run.output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(unpack_feed(batch)) as changes:
+        with cached_ahead(unpack_feed(batch)) as changes:
             together(batch.sparkSession, lambda: route(changes, batch_id, run.output), lambda: match(changes, batch_id))
 
     any_orders, any_lines = inserts(unpack_feed(records))

@@ -149,3 +149,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_ahead(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached``, and filled before the block begins. Readers that start side by side would each compute the rows."""
+    with cached(rows):
+        rows.select().write.format("noop").mode("append").save()
+        yield rows

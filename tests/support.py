@@ -108,6 +108,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def caches_read(rows: DataFrame) -> list[tuple[set[str], bool]]:
+    """For each cache that ``rows`` would be read from now: its columns, and whether it has been filled."""
+    leaves = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves()
+    caches = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "InMemoryRelation"]
+    return [(set(cache.schema().names()), cache.cacheBuilder().isCachedColumnBuffersLoaded()) for cache in caches]
+
+
 def sql_result(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """What DuckDB makes of ``sql`` over a folder of input tables."""
     database = duckdb.connect()
