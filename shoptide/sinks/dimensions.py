changes_to_order_wide_job: skip dimension cells of unused columns

Symptom: The lookup of buyers read the stored cells of all seven user columns, though it uses two.
Evidence: One stage read all 379,840 stored cells for 46,059 kept; files were sorted by id alone, so every page held every column, and each dimension had its own scan and broadcast.
Fix: Sort the cells of a file by column, then id, so that Parquet skips the other columns' pages, and read both dimensions in one scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 704 -> 657 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 8.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 1962 -> 1830 s, shuffle 6.01 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 104.03 -> 53.09 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 639 -> 687 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 18.72 -> 8.80 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -28,7 +28,11 @@ _ROW = ["id", "dim_table"]
 
 
 class Dimensions:
-    """The dimension tables below an output location, stored by table and in the order of their ids."""
+    """The dimension tables below an output location, stored by table.
+
+    A file holds one column's cells after another's, each in the order of their ids, so that a lookup skips the pages
+    of other columns as well as those of other ids.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.cells = KeyedTable(
@@ -36,6 +40,7 @@ class Dimensions:
             f"{output}/dimensions",
             _CELL,
             partition_by=["dim_table", "block"],
+            sort_by=["column_name", "id"],
             block_by="id",
             keys=[*_ROW, "column_name"],
             version=CHANGE_ORDER,
@@ -52,9 +57,9 @@ class Dimensions:
         """Set the cells that ``changes`` of ``tables`` name, whatever their type; null is stored as ``''``."""
         self.cells.append(_written_cells(changes, tables))
 
-    def stored_cells(self, table: str) -> DataFrame:
-        """Every stored version of every cell of ``table``."""
-        return self.cells.scan([dimension_name(table)])
+    def stored_cells(self, *tables: str) -> DataFrame:
+        """Every stored version of every cell of ``tables``."""
+        return self.cells.scan(map(dimension_name, tables))
 
     def current_cells(self, *tables: str) -> DataFrame:
         """The latest version of every cell of ``tables``."""
@@ -85,7 +90,7 @@ class Dimensions:
         )
         reads = facts.select(*CHANGE_ORDER, "arrived_at", F.explode(targets).alias("dim_table", "id"))
         tables, columns = [link.table for link in links], [name for link in links for name in link.names]
-        cells = stack([*map(self.stored_cells, tables), _written_cells(pending, tables)])
+        cells = stack([self.stored_cells(*tables), _written_cells(pending, tables)])
         writes = staged(narrowed(_of_columns(cells, columns), reads, _ROW).drop("row_key"), "cells")
         written = F.col("column_name")
         timeline = stack([reads, writes]).withColumn("is_write", written.isNotNull())

@@ -31,7 +31,8 @@ class Table:
     """A folder of Parquet files with a declared schema, split by the columns ``partition_by``.
 
     A table that is looked up by id names that column in ``block_by`` instead, is split by ``id_block``, and is
-    sorted by the id. ``one_at_a_time`` says that a write usually goes to a single partition.
+    sorted by the id unless ``sort_by`` is given. ``one_at_a_time`` says that a write usually goes to a single
+    partition.
     """
 
     spark: SparkSession

@@ -108,6 +108,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans hand on in computing ``rows``, which must need no shuffle."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaf.metrics().apply("numOutputRows").value() for leaf in map(leaves.apply, range(leaves.size())))
+
+
 def caches_read(rows: DataFrame) -> list[tuple[set[str], bool]]:
     """For each cache that ``rows`` would be read from now: its columns, and whether it has been filled."""
     leaves = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves()

@@ -4,9 +4,11 @@ from collections.abc import Callable
 
 import pytest
 
+from shoptide.operators.changes import DIMENSION_TABLES
 from shoptide.sinks.dimensions import Dimensions
+from shoptide.sources.tables import read_table
 from shoptide.streaming import order_wide
-from tests.support import NOON, add_tables, assert_rows, caches_read, change, messages
+from tests.support import NOON, add_tables, assert_rows, caches_read, change, messages, rows_scanned
 
 
 @pytest.fixture
@@ -42,3 +44,14 @@ def test_the_chain_parses_its_changes_orders_and_lines_once(spark, tmp_path, wat
     assert_rows(result.select("detail_id", "user_gender"), [(10, "F"), (20, None), (40, "")])
     assert [filled for ((_, filled),) in changes + lines] == [True, True]
     assert ["user_id" in columns for ((columns, _),) in orders] == [True]
+
+
+def test_looking_up_a_column_skips_the_cells_of_the_others(spark, tmp_path):
+    users = [{"id": n, "login_name": "l", "nick_name": "n", "user_level": "1", "gender": "F"} for n in range(20_000)]
+    odd_users = [users[0], {"id": -1}, {"id": None, "gender": ""}]
+    data_dir = add_tables(tmp_path, user_info=users + odd_users, base_province=[{"id": 1, "name": "p"}])
+    dimensions = Dimensions(spark, data_dir)
+    dimensions.load({table: read_table(spark, data_dir, table) for table in DIMENSION_TABLES})
+    genders = dimensions.stored_cells("user_info").where("column_name = 'gender'")
+    assert_rows(genders.groupBy("value").count(), [("F", 20_001), ("", 1)])
+    assert rows_scanned(genders) < 2 * len(users)
