@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.joins import stack
 from shoptide.operators.orders import WIDE_COLUMNS
-from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable
 from shoptide.sources.schemas import DEVICE, ddl
 
@@ -36,12 +35,13 @@ def upsert_wide_rows(rows: DataFrame, output: str) -> None:
     """Upsert wide rows, at most one per line, by ``detail_id``. ``rows`` is read several times.
 
     A re-sent message can move a line to another date. The narrow table of line dates tells which day it leaves,
-    so it can be deleted there without a search of the wide table.
+    so it can be deleted there without a search of the wide table. The two are written in turn, since writers that
+    start side by side would each compute the ``rows`` that aren't cached yet.
     """
     spark = rows.sparkSession
     line_dates = line_dates_table(spark, output)
-    upserts = stack([rows, _left_behind(rows, line_dates)])
-    together(spark, lambda: order_wide_table(spark, output).append(upserts), lambda: line_dates.append(rows))
+    order_wide_table(spark, output).append(stack([rows, _left_behind(rows, line_dates)]))
+    line_dates.append(rows)
 
 
 def replace_wide_days(rows: DataFrame, output: str) -> None:

@@ -134,7 +134,7 @@ def start_on_both(
     """``start`` for two streams, each with its own progress in the one checkpoint."""
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached_ahead(batch):
             is_first = F.col("_is_first")
             write_batch(batch.where(is_first)[first.columns], batch.where(~is_first)[second.columns], batch_id)
 

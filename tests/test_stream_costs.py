@@ -6,9 +6,10 @@ import pytest
 
 from shoptide.operators.changes import DIMENSION_TABLES
 from shoptide.sinks.dimensions import Dimensions
+from shoptide.sinks.tables import Table
 from shoptide.sources.tables import read_table
 from shoptide.streaming import order_wide
-from tests.support import NOON, add_tables, assert_rows, caches_read, change, messages, rows_scanned
+from tests.support import NOON, add_tables, assert_rows, caches_read, change, line, messages, order, rows_scanned
 
 
 @pytest.fixture
@@ -55,3 +56,15 @@ def test_looking_up_a_column_skips_the_cells_of_the_others(spark, tmp_path):
     genders = dimensions.stored_cells("user_info").where("column_name = 'gender'")
     assert_rows(genders.groupBy("value").count(), [("F", 20_001), ("", 1)])
     assert rows_scanned(genders) < 2 * len(users)
+
+
+def test_the_wide_job_reads_its_batch_and_builds_its_rows_once(spark, tmp_path, watch):
+    orders = messages(order(1, user_id=7), order(2), order(3, create_time=None), order(None))
+    lines = messages(line(10, 2), line(10, 1), line(20, 2), line(30, 3), line(40, None), line(None, 1))
+    users = [{"id": 7, "gender": "F"}, {"id": None, "gender": "M"}]
+    data_dir = add_tables(tmp_path, order_info=orders * 2, order_detail=lines * 2, user_info=users, base_province=[])
+    batches = watch(order_wide, "_match_batch", lambda orders, *_: caches_read(orders))
+    writes = watch(Table, "append", lambda table, rows: (table.path.rpartition("/")[2], caches_read(rows)))
+    result = order_wide.order_wide_stream_job(spark, data_dir)
+    assert_rows(result.select("detail_id", "order_id", "user_gender"), [(10, 1, "F"), (20, 2, None), (None, 1, "F")])
+    assert [filled for ((_, filled),) in [*batches, dict(writes)["line_dates"]]] == [True, True]
