@@ -1,7 +1,7 @@
 """Partitioned Parquet tables for results."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class Table:
 
     A table that is looked up by id names that column in ``block_by`` instead, is split by ``id_block``, and is
     sorted by the id unless ``sort_by`` is given. ``one_at_a_time`` says that a write usually goes to a single
-    partition.
+    partition. The columns ``computed`` follow from the others, so a write works them out instead of shuffling them.
     """
 
     spark: SparkSession
@@ -42,6 +42,7 @@ class Table:
     sort_by: Sequence[str] = ()
     block_by: str | None = None
     one_at_a_time: bool = False
+    computed: dict[str, Column] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -101,7 +102,8 @@ class Table:
         # Rebalancing gives small partitions one file each and splits a large one over many tasks.
         arranged = laned.hint("rebalance", *self.partition_by, "lane").drop("lane")
         order = self.sort_by or [self.block_by] * bool(self.block_by)
-        writer = arranged.sortWithinPartitions(*self.partition_by, *order).write.partitionBy(*self.partition_by)
+        in_order = arranged.sortWithinPartitions(*self.partition_by, *order)
+        writer = in_order.withColumns(self.computed).write.partitionBy(*self.partition_by)
         return writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS) if self.block_by else writer
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoptide.functions.keys import digest
 from shoptide.functions.times import MINUTE_MS, UTC_ZONE, is_datable, utc_day
 from shoptide.operators.logs import decode_log, rejected, usable
+from shoptide.operators.ranking import first_per_key
 from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.schemas import DEVICE, PAGE, TABLES, ddl
@@ -59,11 +61,18 @@ def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_log(spark, run.output)
 
 
+def _content() -> list[str]:
+    """The columns in which the copies of a log row are equal."""
+    return [name for name in StructType.fromDDL(TABLES["app_log"]).names if name not in ("seq", "arrived_at")]
+
+
 def distinct_log_table(spark: SparkSession, output: str) -> KeyedTable:
     """Whole log rows without their copies, stored by the day of ``ts``, keyed by a 128-bit digest of their content."""
     schema = f"{TABLES['app_log']}, {ddl(dict.fromkeys(_DIGEST, 'BIGINT'))}, dt STRING"
-    path = f"{output}/distinct_log"
-    return KeyedTable(spark, path, schema, ["dt"], ["ts"], keys=_DIGEST, version=["seq"], first_wins=True)
+    content = [*_content(), *[f"page.{name}" for name in StructType.fromDDL(PAGE).names]]
+    halves = {half: digest(content, seed) for seed, half in enumerate(_DIGEST)}
+    path, keys = f"{output}/distinct_log", ["ts", *_DIGEST]
+    return KeyedTable(spark, path, schema, ["dt"], ["ts"], computed=halves, keys=keys, version=["seq"], first_wins=True)
 
 
 def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
@@ -72,19 +81,22 @@ def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     Copies share their ``ts``, so a batch is compared with just the last minutes of the table. A later copy is stored
     as a superseded version, which no reader sees and compaction drops. So neither the work per batch nor any state
     grows with the log.
+
+    Within a batch, copies are found by their content, since digests would be shuffled on top of it and don't compress.
+    ``ts`` leads every key, which keeps the rows in the order in which they are stored.
     """
     table = distinct_log_table(log.sparkSession, run.output)
-    page_fields = [f"page.{name}" for name in log.select("page.*").columns]
-    content = [*log.drop("seq", "arrived_at").columns, *page_fields]
+    content = list(dict.fromkeys(["ts", *_content()]))
     day = F.when(is_datable(F.col("ts")), utc_day(F.col("ts"))).otherwise(UNDATED)
-    placed = log.withColumns({"dt": day, **{half: digest(content, seed) for seed, half in enumerate(_DIGEST)}})
+    place = {"dt": day, **table.computed}
     arrived_ms, margin = F.unix_millis("arrived_at"), PROMPT_MINUTES * MINUTE_MS
     is_prompt = F.col("ts").between(arrived_ms - margin, arrived_ms + margin)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        table.insert_new(batch, stored=table.near(batch.where(is_prompt), ["ts", *_DIGEST]))
+        firsts = first_per_key(batch, content, ["seq"]).withColumns(place)
+        table.insert_new(firsts, one_per_key=True, stored=table.near(batch.where(is_prompt).withColumns(place)))
 
-    return start(placed, write_batch, run, tables=[table])
+    return start(log, write_batch, run, tables=[table])
 
 
 def distinct_log(spark: SparkSession, output: str) -> DataFrame:

@@ -4,12 +4,26 @@ from collections.abc import Callable
 
 import pytest
 
+from shoptide.functions.keys import digest
 from shoptide.operators.changes import DIMENSION_TABLES
 from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.tables import Table
 from shoptide.sources.tables import read_table
-from shoptide.streaming import order_wide
-from tests.support import NOON, add_tables, assert_rows, caches_read, change, line, messages, order, rows_scanned
+from shoptide.streaming import logs, order_wide
+from shoptide.streaming.jobs import Jobs
+from tests.support import (
+    NOON,
+    add_tables,
+    assert_rows,
+    caches_read,
+    change,
+    line,
+    messages,
+    order,
+    physical_plan,
+    rows_scanned,
+    view,
+)
 
 
 @pytest.fixture
@@ -68,3 +82,22 @@ def test_the_wide_job_reads_its_batch_and_builds_its_rows_once(spark, tmp_path,
     result = order_wide.order_wide_stream_job(spark, data_dir)
     assert_rows(result.select("detail_id", "order_id", "user_gender"), [(10, 1, "F"), (20, 2, None), (None, 1, "F")])
     assert [filled for ((_, filled),) in [*batches, dict(writes)["line_dates"]]] == [True, True]
+
+
+def test_the_log_is_thinned_out_and_shuffled_without_its_digests(spark, tmp_path, watch):
+    plans = watch(Table, "append", lambda table, rows: physical_plan(table._writer(rows)._df))
+    logs.stream_log_dedup(spark, add_tables(tmp_path, app_log=messages(view("m", 0))))
+    (shuffled,) = [plan[plan.index("Exchange") :] for plan in plans]
+    assert "digest" not in shuffled
+    assert shuffled.rindex("Exchange") < shuffled.index("row_number(), 1, Partial")
+
+
+def test_odd_log_rows_are_kept_once_and_stored_with_their_digests(spark, run, tmp_path):
+    different = [{}, {"page": {}}, {"mid": ""}, {"ts": -1}, view(None, 0), view("m", 0), view("m ", 0), view("M", 0)]
+    for batch in (messages(*different * 2) * 2, [], messages(*different, first_seq=100)):
+        Jobs(spark, run).deduplicate_log(f"{add_tables(tmp_path, app_log=batch)}/app_log.parquet").awaitTermination()
+    kept = logs.distinct_log_table(spark, run.output).read()
+    assert_rows(kept.select("seq"), [(seq + 1,) for seq in range(len(different))])
+    content = ["mid", "uid", "ar", "ch", "vc", "page", "start_entry", "err_msg", "ts"]
+    content += ["page.page_id", "page.last_page_id", "page.item", "page.during_time"]
+    assert_rows(kept.select("digest_high", "digest_low"), kept.select(digest(content, 0), digest(content, 1)).collect())
