stream_log_dedup: find copies and arrange files in one shuffle

Symptom: The job shuffled about ten times the size of its input.
Evidence: Whole log rows were shuffled twice, by content to find copies (181 MB) and by day to write them (193 MB), and were sorted three times.
Fix: Shuffle a batch once into even slices of time, whose tasks drop the copies and write the files; rows at a hot time are thinned out first and spread by content.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 731 -> 575 s, shuffle 6.46 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 2.16 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 3252 -> 2948 s, shuffle 39.01 -> 16.64 GB, spill 13.12 -> 9.33 GB, read 7.60 -> 12.92 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 740 -> 718 s, shuffle 6.44 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 2.16 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -1,6 +1,6 @@
 """Partitioned Parquet tables for results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -144,6 +144,10 @@ class KeyedTable(Table):
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"offered.{key}")) for key in self.keys]
         self.append(offered.join(stored, [*same_key, old <= new if self.first_wins else old >= new], "left_anti"))
 
+    def arranged_by(self, arrange: Callable[[DataFrame], DataFrame]) -> "KeyedTable":
+        """The same table, but ``arrange`` deals the rows of a write to its tasks, in place of the usual shuffle."""
+        return _ArrangedTable(**vars(self), arrange=arrange)
+
     def accumulate(self, increments: DataFrame, measures: Sequence[str], batch_id: int, **derived: Column) -> None:
         """Add a micro-batch's ``increments``, one row per key, to the stored ``measures``, exactly once.
 
@@ -197,6 +201,16 @@ class KeyedTable(Table):
         return current.where(~F.col("deleted")).drop("deleted") if "deleted" in current.columns else current
 
 
+@dataclass(frozen=True, kw_only=True)
+class _ArrangedTable(KeyedTable):
+    arrange: Callable[[DataFrame], DataFrame]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        arranged = self.arrange(self._placed(rows.select(self.columns)))
+        in_order = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return in_order.withColumns(self.computed).write.partitionBy(*self.partition_by)
+
+
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """``rows`` with the number of their micro-batch in the column ``batch``."""
     return rows.withColumn("batch", F.lit(batch_id).cast("bigint"))

@@ -1,5 +1,7 @@
 """Streaming jobs that clean the behaviour log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from pyspark.sql.types import StructType
 from shoptide.functions.keys import digest
 from shoptide.functions.times import MINUTE_MS, UTC_ZONE, is_datable, utc_day
 from shoptide.operators.logs import decode_log, rejected, usable
-from shoptide.operators.ranking import first_per_key
+from shoptide.operators.slices import TimeSlices
 from shoptide.session import together
 from shoptide.sinks.tables import KeyedTable, Table, batch_log
 from shoptide.sources.schemas import DEVICE, PAGE, TABLES, ddl
@@ -83,7 +85,7 @@ def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     grows with the log.
 
     Within a batch, copies are found by their content, since digests would be shuffled on top of it and don't compress.
-    ``ts`` leads every key, which keeps the rows in the order in which they are stored.
+    That happens in slices of ``ts``, so the same shuffle and sort also put the rows as they are stored.
     """
     table = distinct_log_table(log.sparkSession, run.output)
     content = list(dict.fromkeys(["ts", *_content()]))
@@ -93,8 +95,10 @@ def start_deduplication(log: DataFrame, run: Run) -> StreamingQuery:
     is_prompt = F.col("ts").between(arrived_ms - margin, arrived_ms + margin)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        firsts = first_per_key(batch, content, ["seq"]).withColumns(place)
-        table.insert_new(firsts, one_per_key=True, stored=table.near(batch.where(is_prompt).withColumns(place)))
+        slices, stored = TimeSlices.of(batch, "ts"), table.near(batch.where(is_prompt).withColumns(place))
+        keeping_firsts = table.arranged_by(partial(slices.firsts, keys=["dt", *content], order=["seq"]))
+        offered = slices.thinned(batch, content, ["seq"]).withColumns(place)
+        keeping_firsts.insert_new(offered, one_per_key=True, stored=stored)
 
     return start(log, write_batch, run, tables=[table])
 

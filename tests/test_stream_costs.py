@@ -3,17 +3,20 @@
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptide.functions.keys import digest
 from shoptide.operators.changes import DIMENSION_TABLES
+from shoptide.operators.slices import TimeSlices
 from shoptide.sinks.dimensions import Dimensions
 from shoptide.sinks.tables import Table
 from shoptide.sources.tables import read_table
-from shoptide.streaming import logs, order_wide
+from shoptide.streaming import logs, logs_sql, order_wide
 from shoptide.streaming.jobs import Jobs
 from tests.support import (
     NOON,
     add_tables,
+    assert_matches_sql,
     assert_rows,
     caches_read,
     change,
@@ -22,6 +25,8 @@ from tests.support import (
     order,
     physical_plan,
     rows_scanned,
+    splitting,
+    stored_files,
     view,
 )
 
@@ -101,3 +106,37 @@ def test_odd_log_rows_are_kept_once_and_stored_with_their_digests(spark, run, tm
     content = ["mid", "uid", "ar", "ch", "vc", "page", "start_entry", "err_msg", "ts"]
     content += ["page.page_id", "page.last_page_id", "page.item", "page.during_time"]
     assert_rows(kept.select("digest_high", "digest_low"), kept.select(digest(content, 0), digest(content, 1)).collect())
+
+
+@pytest.mark.parametrize("session, files", [(lambda spark: spark, 4), (splitting, 16 + 3)])
+def test_the_log_is_shuffled_and_sorted_once_into_few_files(spark, run, tmp_path, watch, session, files):
+    plans = watch(Table, "append", lambda table, rows: physical_plan(table._writer(rows)._df))
+    views = [view(f"m{number % 7}", number * 500) for number in range(500)]
+    data_dir = add_tables(tmp_path, app_log=messages(*views, *views[::10]))
+    Jobs(session(spark), run).deduplicate_log(f"{data_dir}/app_log.parquet").awaitTermination()
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 1)]
+    assert len(stored_files(run.output)) <= files
+    assert_rows(logs.distinct_log_table(spark, run.output).scan().select("seq"), [(seq + 1,) for seq in range(500)])
+
+
+@pytest.mark.parametrize("hot_time, hot_key", [("NULL", "id"), ("7777", "id"), ("NULL", "NULL"), ("7777", "-1")])
+def test_no_slice_is_swamped_by_a_hot_time_or_a_flood_of_copies(spark, hot_time, hot_key):
+    columns = [f"IF(id % 5 = 0, {hot}, id) AS {name}" for name, hot in (("ts", hot_time), ("key", hot_key))]
+    rows, keys = splitting(spark).range(20_000).selectExpr("id", *columns), ["ts", "key"]
+    slices = TimeSlices.of(rows, "ts")
+    offered = slices.thinned(rows, keys, ["id"])
+    firsts = slices.firsts(offered, keys, ["id"])
+    sizes = [size for _, size in firsts.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert sum(sizes) == offered.count() and max(sizes) < 1.2 * 20_000 / 16
+    assert_rows(firsts.select(*keys, "id"), rows.groupBy(*keys).min("id").collect())
+
+
+def test_odd_log_rows_meet_their_copies_in_any_slice_and_batch(spark, run, tmp_path):
+    times = [None, 0, -1, -(2**63), 2**63 - 1, 2**63 - 2]
+    odd = [{"ts": ts, "mid": mid, "page": page} for ts in times for mid in (None, "") for page in (None, {})]
+    rows = [*odd, *[view("m", number * 500) for number in range(300)]]
+    repeated = messages(*rows[::2] * 2, first_seq=1000) * 2
+    for batch in (repeated, [], messages(*rows[::3]), messages(*rows, first_seq=2000)):
+        data_dir = add_tables(tmp_path, app_log=batch)
+        Jobs(splitting(spark), run).deduplicate_log(f"{data_dir}/app_log.parquet").awaitTermination()
+    assert_matches_sql(logs.distinct_log(spark, run.output), data_dir, logs_sql.STREAM_LOG_DEDUP)
